@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import lookup
+from rowtide.operators.skew import broadcast_if_few
 from rowtide.session import materialize, parallelism
 
 
@@ -16,16 +16,16 @@ def frequent_product_sets(items: DataFrame, min_share: Fraction, min_baskets: in
 
     A set must be in ``min_baskets`` orders and in ``min_share`` of all orders. FP-growth finds
     them without listing the combinations within an order. Rare products are removed before an
-    order's products are collected, so a basket is never longer than the list of frequent ones.
+    order's products are collected, so a basket is never longer than the list of common ones.
     """
-    contents = materialize(items.select("order_id", "product_name").dropna().distinct())
-    total = contents.select("order_id").distinct().count()
-    needed = max(min_baskets, math.ceil(min_share * total))
-    frequent = contents.groupBy("product_name").count().where(F.col("count") >= needed)
+    sold = materialize(items.select("order_id", "product_name").dropna())
+    lines, total = sold.agg(F.count("*"), F.count_distinct("order_id")).first()
+    needed = max(min_baskets, math.ceil(min_share * total), 1)
+    common = sold.groupBy("product_name").count().where(F.col("count") >= needed)
     baskets = materialize(
-        lookup(contents, frequent, "product_name", "left_semi")
+        sold.join(broadcast_if_few(common, lines // needed), "product_name", "left_semi")
         .groupBy("order_id")
-        .agg(F.collect_list("product_name").alias("items"))
+        .agg(F.collect_set("product_name").alias("items"))
         .where(F.size("items") > 1)
         .select("items")
     )
@@ -34,7 +34,8 @@ def frequent_product_sets(items: DataFrame, min_share: Fraction, min_baskets: in
         sets = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
     else:
         # FP-growth takes a share; half a basket below the count keeps it clear of float error.
-        growth = FPGrowth(minSupport=(needed - 0.5) / mined, numPartitions=parallelism(items.sparkSession))
+        share = (needed - 0.5) / mined
+        growth = FPGrowth(minSupport=share, numPartitions=parallelism(items.sparkSession))
         sets = growth.fit(baskets).freqItemsets
     return sets.where(F.size("items") > 1).select(
         F.sort_array("items").alias("products"),

@@ -43,12 +43,14 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
         counts.unionByName(trace)
         .repartition(1)
         .sortWithinPartitions("x", "cancelled", "weight")
-        .select(array_to_vector("x").alias("features"), F.col("cancelled").cast("double").alias("label"), "weight")
+        .withColumns({"features": array_to_vector("x"), "label": F.col("cancelled").cast("double")})
         .persist()
     )
     try:
         penalty = PRIOR_EXAMPLES / cells.agg(F.sum("weight")).first()[0]
-        regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5)
+        regression = LogisticRegression(
+            weightCol="weight", regParam=penalty, standardization=False, tol=1e-5
+        )
         return regression.fit(cells)
     finally:
         cells.unpersist()

@@ -17,8 +17,10 @@ USUAL_SPREAD = 0.25
 WEEKDAY_PRIOR = 50
 
 
-def forecast_volume(volume: DataFrame, tables: Sequence[str], from_ms: int, hours: int) -> DataFrame:
-    """``forecast`` and ``actual`` volume for each table and each of the ``hours`` after ``from_ms``.
+def forecast_volume(
+    volume: DataFrame, tables: Sequence[str], from_ms: int, hours: int
+) -> DataFrame:
+    """``forecast`` and ``actual`` volume per table for each of the ``hours`` after ``from_ms``.
 
     The model is a table's mean volume at that hour of day times a factor for the weekday. It
     learns from the weeks before ``from_ms`` only, and caps bursts and outages first, since they
@@ -29,7 +31,8 @@ def forecast_volume(volume: DataFrame, tables: Sequence[str], from_ms: int, hour
     first, last = from_ms - TRAINING_WEEKS * WEEK_MS, from_ms + (hours - 1) * HOUR_MS
     calendar = (
         volume.sparkSession.range(first, last + 1, HOUR_MS, numPartitions=1)
-        .select(F.explode(F.lit(list(tables))).alias("table_name"), F.col("id").alias("hour_start_ms"))
+        .toDF("hour_start_ms")
+        .withColumn("table_name", F.explode(F.lit(list(tables))))
         .join(volume, ["table_name", "hour_start_ms"], "left")
     )
     whole_table = Window.partitionBy("table_name")

@@ -15,7 +15,7 @@ from rowtide.operators.skew import lookup
 
 
 def load_counts(table: TableHistory) -> DataFrame:
-    """One row with the size of the snapshot, of the log with and without copies, and of the table."""
+    """One row with the sizes of the snapshot, the log with and without copies, and the table."""
     key, is_change = table.spec.key, F.col("position") != SNAPSHOT_POSITION
     gone = (F.col("op") == DELETE).alias("gone")
     changes = table.rows().groupBy(key, "position", gone).count()
@@ -39,12 +39,13 @@ def profile_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
         is_text = isinstance(column.type, StringType)
         text = F.lit("") if column.name == spec.key else encode(value, column.type).cast("string")
         length = F.char_length(value) if is_text else F.lit(None).cast("int")
-        return F.struct(F.lit(column.name).alias("column_name"), text.alias("value"), length.alias("length"))
+        name = F.lit(column.name).alias("column_name")
+        return F.struct(name, text.alias("value"), length.alias("length"))
 
     cells = rows.select(F.inline(F.array([cell(column) for column in spec.columns])))
     counted = cells.groupBy("column_name", "value", "length").count()
     # Every column gets its row, even if the table is empty.
-    names = rows.sparkSession.sql("VALUES (0)").select(F.explode(F.lit(spec.names)).alias("column_name"))
+    names = rows.sparkSession.tvf.explode(F.lit(spec.names)).toDF("column_name")
     is_key, total = F.col("column_name") == spec.key, or_zero(F.sum("count"))
     top = or_zero(F.max(F.when(F.isnotnull("value"), F.col("count"))))
     return (
@@ -61,7 +62,7 @@ def profile_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def count_total_mismatches(orders: Dump, items: Dump) -> DataFrame:
-    """How many order lines have a valid total unlike the sum of their valid items, as ``failed``."""
+    """How many orders have a valid total unlike the sum of their valid items, as ``failed``."""
     amount = (items.typed("quantity") * items.typed("price")).alias("amount")
     valid_items = items.lines.select(F.col("order_id").alias("id"), amount).dropna()
     sums = valid_items.groupBy("id").agg(F.sum("amount").alias("summed"))
@@ -88,6 +89,7 @@ def quality_report(
             across_lines[name] = count_orphans(dump, column.name, dumps[column.parent])
         across_lines.update((extra_checks or {}).get(dump.spec.name, {}))
         wide = counts.withColumns({name: count.scalar() for name, count in across_lines.items()})
-        return wide.unpivot("checked", None, "check_name", "failed").select("check_name", "checked", "failed")
+        checks = wide.unpivot("checked", None, "check_name", "failed")
+        return checks.select("check_name", "checked", "failed")
 
     return stack({name: report(dump) for name, dump in dumps.items()})

@@ -16,8 +16,8 @@ from rowtide.model import TableHistory
 from rowtide.operators.envelope import rows_after_events, with_typed_image
 from rowtide.operators.events import table_events
 from rowtide.operators.history import daily_effects
-from rowtide.operators.skew import HotKeys, lookup
-from rowtide.operators.state import both_states, signed_rows
+from rowtide.operators.skew import HotKeys, hot_keys, lookup
+from rowtide.operators.state import both_states, current_rows, signed_rows
 from rowtide.shop import ORDERS
 
 
@@ -77,38 +77,43 @@ def total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def order_documents(orders: DataFrame, items: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Add ``order_items`` to every order: its items by ascending id, or an empty list.
+def order_documents(orders: TableHistory, items: TableHistory) -> DataFrame:
+    """Every current order with ``order_items``: its items by ascending id, or an empty list.
 
-    A document is one row, so an order's items must fit one. Items without an order are dropped
-    before they are collected and may be as many as they like.
+    A document is one row, so an order's items must fit one. Items without an order may be as many
+    as they like: a large group of them is dropped before it would be collected.
     """
-    placed = lookup(items, orders.select(F.col("id").alias("order_id")), "order_id", "left_semi", hot)
+    current = current_rows(orders).drop("last_lsn")
+    placed = current_rows(items).where(F.isnotnull("order_id"))
+    if large := _large_orders(items):
+        existing = [row.id for row in current.where(large.contains("id")).select("id").collect()]
+        placed = placed.where(~large.contains("order_id") | F.col("order_id").isin(existing))
     item = F.struct("id", "product_name", "quantity", "price")
     listed = placed.groupBy("order_id").agg(F.sort_array(F.collect_list(item)).alias("order_items"))
-    documents = orders.join(listed.withColumnRenamed("order_id", "id"), "id", "left")
+    documents = current.join(listed.withColumnRenamed("order_id", "id"), "id", "left")
     return documents.withColumn("order_items", F.coalesce("order_items", F.array()))
 
 
 def revenue_rollup(orders: DataFrame) -> DataFrame:
     """Orders, buyers and revenue per day and status, with day, month and grand totals."""
     dated = orders.withColumn("order_day", F.col("order_date").cast("date"))
+    levels = ["order_month", "order_day", "status"]
     grains = F.array(*map(F.lit, ["status", "day", "month", "total"]))
     return (
         dated.withColumn("order_month", month_of(F.col("order_day")))
-        .rollup("order_month", "order_day", "status")
+        .rollup(levels)
         .agg(
             F.get(grains, F.bit_count(F.grouping_id())).alias("grain"),
             F.count("*").alias("order_count"),
             F.count_distinct("customer_id").alias("customer_count"),
             money_total("total_amount").alias("revenue"),
         )
-        .select("grain", "order_month", "order_day", "status", "order_count", "customer_count", "revenue")
+        .select("grain", *levels, "order_count", "customer_count", "revenue")
     )
 
 
 def restatements(orders: TableHistory, reported_ms: int, before_day: date) -> DataFrame:
-    """Days before ``before_day`` whose figures have moved since a report made at ``reported_ms``."""
+    """Days before ``before_day`` whose figures have moved since the report at ``reported_ms``."""
     is_reported = F.col("weight") < 0
     dated_amounts = orders.only("order_date", "total_amount")
     states = both_states(dated_amounts, F.col("capture_ms") < reported_ms, F.lit(True))
@@ -128,17 +133,15 @@ def restatements(orders: TableHistory, reported_ms: int, before_day: date) -> Da
     return figures.where("reported_orders != current_orders OR reported_revenue != current_revenue")
 
 
-def top_products(
-    orders: DataFrame, items: DataFrame, count: int, hot: HotKeys | None = None
-) -> DataFrame:
+def top_products(orders: DataFrame, items: TableHistory, count: int) -> DataFrame:
     """The ``count`` products with the highest revenue among each month's ``orders``."""
     months = orders.select(
         F.col("id").alias("order_id"), month_of(F.col("order_date")).alias("order_month")
     ).dropna()
-    sold = items.select("order_id", "product_name", "quantity", "price").dropna()
+    sold = current_rows(items).select("order_id", "product_name", "quantity", "price").dropna()
     ranking = Window.partitionBy("order_month").orderBy(F.desc("revenue"), "product_name")
     return (
-        lookup(sold, months, "order_id", "inner", hot)
+        lookup(sold, months, "order_id", "inner", _large_orders(items))
         .groupBy("order_month", "product_name")
         .agg(
             F.sum("quantity").alias("units"),
@@ -184,7 +187,10 @@ def daily_backlog(orders: TableHistory) -> DataFrame:
     movements = (
         signed_rows(daily_effects(orders, day, ["status", "total_amount"]))
         .groupBy("status", "day")
-        .agg(F.sum("weight").alias("orders"), money_total(F.col("weight") * F.col("total_amount")).alias("value"))
+        .agg(
+            F.sum("weight").alias("orders"),
+            money_total(F.col("weight") * F.col("total_amount")).alias("value"),
+        )
     )
     by_day = Window.partitionBy("status").orderBy(F.asc_nulls_first("day"))
     levels = movements.select(
@@ -196,11 +202,19 @@ def daily_backlog(orders: TableHistory) -> DataFrame:
     )
 
     def level_holds(on: Column) -> Column:
-        return (F.isnull("day") | (on >= F.col("day"))) & (F.isnull("next_day") | (on < F.col("next_day")))
+        has_begun = F.isnull("day") | (on >= F.col("day"))
+        return has_begun & (F.isnull("next_day") | (on < F.col("next_day")))
 
+    # The list grows with the calendar, not with the orders.
     calendar = orders.log.select(day.alias("day")).distinct().agg(F.collect_list("day")).scalar()
     return (
         levels.where(F.col("order_count") > 0)
         .withColumn("calendar", calendar)
-        .select(F.explode(F.filter("calendar", level_holds)).alias("state_day"), "status", "order_count", "amount")
+        .withColumn("state_day", F.explode(F.filter("calendar", level_holds)))
+        .select("state_day", "status", "order_count", "amount")
     )
+
+
+def _large_orders(items: TableHistory) -> HotKeys:
+    """Orders with very many items, measured on the raw history, which takes no shuffle to read."""
+    return hot_keys(items.rows().where(F.isnotnull("order_id")), "order_id")

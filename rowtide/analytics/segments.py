@@ -20,7 +20,8 @@ def segment_customers(orders: DataFrame, segments: int, seed: int = 0) -> DataFr
     fills the grid, and not every iteration, has to read them.
     """
     customers = materialize(order_totals(orders.where(F.isnotnull("customer_id")), "customer_id"))
-    axes = [F.log1p("order_count"), F.log1p(F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))]
+    spent = F.greatest(F.col("revenue").cast("double"), F.lit(0.0))
+    axes = [F.log1p("order_count"), F.log1p(spent)]
     moments = customers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     cell = F.array([_grid_line(axis, *found) for axis, found in zip(axes, moments)])
 
@@ -36,8 +37,8 @@ def segment_customers(orders: DataFrame, segments: int, seed: int = 0) -> DataFr
     try:
         if cells.count() < 2:
             return customers.withColumn("segment", F.lit(0))
-        clustering = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=60, tol=5e-3)
-        model = clustering.fit(cells)
+        clustering = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=5e-3)
+        model = clustering.setPredictionCol("segment").fit(cells)
     finally:
         cells.unpersist()
     return model.transform(customers.withColumn("features", array_to_vector(cell))).drop("features")

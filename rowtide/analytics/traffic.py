@@ -14,6 +14,7 @@ from rowtide.functions.times import DAY_MS, HOUR_MS, floor_div, floor_to, utc_da
 from rowtide.model import DELETE, TableHistory
 from rowtide.operators.events import change_events
 from rowtide.operators.frames import stack
+from rowtide.session import materialize
 
 CHANGE = ("table_name", "id", "lsn")
 
@@ -28,7 +29,8 @@ SKETCH_GROUPS = 64
 def all_changes(tables: Iterable[TableHistory]) -> DataFrame:
     """The header columns of all log rows, copies included, with their ``table_name``."""
     header = ("lsn", "op", "tx_id", "ts_ms", "capture_ms")
-    return stack({t.spec.name: t.log.select(F.col(t.spec.key).alias("id"), *header) for t in tables})
+    logs = {t.spec.name: t.log.select(F.col(t.spec.key).alias("id"), *header) for t in tables}
+    return stack(logs)
 
 
 def summarize_transactions(changes: DataFrame, count_names: Mapping[str, str]) -> DataFrame:
@@ -62,26 +64,24 @@ def capture_gaps(changes: DataFrame, longer_than_ms: int, margin_ms: int) -> Dat
         F.min("capture_ms").alias("first_ms"), F.max("capture_ms").alias("last_ms")
     )
     start, end = F.col("gap_start_ms"), F.col("gap_end_ms")
-    gaps = slots.select(
+    neighbours = slots.select(
         F.lag("last_ms").over(Window.orderBy("slot")).alias("gap_start_ms"),
         F.col("first_ms").alias("gap_end_ms"),
-    ).where(end - start > longer_than_ms)
+    )
+    # Once stored, the gaps have a known size, and are broadcast if it is small.
+    gaps = materialize(neighbours.where(end - start > longer_than_ms))
 
     covered = F.sequence(floor_div(start, longer_than_ms), floor_div(end, longer_than_ms))
-    committed = (
-        changes.select(*CHANGE, "ts_ms")
-        .distinct()
-        .groupBy(floor_div(F.col("ts_ms"), longer_than_ms).alias("slot"), "ts_ms")
-        .count()
+    waiting = (
+        changes.withColumn("slot", floor_div(F.col("ts_ms"), longer_than_ms))
+        .join(gaps.withColumn("slot", F.explode(covered)), "slot")
+        .where((F.col("ts_ms") - start > margin_ms) & (end - F.col("ts_ms") > margin_ms))
+        .groupBy(start)
+        .agg(F.count_distinct(*CHANGE).alias("waiting_changes"))
     )
-    waited = (F.col("ts_ms") - start > margin_ms) & (end - F.col("ts_ms") > margin_ms)
-    cause = F.when(F.col("waiting_changes") == 0, "source_quiet").otherwise("capture_stalled")
-    return (
-        gaps.withColumn("slot", F.explode(covered))
-        .join(committed, "slot", "left")
-        .groupBy(start, end)
-        .agg(or_zero(F.sum(F.when(waited, F.col("count")))).alias("waiting_changes"))
-        .withColumn("cause", cause)
+    cause = F.when(F.isnull("waiting_changes"), "source_quiet").otherwise("capture_stalled")
+    return gaps.join(waiting, "gap_start_ms", "left").select(
+        start, end, or_zero("waiting_changes").alias("waiting_changes"), cause.alias("cause")
     )
 
 
@@ -103,7 +103,9 @@ def whole_days(volume: DataFrame) -> DataFrame:
     return days.withColumn("hour_start_ms", hours).select("table_name", hour, count)
 
 
-def rate_anomalies(changes: DataFrame, days: int = 7, factor: int = 3, slack: int = 10) -> DataFrame:
+def rate_anomalies(
+    changes: DataFrame, days: int = 7, factor: int = 3, slack: int = 10
+) -> DataFrame:
     """Judge each hour against the median of the same hour on the table's last active ``days``.
 
     An hour is a ``spike`` or a ``drop`` if one figure exceeds ``factor`` times the other by more
@@ -171,7 +173,10 @@ def busiest_rows(records: DataFrame, share: float) -> DataFrame:
     partial = (
         events.select(F.to_json(F.struct(*row)).alias("row"), F.spark_partition_id().alias("task"))
         .groupBy(F.col("task") % SKETCH_GROUPS)
-        .agg(F.count("*").alias("events"), F.expr(f"approx_top_k_accumulate(row, {tracked})").alias("sketch"))
+        .agg(
+            F.count("*").alias("events"),
+            F.expr(f"approx_top_k_accumulate(row, {tracked})").alias("sketch"),
+        )
     )
     # Grouping by a constant yields no row for an empty feed, where there is no sketch to read.
     merged = partial.groupBy(F.lit("all")).agg(

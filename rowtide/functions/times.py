@@ -40,8 +40,8 @@ def from_micros(micros: Column) -> Column:
 
 
 def floor_to(value: Column, width: int) -> Column:
-    """The greatest multiple of ``width`` that does not exceed ``value``."""
-    return value - F.pmod(value, F.lit(width))
+    """The greatest multiple of ``width`` that does not exceed ``value``; null beyond 64 bits."""
+    return F.try_subtract(value, F.pmod(value, F.lit(width)))
 
 
 def floor_div(value: Column, width: int) -> Column:

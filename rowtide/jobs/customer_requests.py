@@ -28,7 +28,8 @@ def apply_requests(customers: DataFrame, requests: DataFrame, lake: Lake, topic:
     with lake.transaction() as tx:
         if "last_request" in tx.notes:
             requests = requests.where(F.col("request_id") > tx.notes["last_request"])
-        last, inserts = requests.agg(F.max("request_id"), F.count_if(F.col("verb") == "insert")).first()
+        is_insert = F.col("verb") == "insert"
+        last, inserts = requests.agg(F.max("request_id"), F.count_if(is_insert)).first()
         if CUSTOMERS.name in tx.tables:
             customers = tx.read(CUSTOMERS.name)
         else:

@@ -7,15 +7,14 @@ from rowtide.functions.logic import differs
 from rowtide.functions.numbers import TOTAL, or_zero
 from rowtide.functions.times import utc_day
 from rowtide.lake import Lake
-from rowtide.lake.mirror import mirror_rows, seed_mirror
+from rowtide.lake.mirror import change_rows, seed_mirror
 from rowtide.model import TableHistory
 from rowtide.operators.frames import union_all
 from rowtide.operators.history import daily_effects
-from rowtide.operators.state import latest
 
 
 def commit_daily_versions(table: TableHistory, lake: Lake, keep: int) -> None:
-    """Commit the snapshot as version 0 and each capture day as the next, keeping the last ``keep``.
+    """Commit the snapshot as version 0 and each capture day as the next; keep the last ``keep``.
 
     A version stores only its day's changes, and all days are written by one Spark job. Days up to
     the last one committed are skipped, so run this when a day is complete.
@@ -26,8 +25,7 @@ def commit_daily_versions(table: TableHistory, lake: Lake, keep: int) -> None:
         changes = table.log.withColumn("capture_day", utc_day(F.col("capture_ms")))
         if "capture_day" in tx.notes:
             changes = changes.where(day > F.lit(tx.notes["capture_day"]).cast("date"))
-        per_day = latest(changes, [spec.key, "capture_day"], F.col("lsn"))
-        rows = per_day.select(*mirror_rows(spec), day).hint("rebalance", "capture_day")
+        rows = change_rows(spec, changes, "capture_day").hint("rebalance", "capture_day")
         days = tx.write(spec.name, rows, split_by="capture_day")
     for part in days:
         with lake.transaction() as tx:
@@ -43,6 +41,7 @@ def describe_daily_versions(table: TableHistory, amount: str) -> DataFrame:
     """
     day = utc_day(F.col("capture_ms"))
     before, after = F.col("before"), F.col("after")
+    stayed = before.isNotNull() & after.isNotNull()
     effects = daily_effects(table, day, table.spec.value_names)
     # A version exists even if nothing took effect in it, and version 0 even without rows.
     days = table.log.select(day.alias("day")).distinct()
@@ -52,7 +51,7 @@ def describe_daily_versions(table: TableHistory, amount: str) -> DataFrame:
         .groupBy("day")
         .agg(
             F.count_if(before.isNull() & after.isNotNull()).alias("added_rows"),
-            F.count_if(before.isNotNull() & after.isNotNull() & differs(before, after)).alias("changed_rows"),
+            F.count_if(stayed & differs(before, after)).alias("changed_rows"),
             F.count_if(before.isNotNull() & after.isNull()).alias("removed_rows"),
             F.sum(or_zero(after[amount]) - or_zero(before[amount])).alias("gain"),
         )

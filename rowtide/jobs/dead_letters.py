@@ -9,6 +9,7 @@ from rowtide.lake import Lake
 from rowtide.lake.outbox import Outbox
 from rowtide.model import TableSpec
 from rowtide.operators.events import IDENTITY, identify, is_event
+from rowtide.operators.frames import rows_of
 from rowtide.operators.screening import recover, screen
 from rowtide.operators.skew import lookup
 from rowtide.sources.topics import Topic
@@ -49,13 +50,14 @@ def replay_dead_letters(records: DataFrame, lake: Lake, topic: Topic) -> None:
                 F.when(~is_event(), F.struct(records.columns)).alias("record"),
             )
         )
-        rejected = sifted.where(F.isnotnull("record")).select("record.*")
+        rejected = rows_of(sifted, "record")
         repaired = tx.stage(recover(rejected)).withColumn("change", change)
-        intact = sifted.select("change.*").dropna().distinct()
+        intact = rows_of(sifted, "change").distinct()
         seen = intact.join(repaired.select(*IDENTITY).distinct(), list(IDENTITY), "left_semi")
         marked = lookup(repaired, seen.select(change, F.lit(True).alias("seen")), "change")
         judged = marked.withColumn("already_seen", F.isnotnull("seen")).drop("change", "seen")
         tx.replace(RECOVERED, judged)
         tx.replace(QUARANTINE, rejected.join(repaired, "record_id", "left_anti"))
-        outbox.accept(tx, tx.read(RECOVERED).where(~F.col("already_seen")).select(*IDENTITY, "body"))
+        fresh = tx.read(RECOVERED, where=~F.col("already_seen"))
+        outbox.accept(tx, fresh.select(*IDENTITY, "body"))
     outbox.flush()

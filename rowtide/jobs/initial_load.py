@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc_now
+from rowtide.model import TableSpec
 from rowtide.operators.constraints import Dump
 from rowtide.operators.frames import stack
-from rowtide.operators.loading import LOADED, judge_lines
+from rowtide.operators.loading import LOADED, judge_lines, reject_orphans
+from rowtide.session import concurrently
 from rowtide.sources.files import Location, write_once
 
 
@@ -20,25 +22,33 @@ def load_tables(dumps: Sequence[Dump], folder: str, clock: datetime | None = Non
     with its rejected lines as they came, and ``judged/<name>`` with all lines. A rerun after a
     stop keeps what is complete, and the clock of the first attempt, so it ends the same.
     """
-    root = Location(dumps[0].lines.sparkSession, folder)
-    clock = _remembered(root / "_clock", clock or utc_now())
-    loaded_keys: dict[str, DataFrame] = {}
+    spark = dumps[0].lines.sparkSession
+    _check_order([dump.spec for dump in dumps])
+    clock = _remembered(Location(spark, f"{folder}/_clock"), clock or utc_now())
+    loaded: dict[str, Dump] = {}
     verdicts: dict[str, DataFrame] = {}
-    for spec, lines in dumps:
-        absent = [c.parent for c in spec.foreign_keys if c.parent not in loaded_keys]
-        if absent:
-            raise ValueError(f"{absent} must be loaded before {spec.name!r}")
-        judged = write_once(judge_lines(Dump(spec, lines), loaded_keys), f"{folder}/judged/{spec.name}")
+    for dump, checked in zip(dumps, concurrently(spark, judge_lines, dumps)):
+        name, key = dump.spec.name, dump.spec.key
+        judged = write_once(reject_orphans(checked, dump, loaded), f"{folder}/judged/{name}")
+        verdicts[name] = judged.select("line_no", F.col(key).alias("id"), "verdict")
+
+        is_loaded = F.col("verdict") == LOADED
+        accepted = loaded[name] = Dump(dump.spec, judged.where(is_loaded))
+        rejected = judged.where(~is_loaded).withColumn(key, F.when(~F.col("assigned"), F.col(key)))
+        outputs = [
+            (accepted.lines.select(accepted.declared_columns(clock)), f"{folder}/tables/{name}"),
+            (rejected.select(*dump.lines.columns, "verdict"), f"{folder}/quarantine/{name}"),
+        ]
+        concurrently(spark, lambda output: write_once(*output), outputs)
+    return stack(verdicts)
 
-        accepted = Dump(spec, judged.where(F.col("verdict") == LOADED))
-        rows = accepted.lines.select(accepted.declared_columns(clock))
-        loaded_keys[spec.name] = write_once(rows, f"{folder}/tables/{spec.name}").select(spec.key)
 
-        as_given = judged.withColumn(spec.key, F.when(~F.col("assigned"), F.col(spec.key)))
-        rejected = as_given.where(F.col("verdict") != LOADED).select(*lines.columns, "verdict")
-        write_once(rejected, f"{folder}/quarantine/{spec.name}")
-        verdicts[spec.name] = judged.select("line_no", F.col(spec.key).alias("id"), "verdict")
-    return stack(verdicts)
+def _check_order(specs: Sequence[TableSpec]) -> None:
+    earlier: set[str] = set()
+    for spec in specs:
+        if absent := [c.parent for c in spec.foreign_keys if c.parent not in earlier]:
+            raise ValueError(f"{absent} must be loaded before {spec.name!r}")
+        earlier.add(spec.name)
 
 
 def _remembered(note: Location, clock: datetime) -> datetime:

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.lake.store import DELETED, SEQUENCE, Part, Transaction
-from rowtide.operators.skew import broadcast_if_few
 from rowtide.operators.state import latest
 
-# A keyed table is folded once it consists of more folders than this.
+# A table's small folders are rewritten as one once there are this many.
 MAX_PARTS = 12
 
 
@@ -56,41 +55,11 @@ def upsert(
     return merge(tx, name, changes, key)
 
 
-def insert_unseen(
-    tx: Transaction,
-    name: str,
-    changes: DataFrame,
-    identity: Sequence[str],
-    partition_by: str | None = None,
-) -> DataFrame:
-    """Append one copy of every change that the table does not hold yet, and return those.
-
-    The table is its own memory, so copies are recognized however far apart they arrive, with no
-    state store growing beside it. ``identity`` must include ``lsn``: a change beyond the greatest
-    stored lsn is new for certain, and only the few others are looked for, in the folders whose
-    range reaches them. ``changes`` is read several times.
-    """
-    identity = list(identity)
-    parts = tx.declare(name, changes.schema, partition_by=partition_by).parts
-    is_behind = F.col("lsn") <= F.lit(max((part.lsn_range[1] for part in parts), default=None))
-    low, high, behind = changes.agg(F.min("lsn"), F.max("lsn"), F.count_if(is_behind)).first()
-    if low is None:
-        return tx.stored(name, [])
-    unseen = changes.dropDuplicates(identity)
-    if behind:
-        nearby = [part for part in parts if part.lsn_range[0] <= high and low <= part.lsn_range[1]]
-        suspects = broadcast_if_few(changes.where(is_behind).select(identity).distinct(), behind)
-        stored = tx.stored(name, nearby).where(F.col("lsn").between(low, high)).select(identity)
-        seen = stored.join(suspects, identity, "left_semi")
-        unseen = unseen.join(broadcast_if_few(seen, behind), identity, "left_anti")
-    return tx.append(name, unseen, partition_by, lsn_range=[low, high])
-
-
 def fold(tx: Transaction, name: str, parts: Sequence[Part] | None = None) -> None:
     """Rewrite folders of a keyed table, by default all, as one with a single row per key."""
     table = tx.table(name)
     parts = table.parts if parts is None else parts
-    settled = latest(tx.stored(name, parts), table.key, F.col(SEQUENCE))
+    settled = latest(tx.stored(name, parts), table.key, SEQUENCE)
     tx.attach(name, tx.write(name, settled), instead_of=parts)
 
 

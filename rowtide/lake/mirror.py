@@ -1,34 +1,40 @@
 """Keyed lake tables that mirror a source table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.lake.merge import merge
 from rowtide.lake.store import DELETED, SEQUENCE, Transaction
 from rowtide.model import DELETE, SNAPSHOT_POSITION, TableSpec
+from rowtide.operators.frames import stack
 from rowtide.operators.state import latest, signed_rows
 
 
-def seed_mirror(tx: Transaction, spec: TableSpec, snapshot: DataFrame) -> None:
-    """Create the table from its snapshot, unless it exists. Every change outranks these rows."""
-    if spec.name not in tx.tables:
-        rows = snapshot.select(
-            *spec.names,
-            F.lit(None).cast("long").alias("last_lsn"),
-            F.lit(SNAPSHOT_POSITION).alias(SEQUENCE),
-            F.lit(False).alias(DELETED),
-        )
-        merge(tx, spec.name, rows, [spec.key])
-
-
-def mirror_rows(spec: TableSpec) -> list[Column]:
-    """The columns under which a log row is stored."""
-    return [
-        *map(F.col, spec.names),
+def seed_rows(spec: TableSpec, snapshot: DataFrame) -> DataFrame:
+    """The snapshot as the first rows of a mirror. Every change outranks them."""
+    return snapshot.select(
+        *spec.names,
+        F.lit(None).cast("long").alias("last_lsn"),
+        F.lit(SNAPSHOT_POSITION).alias(SEQUENCE),
+        F.lit(False).alias(DELETED),
+    )
+
+
+def change_rows(spec: TableSpec, changes: DataFrame, *per: str) -> DataFrame:
+    """Each key's last log row, separately for the values of ``per``, as a row of a mirror."""
+    return latest(changes, [spec.key, *per], "lsn").select(
+        *spec.names,
         F.col("lsn").alias("last_lsn"),
         F.col("lsn").alias(SEQUENCE),
         (F.col("op") == DELETE).alias(DELETED),
-    ]
+        *per,
+    )
+
+
+def seed_mirror(tx: Transaction, spec: TableSpec, snapshot: DataFrame) -> None:
+    """Create the table from its snapshot, unless it exists."""
+    if spec.name not in tx.tables:
+        merge(tx, spec.name, seed_rows(spec, snapshot), [spec.key])
 
 
 def merge_changes(tx: Transaction, spec: TableSpec, changes: DataFrame) -> DataFrame:
@@ -36,8 +42,7 @@ def merge_changes(tx: Transaction, spec: TableSpec, changes: DataFrame) -> DataF
 
     The log position decides, never arrival, so a late change overwrites nothing newer.
     """
-    last = latest(changes.select(mirror_rows(spec)), [spec.key], F.col(SEQUENCE))
-    return merge(tx, spec.name, last, [spec.key])
+    return merge(tx, spec.name, change_rows(spec, changes), [spec.key])
 
 
 def merge_with_effects(tx: Transaction, spec: TableSpec, changes: DataFrame) -> DataFrame:
@@ -49,11 +54,14 @@ def merge_with_effects(tx: Transaction, spec: TableSpec, changes: DataFrame) ->
     stored = tx.stored(spec.name)
     batch = merge_changes(tx, spec, changes)
     touched = stored.join(batch.select(spec.key), spec.key, "left_semi")
+    # Every folder holds one row per key at most, so the window sees only a few for each.
+    versions = stack({"stored": touched, "arrived": batch}, "origin")
+    has_arrived = F.col("origin") == "arrived"
+    newest_first = Window.partitionBy(spec.key).orderBy(F.desc(SEQUENCE), has_arrived)
     row = F.when(~F.col(DELETED), F.struct(spec.value_names))
-    before = latest(touched, [spec.key], F.col(SEQUENCE)).select(
-        spec.key, F.col(SEQUENCE).alias("stored_sequence"), row.alias("before")
-    )
-    effective = batch.join(before, spec.key, "left").where(
-        F.col("stored_sequence").isNull() | (F.col(SEQUENCE) > F.col("stored_sequence"))
+    steps = versions.select(
+        (has_arrived & (F.row_number().over(newest_first) == 1)).alias("takes_effect"),
+        F.lead(row).over(newest_first).alias("before"),
+        row.alias("after"),
     )
-    return signed_rows(effective.select("before", row.alias("after")))
+    return signed_rows(steps.where("takes_effect").drop("takes_effect"))

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rowtide.lake.merge import insert_unseen
-from rowtide.lake.store import Lake, Transaction
+from rowtide.lake.dedup import insert_unseen
+from rowtide.lake.store import Lake, Transaction, Version
 from rowtide.sources.files import Location
+from rowtide.sources.tables import read_table
 from rowtide.sources.topics import Topic
 
 TABLE = "outbox"
@@ -27,37 +28,35 @@ class Outbox:
     identity: Sequence[str]
     render: Callable[[DataFrame], DataFrame] | None = None
 
-    def publish(self, changes: DataFrame) -> None:
-        """Accept and send the changes that were never offered before."""
-        with self.lake.transaction() as tx:
-            self.accept(tx, changes)
-        self.flush()
-
     def accept(self, tx: Transaction, changes: DataFrame) -> None:
         """Store the changes that were never offered before, and note that they are to be sent."""
-        known = len(tx.tables[TABLE].parts) if TABLE in tx.tables else 0
+        known = len(tx.parts(TABLE))
         insert_unseen(tx, TABLE, changes, self.identity)
-        owed = [f for f in tx.notes.get("owed", []) if not self._receipt(_batch_name(f)).exists()]
-        tx.notes["owed"] = owed + [part.folder for part in tx.table(TABLE).parts[known:]]
+        tx.notes["owed"] = self._unsent(tx) + [part.folder for part in tx.parts(TABLE)[known:]]
 
     def flush(self) -> None:
         """Send what has been accepted but not sent."""
-        version = self.lake.version()
-        for folder in version.notes.get("owed", []):
-            rows = self.lake.spark.read.schema(version.table(TABLE).schema).parquet(
-                f"{self.lake.path}/{folder}"
-            )
-            self.send_once(self.render(rows) if self.render else rows, _batch_name(folder))
-
-    def send_once(self, records: DataFrame, batch_name: str) -> None:
-        """Send records that need no screening for copies, unless that name has been sent."""
-        receipt = self._receipt(batch_name)
-        if not receipt.exists():
-            self.topic.publish(records, batch_name)
-            receipt.create_text("")
-
-    def _receipt(self, batch_name: str) -> Location:
-        return self.lake.root / f"_sent/{batch_name}"
+        lake, version = self.lake, self.lake.version()
+        for folder in self._unsent(version):
+            rows = read_table(lake.spark, f"{lake.path}/{folder}", version.table(TABLE).schema)
+            records = self.render(rows) if self.render else rows
+            send_once(records, self.topic, _batch_name(folder), lake)
+
+    def _unsent(self, version: Version) -> list[str]:
+        owed = version.notes.get("owed", [])
+        return [folder for folder in owed if not _receipt(self.lake, _batch_name(folder)).exists()]
+
+
+def send_once(records: DataFrame, topic: Topic, batch_name: str, lake: Lake) -> None:
+    """Publish a batch, unless ``lake`` holds the receipt for one of that name."""
+    receipt = _receipt(lake, batch_name)
+    if not receipt.exists():
+        topic.publish(records, batch_name)
+        receipt.create_text("")
+
+
+def _receipt(lake: Lake, batch_name: str) -> Location:
+    return lake.root / f"_sent/{batch_name}"
 
 
 def _batch_name(folder: str) -> str:

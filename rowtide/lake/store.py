@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,18 +79,26 @@ class Version:
             raise LookupError(f"version {self.number} of {self.lake.path} has no table {name!r}")
         return self.tables[name]
 
-    def read(self, name: str, where: Column | None = None) -> DataFrame:
+    def parts(self, name: str) -> Sequence[Part]:
+        """The table's folders, the newest last; none if there is no such table yet."""
+        return self.tables[name].parts if name in self.tables else []
+
+    def read(
+        self, name: str, where: Column | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         """The table's rows; for a keyed table, the current row of every key.
 
-        The optimizer applies a filter or a small semi join on the key before rows are merged.
-        ``where`` does the same for other columns, and must only use ones that never change.
+        ``where`` is a condition and ``among`` lists the wanted values of some columns. Both apply
+        before a key's rows are merged, so they must only use columns that never change for it.
         """
         key, rows = self.table(name).key, self.stored(name)
         if where is not None:
             rows = rows.where(where)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
         if not key:
             return rows
-        return latest(rows, key, F.col(SEQUENCE)).where(~F.col(DELETED)).drop(SEQUENCE, DELETED)
+        return latest(rows, key, SEQUENCE).where(~F.col(DELETED)).drop(SEQUENCE, DELETED)
 
     def stored(self, name: str, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows in all or some of the table's folders, superseded ones included."""
@@ -140,6 +149,7 @@ class Transaction(Version):
         """Write rows to new folders, one per value of ``split_by``, that no table lists yet."""
         folder = f"{name}/write=w{uuid.uuid4().hex}"
         target = self.lake.root / folder
+        self.cleanup.enter_context(target.removed_on_failure())
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(target.path, partitionBy=split_by)
         if not split_by:
@@ -155,16 +165,10 @@ class Transaction(Version):
         kept = [part for part in table.parts if part.folder not in dropped]
         self.tables[name] = table.with_parts([*kept, *parts])
 
-    def append(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        lsn_range: Sequence[int] | None = None,
-    ) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table without a key and return them as read back."""
         self.declare(name, rows.schema, partition_by=partition_by)
-        parts = [replace(p, lsn_range=lsn_range) for p in self.write(name, rows, partition_by)]
+        parts = self.write(name, rows, partition_by)
         self.attach(name, parts)
         return self.stored(name, parts)
 
@@ -239,14 +243,22 @@ class Lake:
             (self.root / f"_kept_from/{first}").create_text("")
 
     def unused_folders(self) -> list[str]:
-        """Folders that only expired versions list, and that can therefore be removed."""
+        """Folders that no kept version lists: those of expired versions and of killed writers.
 
-        def folders(numbers: range) -> set[str]:
-            tables = (table for n in numbers for table in self._load(n).tables.values())
-            return {f"{self.path}/{part.folder}" for table in tables for part in table.parts}
-
-        oldest = self.oldest()
-        return sorted(folders(range(oldest)) - folders(range(oldest, self.newest() + 1)))
+        They can be removed, provided that no writer was running while they were listed.
+        """
+        versions = map(self._load, range(self.oldest(), self.newest() + 1))
+        kept = {part.folder for v in versions for name in v.tables for part in v.parts(name)}
+        above_kept = {str(parent) for folder in kept for parent in PurePosixPath(folder).parents}
+
+        def unused_below(folder: str) -> Iterator[str]:
+            for child in (f"{folder}/{name}" for name in (self.root / folder).children()):
+                if child in above_kept:
+                    yield from unused_below(child)
+                elif child not in kept:
+                    yield f"{self.path}/{child}"
+
+        return [folder for name in sorted(self.version().tables) for folder in unused_below(name)]
 
     def _commit_file(self, number: int) -> Location:
         return self.root / f"_commits/{number:012d}.json"

@@ -19,8 +19,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from rowtide.lake.merge import fold
-from rowtide.lake.store import Lake, Part, Version
+from rowtide.lake.merge import MAX_PARTS, fold
+from rowtide.lake.store import Lake, Part, Transaction, Version
 from rowtide.session import concurrently
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -40,27 +40,16 @@ def compact_files(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES)
     many tasks as it gets files. A keyed table is folded instead, which also drops dead rows.
     """
     with lake.transaction() as tx:
-        table = tx.table(name)
-        if table.key:
-            if len(table.parts) > 1:
-                fold(tx, name)
-            return
-
-        def files_needed(parts: Sequence[Part]) -> int:
-            return max(1, math.ceil(sum(part.size for part in parts) / target_bytes))
+        if not tx.table(name).key:
+            _concatenate(tx, name, target_bytes, min_parts=1)
+        elif len(tx.parts(name)) > 1:
+            fold(tx, name)
 
-        def rewrite(parts: Sequence[Part]) -> list[Part]:
-            rows = tx.stored(name, parts).coalesce(files_needed(parts))
-            written = tx.write(name, rows, table.partition_by)
-            return [replace(part, lsn_range=_covering_range(parts)) for part in written]
 
-        small: dict[str | None, list[Part]] = defaultdict(list)
-        for part in table.parts:
-            if part.size < part.files * target_bytes / 2:
-                small[part.partition].append(part)
-        groups = [g for g in small.values() if sum(part.files for part in g) > files_needed(g)]
-        for before, after in zip(groups, concurrently(lake.spark, rewrite, groups)):
-            tx.attach(name, after, instead_of=before)
+def compact_where_due(tx: Transaction) -> None:
+    """Keep the small folders that a stream appends from piling up. Keyed tables do so in merges."""
+    for name in [name for name, table in tx.tables.items() if not table.key]:
+        _concatenate(tx, name, TARGET_FILE_BYTES, MAX_PARTS)
 
 
 def files_per_partition(version: Version, name: str) -> DataFrame:
@@ -100,6 +89,30 @@ def incompatibilities(stored: StructType, proposed: StructType) -> list[str]:
     return problems
 
 
+def _concatenate(tx: Transaction, name: str, target_bytes: int, min_parts: int) -> None:
+    """Rewrite the small folders of each partition that has at least ``min_parts`` of them."""
+    table = tx.table(name)
+
+    def files_needed(parts: Sequence[Part]) -> int:
+        return max(1, math.ceil(sum(part.size for part in parts) / target_bytes))
+
+    def is_due(parts: Sequence[Part]) -> bool:
+        return len(parts) >= min_parts and sum(part.files for part in parts) > files_needed(parts)
+
+    def rewrite(parts: Sequence[Part]) -> list[Part]:
+        rows = tx.stored(name, parts).coalesce(files_needed(parts))
+        written = tx.write(name, rows, table.partition_by)
+        return [replace(part, lsn_range=_covering_range(parts)) for part in written]
+
+    small: dict[str | None, list[Part]] = defaultdict(list)
+    for part in table.parts:
+        if part.size < part.files * target_bytes / 2:
+            small[part.partition].append(part)
+    groups = list(filter(is_due, small.values()))
+    for before, after in zip(groups, concurrently(tx.lake.spark, rewrite, groups)):
+        tx.attach(name, after, instead_of=before)
+
+
 def _holds(wide: DataType, narrow: DataType) -> bool:
     if isinstance(wide, DecimalType) and isinstance(narrow, DecimalType):
         more_places = wide.scale - narrow.scale

@@ -98,5 +98,5 @@ def typed_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
 def rows_after_events(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """A table's current rows from typed events that include its snapshot reads."""
     tie_breakers = ["record_id"] if "record_id" in changes.columns else []
-    last = latest(changes, [spec.key], event_order(*tie_breakers))
+    last = latest(changes, [spec.key], *event_order(), *tie_breakers)
     return last.where(F.col("op") != DELETE).select(spec.names)

@@ -109,14 +109,13 @@ def table_events(records: DataFrame, spec: TableSpec) -> DataFrame:
     return change_events(records.where(may_mention(spec.name)), spec.key).where(is_of(spec))
 
 
-def event_order(*tie_breakers: str) -> Column:
-    """Sort key for one row's events.
+def event_order() -> list[Column]:
+    """Sort keys for one row's events.
 
     Snapshot reads come first, because a snapshot's lsn can lie above changes made while it was
     taken. At equal lsn a delete precedes a create.
     """
-    op = F.col("op")
-    return F.struct((op != READ).alias("live"), "lsn", (op != DELETE).alias("kept"), *tie_breakers)
+    return [F.col("op") != READ, F.col("lsn"), F.col("op") != DELETE]
 
 
 def last_event_per_row(records: DataFrame) -> DataFrame:
@@ -126,7 +125,7 @@ def last_event_per_row(records: DataFrame) -> DataFrame:
     keyed = change_events(records).select(
         key.alias("record_key"), "record_id", "lsn", "op", body.alias("body")
     )
-    return latest(keyed, ["record_key"], event_order("record_id"))
+    return latest(keyed, ["record_key"], *event_order(), "record_id")
 
 
 def classify_json(records: DataFrame) -> DataFrame:

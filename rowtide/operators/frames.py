@@ -17,12 +17,27 @@ def stack(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFra
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def side_by_side(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Differently shaped frames as one, so that a single streaming query can read them all.
+
+    Each frame's rows fill a struct column of its name; :func:`rows_of` takes them out again.
+    """
+    return union_all(rows.select(F.struct("*").alias(name)) for name, rows in frames.items())
+
+
+def rows_of(mixed: DataFrame, name: str) -> DataFrame:
+    """The non-null values of a struct column as rows."""
+    return mixed.where(F.isnotnull(name)).select(f"{name}.*")
+
+
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of computing them again.
 
     The optimizer pushes a filter below a projection by copying the projected expressions into
     it, once per mention. It cannot push one below a generator that yields them.
     """
-    values = F.struct([column.alias(name) for name, column in columns.items()])
+    values = F.array(F.struct([column.alias(name) for name, column in columns.items()]))
     kept = [name for name in frame.columns if name not in columns]
-    return frame.select(*kept, F.inline(F.array(values)))
+    # The generator's input goes first. Spark tracks it by position, and loses another column
+    # in its place if nested fields of an earlier one are pruned.
+    return frame.select(values.alias("_values"), *kept).select(*kept, F.inline_outer("_values"))

@@ -22,7 +22,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     ``hops`` counts the nodes on it, both ends included. In each pass the nodes that are not
     finished take over what their target has found out, which doubles their reach.
     """
-    fresh = materialize(links.select("node", "next", "outcome", F.lit(1).cast("long").alias("hops")))
+    one_hop = F.lit(1).cast("long").alias("hops")
+    fresh = materialize(links.select("node", "next", "outcome", one_hop))
     finished = []
     for _ in range(MAX_DOUBLINGS):
         finished.append(fresh.where(F.isnull("next")))

@@ -209,7 +209,7 @@ def daily_effects(table: TableHistory, day: Column, columns: Sequence[str]) -> D
     )
     by_day = Window.partitionBy(key).orderBy(F.asc_nulls_first("day"))
     return (
-        latest(rows, [key, "day"], F.col("position"))
+        latest(rows, [key, "day"], "position")
         .withColumn("_newest", F.max("position").over(by_day))
         .where(F.col("position") == F.col("_newest"))
         .select(key, "day", F.lag("after").over(by_day).alias("before"), "after")

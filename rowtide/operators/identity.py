@@ -50,15 +50,13 @@ def key_lineage(log: DataFrame, spec: TableSpec) -> DataFrame:
     )
     ending = F.struct(F.col("new_id").alias("final_id"), F.isnotnull("next").alias("deleted"))
     ends = follow_chains(moves.withColumn("outcome", ending))
-    return moves.join(ends, "node").select(
-        F.col("node").alias("lsn"), "old_id", "new_id", "outcome.final_id", "hops", "outcome.deleted"
-    )
+    traced = moves.join(ends, "node").withColumnRenamed("node", "lsn")
+    return traced.select("lsn", "old_id", "new_id", "outcome.final_id", "hops", "outcome.deleted")
 
 
 def erased_keys(log: DataFrame, spec: TableSpec) -> DataFrame:
     """Keys whose row is gone for good: deleted, or moved to a key whose row is gone for good."""
-    marks = log.select(spec.key, "lsn", (F.col("op") == DELETE).alias("_gone"))
-    gone = latest(marks, [spec.key], F.col("lsn")).where("_gone")
+    gone = latest(log, [spec.key], "lsn").where(F.col("op") == DELETE).select(spec.key, "lsn")
     endings = gone.withColumnRenamed(spec.key, "old_id").join(
         key_changes(log, spec), ["lsn", "old_id"], "left"
     )

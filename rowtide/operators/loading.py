@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.logic import first_match
-from rowtide.operators.constraints import LENGTH, NOT_NULL, NUMBER, Dump
-from rowtide.operators.frames import stack, union_all
+from rowtide.operators.constraints import LENGTH, NOT_NULL, NUMBER, Dump, orphans
 from rowtide.operators.ordered import number_rows
-from rowtide.operators.skew import lookup
 
 LOADED = "loaded"
 _VERDICTS = {NOT_NULL: "null_value", LENGTH: "too_long", NUMBER: "bad_number"}
@@ -31,45 +29,35 @@ def assign_serial_keys(lines: DataFrame, key: str) -> DataFrame:
     return given.unionByName(numbered.withColumn("assigned", F.lit(True)))
 
 
-def judge_lines(dump: Dump, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
+def judge_lines(dump: Dump) -> DataFrame:
     """Give every line its key and a ``verdict``, which is ``loaded`` or the first fault found.
 
     The faults are ``null_value``, ``too_long`` and ``bad_number``; then ``duplicate_<column>`` if
-    an earlier line without those has the same key or unique value; then ``missing_parent``.
-    ``parent_keys`` holds the keys of each loaded parent table as a single column.
+    an earlier line without those has the same key or unique value. Assigned keys are new, so they
+    repeat nothing.
     """
     spec = dump.spec
     faults = [(broken, _VERDICTS[kind]) for kind, broken in dump.breaks().items()]
     sound = dump.lines.where(first_match(faults).isNull())
-
-    # Each further check yields the few lines that fail it. They are joined back by line number,
-    # which is unique, so a value that many lines share never gathers them in one task.
-    failures = {f"duplicate_{name}": _later_lines(sound, name) for name in spec.unique_names}
-    orphaned = [_orphaned_lines(sound, c.name, parent_keys[c.parent]) for c in spec.foreign_keys]
-    if orphaned:
-        failures["missing_parent"] = union_all(orphaned)
-    failed = stack(failures, "check").groupBy("line_no").agg(
-        *(F.bool_or(F.col("check") == verdict).alias(f"_{verdict}") for verdict in failures)
-    )
-    faults += [(F.col(f"_{verdict}"), verdict) for verdict in failures]
-
-    lines = assign_serial_keys(dump.lines, spec.key)
-    verdict = F.coalesce(first_match(faults), F.lit(LOADED)).alias("verdict")
-    return lines.join(failed, "line_no", "left").select(*lines.columns, verdict)
-
-
-def _later_lines(lines: DataFrame, name: str) -> DataFrame:
-    """Lines that repeat the value of an earlier one. Assigned keys are new, so cannot."""
-    values = lines.select("line_no", name).dropna()
-    repeated = (
-        values.groupBy(name)
-        .agg(F.min("line_no").alias("_first_line"), F.count("*").alias("_lines"))
-        .where(F.col("_lines") > 1)
-    )
-    sharing = lookup(values, repeated, name, "inner")
-    return sharing.where(F.col("line_no") > F.col("_first_line")).select("line_no")
-
-
-def _orphaned_lines(lines: DataFrame, foreign_key: str, parent_keys: DataFrame) -> DataFrame:
-    children = lines.select("line_no", foreign_key).dropna()
-    return lookup(children, parent_keys.toDF(foreign_key), foreign_key, "left_anti").select("line_no")
+    keyed = lines = assign_serial_keys(dump.lines, spec.key)
+    for name in spec.unique_names:
+        # Each value's first line is joined back by its number, which is unique, so a value that
+        # many lines share never gathers them in one task.
+        firsts = sound.groupBy(name).agg(F.min("line_no").alias("line_no"))
+        is_first = f"_first_{name}"
+        lines = lines.join(firsts.select("line_no", F.lit(True).alias(is_first)), "line_no", "left")
+        is_given = ~F.col("assigned") if name == spec.key else F.isnotnull(name)
+        faults.append((is_given & F.isnull(is_first), f"duplicate_{name}"))
+    verdict = F.coalesce(first_match(faults), F.lit(LOADED))
+    return lines.select(*keyed.columns, verdict.alias("verdict"))
+
+
+def reject_orphans(judged: DataFrame, dump: Dump, parents: Mapping[str, Dump]) -> DataFrame:
+    """Turn ``loaded`` into ``missing_parent`` where a line points to no line of ``parents``."""
+    for column in dump.spec.foreign_keys:
+        missing = orphans(dump, column.name, parents[column.parent]).select("line_no", "missing_id")
+        is_orphan = (F.col("verdict") == LOADED) & F.isnotnull("missing_id")
+        verdict = F.when(is_orphan, "missing_parent").otherwise(F.col("verdict"))
+        marked = judged.join(missing, "line_no", "left")
+        judged = marked.withColumn("verdict", verdict).drop("missing_id")
+    return judged

@@ -70,7 +70,7 @@ def touch_updates(changes: DataFrame, spec: TableSpec, clock: Column) -> DataFra
 def delete_rows(
     tables: Sequence[tuple[TableSpec, DataFrame]], condition: Column
 ) -> dict[str, DataFrame]:
-    """Delete changes, by table name, for the first table's matching rows and all that depend on them.
+    """Delete changes, by table name, for the first table's matching rows and their dependents.
 
     The other tables follow with parents before children. A null condition matches nothing.
     """

@@ -17,12 +17,18 @@ SHARD = ("topic", "shard")
 def first_records(records: DataFrame, count: int) -> DataFrame:
     """The first ``count`` records of every topic, by shard and offset.
 
-    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` records, 1000 by default, each task
-    passes on only its own first ones.
+    A pass over the positions alone finds how far in they lie, so that the scan for their bodies
+    can skip the rest. Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` records, 1000 by
+    default, each task passes on only its own first ones.
     """
     position = Window.partitionBy("topic").orderBy("shard", "shard_offset", "record_id")
-    numbered = records.withColumn("_place", F.row_number().over(position))
-    return numbered.where(F.col("_place") <= count).drop("_place")
+
+    def leading(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("_place", F.row_number().over(position))
+        return numbered.where(F.col("_place") <= count).drop("_place")
+
+    shard, offset = leading(records).agg(F.max("shard"), F.max("shard_offset")).first()
+    return leading(records.where((F.col("shard") <= shard) & (F.col("shard_offset") <= offset)))
 
 
 def audit_offsets(records: DataFrame, stopped_at: datetime) -> DataFrame:

@@ -44,7 +44,9 @@ def run_requests(customers: DataFrame, requests: DataFrame, last_id: int) -> Dat
 
     # Existing customers enter as inserts that precede every request.
     existing = latest(customers.select(CUSTOMERS.names), ["email"], F.bitwise_not("id"))
-    opening = existing.withColumns({"request_id": F.lit(SNAPSHOT_POSITION), "verb": F.lit("insert")})
+    opening = existing.withColumns(
+        {"request_id": F.lit(SNAPSHOT_POSITION), "verb": F.lit("insert")}
+    )
     order = KeyOrder.measure(requests.where(settled.isNull()), ["email"], ["request_id"])
 
     # An email is in use after a valid insert, accepted or not, and free after a delete.

@@ -1,24 +1,28 @@
 """The rows of a table at some point, rebuilt from its snapshot and log.
 
 The log position alone orders a row's changes: commit times tie and step back, and arrival is
-arbitrary. All of this is aggregation, so copies and the many changes of a busy row collapse
-before the one shuffle.
+arbitrary. Copies and the many changes of a busy row collapse before the one shuffle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.logic import differs
 from rowtide.model import CREATE, DELETE, SNAPSHOT_POSITION, UPDATE, TableHistory, TableSpec, old
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
-    """The row with the greatest ``order`` for every key."""
-    # One aggregate per column, rather than one over a struct, lets unused columns be pruned.
-    others = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*others)
+def latest(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The row with the greatest ``order`` for every key; any one of them on a tie.
+
+    Spark applies the rank filter before the shuffle as well (a partial ``WindowGroupLimit``), so
+    each task sends on one row per key and a busy key never gathers in one place. Unlike
+    ``max_by`` over a struct, this also leaves unused columns to be pruned.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def row_image(columns: Sequence[str]) -> Column:
@@ -36,7 +40,7 @@ def current_rows(table: TableHistory) -> DataFrame:
     spec = table.spec
     rows = table.rows().select(*spec.names, "position", (F.col("op") == DELETE).alias("_gone"))
     last_lsn = F.nullif("position", F.lit(SNAPSHOT_POSITION)).alias("last_lsn")
-    last = latest(rows, [spec.key], F.col("position"))
+    last = latest(rows, [spec.key], "position")
     return last.where(~F.col("_gone")).select(*spec.names, last_lsn)
 
 
@@ -98,4 +102,4 @@ def compact_log(log: DataFrame, spec: TableSpec, horizon_ms: int) -> DataFrame:
     """
     kept_apart = F.when(F.col("ts_ms") > horizon_ms, F.col("lsn"))
     grouped = log.withColumn("_kept_apart", kept_apart)
-    return latest(grouped, [spec.key, "_kept_apart"], F.col("lsn")).select(log.columns)
+    return latest(grouped, [spec.key, "_kept_apart"], "lsn").select(log.columns)

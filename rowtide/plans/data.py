@@ -1,7 +1,7 @@
 """The layout of a shop's data folder."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,13 +62,12 @@ class ShopData:
         """The snapshot, with the log as a stream."""
         return TableHistory(spec, self.snapshot(spec), self.log_stream(spec), self.snapshot_ms)
 
-    def backfill(self, spec: TableSpec) -> Iterator[TableHistory]:
-        """The stored log as a stream in several batches; run the job once per item."""
-        table, path = self.history(spec), self.log_path(spec)
-        for stream in tables.replay_in_batches(
-            self.spark, path, spec.log_schema, "capture_ms", BACKFILL_BATCHES
-        ):
-            yield replace(table, log=stream)
+    def backfill(self, spec: TableSpec) -> TableHistory:
+        """The snapshot, with the stored log as a stream of several batches."""
+        log = tables.replay_in_batches(
+            self.spark, self.log_path(spec), spec.log_schema, "capture_ms", BACKFILL_BATCHES
+        )
+        return TableHistory(spec, self.snapshot(spec), log, self.snapshot_ms)
 
     def current(self, spec: TableSpec) -> DataFrame:
         return current_rows(self.history(spec)).drop("last_lsn")
@@ -83,8 +82,14 @@ class ShopData:
     def requests(self) -> DataFrame:
         return tables.read_table(self.spark, self.path("customer_requests"), tables.REQUEST_SCHEMA)
 
-    def feed(self) -> DataFrame:
-        return tables.read_table(self.spark, self.path("change_feed"), tables.FEED_SCHEMA)
+    def feed(self, spread: bool = True) -> DataFrame:
+        """The landed records; by default spread over all cores, since most jobs parse them."""
+        return self._feed(tables.read_table, spread)
 
-    def feed_stream(self) -> DataFrame:
-        return tables.stream_table(self.spark, self.path("change_feed"), tables.FEED_SCHEMA)
+    def feed_stream(self, spread: bool = True) -> DataFrame:
+        return self._feed(tables.stream_table, spread)
+
+    def _feed(self, read: Callable[..., DataFrame], spread: bool) -> DataFrame:
+        path = self.path("change_feed")
+        records = read(self.spark, path, tables.FEED_SCHEMA)
+        return tables.spread_if_small(records, path, "record_id") if spread else records

@@ -22,16 +22,17 @@ _AS_SALES = {"row_count": "order_count", "total": "revenue"}
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of order changes with customer details from the snapshot."""
     shop, lake = ShopData(spark, data_dir), Lake(spark, scratch_folder(spark, "enriched"))
-    changes = shop.log_stream(ORDERS).select("lsn", "id", "op", "customer_id", "total_amount", "status")
+    columns = ["lsn", "id", "op", "customer_id", "total_amount", "status"]
+    changes = shop.log_stream(ORDERS).select(columns)
     orders.enrich_order_changes(changes, shop.snapshot(CUSTOMERS), lake).awaitTermination()
     return lake.read(orders.ENRICHED)
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per status, updated after every batch of changes."""
+    table = ShopData(spark, data_dir).backfill(ORDERS)
     lake = Lake(spark, scratch_folder(spark, "totals"))
-    for table in ShopData(spark, data_dir).backfill(ORDERS):
-        tables.maintain_totals(table, lake, "status", "total_amount").awaitTermination()
+    tables.maintain_totals(table, lake, "status", "total_amount").awaitTermination()
     return lake.read(tables.TOTALS).withColumnsRenamed(_AS_SALES)
 
 
@@ -48,7 +49,8 @@ def closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = ShopData(spark, data_dir).log(ORDERS).select("ts_ms", "capture_ms")
     work, lateness_ms = scratch_folder(spark, "hours"), 10 * MINUTE_MS
     for stream in replay_in_order(changes, "capture_ms", BACKFILL_BATCHES):
-        windows.count_closed_windows(stream, f"{work}/counts", HOUR_MS, lateness_ms).awaitTermination()
+        query = windows.count_closed_windows(stream, f"{work}/counts", HOUR_MS, lateness_ms)
+        query.awaitTermination()
     counts = read_table(spark, f"{work}/counts", "window_start_ms bigint, row_count bigint")
     late = write_new(windows.dropped_as_late(changes, counts, HOUR_MS, lateness_ms), f"{work}/late")
     if dropped := late.agg(F.sum("dropped_rows")).first()[0]:

@@ -80,5 +80,6 @@ def apply_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, work = ShopData(spark, data_dir), scratch_folder(spark, "requests")
     lake, topic = Lake(spark, f"{work}/lake"), FolderTopic(Settings.topic, f"{work}/topic")
     customer_requests.apply_requests(shop.snapshot(CUSTOMERS), shop.requests(), lake, topic)
-    outcomes = lake.read(customer_requests.OUTCOMES).withColumn("row", F.coalesce("after", "before"))
-    return outcomes.select("request_id", "outcome", "row.*")
+    outcomes = lake.read(customer_requests.OUTCOMES)
+    with_rows = outcomes.withColumn("row", F.coalesce("after", "before"))
+    return with_rows.select("request_id", "outcome", "row.*")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.lake import Lake
 from rowtide.operators import events, offsets
+from rowtide.operators.frames import stack
 from rowtide.plans.data import BACKFILL_BATCHES, ShopData
 from rowtide.session import scratch_folder
 from rowtide.settings import Settings
 from rowtide.shop import TABLES
-from rowtide.operators.frames import stack
 from rowtide.sources.tables import FEED_SCHEMA, read_table, replay_in_batches
 from rowtide.sources.topics import RECORD_SCHEMA, FolderTopic
 from rowtide.streaming import delivery, progress, relay
@@ -23,7 +23,8 @@ def capture_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, work = ShopData(spark, data_dir), scratch_folder(spark, "capture")
     topic = FolderTopic(Settings.topic, f"{work}/topic")
     await_all(capture(spark, [shop.live_history(spec) for spec in TABLES], topic, f"{work}/state"))
-    return topic.read(spark, f"table_name string, id bigint, lsn bigint, op string, {RECORD_SCHEMA}")
+    identity = "table_name string, id bigint, lsn bigint, op string"
+    return topic.read(spark, f"{identity}, {RECORD_SCHEMA}")
 
 
 def relay_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every landed body, unchecked and without a key, to one topic."""
     work = scratch_folder(spark, "sink")
     topic = FolderTopic(Settings.topic, f"{work}/topic")
-    bodies = ShopData(spark, data_dir).feed_stream().select("record_id", "body")
+    bodies = ShopData(spark, data_dir).feed_stream(spread=False).select("record_id", "body")
     start(topic.stream_writer(bodies), f"{work}/state").awaitTermination()
     return topic.read(spark, f"record_id bigint, {RECORD_SCHEMA}")
 
@@ -60,8 +61,8 @@ def exactly_once_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed an archive, one sink per table and one for deletes, each at its own pace."""
-    records, folder = ShopData(spark, data_dir).feed_stream(), scratch_folder(spark, "sinks")
-    sinks = relay.routes(records, TABLES)
+    sinks = relay.routes(ShopData(spark, data_dir).feed_stream(spread=False), TABLES)
+    folder = scratch_folder(spark, "sinks")
     await_all(relay.fan_out(sinks, folder))
     schema = "record_id bigint, body string"
     return stack({sink: read_table(spark, f"{folder}/{sink}", schema) for sink in sinks}, "sink")
@@ -69,27 +70,30 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the change topic from its beginning as a new consumer group."""
+    records = ShopData(spark, data_dir).feed_stream(spread=False)
     folder = scratch_folder(spark, "groups")
-    relay.replay_topic(ShopData(spark, data_dir).feed_stream(), folder).awaitTermination()
+    relay.replay_topic(records, folder).awaitTermination()
     return read_table(spark, relay.group_folder(folder), FEED_SCHEMA).drop("topic")
 
 
 def keyed_compacted_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish only each row's last event, keyed by row, so that new consumers start quickly."""
     topic = FolderTopic(f"{Settings.topic}_compacted", scratch_folder(spark, "compacted"))
-    topic.publish(events.last_event_per_row(ShopData(spark, data_dir).feed()), "latest")
-    return topic.read(spark, "record_key string, record_id bigint, lsn bigint, op string, body string")
+    records = events.last_event_per_row(ShopData(spark, data_dir).feed())
+    topic.publish(records, "latest")
+    return topic.read(spark, records.schema.toDDL())
 
 
 def topic_peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of every topic, to confirm that data is arriving."""
-    first = offsets.first_records(ShopData(spark, data_dir).feed(), count=1)
+    first = offsets.first_records(ShopData(spark, data_dir).feed(spread=False), count=1)
     return first.select("record_id", "topic", "shard", "shard_offset", "body")
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and offset gaps of each shard, and the backlog of a consumer stopped on 22 March."""
-    return offsets.audit_offsets(ShopData(spark, data_dir).feed(), datetime(2025, 3, 22))
+    records = ShopData(spark, data_dir).feed(spread=False)
+    return offsets.audit_offsets(records, datetime(2025, 3, 22))
 
 
 def monotonic_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +105,6 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the feed in several batches and record rows, rate, delay and state size of each."""
     feed, work = ShopData(spark, data_dir).path("change_feed"), scratch_folder(spark, "progress")
     topic, monitor = FolderTopic(Settings.topic, f"{work}/topic"), Lake(spark, f"{work}/monitor")
-    for records in replay_in_batches(spark, feed, FEED_SCHEMA, "record_id", BACKFILL_BATCHES):
-        progress.watch(relay.relay(records, topic, f"{work}/state"), monitor)
+    records = replay_in_batches(spark, feed, FEED_SCHEMA, "record_id", BACKFILL_BATCHES)
+    progress.watch(relay.relay(records, topic, f"{work}/state"), monitor)
     return monitor.read(progress.PROGRESS).drop("query_id", "run_id")

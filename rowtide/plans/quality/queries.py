@@ -47,7 +47,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's rows in the snapshot, the log and the resulting state."""
-    return stack({t.spec.name: quality.load_counts(t) for t in ShopData(spark, data_dir).histories()})
+    tables = ShopData(spark, data_dir).histories()
+    return stack({table.spec.name: quality.load_counts(table) for table in tables})
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes in the three logs that show that an earlier one was lost."""
-    return stack({t.spec.name: sequence_problems(t) for t in ShopData(spark, data_dir).histories()})
+    tables = ShopData(spark, data_dir).histories()
+    return stack({table.spec.name: sequence_problems(table) for table in tables})
 
 
 def order_total_check(spark: SparkSession, data_dir: str) -> DataFrame:

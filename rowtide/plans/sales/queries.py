@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from rowtide.analytics import baskets, cancellation, sales, views
 from rowtide.analytics.segments import segment_customers
 from rowtide.jobs.export import export_order_documents
-from rowtide.operators.skew import hot_keys
 from rowtide.plans.data import MID_MONTH_MS, ShopData
 from rowtide.session import materialize, scratch_folder
 from rowtide.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
@@ -29,9 +28,7 @@ def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each current order with its items as one nested JSON record."""
     shop = ShopData(spark, data_dir)
-    large_orders = hot_keys(shop.history(ORDER_ITEMS).rows(), "order_id")
-    nested = sales.order_documents(shop.current(ORDERS), shop.current(ORDER_ITEMS), large_orders)
-    documents = materialize(nested)
+    documents = materialize(sales.order_documents(shop.history(ORDERS), shop.history(ORDER_ITEMS)))
     export_order_documents(documents, f"{scratch_folder(spark, 'export')}/orders")
     return documents
 
@@ -51,8 +48,7 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each month among completed orders."""
     shop = ShopData(spark, data_dir)
     completed = shop.current(ORDERS).where(F.col("status") == "COMPLETED")
-    large_orders = hot_keys(shop.history(ORDER_ITEMS).rows(), "order_id")
-    return sales.top_products(completed, shop.current(ORDER_ITEMS), 10, large_orders)
+    return sales.top_products(completed, shop.history(ORDER_ITEMS), count=10)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
 from rowtide.jobs.daily_versions import commit_daily_versions, describe_daily_versions
+from rowtide.jobs.migration import store_across_migration
 from rowtide.lake import Lake
-from rowtide.lake.upkeep import evolve_schema
-from rowtide.model import DELETE, ColumnSpec, TableSpec
-from rowtide.operators.envelope import with_typed_image
-from rowtide.operators.events import table_events
+from rowtide.model import ColumnSpec
 from rowtide.operators.frames import stack
 from rowtide.plans.data import ShopData
 from rowtide.session import scratch_folder
@@ -50,8 +48,7 @@ def lake_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a stored orders table from the snapshot and merge the log into it, batch by batch."""
     lake = Lake(spark, scratch_folder(spark, "mirror"))
-    for orders in ShopData(spark, data_dir).backfill(ORDERS):
-        maintain_mirror(orders, lake).awaitTermination()
+    maintain_mirror(ShopData(spark, data_dir).backfill(ORDERS), lake).awaitTermination()
     return lake.read(ORDERS.name)
 
 
@@ -65,18 +62,8 @@ def maintain_order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store order events across a migration, evolving the table in between, and read all back."""
     lake = Lake(spark, scratch_folder(spark, "evolution"))
-    events = table_events(ShopData(spark, data_dir).feed(), ORDERS).where(F.col("op") != DELETE)
-    is_migrated = F.col("ts_ms") >= MIGRATION_MS
-
-    def typed(rows: DataFrame, spec: TableSpec) -> DataFrame:
-        return with_typed_image(rows, spec).select("record_id", "lsn", "op", "ts_ms", *spec.names)
-
-    later = typed(events.where(is_migrated), MIGRATED_ORDERS)
-    with lake.transaction() as tx:
-        tx.append(ORDERS.name, typed(events.where(~is_migrated), ORDERS))
-    evolve_schema(lake, ORDERS.name, later.schema.toNullable())
-    with lake.transaction() as tx:
-        tx.append(ORDERS.name, later)
+    feed = ShopData(spark, data_dir).feed()
+    store_across_migration(feed, ORDERS, MIGRATED_ORDERS, MIGRATION_MS, lake)
     shown = ["record_id", "id", "lsn", "op", "total_amount", "status", "coupon_code"]
     return lake.read(ORDERS.name).select(shown)
 

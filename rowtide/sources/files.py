@@ -59,6 +59,17 @@ class Location:
         finally:
             self._fs.delete(self._path, True)
 
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[None]:
+        """Let the block create this path, which must be new, and remove it if the block fails."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        try:
+            yield
+        except Exception:
+            self._fs.delete(self._path, True)
+            raise
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -90,12 +101,9 @@ class Location:
         """
         parent, name = posixpath.split(self.path)
         draft = Location(self.spark, posixpath.join(parent, f".{name}.{uuid.uuid4().hex}"))
-        try:
+        with draft.removed_on_failure():
             yield draft
             draft.move_to(self)
-        except Exception:
-            self._fs.delete(draft._path, True)
-            raise
 
 
 def write_new(frame: DataFrame, path: str) -> DataFrame:

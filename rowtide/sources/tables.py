@@ -35,6 +35,10 @@ REQUEST_SCHEMA = (
 # A backlog is worked off in batches of about this many bytes for every task slot.
 BATCH_BYTES_PER_TASK = 256 * 2**20
 _ALL_FILES = 2**31 - 1
+# Spark's default ``openCostInBytes``, below which it does not split a file any further.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+# A table below this size is processed in less time than it would take to shuffle it.
+_TRIVIAL_BYTES = 2**20
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -52,8 +56,9 @@ def stream_table(
 
     With ``nested``, subfolders are searched for files instead of being read as partitions.
     """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", nested)
     # By default Spark skips a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=nested)
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -79,6 +84,19 @@ def read_dump(
     return read_table(spark, path, StructType([StructField("line_no", LongType()), *fields]))
 
 
+def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Share the rows of the table at ``path`` among all cores, ahead of costly work on each row.
+
+    Spark sizes scan tasks by compressed bytes, so a modest table of JSON text would be parsed on
+    one core while the others idle. A table that fills them by itself is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files, size = Location(spark, path).usage()
+    leaves_cores_idle = files < cores and size < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, key) if leaves_cores_idle and size > _TRIVIAL_BYTES else rows
+
+
 def replay_in_order(rows: DataFrame, arrival: str, deliveries: int) -> Iterator[DataFrame]:
     """Backfill a streaming job from stored rows in the order in which they once arrived.
 
@@ -86,13 +104,8 @@ def replay_in_order(rows: DataFrame, arrival: str, deliveries: int) -> Iterator[
     and yields the stream, on which the caller runs its job again with the same checkpoint.
     """
     spark = rows.sparkSession
-    work = Location(spark, scratch_folder(spark, "replay"))
-    waiting, landed = work / "waiting", work / "landed"
-    shares = [n / deliveries for n in range(1, deliveries)]
-    cuts = rows.approxQuantile(arrival, shares, 0.01)
-    delivery = sum(((F.col(arrival) > int(cut)).cast("int") for cut in cuts), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
-    landed.make_folder()
+    waiting = _cut_into_deliveries(rows, arrival, deliveries)
+    landed = Location(spark, scratch_folder(spark, "landed"))
     for number in range(deliveries):
         folder = waiting / f"delivery={number}"
         if folder.exists():
@@ -102,17 +115,29 @@ def replay_in_order(rows: DataFrame, arrival: str, deliveries: int) -> Iterator[
 
 def replay_in_batches(
     spark: SparkSession, path: str, schema: StructType | str, arrival: str, batches: int
-) -> Iterator[DataFrame]:
-    """Like :func:`replay_in_order` for jobs that need several commits but no particular order.
+) -> DataFrame:
+    """A stored table as a stream of about that many batches, for jobs that take any order.
 
-    A table with enough files is streamed where it lies, without being copied.
+    A table with enough files is streamed where it lies. Spark never splits a file between
+    batches, so any other is first cut along ``arrival``.
     """
     rows = read_table(spark, path, schema)
     files = len(rows.inputFiles())
     if files >= batches:
-        yield stream_table(spark, path, schema, math.ceil(files / batches))
-    else:
-        yield from replay_in_order(rows, arrival, batches)
+        return stream_table(spark, path, schema, math.ceil(files / batches))
+    pieces = _cut_into_deliveries(rows, arrival, batches).path
+    files = len(read_table(spark, pieces, schema).inputFiles())
+    return stream_table(spark, pieces, schema, math.ceil(files / batches), nested=True)
+
+
+def _cut_into_deliveries(rows: DataFrame, arrival: str, deliveries: int) -> Location:
+    """Write the rows, without a shuffle, to folders ``delivery=<n>`` that follow ``arrival``."""
+    spark = rows.sparkSession
+    folder = Location(spark, scratch_folder(spark, "replay")) / "deliveries"
+    cuts = rows.approxQuantile(arrival, [n / deliveries for n in range(1, deliveries)], 0.01)
+    delivery = sum(((F.col(arrival) > int(cut)).cast("int") for cut in cuts), F.lit(0))
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path)
+    return folder
 
 
 def _lenient(data_type: DataType) -> DataType:

@@ -3,19 +3,22 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.names import is_allowed
-from rowtide.lake import Lake
-from rowtide.lake.outbox import Outbox
+from rowtide.lake import Lake, Transaction
+from rowtide.lake.dedup import remember, unseen
+from rowtide.lake.outbox import send_once
 from rowtide.model import TableHistory, snapshot_changes
 from rowtide.operators.envelope import encode_events
 from rowtide.session import concurrently
 from rowtide.settings import Settings
 from rowtide.sources.topics import Topic
-from rowtide.streaming.runner import commit_batches
+from rowtide.streaming.runner import BATCH_NAME, commit_batches
+
+_PUBLISHED = "published"
 
 
 def capture(
@@ -31,18 +34,25 @@ def capture(
     Every table has its own query and its own progress under ``state_folder``. A restart takes no
     second snapshot, and a table added to the list later starts with its own while the others just
     continue. Changes are never dropped for being late.
+
+    Of a published change only the key and position are kept, to recognize its copies. A batch that
+    is retried has the same name and the same rows, so the topic takes it just once.
     """
 
     def follow(table: TableHistory) -> StreamingQuery:
         spec = table.spec
-        name = f"{spec.schema}.{spec.name}"
+        name, identity = f"{spec.schema}.{spec.name}", [spec.key, "lsn"]
+        lake = Lake(spark, f"{state_folder}/{name}")
         encode = partial(encode_events, spec=spec, database=settings.database)
-        outbox = Outbox(Lake(spark, f"{state_folder}/{name}"), topic, [spec.key, "lsn"], encode)
+
+        def apply(tx: Transaction, batch: DataFrame) -> None:
+            fresh = unseen(tx, _PUBLISHED, batch, identity)
+            send_once(encode(fresh), topic, f"changes-{name}-{tx.notes[BATCH_NAME]}", lake)
+            remember(tx, _PUBLISHED, batch.select(identity))
+
         reads = snapshot_changes(table.snapshot, spec, table.snapshot_ms)
-        outbox.send_once(encode(reads, snapshot=True), f"snapshot-{name}")
-        return commit_batches(
-            table.log, outbox.lake, "capture", outbox.accept, continuous, afterwards=outbox.flush
-        )
+        send_once(encode(reads, snapshot=True), topic, f"snapshot-{name}", lake)
+        return commit_batches(table.log, lake, "capture", apply, continuous)
 
     return concurrently(spark, follow, allowed_tables(spark, tables, settings))
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.lake import Lake, Transaction
-from rowtide.lake.merge import insert_unseen
+from rowtide.lake.dedup import insert_unseen
 from rowtide.model import TableSpec
 from rowtide.operators.events import IDENTITY, change_events
+from rowtide.operators.frames import rows_of
 from rowtide.operators.screening import screen, typed_by_table
 from rowtide.session import concurrently
 from rowtide.streaming.runner import commit_batches
@@ -24,10 +25,10 @@ def deliver_once(records: DataFrame, lake: Lake, continuous: bool = False) -> St
     """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        events = tx.stage(change_events(batch).select(*IDENTITY, "body"))
-        insert_unseen(tx, EVENTS, events, IDENTITY)
+        insert_unseen(tx, EVENTS, batch, IDENTITY)
 
-    return commit_batches(records.select("body"), lake, "deliver_once", apply, continuous)
+    events = change_events(records).select(*IDENTITY, "body")
+    return commit_batches(events, lake, "deliver_once", apply, continuous)
 
 
 def write_change_tables(
@@ -48,13 +49,10 @@ def write_change_tables(
             )
         )
 
-        def rows_for(name: str) -> DataFrame:
-            return sorted_out.where(F.isnotnull(name)).select(f"{name}.*")
-
         def store(spec: TableSpec) -> None:
-            insert_unseen(tx, spec.name, rows_for(spec.name), [spec.key, "lsn", "op"])
+            insert_unseen(tx, spec.name, rows_of(sorted_out, spec.name), [spec.key, "lsn", "op"])
 
-        tx.append(QUARANTINE, rows_for(QUARANTINE))
+        tx.append(QUARANTINE, rows_of(sorted_out, QUARANTINE))
         concurrently(batch.sparkSession, store, specs)
 
     return commit_batches(records, lake, "write_change_tables", apply, continuous)

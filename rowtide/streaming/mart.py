@@ -9,15 +9,19 @@ from rowtide.lake import Lake, Transaction
 from rowtide.lake.merge import upsert
 from rowtide.lake.mirror import merge_changes, seed_mirror
 from rowtide.lake.store import DELETED
-from rowtide.model import TableHistory
-from rowtide.operators.frames import union_all
-from rowtide.operators.skew import hot_keys, lookup
+from rowtide.model import TableHistory, TableSpec
+from rowtide.operators.frames import rows_of, side_by_side, union_all
+from rowtide.operators.skew import HotKeys, hot_keys, lookup
 from rowtide.session import concurrently
 from rowtide.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from rowtide.streaming.runner import commit_batches
 
 MART = "order_mart"
 
+# A batch below this share of the mirrors, in bytes, picks out the customers and items it needs
+# before anything is shuffled. A larger one needs most of them anyway.
+SMALL_BATCH_SHARE = 0.05
+
 # The mart is derived from mirrors of the three tables that keep only the columns it shows.
 _MIRRORS = (
     CUSTOMERS.only("name", "email"),
@@ -43,40 +47,58 @@ def maintain_order_mart(
     with lake.transaction() as tx:
         if MART not in tx.tables:
             concurrently(lake.spark, lambda s: seed_mirror(tx, s[0], s[1].snapshot), sources)
-            named = with_customer(orders.snapshot, customers.snapshot).drop("customer_found")
-            upsert(tx, MART, with_item_totals(named, item_totals(items.snapshot)), ["id"])
+            rows = _wide_rows(orders.snapshot, customers.snapshot, items.snapshot)
+            upsert(tx, MART, rows, ["id"])
 
-    changes = union_all(
-        table.log.select(F.struct("lsn", "op", *spec.names).alias(spec.name))
-        for spec, table in sources
-    )
+    changes = side_by_side({s.name: t.log.select("lsn", "op", *s.names) for s, t in sources})
     return commit_batches(changes, lake, MART, _apply, continuous)
 
 
 def _apply(tx: Transaction, batch: DataFrame) -> None:
-    def merge(spec):
-        return merge_changes(tx, spec, batch.where(F.isnotnull(spec.name)).select(f"{spec.name}.*"))
-
-    customers, orders, items = concurrently(batch.sparkSession, merge, _MIRRORS)
-    stored_orders, stored_items = tx.stored(ORDERS.name), tx.stored(ORDER_ITEMS.name)
-    busy_customers = hot_keys(stored_orders, "customer_id")
-
-    # Superseded rows are searched too. That is how the order an item has left is found.
-    of_customers = lookup(
-        stored_orders,
-        customers.select(F.col("id").alias("customer_id")),
-        "customer_id",
-        "left_semi",
-        busy_customers,
-    )
-    of_items = stored_items.join(items, "id", "left_semi").select(F.col("order_id").alias("id"))
-    affected = tx.stage(
-        union_all(found.select("id") for found in (orders, of_customers, of_items))
-        .dropna()
-        .distinct()
-    )
-
-    current = tx.read(ORDERS.name).join(affected, "id", "left_semi").select(ORDERS.names)
-    named = with_customer(current, tx.read(CUSTOMERS.name), busy_customers).drop("customer_found")
-    rows = with_item_totals(named, item_totals(tx.read(ORDER_ITEMS.name)))
-    upsert(tx, MART, rows, ["id"], retract=orders.where(DELETED))
+    def merge(spec: TableSpec) -> DataFrame:
+        return merge_changes(tx, spec, rows_of(batch, spec.name))
+
+    new_customers, new_orders, new_items = concurrently(batch.sparkSession, merge, _MIRRORS)
+    affected = tx.stage(_affected_orders(tx, new_customers, new_orders, new_items))
+    orders = tx.read(ORDERS.name, among=affected).select(ORDERS.names)
+    customer_ids = item_ids = None
+    if _batch_share(tx) < SMALL_BATCH_SHARE:
+        orders = tx.stage(orders)
+        customer_ids = orders.select(F.col("customer_id").alias("id")).distinct()
+        item_ids = tx.stage(_ever_under(tx, ORDER_ITEMS, affected).distinct())
+    customers = tx.read(CUSTOMERS.name, among=customer_ids)
+    items = tx.read(ORDER_ITEMS.name, among=item_ids)
+    rows = _wide_rows(orders, customers, items, hot_keys(tx.stored(ORDERS.name), "customer_id"))
+    upsert(tx, MART, rows, ["id"], retract=new_orders.where(DELETED))
+
+
+def _wide_rows(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, busy: HotKeys | None = None
+) -> DataFrame:
+    named = with_customer(orders, customers, busy).drop("customer_found")
+    return with_item_totals(named, item_totals(items))
+
+
+def _affected_orders(
+    tx: Transaction, customers: DataFrame, orders: DataFrame, items: DataFrame
+) -> DataFrame:
+    """The ``id`` of every order that changed, or whose customer or one of whose items did.
+
+    Superseded rows are searched too. That is how the order that an item has left is found.
+    """
+    item_versions = tx.stored(ORDER_ITEMS.name).join(items, "id", "left_semi")
+    of_items = item_versions.select(F.col("order_id").alias("id")).dropna()
+    return union_all([orders.select("id"), _ever_under(tx, ORDERS, customers), of_items]).distinct()
+
+
+def _ever_under(tx: Transaction, spec: TableSpec, parents: DataFrame) -> DataFrame:
+    """The ``id`` of each stored row of a mirror whose foreign key names one of ``parents``."""
+    link = spec.foreign_keys[0].name
+    children = tx.stored(spec.name).where(F.isnotnull(link))
+    return lookup(children, parents.select(F.col("id").alias(link)), link, "left_semi").select("id")
+
+
+def _batch_share(tx: Transaction) -> float:
+    folders = [tx.parts(spec.name) for spec in _MIRRORS]
+    just_merged = sum(parts[-1].size for parts in folders)
+    return just_merged / sum(part.size for parts in folders for part in parts)

@@ -8,10 +8,11 @@ from rowtide.analytics.sales import line_amount, with_customer
 from rowtide.functions.logic import differs
 from rowtide.functions.times import floor_div
 from rowtide.lake import Lake, Transaction
-from rowtide.lake.merge import insert_unseen, upsert
+from rowtide.lake.dedup import insert_unseen
+from rowtide.lake.merge import upsert
 from rowtide.lake.store import DELETED
 from rowtide.model import CREATE, DELETE
-from rowtide.operators.frames import union_all
+from rowtide.operators.frames import rows_of, side_by_side, union_all
 from rowtide.operators.ordered import KeyOrder, min_after
 from rowtide.operators.skew import lookup, salted_join
 from rowtide.session import concurrently
@@ -51,30 +52,24 @@ def match_items_to_orders(
     """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        def remember(name: str) -> tuple[DataFrame, DataFrame]:
-            rows = batch.where(F.isnotnull(name)).select(f"{name}.*")
+        def store(name: str) -> tuple[DataFrame, DataFrame]:
+            rows = rows_of(batch, name)
             tx.declare(name, rows.schema)
             return tx.stored(name), insert_unseen(tx, name, rows, ["id", "lsn"])
 
         (old_orders, new_orders), (old_items, new_items) = concurrently(
-            batch.sparkSession, remember, [_NEW_ORDERS, _NEW_ITEMS]
+            batch.sparkSession, store, [_NEW_ORDERS, _NEW_ITEMS]
         )
         completed_by_item = _pairs(old_orders.unionByName(new_orders), new_items, within_ms)
         completed_by_order = _pairs(new_orders, old_items, within_ms)
         tx.append(PAIRS, completed_by_item.unionByName(completed_by_order))
 
-    def creates(changes: DataFrame, name: str, *columns) -> DataFrame:
-        row = F.struct("id", "lsn", "ts_ms", *columns)
-        return changes.where(F.col("op") == CREATE).select(row.alias(name))
-
-    linked_items = item_changes.where(F.isnotnull("order_id"))
-    amount = line_amount().alias("line_amount")
-    both = union_all(
-        [
-            creates(order_changes, _NEW_ORDERS, "customer_id"),
-            creates(linked_items, _NEW_ITEMS, "order_id", "product_name", amount),
-        ]
+    is_create, header = F.col("op") == CREATE, ("id", "lsn", "ts_ms")
+    orders = order_changes.where(is_create).select(*header, "customer_id")
+    items = item_changes.where(is_create & F.isnotnull("order_id")).select(
+        *header, "order_id", "product_name", line_amount().alias("line_amount")
     )
+    both = side_by_side({_NEW_ORDERS: orders, _NEW_ITEMS: items})
     return commit_batches(both, lake, PAIRS, apply, continuous)
 
 
@@ -117,7 +112,8 @@ def alert_on_stalled_orders(
         if earlier_ms is not None:
             passed = tx.read(_WAITING, where=(deadline >= earlier_ms) & (deadline < now_ms))
             alerts = alerts.where(deadline < earlier_ms).unionByName(passed)
-        upsert(tx, ALERTS, alerts, key, retract=due.where(F.col(DELETED) & (deadline < F.lit(earlier_ms))))
+        withdrawn = due.where(F.col(DELETED) & (deadline < F.lit(earlier_ms)))
+        upsert(tx, ALERTS, alerts, key, retract=withdrawn)
 
     op, has_status = F.col("op"), ~differs(F.col("status"), F.lit(status))
     rows = changes.select(
@@ -138,7 +134,7 @@ def _of_same_orders(rows: DataFrame, others: DataFrame) -> DataFrame:
 def _pairs(orders: DataFrame, items: DataFrame, within_ms: int) -> DataFrame:
     """Join on order and time slot, so that an id created many times meets only nearby items."""
     created, slot_ms = F.col("ts_ms"), max(2 * within_ms, 1)
-    slots = F.sequence(floor_div(created - within_ms, slot_ms), floor_div(created + within_ms, slot_ms))
+    slots = F.sequence(*(floor_div(created + reach, slot_ms) for reach in (-within_ms, within_ms)))
     order_side = orders.select(
         F.col("id").alias("order_id"),
         F.explode(slots).alias("slot"),

@@ -53,11 +53,12 @@ def relay(
 
 
 def routes(records: DataFrame, specs: Sequence[TableSpec]) -> dict[str, DataFrame]:
-    """What each sink gets: ``archive`` all records, each table its own, ``deletes`` their deletes."""
+    """What each sink gets: ``archive`` all, each table its own, ``deletes`` their deletes."""
 
     def events_of(tables: Sequence[TableSpec], mention: str) -> DataFrame:
         parsed = parse(records.where(may_mention(mention)))
-        return with_header(parsed, "schema_name", "table_name", "op").where(any_of(map(is_of, tables)))
+        named = with_header(parsed, "schema_name", "table_name", "op")
+        return named.where(any_of(map(is_of, tables)))
 
     routed = {
         "archive": records,
@@ -74,7 +75,7 @@ def fan_out(
 
     A sink that is slow, stopped or left out holds up no other, and catches up when it runs again.
     """
-    return [append_to_folder(rows, f"{folder}/{sink}", continuous) for sink, rows in streams.items()]
+    return [append_to_folder(streams[sink], f"{folder}/{sink}", continuous) for sink in streams]
 
 
 def group_folder(folder: str, settings: Settings = Settings()) -> str:

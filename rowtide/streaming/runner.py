@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.lake import Lake, Transaction
+from rowtide.lake.upkeep import compact_where_due
 
 # How often a continuously running job commits its output and records its progress.
 COMMIT_INTERVAL = "60 seconds"
+# The note in which a transaction finds a name for its batch that is the same on every attempt.
+BATCH_NAME = "batch"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, continuous: bool = False) -> StreamingQuery:
@@ -20,7 +23,7 @@ def start(writer: DataStreamWriter, checkpoint: str, continuous: bool = False) -
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for all queries to end. One that fails does not stop the others; its error comes last."""
+    """Wait for all queries to end. A failure stops no other query and is raised afterwards."""
     failures = []
     for query in queries:
         try:
@@ -47,28 +50,26 @@ def commit_batches(
     apply: Callable[[Transaction, DataFrame], None],
     continuous: bool = False,
     output_mode: str = "append",
-    afterwards: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Run ``apply`` on every batch of a stream, each in one lake transaction.
 
     The batch number is committed along with the rows. If the job dies before Spark has recorded
-    the batch as well, Spark delivers it again, and it is recognized and skipped. ``afterwards``
-    runs once the batch is committed, and again for a skipped one.
+    the batch as well, Spark delivers it again, and it is recognized and skipped.
     """
     checkpoint = lake.root / f"_checkpoints/{job}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # A new checkpoint counts batches from 0 again, so numbers are kept per query id.
-        progress = "batch of " + json.loads((checkpoint / "metadata").read_text())["id"]
+        query_id = json.loads((checkpoint / "metadata").read_text())["id"]
+        progress = f"batch of {query_id}"
         with Lake(batch.sparkSession, lake.path).transaction() as tx:
             if batch_id > tx.notes.get(progress, -1):
+                tx.notes.update({progress: batch_id, BATCH_NAME: f"{query_id}-{batch_id}"})
+                compact_where_due(tx)
                 apply(tx, batch)
-                tx.notes[progress] = batch_id
             else:
                 # Stateful operators save their state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
-        if afterwards:
-            afterwards()
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
     return start(writer, checkpoint.path, continuous)

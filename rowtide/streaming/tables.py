@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.numbers import money_total
 from rowtide.lake import Lake, Transaction
+from rowtide.lake.catalog import CatalogMirror
 from rowtide.lake.merge import upsert
 from rowtide.lake.mirror import merge_changes, merge_with_effects, seed_mirror
 from rowtide.model import TableHistory
-from rowtide.streaming.runner import commit_batches
+from rowtide.streaming.runner import commit_batches, start
 
 TOTALS, LEADERS = "totals", "leaders"
 
@@ -33,6 +34,17 @@ def maintain_mirror(table: TableHistory, lake: Lake, continuous: bool = False) -
     return commit_batches(changes, lake, f"mirror_{spec.name}", apply, continuous)
 
 
+def maintain_catalog_mirror(
+    table: TableHistory, name: str, checkpoint: str, continuous: bool = False
+) -> StreamingQuery:
+    """Like :func:`maintain_mirror`, for the table ``name`` of a catalog that can merge."""
+    mirror = CatalogMirror(name, table.spec)
+    mirror.seed(table.snapshot)
+    changes = table.log.select("lsn", "op", *table.spec.names)
+    writer = changes.writeStream.foreachBatch(lambda batch, _: mirror.merge(batch))
+    return start(writer, checkpoint, continuous)
+
+
 def maintain_totals(
     table: TableHistory,
     lake: Lake,
@@ -50,7 +62,7 @@ def maintain_totals(
 
     def add(tx: Transaction, signed: DataFrame) -> None:
         weight = F.col("weight").cast("bigint")
-        terms = signed.select(group, weight.alias("row_count"), (weight * signed[amount]).alias("total"))
+        terms = signed.withColumns({"row_count": weight, "total": weight * signed[amount]})
         totals = _summed(terms, group)
         if TOTALS in tx.tables:
             differences = tx.stage(totals)

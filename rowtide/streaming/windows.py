@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.functions.numbers import money_total, or_zero
 from rowtide.functions.times import event_time, floor_to
 from rowtide.lake import Lake, Transaction
-from rowtide.lake.merge import insert_unseen, upsert
+from rowtide.lake.dedup import insert_unseen
+from rowtide.lake.merge import upsert
 from rowtide.model import CREATE
 from rowtide.operators.events import change_events, with_header
 from rowtide.streaming.runner import append_to_folder, commit_batches
@@ -60,7 +61,9 @@ def count_closed_windows(
     return append_to_folder(counts, folder, continuous)
 
 
-def dropped_as_late(log: DataFrame, emitted: DataFrame, width_ms: int, lateness_ms: int) -> DataFrame:
+def dropped_as_late(
+    log: DataFrame, emitted: DataFrame, width_ms: int, lateness_ms: int
+) -> DataFrame:
     """Closed windows whose emitted count lacks rows of the processed ``log``, and how many.
 
     Spark's own figure is no use here: it counts dropped partial aggregates, not rows.
@@ -105,11 +108,12 @@ def maintain_sliding_revenue(
             )
         )
         if WINDOWS in tx.tables:
-            figures = combined(tx.read(WINDOWS).join(figures, key, "left_semi").unionByName(figures))
+            figures = combined(tx.read(WINDOWS, among=figures.select(key)).unionByName(figures))
         upsert(tx, WINDOWS, figures, [key])
 
-    creates = order_changes.where(F.col("op") == CREATE).select("id", "lsn", "ts_ms", "total_amount")
-    return commit_batches(creates, lake, WINDOWS, apply, continuous)
+    creates = order_changes.where(F.col("op") == CREATE)
+    rows = creates.select("id", "lsn", "ts_ms", "total_amount")
+    return commit_batches(rows, lake, WINDOWS, apply, continuous)
 
 
 def maintain_sessions(
@@ -149,7 +153,7 @@ def maintain_sessions(
         )
         bursts, stored = combined(singles, "slot"), None
         if SESSIONS in tx.tables:
-            stored = tx.read(SESSIONS).join(fresh.select(key).distinct(), key, "left_semi")
+            stored = tx.read(SESSIONS, among=fresh.select(key).distinct())
             bursts = bursts.unionByName(stored)
         by_start = Window.partitionBy(key).orderBy("start_ms", "last_lsn")
         reached = F.max("end_ms").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
