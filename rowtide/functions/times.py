@@ -1,5 +1,6 @@
 """Time arithmetic that gives the same answer in every session time zone."""
 
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -18,6 +19,11 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def now_ms() -> int:
+    """The current time in epoch milliseconds."""
+    return time.time_ns() // 1_000_000
+
+
 def moment(value: datetime) -> Column:
     """A zoneless timestamp literal; a value with a zone is converted to UTC first."""
     if value.tzinfo:

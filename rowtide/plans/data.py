@@ -1,6 +1,6 @@
 """The layout of a shop's data folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -33,12 +33,13 @@ class ShopData:
     spark: SparkSession
     folder: str
     snapshot_ms: int = SNAPSHOT_MS
+    specs: Sequence[TableSpec] = TABLES
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def log_path(self, spec: TableSpec) -> str:
-        return self.path(_LOGS[spec.name])
+        return self.path(_LOGS.get(spec.name, f"{spec.name}_log"))
 
     def snapshot(self, spec: TableSpec) -> DataFrame:
         return tables.read_table(self.spark, self.path(f"shop_{spec.name}"), spec.row_schema)
@@ -56,7 +57,7 @@ class ShopData:
         return TableHistory(spec, self.snapshot(spec), self.log(spec), self.snapshot_ms)
 
     def histories(self) -> list[TableHistory]:
-        return [self.history(spec) for spec in TABLES]
+        return [self.history(spec) for spec in self.specs]
 
     def live_history(self, spec: TableSpec) -> TableHistory:
         """The snapshot, with the log as a stream."""
@@ -74,10 +75,10 @@ class ShopData:
 
     def dump(self, spec: TableSpec) -> Dump:
         path = self.path(f"staged_{spec.name}")
-        return Dump(spec, tables.read_dump(self.spark, path, spec, _NOT_IN_DUMP[spec.name]))
+        return Dump(spec, tables.read_dump(self.spark, path, spec, _NOT_IN_DUMP.get(spec.name)))
 
     def dumps(self) -> dict[str, Dump]:
-        return {spec.name: self.dump(spec) for spec in TABLES}
+        return {spec.name: self.dump(spec) for spec in self.specs}
 
     def requests(self) -> DataFrame:
         return tables.read_table(self.spark, self.path("customer_requests"), tables.REQUEST_SCHEMA)

@@ -22,7 +22,7 @@ def capture_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the three tables, follow their logs and publish each change once as JSON."""
     shop, work = ShopData(spark, data_dir), scratch_folder(spark, "capture")
     topic = FolderTopic(Settings.topic, f"{work}/topic")
-    await_all(capture(spark, [shop.live_history(spec) for spec in TABLES], topic, f"{work}/state"))
+    await_all(capture([shop.live_history(spec) for spec in TABLES], topic, f"{work}/state"))
     identity = "table_name string, id bigint, lsn bigint, op string"
     return topic.read(spark, f"{identity}, {RECORD_SCHEMA}")
 

@@ -25,7 +25,8 @@ def build_session(
     """A session for the command line and for tests. The library works in any other as well."""
     settings = {
         "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
+        # Every streaming query would otherwise get a class loader, and compile its code, anew.
+        "spark.sql.artifact.isolation.enabled": "false",
         # Recording the Python call site of every column expression slows down plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(options or {}),

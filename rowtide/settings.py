@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 
 # The environment variable behind each setting.
 ENVIRONMENT = {
+    "host": "POSTGRES_HOST",
+    "port": "POSTGRES_PORT",
     "database": "POSTGRES_DB",
     "schemas": "POSTGRES_SCHEMA",
+    "user": "POSTGRES_USER",
+    "password": "POSTGRES_PASSWORD",
     "tables": "POSTGRES_TABLES",
+    "brokers": "KAFKA_URL",
     "topic": "KAFKA_TOPIC",
     "group": "KAFKA_GROUP",
 }
@@ -20,19 +25,24 @@ class Settings:
     """Settings of the publishing jobs. One that is empty or ``None`` takes its default.
 
     ``schemas`` and ``tables`` are comma-separated regular expressions; see
-    :mod:`rowtide.functions.names`.
+    :mod:`rowtide.functions.names`. Credentials have no default.
     """
 
+    host: str = "postgres"
+    port: str = "5432"
     database: str = "postgres"
     schemas: str = "public"
+    user: str | None = None
+    password: str | None = field(default=None, repr=False)
     tables: str = "public.customers,public.orders,public.order_items"
+    brokers: str = "kafka:9092"
     topic: str = "postgresql_cdc"
     group: str = "monitor_group"
 
     def __post_init__(self) -> None:
-        for field in fields(self):
-            if not getattr(self, field.name):
-                object.__setattr__(self, field.name, field.default)
+        for setting in fields(self):
+            if not getattr(self, setting.name):
+                object.__setattr__(self, setting.name, setting.default)
 
     @classmethod
     def resolve(cls, given: Mapping[str, str | None], environment: Mapping[str, str]) -> Settings:

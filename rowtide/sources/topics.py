@@ -11,12 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from rowtide.functions.times import from_micros
 from rowtide.sources.files import Location, write_once
 from rowtide.sources.tables import stream_table
 
 RECORD_SCHEMA = "topic string, record_key string, body string"
+KAFKA_SCHEME = "kafka://"
 
 _SINK_LOG = "_spark_metadata"
 
@@ -88,12 +90,13 @@ class KafkaTopic:
         """Send a batch. Kafka keeps no batch names, so the caller must not send one twice."""
         self.to_kafka(records).write.format("kafka").options(**self.producer_options).save()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.to_feed(spark.read.format("kafka").options(**self.consumer_options).load())
+    def read(self, spark: SparkSession, schema: str = RECORD_SCHEMA) -> DataFrame:
+        reader = spark.read.format("kafka").options(**self.consumer_options)
+        return self.to_feed(reader.load()).to(StructType.fromDDL(schema))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: str = RECORD_SCHEMA) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.consumer_options)
-        return self.to_feed(reader.load())
+        return self.to_feed(reader.load()).to(StructType.fromDDL(schema))
 
     def to_kafka(self, records: DataFrame) -> DataFrame:
         """Records under the column names that the connector writes."""
@@ -118,6 +121,14 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def open_topic(address: str, name: str) -> Topic:
+    """The topic at ``kafka://<brokers>[/<name>]``, or the folder at any other address."""
+    if not address.startswith(KAFKA_SCHEME):
+        return FolderTopic(name, address)
+    brokers, _, given_name = address.removeprefix(KAFKA_SCHEME).partition("/")
+    return KafkaTopic(given_name or name, brokers)
+
+
 def _addressed(records: DataFrame, topic: str) -> DataFrame:
     """Stamp records with their topic. Those that bring no key are sent without one."""
     key = F.col("record_key") if "record_key" in records.columns else F.lit(None).cast("string")

@@ -11,7 +11,7 @@ from rowtide.functions.names import is_allowed
 from rowtide.lake import Lake, Transaction
 from rowtide.lake.dedup import remember, unseen
 from rowtide.lake.outbox import send_once
-from rowtide.model import TableHistory, snapshot_changes
+from rowtide.model import TableHistory, TableSpec, snapshot_changes
 from rowtide.operators.envelope import encode_events
 from rowtide.session import concurrently
 from rowtide.settings import Settings
@@ -22,7 +22,6 @@ _PUBLISHED = "published"
 
 
 def capture(
-    spark: SparkSession,
     tables: Sequence[TableHistory],
     topic: Topic,
     state_folder: str,
@@ -38,6 +37,7 @@ def capture(
     Of a published change only the key and position are kept, to recognize its copies. A batch that
     is retried has the same name and the same rows, so the topic takes it just once.
     """
+    spark = tables[0].log.sparkSession
 
     def follow(table: TableHistory) -> StreamingQuery:
         spec = table.spec
@@ -54,18 +54,19 @@ def capture(
         send_once(encode(reads, snapshot=True), topic, f"snapshot-{name}", lake)
         return commit_batches(table.log, lake, "capture", apply, continuous)
 
-    return concurrently(spark, follow, allowed_tables(spark, tables, settings))
+    allowed = allowed_tables(spark, [table.spec for table in tables], settings)
+    return concurrently(spark, follow, [table for table in tables if table.spec in allowed])
 
 
 def allowed_tables(
-    spark: SparkSession, tables: Sequence[TableHistory], settings: Settings
-) -> list[TableHistory]:
+    spark: SparkSession, specs: Sequence[TableSpec], settings: Settings
+) -> list[TableSpec]:
     """The tables on the allow lists. Spark matches the names, exactly as it does in the relay."""
     verdicts = [
-        is_allowed(F.lit(t.spec.schema), F.lit(t.spec.name), settings.schemas, settings.tables)
-        for t in tables
+        is_allowed(F.lit(spec.schema), F.lit(spec.name), settings.schemas, settings.tables)
+        for spec in specs
     ]
     allowed = spark.sql("VALUES (0)").select(verdicts).first()
     if not any(allowed):
         raise ValueError(f"no table matches {settings.schemas!r} and {settings.tables!r}")
-    return [table for table, keep in zip(tables, allowed) if keep]
+    return [spec for spec, keep in zip(specs, allowed) if keep]
