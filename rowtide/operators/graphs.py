@@ -11,9 +11,6 @@ from rowtide.operators.frames import union_all
 from rowtide.operators.skew import MIN_HOT_ROWS, HotKeys, hot_keys, lookup
 from rowtide.session import materialize
 
-# Every pass doubles the distance covered, so a chain still open after this many is a cycle.
-MAX_DOUBLINGS = 64
-
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Give every ``node`` the ``outcome`` of the last node on its chain, and the ``hops`` to it.
@@ -24,13 +21,16 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     one_hop = F.lit(1).cast("long").alias("hops")
     fresh = materialize(links.select("node", "next", "outcome", one_hop))
-    finished = []
-    for _ in range(MAX_DOUBLINGS):
+    finished, remaining = [], None
+    while True:
         finished.append(fresh.where(F.isnull("next")))
         walking = fresh.where(F.isnotnull("next"))
-        remaining = walking.count()
+        earlier, remaining = remaining, walking.count()
         if not remaining:
             return union_all(finished).drop("next")
+        # Every pass finishes at least the last open node of each chain.
+        if remaining == earlier:
+            raise ValueError("the links contain a cycle")
         targets = union_all([*finished, walking]).select(
             F.col("node").alias("next"), F.struct("next", "outcome", "hops").alias("target")
         )
@@ -40,7 +40,6 @@ def follow_chains(links: DataFrame) -> DataFrame:
         fresh = materialize(
             joined.select("node", "target.next", outcome.alias("outcome"), hops.alias("hops"))
         )
-    raise ValueError("the links contain a cycle")
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:

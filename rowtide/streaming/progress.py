@@ -46,15 +46,14 @@ def record_progress(query: StreamingQuery, lake: Lake, after_batch: int = -1) ->
         for report in query.recentProgress
         if report.batchId > after_batch and "addBatch" in report.durationMs
     ]
-    if not reports:
+    if not reports and PROGRESS in lake.version().tables:
         return after_batch
 
     def total(values: str) -> Column:
         return F.aggregate(values, F.lit(0).cast("bigint"), lambda left, right: left + right)
 
-    texts = lake.spark.range(1, numPartitions=1).select(
-        F.explode(F.lit([report.json for report in reports])).alias("text")
-    )
+    listed = F.lit([report.json for report in reports]).cast("array<string>")
+    texts = lake.spark.tvf.explode(listed).toDF("text")
     started_ms, input_rows = F.unix_millis("timestamp"), total("sources.numInputRows")
     ended_ms, relayed = started_ms + F.col("batchDuration"), F.col("observedMetrics")[RELAY_METRICS]
     rows = texts.select(F.inline(F.array(F.from_json("text", _REPORT)))).select(
@@ -73,4 +72,4 @@ def record_progress(query: StreamingQuery, lake: Lake, after_batch: int = -1) ->
     )
     with lake.transaction() as tx:
         upsert(tx, PROGRESS, rows, ["query_id", "batch_id"])
-    return reports[-1].batchId
+    return reports[-1].batchId if reports else after_batch

@@ -1,52 +1,166 @@
 """Helpers shared by the tests."""
 
+import json
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from rowtide.operators import skew
 from rowtide.session import build_session
 
+Rows = DataFrame | pa.Table | Iterable[Any]
+
+# What :func:`parse_body` gives for text that does not start with strict JSON.
+MALFORMED = object()
+
 
 def data_dir(scale: str) -> str:
     """A sample data folder, such as ``sf0.01``."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-def start_session() -> SparkSession:
+def start_session(warehouse: Path) -> SparkSession:
     """A local session in a zone with daylight saving, which no result may depend on."""
     options = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(warehouse),
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
     return build_session("rowtide-tests", "local[*]", options)
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+@contextmanager
+def splitting_small_groups() -> Iterator[None]:
+    """Treat any key with a large share of even a tiny table as hot, as on a cluster."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "SAMPLE_RATE", 1.0)
+        patch.setattr(skew, "MIN_HOT_ROWS", 3)
+        yield
+
+
+def run_side_by_side(
+    request: pytest.FixtureRequest, action: Callable[[str], Any]
+) -> dict[str, Future]:
+    """Run ``action`` for the ``name`` of every selected test that uses the requesting fixture.
+
+    Tiny Spark jobs mostly wait, so running them together takes a fraction of the time.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(action, name) for name in names}
+
+
+def table_of(rows: Sequence[dict | tuple], schema: StructType | str) -> pa.Table:
+    """Rows as an Arrow table. Members that a dictionary lacks are null."""
+    arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    named = [row if isinstance(row, dict) else dict(zip(arrow.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, arrow)
+
+
+def frame_of(
+    spark: SparkSession, rows: Sequence[dict | tuple], schema: StructType | str
+) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(table_of(rows, schema), schema)
+
+
+def land(rows: pa.Table, folder: Path) -> None:
+    """Add a Parquet file to a folder, all at once as a capture tool would."""
+    folder.mkdir(parents=True, exist_ok=True)
+    name = f"{len(list(folder.iterdir())):04d}.parquet"
+    pq.write_table(rows, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
+
+
+def forget_last_batch(folder: Path) -> None:
+    """Leave the checkpoints below ``folder`` as if Spark died before noting their last batch."""
+    for commits in folder.rglob("commits"):
+        last = max((path.name for path in commits.glob("[0-9]*")), key=int)
+        (commits / last).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def stored_rows(folder: str | Path, table: str) -> list[dict[str, Any]]:
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
+def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL with a view for every table in the folder."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
+def parse_body(body: str | None) -> Any:
+    """The strict JSON value that a body starts with, read by Python's own parser."""
+
+    def without_repeats(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
+        if len(dict(pairs)) < len(pairs):
+            raise ValueError("repeated member")
+        return dict(pairs)
+
+    # int() refuses NaN and Infinity, which Python would otherwise accept.
+    decoder = json.JSONDecoder(
+        object_pairs_hook=without_repeats, parse_float=Decimal, parse_constant=int
+    )
+    try:
+        return decoder.raw_decode((body or "").lstrip(" \t\r\n"))[0]
+    except ValueError:
+        return MALFORMED
+
+
+def member(value: Any, *path: str) -> Any:
+    """The member of a parsed value at ``path``; None if it is missing."""
+    for name in path:
+        value = value.get(name) if isinstance(value, dict) else None
+    return value
+
+
+def identity_of(event: Any) -> tuple | None:
+    """Schema, table, id, lsn and operation of a parsed value; None unless it is a change event."""
+    op = member(event, "op")
+    names = [member(event, "source", name) for name in ("schema", "table")]
+    key = member(event, "before" if op == "d" else "after", "id")
+    numbers = [key, member(event, "source", "lsn"), member(event, "source", "ts_ms")]
+    is_event = (
+        op in ("r", "c", "u", "d")
+        and all(isinstance(name, str) for name in names)
+        and all(type(number) is int and -(2**63) <= number < 2**63 for number in numbers)
+    )
+    return (*names, *numbers[:2], op) if is_event else None
+
+
 def rows_of(frame: DataFrame | pa.Table) -> list[dict[str, Any]]:
     return (frame.toArrow() if isinstance(frame, DataFrame) else frame).to_pylist()
 
 
-def bag(rows: DataFrame | pa.Table | Iterable[Any]) -> Counter:
+def bag(rows: Rows) -> Counter:
     """Rows as a multiset of tuples, with floats cut to twelve digits."""
     return Counter(map(_frozen, rows_of(rows) if isinstance(rows, DataFrame | pa.Table) else rows))
 
 
-def assert_same(found: DataFrame | Iterable[Any], expected: DataFrame | pa.Table | Iterable[Any]) -> None:
+def assert_same(found: Rows, expected: Rows) -> None:
     """Both hold the same rows equally often, in any order."""
     found, expected = bag(found), bag(expected)
     surplus, missing = list(found - expected), list(expected - found)
@@ -56,10 +170,17 @@ def assert_same(found: DataFrame | Iterable[Any], expected: DataFrame | pa.Table
     )
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> int:
+    """The frame has the columns and rows that the SQL gives. Returns how many rows those are."""
     expected = run_sql(sql, folder)
     assert frame.columns == expected.column_names
     assert_same(frame, expected)
+    return expected.num_rows
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` would print it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _frozen(value: Any) -> Any:
