@@ -6,11 +6,8 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from rowtide.cli import live, publishing, reports, storage
 from rowtide.cli.options import Invocation
-from rowtide.session import build_session
 from rowtide.settings import Settings
 
 COMMANDS = [*publishing.commands, *storage.commands, *live.commands, *reports.commands]
@@ -33,5 +30,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"rowtide {args.command}")
-    args.action(Invocation(spark, args, Settings.resolve(vars(args), os.environ)))
+    args.action(Invocation(args, Settings.resolve(vars(args), os.environ)))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.lake import Lake
 from rowtide.model import TableSpec
 from rowtide.plans.data import ShopData
+from rowtide.session import build_session
 from rowtide.settings import ENVIRONMENT, Settings
 from rowtide.shop import TABLES
 from rowtide.sources.files import Location
@@ -67,10 +68,13 @@ CONTINUOUS = Option("--continuous", action="store_true", help="keep running; com
 class Invocation:
     """One run of a command."""
 
-    spark: SparkSession
     args: Namespace
     settings: Settings
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session(f"rowtide {self.args.command}")
+
     @cached_property
     def specs(self) -> list[TableSpec]:
         if path := getattr(self.args, "describe", None):

@@ -21,7 +21,14 @@ _RESULT = (
     Option("--output", help="new Parquet folder for the whole result (default: print a preview)"),
     with_default("--rows", 20, "length of the preview"),
 )
-_NAME = Option("name", choices=sorted(all_queries()), metavar="name", help="one of %(choices)s")
+_NAME = Option("name", choices=sorted(all_queries()), metavar="name", help="see `queries`")
+
+
+@commands.add()
+def queries(run: Invocation) -> None:
+    """List the ready-made queries."""
+    for name, function in all_queries().items():
+        print(f"{name:28}{function.__doc__.splitlines()[0]}")
 
 
 @commands.add(_NAME, DATA, *_RESULT)

@@ -70,7 +70,7 @@ RUNS = {
         "SELECT DISTINCT ts_ms // 86400000 FROM order_log OFFSET 1",
     ),
 }
-TESTED_SEPARATELY = {"peek", "export", "sql", "read", "compact", "expire"}
+TESTED_SEPARATELY = {"peek", "export", "queries", "sql", "read", "compact", "expire"}
 
 
 def run_command(spark, name: str, data: str, work: Path) -> None:
@@ -140,6 +140,12 @@ def test_export_stamps_the_given_clock(spark, odd_dir, tmp_path):
     assert_same(stamps.distinct(), [("5",), (None,)])
 
 
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["queries"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == all_queries().keys()
+
+
 def test_sql_sees_the_views(spark, odd_dir, capsys):
     main(["sql", "SELECT count(*) AS n FROM orders_changes", "--data", odd_dir])
     changes = run_sql("SELECT DISTINCT * FROM order_log", odd_dir).num_rows
