@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from rowtide.operators.skew import broadcast_if_few
 from rowtide.session import materialize, parallelism
 
+# FP-growth recurses once per product of a basket, so a very long one can exhaust the stack.
+LONG_BASKET = 100
+
 
 def frequent_product_sets(items: DataFrame, min_share: Fraction, min_baskets: int) -> DataFrame:
     """All sets of two or more products that enough orders contain, with exact counts.
@@ -27,19 +30,53 @@ def frequent_product_sets(items: DataFrame, min_share: Fraction, min_baskets: in
         .groupBy("order_id")
         .agg(F.collect_set("product_name").alias("items"))
         .where(F.size("items") > 1)
-        .select("items")
     )
-    mined = baskets.count()
-    if mined < needed:
+    return _frequent_sets(baskets, needed).select(
+        "products",
+        F.size("products").alias("set_size"),
+        "basket_count",
+        F.try_divide("basket_count", F.lit(total)).alias("support"),
+    )
+
+
+def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """Mine all but the longest baskets, and then count those in.
+
+    A basket that is set aside adds at most one to any count, so lowering the threshold by their
+    number misses no set.
+    """
+    length = F.size("items")
+    mined, set_aside = dict(baskets.groupBy(length).count().collect()), 0
+    while max(mined, default=0) > LONG_BASKET and set_aside + mined[max(mined)] <= needed // 2:
+        set_aside += mined.pop(max(mined))
+    is_mined = length <= max(mined, default=0)
+    sets = _grow_sets(baskets.where(is_mined), sum(mined.values()), needed - set_aside)
+    if not set_aside:
+        return sets
+    sets = materialize(sets)
+    held = baskets.where(~is_mined).select("order_id", F.explode("items").alias("product"))
+    contained = (
+        sets.withColumn("product", F.explode("products"))
+        .join(held, "product")
+        .groupBy("products", "order_id")
+        .agg((F.count("*") == F.size("products")).cast("bigint").alias("basket_count"))
+    )
+    return (
+        sets.unionByName(contained.drop("order_id"))
+        .groupBy("products")
+        .agg(F.sum("basket_count").alias("basket_count"))
+        .where(F.col("basket_count") >= needed)
+    )
+
+
+def _grow_sets(baskets: DataFrame, count: int, needed: int) -> DataFrame:
+    """The sets of several ``products`` that at least ``needed`` of ``count`` baskets contain."""
+    if count < needed:
         sets = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
     else:
         # FP-growth takes a share; half a basket below the count keeps it clear of float error.
-        share = (needed - 0.5) / mined
-        growth = FPGrowth(minSupport=share, numPartitions=parallelism(items.sparkSession))
-        sets = growth.fit(baskets).freqItemsets
+        share, tasks = (needed - 0.5) / count, parallelism(baskets.sparkSession)
+        sets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
     return sets.where(F.size("items") > 1).select(
-        F.sort_array("items").alias("products"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        F.try_divide("freq", F.lit(total)).alias("support"),
+        F.sort_array("items").alias("products"), F.col("freq").alias("basket_count")
     )

@@ -10,8 +10,10 @@ from rowtide.functions.codec import encode
 from rowtide.functions.numbers import or_zero
 from rowtide.model import DELETE, SNAPSHOT_POSITION, ColumnSpec, TableHistory, TableSpec
 from rowtide.operators.constraints import Dump, count_orphans, count_sharing_lines
+from rowtide.operators.envelope import rows_from_feed
 from rowtide.operators.frames import stack
 from rowtide.operators.skew import lookup
+from rowtide.operators.state import current_rows
 
 
 def load_counts(table: TableHistory) -> DataFrame:
@@ -28,6 +30,29 @@ def load_counts(table: TableHistory) -> DataFrame:
     return per_key.agg(*(or_zero(F.sum(name)).alias(name) for name in per_key.columns[1:]))
 
 
+def compare_with_feed(table: TableHistory, records: DataFrame) -> DataFrame:
+    """One row that tells whether a consumer of ``records`` ends up with the source's table.
+
+    Of the keys on either side, it counts those that are ``matching``, ``different``, ``missing``
+    for the consumer or ``extra``.
+    """
+    spec = table.spec
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(spec.key, F.struct(spec.value_names).alias(name))
+
+    source, received = F.col("source"), F.col("received")
+    paired = side(current_rows(table), "source").join(
+        side(rows_from_feed(records, spec), "received"), spec.key, "full"
+    )
+    return paired.agg(
+        F.count_if(source == received).alias("matching"),
+        F.count_if(source != received).alias("different"),
+        F.count_if(received.isNull()).alias("missing"),
+        F.count_if(source.isNull()).alias("extra"),
+    )
+
+
 def profile_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Nulls, distinct values, the top value's frequency and the longest text of every column.
 

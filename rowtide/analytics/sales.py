@@ -13,8 +13,7 @@ from rowtide.functions.logic import differs
 from rowtide.functions.numbers import TOTAL, money_total, or_zero
 from rowtide.functions.times import month_of, utc_day
 from rowtide.model import TableHistory
-from rowtide.operators.envelope import rows_after_events, with_typed_image
-from rowtide.operators.events import table_events
+from rowtide.operators.envelope import rows_from_feed
 from rowtide.operators.history import daily_effects
 from rowtide.operators.skew import HotKeys, hot_keys, lookup
 from rowtide.operators.state import both_states, current_rows, signed_rows
@@ -34,10 +33,7 @@ def order_totals(orders: DataFrame, *by: str) -> DataFrame:
 
 def status_report(records: DataFrame) -> DataFrame:
     """Current order count and revenue per status from a raw feed; other records are ignored."""
-    spec = ORDERS.only("status", "total_amount")
-    changes = with_typed_image(table_events(records, spec), spec)
-    orders = rows_after_events(changes.select("record_id", "lsn", "op", *spec.names), spec)
-    return order_totals(orders, "status")
+    return order_totals(rows_from_feed(records, ORDERS.only("status", "total_amount")), "status")
 
 
 def with_customer(orders: DataFrame, customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ CHANGE = ("table_name", "id", "lsn")
 # A sketch of 2**13 hashes takes 64 KB and estimates with a standard error of about 1%.
 SKETCH_SIZE_LOG2 = 13
 # Quantiles are off by at most this fraction of a group's rows in rank.
-QUANTILE_ERROR = 1 / 10_000
+QUANTILE_ERROR = 1 / 2_500
 # Frequency sketches are first merged in this many groups, and only then into one.
 SKETCH_GROUPS = 64
 

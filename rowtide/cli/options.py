@@ -16,7 +16,6 @@ from rowtide.session import build_session
 from rowtide.settings import ENVIRONMENT, Settings
 from rowtide.shop import TABLES
 from rowtide.sources.files import Location
-from rowtide.sources.tables import FEED_SCHEMA
 from rowtide.sources.topics import KAFKA_SCHEME, Topic, open_topic
 
 
@@ -104,7 +103,7 @@ class Invocation:
         return open_topic(address, self.settings.topic)
 
     def feed(self) -> DataFrame:
-        return open_topic(self.args.feed, self.settings.topic).read(self.spark, FEED_SCHEMA)
+        return open_topic(self.args.feed, self.settings.topic).feed(self.spark)
 
     def feed_stream(self) -> DataFrame:
-        return open_topic(self.args.feed, self.settings.topic).stream(self.spark, FEED_SCHEMA)
+        return open_topic(self.args.feed, self.settings.topic).feed_stream(self.spark)

@@ -63,7 +63,8 @@ def capture(run: Invocation) -> None:
 
     specs = capturing.allowed_tables(run.spark, run.specs, run.settings)
     tables = [history(spec) for spec in specs]
-    await_all(capturing.capture(tables, run.topic, args.state, run.settings, args.continuous))
+    queries = capturing.capture(tables, run.topic, args.state, run.settings, args.continuous)
+    await_all(queries, stop_together=True)
 
 
 @commands.add(

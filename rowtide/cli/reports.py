@@ -1,11 +1,15 @@
 """Commands that answer a question."""
 
+import json
+
 from pyspark.sql import DataFrame
 
+from rowtide.analytics.quality import compare_with_feed
 from rowtide.analytics.views import register_views
 from rowtide.cli.options import (
     DATA,
     DESCRIBE,
+    FEED,
     LAKE,
     TABLE,
     Commands,
@@ -13,6 +17,7 @@ from rowtide.cli.options import (
     Option,
     with_default,
 )
+from rowtide.operators.frames import stack
 from rowtide.plans.catalog import all_queries
 
 commands = Commands()
@@ -27,8 +32,8 @@ _NAME = Option("name", choices=sorted(all_queries()), metavar="name", help="see
 @commands.add()
 def queries(run: Invocation) -> None:
     """List the ready-made queries."""
-    for name, function in all_queries().items():
-        print(f"{name:28}{function.__doc__.splitlines()[0]}")
+    purposes = {name: found.__doc__.splitlines()[0] for name, found in all_queries().items()}
+    print("\n".join(f"{name:28}{purpose}" for name, purpose in purposes.items()))
 
 
 @commands.add(_NAME, DATA, *_RESULT)
@@ -50,6 +55,16 @@ def read(run: Invocation) -> None:
     _present(run.lake.read(run.args.table, run.args.version), run)
 
 
+@commands.add(DATA, FEED, DESCRIBE)
+def verify(run: Invocation) -> None:
+    """Check that a topic's events rebuild the source tables; fail if they do not."""
+    counts = stack({t.spec.name: compare_with_feed(t, run.feed()) for t in run.data.histories()})
+    tables = counts.collect()
+    print("\n".join(json.dumps(table.asDict()) for table in tables))
+    if any(table.different or table.missing or table.extra for table in tables):
+        raise SystemExit("the topic does not match its source")
+
+
 def _present(result: DataFrame, run: Invocation) -> None:
     if run.args.output:
         result.write.parquet(run.args.output)

@@ -100,3 +100,10 @@ def rows_after_events(changes: DataFrame, spec: TableSpec) -> DataFrame:
     tie_breakers = ["record_id"] if "record_id" in changes.columns else []
     last = latest(changes, [spec.key], *event_order(), *tie_breakers)
     return last.where(F.col("op") != DELETE).select(spec.names)
+
+
+def rows_from_feed(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """A table's current rows from a raw feed that includes its snapshot reads."""
+    typed = with_typed_image(table_events(records, spec), spec)
+    header = ["record_id", "lsn", "op", F.col("id").alias(spec.key)]
+    return rows_after_events(typed.select(*header, *spec.value_names), spec)

@@ -38,7 +38,7 @@ IDENTITY = ("schema_name", "table_name", "id", "lsn", "op")
 
 def parse(records: DataFrame) -> DataFrame:
     """Add ``event``, the body as a variant, and ``envelope``, its members if it is an object."""
-    parsed = compute_once(records, event=F.try_parse_json("body"))
+    parsed = compute_once(records, event=js.parse_strictly("body"))
     return compute_once(parsed, envelope=F.col("event").try_cast(_ENVELOPE))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.frames import union_all
-from rowtide.operators.skew import MIN_HOT_ROWS, HotKeys, hot_keys, lookup
+from rowtide.operators.skew import is_few, lookup
 from rowtide.session import materialize
 
 
@@ -17,29 +17,29 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
     ``links`` has one row per node and no cycles. A chain goes on while ``next`` names a node.
     ``hops`` counts the nodes on it, both ends included. In each pass the nodes that are not
-    finished take over what their target has found out, which doubles their reach.
+    finished take over what their target has found out, which doubles their reach. Only they and
+    their targets go on to the next pass, so a few long chains do not drag the short ones along.
     """
-    one_hop = F.lit(1).cast("long").alias("hops")
-    fresh = materialize(links.select("node", "next", "outcome", one_hop))
-    finished, remaining = [], None
-    while True:
-        finished.append(fresh.where(F.isnull("next")))
-        walking = fresh.where(F.isnotnull("next"))
-        earlier, remaining = remaining, walking.count()
-        if not remaining:
-            return union_all(finished).drop("next")
-        # Every pass finishes at least the last open node of each chain.
-        if remaining == earlier:
-            raise ValueError("the links contain a cycle")
-        targets = union_all([*finished, walking]).select(
-            F.col("node").alias("next"), F.struct("next", "outcome", "hops").alias("target")
-        )
-        joined = lookup(walking, targets, "next", hot=_hot_among(walking, "next", remaining))
+    one_hop, is_finished = F.lit(1).cast("long").alias("hops"), F.isnull("next")
+    targets = advanced = materialize(links.select("node", "next", "outcome", one_hop))
+    target_bound, walking = advanced.agg(F.count("*"), F.count("next")).first()
+    finished = [advanced.where(is_finished)]
+    while walking:
+        found = targets.select("node", F.struct("next", "outcome", "hops")).toDF("next", "target")
+        met = materialize(_left_join(advanced.where(~is_finished), found, "next", target_bound))
         outcome = F.when(F.isnull("target"), F.col("outcome")).otherwise(F.col("target.outcome"))
         hops = F.col("hops") + F.coalesce("target.hops", F.lit(0))
-        fresh = materialize(
-            joined.select("node", "target.next", outcome.alias("outcome"), hops.alias("hops"))
-        )
+        advanced = met.select("node", "target.next", outcome.alias("outcome"), hops.alias("hops"))
+        finished.append(advanced.where(is_finished))
+
+        reached = met.where(F.isnotnull("target")).select(F.col("next").alias("node"), "target.*")
+        targets = advanced.unionByName(reached.where(is_finished).distinct())
+        walked, walking = walking, advanced.where(~is_finished).count()
+        target_bound = 2 * walked
+        # Every pass finishes at least the last open node of each chain.
+        if walking == walked:
+            raise ValueError("the links contain a cycle")
+    return union_all(finished).drop("next")
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -55,12 +55,10 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
         roots = _to_roots(hooks)
         merged.append(roots)
-        moved = edges
         for end in ("a", "b"):
-            found = roots.withColumnRenamed("node", end)
-            moved = lookup(moved, found, end, hot=_hot_among(edges, end, remaining))
-            moved = moved.withColumn(end, F.coalesce("root", end)).drop("root")
-        edges = materialize(_between_different(moved))
+            edges = _left_join(edges, roots.withColumnRenamed("node", end), end, remaining)
+            edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
+        edges = materialize(_between_different(edges))
     if len(merged) > 1:
         return _to_roots(union_all(merged))
     return merged[0] if merged else edges.toDF("node", "root")
@@ -78,5 +76,7 @@ def _between_different(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _hot_among(frame: DataFrame, key: str, rows: int) -> HotKeys:
-    return hot_keys(frame, key) if rows >= MIN_HOT_ROWS else HotKeys()
+def _left_join(rows: DataFrame, found: DataFrame, on: str, found_bound: int) -> DataFrame:
+    if is_few(found_bound):
+        return rows.join(F.broadcast(found), on, "left")
+    return lookup(rows, found, on)

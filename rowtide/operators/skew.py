@@ -62,9 +62,14 @@ def hot_keys(frame: DataFrame, *key: str) -> HotKeys:
     return HotKeys(tuple(hot), int(sum(hot.values()) / SAMPLE_RATE))
 
 
+def is_few(row_bound: int) -> bool:
+    """Whether that many narrow rows may be broadcast."""
+    return row_bound <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(frame: DataFrame, row_bound: int) -> DataFrame:
     """Broadcast ``frame`` if its known row bound is small; otherwise leave it to be shuffled."""
-    return F.broadcast(frame) if row_bound <= MAX_BROADCAST_ROWS else frame
+    return F.broadcast(frame) if is_few(row_bound) else frame
 
 
 def lookup(

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.analytics.quality import compare_with_feed
 from rowtide.lake import Lake
 from rowtide.operators import events, offsets
 from rowtide.operators.frames import stack
@@ -20,11 +21,15 @@ from rowtide.streaming.runner import append_to_folder, await_all, start
 
 def capture_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the three tables, follow their logs and publish each change once as JSON."""
-    shop, work = ShopData(spark, data_dir), scratch_folder(spark, "capture")
-    topic = FolderTopic(Settings.topic, f"{work}/topic")
-    await_all(capture([shop.live_history(spec) for spec in TABLES], topic, f"{work}/state"))
     identity = "table_name string, id bigint, lsn bigint, op string"
-    return topic.read(spark, f"{identity}, {RECORD_SCHEMA}")
+    return _captured(ShopData(spark, data_dir)).read(spark, f"{identity}, {RECORD_SCHEMA}")
+
+
+def verify_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture the three tables, rebuild them from the topic alone and compare with the source."""
+    shop = ShopData(spark, data_dir)
+    records = _captured(shop).feed(spark)
+    return stack({table.spec.name: compare_with_feed(table, records) for table in shop.histories()})
 
 
 def relay_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +113,10 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     records = replay_in_batches(spark, feed, FEED_SCHEMA, "record_id", BACKFILL_BATCHES)
     progress.watch(relay.relay(records, topic, f"{work}/state"), monitor)
     return monitor.read(progress.PROGRESS).drop("query_id", "run_id")
+
+
+def _captured(shop: ShopData) -> FolderTopic:
+    work = scratch_folder(shop.spark, "capture")
+    topic = FolderTopic(Settings.topic, f"{work}/topic")
+    await_all(capture([shop.live_history(spec) for spec in TABLES], topic, f"{work}/state"))
+    return topic

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import posixpath
 from collections.abc import Collection, Iterator
 
@@ -121,13 +120,12 @@ def replay_in_batches(
     A table with enough files is streamed where it lies. Spark never splits a file between
     batches, so any other is first cut along ``arrival``.
     """
-    rows = read_table(spark, path, schema)
-    files = len(rows.inputFiles())
+    files, _ = Location(spark, path).usage()
     if files >= batches:
-        return stream_table(spark, path, schema, math.ceil(files / batches))
-    pieces = _cut_into_deliveries(rows, arrival, batches).path
-    files = len(read_table(spark, pieces, schema).inputFiles())
-    return stream_table(spark, pieces, schema, math.ceil(files / batches), nested=True)
+        return stream_table(spark, path, schema, round(files / batches))
+    pieces = _cut_into_deliveries(read_table(spark, path, schema), arrival, batches)
+    files, _ = pieces.usage()
+    return stream_table(spark, pieces.path, schema, round(files / batches), nested=True)
 
 
 def _cut_into_deliveries(rows: DataFrame, arrival: str, deliveries: int) -> Location:

@@ -11,11 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from rowtide.functions.times import from_micros
 from rowtide.sources.files import Location, write_once
-from rowtide.sources.tables import stream_table
+from rowtide.sources.tables import FEED_SCHEMA, stream_table
 
 RECORD_SCHEMA = "topic string, record_key string, body string"
 KAFKA_SCHEME = "kafka://"
@@ -50,8 +49,24 @@ class FolderTopic:
     def read(self, spark: SparkSession, schema: str = RECORD_SCHEMA) -> DataFrame:
         return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
-    def stream(self, spark: SparkSession, schema: str = RECORD_SCHEMA) -> DataFrame:
-        return stream_table(spark, self.path, schema, nested=True)
+    def feed(self, spark: SparkSession) -> DataFrame:
+        """All records in the shape of a landed feed."""
+        return self._positioned(self.read(spark, FEED_SCHEMA))
+
+    def feed_stream(self, spark: SparkSession) -> DataFrame:
+        return self._positioned(stream_table(spark, self.path, FEED_SCHEMA, nested=True))
+
+    @staticmethod
+    def _positioned(records: DataFrame) -> DataFrame:
+        """Give records that were published without a position one, taking each file as a shard."""
+        file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+        stand_ins = {
+            "record_id": F.xxhash64(file).bitwiseXOR(row),
+            "shard": F.hash(file),
+            "shard_offset": row,
+            "landed_at": from_micros(F.unix_micros("_metadata.file_modification_time")),
+        }
+        return records.withColumns({name: F.coalesce(name, stand_ins[name]) for name in stand_ins})
 
 
 @dataclass(frozen=True)
@@ -90,13 +105,13 @@ class KafkaTopic:
         """Send a batch. Kafka keeps no batch names, so the caller must not send one twice."""
         self.to_kafka(records).write.format("kafka").options(**self.producer_options).save()
 
-    def read(self, spark: SparkSession, schema: str = RECORD_SCHEMA) -> DataFrame:
-        reader = spark.read.format("kafka").options(**self.consumer_options)
-        return self.to_feed(reader.load()).to(StructType.fromDDL(schema))
+    def feed(self, spark: SparkSession) -> DataFrame:
+        """All records in the shape of a landed feed."""
+        return self.to_feed(spark.read.format("kafka").options(**self.consumer_options).load())
 
-    def stream(self, spark: SparkSession, schema: str = RECORD_SCHEMA) -> DataFrame:
+    def feed_stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.consumer_options)
-        return self.to_feed(reader.load()).to(StructType.fromDDL(schema))
+        return self.to_feed(reader.load())
 
     def to_kafka(self, records: DataFrame) -> DataFrame:
         """Records under the column names that the connector writes."""

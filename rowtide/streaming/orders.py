@@ -14,7 +14,7 @@ from rowtide.lake.store import DELETED
 from rowtide.model import CREATE, DELETE
 from rowtide.operators.frames import rows_of, side_by_side, union_all
 from rowtide.operators.ordered import KeyOrder, min_after
-from rowtide.operators.skew import lookup, salted_join
+from rowtide.operators.skew import is_few, lookup, salted_join
 from rowtide.session import concurrently
 from rowtide.streaming.runner import commit_batches
 
@@ -28,11 +28,16 @@ def enrich_order_changes(
     """Append to ``enriched_orders`` every change but deletes, with its customer if there is one.
 
     The join runs per batch rather than on the stream, so that a customer who places a large share
-    of a batch's orders does not pull them all into one task.
+    of a batch's orders does not pull them all into one task. A small batch first picks out its
+    customers, which spares shuffling all the others every time.
     """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        tx.append(ENRICHED, with_customer(batch, customers))
+        wanted = customers
+        if is_few(batch.count()):
+            ids = batch.select(F.col("customer_id").alias("id"))
+            wanted = customers.join(F.broadcast(ids), "id", "left_semi")
+        tx.append(ENRICHED, with_customer(batch, wanted))
 
     return commit_batches(changes.where(F.col("op") != DELETE), lake, ENRICHED, apply, continuous)
 

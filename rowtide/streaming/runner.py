@@ -22,14 +22,21 @@ def start(writer: DataStreamWriter, checkpoint: str, continuous: bool = False) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for all queries to end. A failure stops no other query and is raised afterwards."""
-    failures = []
-    for query in queries:
+def await_all(queries: Sequence[StreamingQuery], stop_together: bool = False) -> None:
+    """Wait for all queries to end, and then raise the first failure.
+
+    A failure leaves the other queries running, unless they are to ``stop_together``.
+    """
+    running, failures = list(queries), []
+    while running:
+        query = running.pop(0)
         try:
-            query.awaitTermination()
+            if not query.awaitTermination(timeout=1):
+                running.append(query)
         except StreamingQueryException as failure:
             failures.append(failure)
+            for other in running if stop_together else ():
+                other.stop()
     if failures:
         raise failures[0]
 

@@ -49,10 +49,11 @@ def start_session(warehouse: Path) -> SparkSession:
 
 @contextmanager
 def splitting_small_groups() -> Iterator[None]:
-    """Treat any key with a large share of even a tiny table as hot, as on a cluster."""
+    """Treat any key with a large share of even a tiny table as hot, and broadcast little."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "SAMPLE_RATE", 1.0)
         patch.setattr(skew, "MIN_HOT_ROWS", 3)
+        patch.setattr(skew, "MAX_BROADCAST_ROWS", 50)
         yield
 
 

@@ -10,8 +10,17 @@ from rowtide.cli import COMMANDS, main
 from rowtide.lake import Lake
 from rowtide.model import TableSpec
 from rowtide.plans.catalog import all_queries, equivalent_sql, with_shared_relations
+from rowtide.sources.topics import FolderTopic
 from tests.odd_shop import write_tables
-from tests.support import assert_same, run_side_by_side, run_sql, table_of
+from tests.support import (
+    assert_same,
+    data_dir,
+    identity_of,
+    parse_body,
+    run_side_by_side,
+    run_sql,
+    table_of,
+)
 
 DATA = "--data {data} --lake {work}/lake"
 FEED = "--feed {data}/change_feed.parquet"
@@ -70,7 +79,7 @@ RUNS = {
         "SELECT DISTINCT ts_ms // 86400000 FROM order_log OFFSET 1",
     ),
 }
-TESTED_SEPARATELY = {"peek", "export", "queries", "sql", "read", "compact", "expire"}
+TESTED_SEPARATELY = {"peek", "verify", "export", "queries", "sql", "read", "compact", "expire"}
 
 
 def run_command(spark, name: str, data: str, work: Path) -> None:
@@ -125,6 +134,23 @@ def test_a_new_table_is_captured_from_its_description(spark, tmp_path, monkeypat
     )
 
 
+def test_a_captured_topic_is_a_feed_for_the_other_commands(spark, tmp_path, capsys):
+    data, topic = data_dir("sf0.001"), f"{tmp_path}/topic"
+    capture = f"capture --data {data} --state {tmp_path}/state --to {topic}".split()
+    main([*capture, "--tables", "public.orders"])
+    with pytest.raises(SystemExit, match="does not match"):
+        main(["verify", "--data", data, "--feed", topic])
+    main(capture)
+    main(["verify", "--data", data, "--feed", topic])
+
+    capsys.readouterr()
+    main(["peek", "--feed", topic])
+    assert identity_of(parse_body(json.loads(capsys.readouterr().out)["body"]))
+    main(["relay", "--feed", topic, "--state", f"{tmp_path}/relay", "--to", f"{tmp_path}/out"])
+    relayed = spark.read.parquet(f"{tmp_path}/out").dropDuplicates(["record_id"])
+    assert_same(relayed.select("body"), FolderTopic("", topic).read(spark).select("body"))
+
+
 def test_peek_prints_the_first_records(spark, odd_dir, capsys):
     main(["peek", "--feed", f"{odd_dir}/change_feed.parquet", "--count", "3"])
     printed = [json.loads(line)["record_id"] for line in capsys.readouterr().out.splitlines()]

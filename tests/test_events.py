@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.functions.json_values import compact_json
+from rowtide.functions.json_values import compact_json, parse_strictly
 from rowtide.operators import events
 from rowtide.plans.data import CLOCK_MS, ShopData
 from rowtide.plans.events import queries
@@ -86,6 +86,16 @@ def test_simplifying_tells_missing_members_from_null_ones(spark):
     assert_same(found, enumerate(lines + ["null"] * len(UNPARSABLE)))
 
 
+def test_the_quicker_parse_equals_sparks_strict_one(spark):
+    bodies = [*UNPARSABLE, *(body for body, _ in SIMPLIFIED), "1 2", '"a"x', "nullx", "[" * 2000]
+    bodies += ['{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":"\\x"}', "/**/{}", "{a:1}", "[1e30]"]
+    rows = records(spark, bodies)
+    assert_same(
+        rows.select("record_id", F.to_json(parse_strictly("body"))),
+        rows.select("record_id", F.to_json(F.try_parse_json("body"))),
+    )
+
+
 def test_the_clock_defaults_to_now(spark):
     started = time.time()
     stamp = events.simplify(records(spark, ["{}"])).select("simplified.timestamp").first()[0]

@@ -18,6 +18,17 @@ def test_long_chains_are_followed_to_their_end(spark):
     assert_same(found, [(node, "at 299", 300 - node) for node in range(300)] + ends)
 
 
+def test_chains_that_merge_all_reach_their_end(spark, hot_splitting):
+    random, links, ends = Random(0), [], {}
+    for node in range(200):
+        target = random.choice([None, 0, node - 7, *[node - 1] * 20]) if node else None
+        outcome, hops = ends.get(target, (f"at {node}", 0))
+        links.append((node, target, f"at {node}"))
+        ends[node] = outcome, hops + 1
+    found = graphs.follow_chains(frame_of(spark, links, LINKS))
+    assert_same(found, [(node, *end) for node, end in ends.items()])
+
+
 def test_a_cycle_is_reported(spark):
     with pytest.raises(ValueError, match="cycle"):
         graphs.follow_chains(frame_of(spark, [(1, 2, "a"), (2, 1, "b")], LINKS))

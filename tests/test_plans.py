@@ -46,12 +46,12 @@ def test_number_of_shuffles(spark, odd_dir, name, count):
     "name", ["order_analytics", "typed_changes", "table_filter", "schema_compatibility_check"]
 )
 def test_each_body_is_parsed_once(spark, odd_dir, name):
-    assert plan_of(QUERIES[name](spark, odd_dir)).count("parseJson") == 1
+    assert plan_of(QUERIES[name](spark, odd_dir)).count("from_json(") == 1
 
 
 def test_the_relay_parses_once_and_does_not_shuffle(spark, odd_dir):
     plan = plan_of(relay_stream(ShopData(spark, odd_dir).feed()))
-    assert (plan.count("parseJson"), shuffles(plan)) == (1, 0)
+    assert (plan.count("from_json("), shuffles(plan)) == (1, 0)
 
 
 def test_a_keys_changes_collapse_before_the_shuffle(spark, odd_dir):

@@ -153,6 +153,15 @@ def test_a_stopped_sink_catches_up_alone(spark, odd_dir, land_half, tmp_path):
         assert_same(delivered(sink), due(sink))
 
 
+def test_one_failure_can_stop_queries_that_would_run_for_ever(spark, odd_dir, tmp_path):
+    records = ShopData(spark, odd_dir).feed_stream()
+    breaking = records.where(F.assert_true(F.col("record_id") < 0, "disk full").isNull())
+    running = relay.fan_out({"sound": records, "broken": breaking}, str(tmp_path), continuous=True)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        await_all(running, stop_together=True)
+    assert not any(query.isActive for query in running)
+
+
 def test_a_folder_topic_is_not_shared_between_kinds_of_writers(spark, odd_dir, topic):
     shop = ShopData(spark, odd_dir)
     topic.publish(shop.feed(), "first")

@@ -1,10 +1,13 @@
 """Busy keys are found and split, and splitting them changes no result."""
 
+from collections import Counter
+from fractions import Fraction
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.analytics.baskets import frequent_product_sets
 from rowtide.operators import ordered
 from rowtide.operators.ordered import SEGMENT, KeyOrder, number_rows
 from rowtide.operators.skew import hot_keys, lookup, piece_count, salted_join
@@ -88,6 +91,20 @@ def test_a_lookup_equals_a_plain_join(spark, hot_splitting, how):
     assert_same(lookup(facts, dimension, "key", how), facts.join(dimension, "key", how))
 
 
+def test_giant_orders_are_counted_in_without_being_mined(spark):
+    """Order 0 holds thousands of common products, and order -1 the even ones among them."""
+    pairs = [(str(2 * n), str(2 * n + 2)) for n in range(0, 1500, 2)]
+    pairs += [(str(2 * n + 1), str(2 * n + 3)) for n in range(0, 1500, 2)]
+    baskets = [pair for number, pair in enumerate(pairs) for _ in range(3 + number % 2)]
+    lines = [(order, product) for order, pair in enumerate(baskets, start=1) for product in pair]
+    lines += [(0, str(n)) for n in range(3000)] + [(-1, str(n)) for n in range(0, 3000, 2)]
+    items = frame_of(spark, lines, "order_id bigint, product_name string")
+
+    counts = {pair: n + 2 - int(pair[0]) % 2 for pair, n in Counter(baskets).items()}
+    found = frequent_product_sets(items, Fraction(0), 5).select("products", "basket_count")
+    assert_same(found, [(sorted(pair), count) for pair, count in counts.items() if count >= 5])
+
+
 def test_a_salted_join_equals_a_plain_join(spark, hot_splitting):
     many = frame_of(spark, random_rows(200), "key int, place bigint, value int")
     few = frame_of(spark, [(1, "a"), (1, "b"), (5, "c"), (None, "d")], "key bigint, label string")
