@@ -56,6 +56,11 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
         cells.unpersist()
 
 
+def load(path: str) -> LogisticRegressionModel:
+    """A model that was trained and saved earlier."""
+    return LogisticRegressionModel.load(path)
+
+
 def score(orders: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add ``risk``, the chance of cancellation, to order creates; works on streams too."""
     predicted = model.transform(orders.withColumn("features", array_to_vector(_features())))

@@ -6,11 +6,12 @@ import logging
 import os
 from collections.abc import Sequence
 
-from rowtide.cli import live, publishing, reports, storage
+from rowtide.cli import history, live, publishing, reports, storage
 from rowtide.cli.options import Invocation
 from rowtide.settings import Settings
 
-COMMANDS = [*publishing.commands, *storage.commands, *live.commands, *reports.commands]
+_AREAS = (publishing, storage, live, history, reports)
+COMMANDS = [command for area in _AREAS for command in area.commands]
 
 
 def build_parser() -> argparse.ArgumentParser:

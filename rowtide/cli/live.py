@@ -11,28 +11,18 @@ from rowtide.cli.options import (
     Commands,
     Invocation,
     Option,
+    minutes,
     with_default,
 )
-from rowtide.functions.times import MINUTE_MS
+from rowtide.operators.events import scan_headers
 from rowtide.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES
 from rowtide.streaming import orders, tables, windows
 from rowtide.streaming.mart import maintain_order_mart
+from rowtide.streaming.runner import append_to_folder
 
 commands = Commands()
 
-
-def _minutes(name: str, default: int, meaning: str) -> Option:
-    """A span that is given in minutes and read as ``<name>_ms``."""
-
-    def minutes(text: str) -> int:
-        return int(text) * MINUTE_MS
-
-    help_text = f"{meaning} (default: {default})"
-    details = {"dest": f"{name}_ms", "metavar": "MINUTES", "default": str(default)}
-    return Option(f"--{name}", type=minutes, help=help_text, **details)
-
-
-_WIDTH = _minutes("width", 60, "length of a window")
+_WIDTH = minutes("width", 60, "length of a window")
 
 
 @commands.add(DATA, LAKE, CONTINUOUS)
@@ -69,7 +59,7 @@ def enrich(run: Invocation) -> None:
     orders.enrich_order_changes(*inputs, run.args.continuous).awaitTermination()
 
 
-@commands.add(DATA, LAKE, CONTINUOUS, _minutes("within", 60, "greatest distance in time"))
+@commands.add(DATA, LAKE, CONTINUOUS, minutes("within", 60, "greatest distance in time"))
 def match_items(run: Invocation) -> None:
     """Append each new item with the new order that it belongs to."""
     inputs = run.data.log_stream(ORDERS), run.data.log_stream(ORDER_ITEMS), run.lake
@@ -82,7 +72,7 @@ def match_items(run: Invocation) -> None:
     LAKE,
     CONTINUOUS,
     with_default("--status", "PENDING", "status that an order should leave"),
-    _minutes("patience", 24 * 60, "how long it may keep that status"),
+    minutes("patience", 24 * 60, "how long it may keep that status"),
 )
 def alerts(run: Invocation) -> None:
     """Keep a table of new orders that did not move on in time."""
@@ -91,7 +81,7 @@ def alerts(run: Invocation) -> None:
     orders.alert_on_stalled_orders(changes, run.lake, *rule, args.continuous).awaitTermination()
 
 
-@commands.add(DATA, LAKE, TABLE, DESCRIBE, CONTINUOUS, _minutes("gap", 30, "longest pause"))
+@commands.add(DATA, LAKE, TABLE, DESCRIBE, CONTINUOUS, minutes("gap", 30, "longest pause"))
 def sessions(run: Invocation) -> None:
     """Keep each row's bursts of changes."""
     args, changes = run.args, run.data.log_stream(run.spec)
@@ -99,7 +89,7 @@ def sessions(run: Invocation) -> None:
     query.awaitTermination()
 
 
-@commands.add(DATA, LAKE, CONTINUOUS, _WIDTH, _minutes("slide", 15, "distance between windows"))
+@commands.add(DATA, LAKE, CONTINUOUS, _WIDTH, minutes("slide", 15, "distance between windows"))
 def revenue(run: Invocation) -> None:
     """Keep the count and value of new orders in sliding windows."""
     args, changes = run.args, run.data.log_stream(ORDERS)
@@ -108,13 +98,14 @@ def revenue(run: Invocation) -> None:
 
 
 @commands.add(
-    DATA, OUTPUT, TABLE, DESCRIBE, CONTINUOUS, _WIDTH, _minutes("lateness", 10, "how long to wait")
+    DATA, OUTPUT, TABLE, DESCRIBE, CONTINUOUS, _WIDTH, minutes("lateness", 10, "how long to wait")
 )
 def window_counts(run: Invocation) -> None:
     """Append each window's change count once, after a wait for late changes."""
     args, changes = run.args, run.data.log_stream(run.spec)
-    spans = args.width_ms, args.lateness_ms
+    spans, landed = (args.width_ms, args.lateness_ms), run.data.log(run.spec)
     windows.count_closed_windows(changes, args.output, *spans, args.continuous).awaitTermination()
+    windows.report_late_rows(landed, args.output, *spans)
 
 
 @commands.add(FEED, LAKE, CONTINUOUS, _WIDTH)
@@ -123,3 +114,10 @@ def metrics(run: Invocation) -> None:
     args, records = run.args, run.feed_stream()
     query = windows.maintain_change_metrics(records, run.lake, args.width_ms, args.continuous)
     query.awaitTermination()
+
+
+@commands.add(FEED, OUTPUT, CONTINUOUS)
+def headers(run: Invocation) -> None:
+    """Append each landed record's origin, operation, position and times as typed columns."""
+    rows = scan_headers(run.feed_stream())
+    append_to_folder(rows, run.args.output, run.args.continuous).awaitTermination()

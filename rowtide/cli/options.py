@@ -4,11 +4,13 @@ import json
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.functions.times import MINUTE_MS
 from rowtide.lake import Lake
 from rowtide.model import TableSpec
 from rowtide.plans.data import ShopData
@@ -49,6 +51,27 @@ def with_default(name: str, default: int | str, meaning: str) -> Option:
     return Option(name, type=type(default), default=default, help=f"{meaning} (default: {default})")
 
 
+def minutes(name: str, default: int, meaning: str) -> Option:
+    """A span that is given in minutes and read as ``<name>_ms``."""
+
+    def span(text: str) -> int:
+        return int(text) * MINUTE_MS
+
+    details = {"dest": f"{name}_ms", "metavar": "MINUTES", "default": str(default)}
+    return Option(f"--{name}", type=span, help=f"{meaning} (default: {default})", **details)
+
+
+def moment(name: str, meaning: str, required: bool = False) -> Option:
+    """A time that is given in ISO format, by default in UTC, and read as ``<name>_ms``."""
+
+    def time(text: str) -> int:
+        given = datetime.fromisoformat(text)
+        return round(given.replace(tzinfo=given.tzinfo or timezone.utc).timestamp() * 1000)
+
+    details = {"dest": f"{name}_ms", "metavar": "ISO_TIME", "required": required}
+    return Option(f"--{name}", type=time, help=meaning, **details)
+
+
 DATA = Option("--data", required=True, help="folder of snapshot, log and dump tables")
 FEED = Option("--feed", required=True, help="landed records: a path, or kafka://brokers/topic")
 LAKE = Option("--lake", required=True, help="folder of the lake tables and the job's progress")

@@ -1,10 +1,14 @@
 """Commands that answer a question."""
 
 import json
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowtide.analytics.quality import compare_with_feed
+from rowtide.analytics.sales import status_report
+from rowtide.analytics.traffic import estimate_changed_rows
 from rowtide.analytics.views import register_views
 from rowtide.cli.options import (
     DATA,
@@ -49,6 +53,25 @@ def sql(run: Invocation) -> None:
     _present(run.spark.sql(run.args.statement), run)
 
 
+@commands.add(FEED, *_RESULT)
+def report(run: Invocation) -> None:
+    """Count the current orders and their revenue per status, straight from a raw feed."""
+    _present(status_report(run.feed()), run)
+
+
+@commands.add(
+    Option("--sketches", required=True, help="folder that `sketch` wrote"),
+    Option("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), required=True),
+    *_RESULT,
+)
+def estimate(run: Invocation) -> None:
+    """Estimate how many different rows changed in a range of days, without reading the logs."""
+    sketches = run.spark.read.parquet(run.args.sketches)
+    first, last = (F.lit(day.isoformat()).cast("date") for day in run.args.days)
+    chosen = sketches.where(F.col("change_day").between(first, last))
+    _present(estimate_changed_rows(chosen, "table_name"), run)
+
+
 @commands.add(LAKE, TABLE, Option("--version", type=int, help="default: the newest"), *_RESULT)
 def read(run: Invocation) -> None:
     """Read a lake table, as it is or as of an earlier version."""

@@ -17,6 +17,7 @@ from rowtide.cli.options import (
 )
 from rowtide.jobs.daily_versions import commit_daily_versions
 from rowtide.jobs.initial_load import load_tables
+from rowtide.jobs.replica_repair import repair_replica
 from rowtide.lake.upkeep import TARGET_FILE_BYTES, compact_files
 from rowtide.model import TableHistory
 from rowtide.sources.tables import read_table, stream_table
@@ -86,6 +87,15 @@ def lake_merge(run: Invocation) -> None:
         maintain_mirror(table, run.lake, args.continuous).awaitTermination()
 
 
+@commands.add(DATA, LAKE, TABLE, DESCRIBE, Option("--output", help="new folder for the repairs"))
+def repair(run: Invocation) -> None:
+    """Bring the lake's copy of a replica in line with the source's current rows."""
+    data, spec = run.data, run.spec
+    repairs = repair_replica(data.current(spec), data.replica(spec), spec, run.lake)
+    if run.args.output:
+        repairs.write.parquet(run.args.output)
+
+
 @commands.add(DATA, LAKE, TABLE, DESCRIBE, _KEEP)
 def versions(run: Invocation) -> None:
     """Commit one readable version of a table for each new day of captured changes."""

@@ -12,7 +12,7 @@ from rowtide.session import materialize
 from rowtide.shop import ORDER_ITEMS, ORDERS
 from rowtide.sources.files import Location, write_new
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 # Readers of an export skip this subfolder, because its name starts with an underscore.
 MALFORMED_FOLDER = "_malformed/records"
@@ -44,7 +44,7 @@ def export_simplified(records: DataFrame, folder: str, clock_ms: int | None = No
         malformed = lines.where(F.isnull("operation")).select("malformed.*")
         count = write_new(malformed, f"{draft.path}/{MALFORMED_FOLDER}").count()
     if count:
-        log.warning("%d malformed records are kept in %s/%s", count, folder, MALFORMED_FOLDER)
+        logger.warning("%d malformed records are kept in %s/%s", count, folder, MALFORMED_FOLDER)
     return lines.drop("malformed")
 
 

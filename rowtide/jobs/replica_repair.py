@@ -10,19 +10,24 @@ from rowtide.operators.skew import lookup
 from rowtide.session import materialize
 
 
-def repair_replica(source: DataFrame, spec: TableSpec, lake: Lake) -> DataFrame:
+def repair_replica(source: DataFrame, replica: DataFrame, spec: TableSpec, lake: Lake) -> DataFrame:
     """Make the lake's table of the same name equal to ``source``, and return the repairs made.
 
-    The repaired table is compared with the source once more and committed only if they agree. If
-    nothing needs repair, nothing is written.
+    If the lake has no such table yet, it starts from ``replica``. The repaired table is compared
+    with the source once more and committed only if they agree. If nothing needs repair, nothing is
+    written.
     """
+    source = materialize(source)
     with lake.transaction() as tx:
-        replica = tx.read(spec.name)
-        needed = materialize(repairs(source, replica, spec))
+        if spec.name not in tx.tables:
+            tx.append(spec.name, replica)
+    with lake.transaction() as tx:
+        stored = tx.read(spec.name)
+        needed = materialize(repairs(source, stored, spec))
         if not needed.isEmpty():
-            sound = lookup(replica, needed.select(spec.key), spec.key, "left_anti")
+            sound = lookup(stored, needed.select(spec.key), spec.key, "left_anti")
             fixed = needed.where(F.col("remedy") != "delete").select(spec.names)
             tx.replace(spec.name, fixed.unionByName(sound))
             if not discrepancies(source, tx.read(spec.name), spec).isEmpty():
-                raise RuntimeError(f"{spec.name!r} changed at the source during its repair")
+                raise RuntimeError(f"{spec.name!r} would still differ from its source")
     return needed

@@ -6,6 +6,7 @@ and small folders are folded together as they pile up.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +60,8 @@ def fold(tx: Transaction, name: str, parts: Sequence[Part] | None = None) -> Non
     """Rewrite folders of a keyed table, by default all, as one with a single row per key."""
     table = tx.table(name)
     parts = table.parts if parts is None else parts
-    settled = latest(tx.stored(name, parts), table.key, SEQUENCE)
-    tx.attach(name, tx.write(name, settled), instead_of=parts)
+    written = tx.write(name, latest(tx.stored(name, parts), table.key, SEQUENCE))
+    tx.attach(name, [replace(part, settled=True) for part in written], instead_of=parts)
 
 
 def _worth_folding(parts: Sequence[Part]) -> list[Part]:

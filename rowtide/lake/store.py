@@ -36,13 +36,18 @@ class ExpiredVersionError(LookupError):
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of data files. ``lsn_range`` bounds the lsn of its rows, where that is known."""
+    """A folder of data files.
+
+    Where they are known, ``lsn_range`` bounds the lsn of its rows, and ``settled`` says that it
+    holds no key twice.
+    """
 
     folder: str
     files: int
     size: int
     partition: str | None = None
     lsn_range: Sequence[int] | None = None
+    settled: bool = False
 
 
 @dataclass(frozen=True)
@@ -52,8 +57,10 @@ class Table:
     partition_by: str | None = None
     parts: Sequence[Part] = ()
 
-    def with_parts(self, parts: Sequence[Part]) -> Table:
-        return replace(self, parts=list(parts))
+    @property
+    def is_settled(self) -> bool:
+        """Whether every key is known to have a single row, so that reading needs no shuffle."""
+        return len(self.parts) == 1 and self.parts[0].settled
 
     def to_json(self) -> dict[str, Any]:
         parts = [asdict(part) for part in self.parts]
@@ -98,7 +105,9 @@ class Version:
             rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
         if not key:
             return rows
-        return latest(rows, key, SEQUENCE).where(~F.col(DELETED)).drop(SEQUENCE, DELETED)
+        if not self.table(name).is_settled:
+            rows = latest(rows, key, SEQUENCE)
+        return rows.where(~F.col(DELETED)).drop(SEQUENCE, DELETED)
 
     def stored(self, name: str, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows in all or some of the table's folders, superseded ones included."""
@@ -163,7 +172,7 @@ class Transaction(Version):
         """Make written folders part of a table, optionally in place of others."""
         table, dropped = self.table(name), {part.folder for part in instead_of}
         kept = [part for part in table.parts if part.folder not in dropped]
-        self.tables[name] = table.with_parts([*kept, *parts])
+        self.tables[name] = replace(table, parts=[*kept, *parts])
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table without a key and return them as read back."""

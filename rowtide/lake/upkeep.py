@@ -37,12 +37,13 @@ def compact_files(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES)
     """Rewrite each partition's small files as few large ones, in one commit.
 
     Files are only concatenated, so nothing is shuffled, and a large partition is spread over as
-    many tasks as it gets files. A keyed table is folded instead, which also drops dead rows.
+    many tasks as it gets files. A keyed table is folded instead, after which it reads without a
+    shuffle.
     """
     with lake.transaction() as tx:
         if not tx.table(name).key:
             _concatenate(tx, name, target_bytes, min_parts=1)
-        elif len(tx.parts(name)) > 1:
+        elif not tx.table(name).is_settled:
             fold(tx, name)
 
 

@@ -1,21 +1,15 @@
 """Queries that run a streaming job over the stored logs and return what it has published."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from rowtide.lake import Lake
 from rowtide.plans.data import BACKFILL_BATCHES, ShopData
 from rowtide.session import scratch_folder
 from rowtide.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
-from rowtide.sources.files import write_new
 from rowtide.sources.tables import read_table, replay_in_order
 from rowtide.streaming import orders, tables, windows
 
-log = logging.getLogger(__name__)
-
 _AS_SALES = {"row_count": "order_count", "total": "revenue"}
 
 
@@ -47,15 +41,11 @@ def live_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order changes per hour, each hour emitted for good after a wait of ten minutes."""
     changes = ShopData(spark, data_dir).log(ORDERS).select("ts_ms", "capture_ms")
-    work, lateness_ms = scratch_folder(spark, "hours"), 10 * MINUTE_MS
+    folder, spans = scratch_folder(spark, "hours"), (HOUR_MS, 10 * MINUTE_MS)
     for stream in replay_in_order(changes, "capture_ms", BACKFILL_BATCHES):
-        query = windows.count_closed_windows(stream, f"{work}/counts", HOUR_MS, lateness_ms)
-        query.awaitTermination()
-    counts = read_table(spark, f"{work}/counts", "window_start_ms bigint, row_count bigint")
-    late = write_new(windows.dropped_as_late(changes, counts, HOUR_MS, lateness_ms), f"{work}/late")
-    if dropped := late.agg(F.sum("dropped_rows")).first()[0]:
-        log.warning("%d rows came too late for their hour; see %s/late", dropped, work)
-    return counts
+        windows.count_closed_windows(stream, folder, *spans).awaitTermination()
+    windows.report_late_rows(changes, folder, *spans)
+    return read_table(spark, folder, windows.COUNTS_SCHEMA)
 
 
 def sliding_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

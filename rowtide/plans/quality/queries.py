@@ -11,7 +11,7 @@ from rowtide.operators.frames import stack
 from rowtide.operators.history import sequence_problems
 from rowtide.operators.replicas import discrepancies
 from rowtide.plans.data import ShopData
-from rowtide.session import materialize, scratch_folder
+from rowtide.session import scratch_folder
 from rowtide.shop import ORDER_ITEMS, ORDERS, TABLES
 
 
@@ -79,6 +79,4 @@ def reconcile_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a stored copy of the replica in line with the current orders; return the repairs."""
     shop, lake = ShopData(spark, data_dir), Lake(spark, scratch_folder(spark, "replica"))
-    with lake.transaction() as tx:
-        tx.append(ORDERS.name, shop.replica(ORDERS))
-    return replica_repair.repair_replica(materialize(shop.current(ORDERS)), ORDERS, lake)
+    return replica_repair.repair_replica(shop.current(ORDERS), shop.replica(ORDERS), ORDERS, lake)

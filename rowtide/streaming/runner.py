@@ -1,19 +1,25 @@
 """Starting queries, and committing their batches to a lake exactly once."""
 
 import json
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.lake import Lake, Transaction
 from rowtide.lake.upkeep import compact_where_due
+from rowtide.session import SHUFFLE_PARTITIONS
 
 # How often a continuously running job commits its output and records its progress.
 COMMIT_INTERVAL = "60 seconds"
 # The note in which a transaction finds a name for its batch that is the same on every attempt.
 BATCH_NAME = "batch"
+SMALL_STATE_PARTITIONS = 8
+
+_STARTING = threading.Lock()
 
 
 def start(writer: DataStreamWriter, checkpoint: str, continuous: bool = False) -> StreamingQuery:
@@ -22,6 +28,22 @@ def start(writer: DataStreamWriter, checkpoint: str, continuous: bool = False) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give the queries that start in this block few state stores.
+
+    A new query keeps one store per shuffle partition for good, and writes a file for each in every
+    batch. That is thousands on a large cluster, for state that may be one row per hour.
+    """
+    with _STARTING:
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(int(usual), SMALL_STATE_PARTITIONS))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
+
 def await_all(queries: Sequence[StreamingQuery], stop_together: bool = False) -> None:
     """Wait for all queries to end, and then raise the first failure.
 

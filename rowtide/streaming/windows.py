@@ -1,5 +1,7 @@
 """Figures over windows of source time."""
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +13,15 @@ from rowtide.lake.dedup import insert_unseen
 from rowtide.lake.merge import upsert
 from rowtide.model import CREATE
 from rowtide.operators.events import change_events, with_header
-from rowtide.streaming.runner import append_to_folder, commit_batches
+from rowtide.session import materialize
+from rowtide.sources.tables import read_table
+from rowtide.streaming.runner import append_to_folder, commit_batches, small_state
+
+logger = logging.getLogger(__name__)
 
 METRICS, WINDOWS, SESSIONS = "change_metrics", "windows", "sessions"
 _SEEN = "seen_changes"
+COUNTS_SCHEMA = "window_start_ms bigint, row_count bigint"
 
 
 def maintain_change_metrics(
@@ -41,7 +48,8 @@ def maintain_change_metrics(
     def apply(tx: Transaction, updated: DataFrame) -> None:
         upsert(tx, METRICS, updated, key)
 
-    return commit_batches(metrics, lake, METRICS, apply, continuous, output_mode="update")
+    with small_state(records.sparkSession):
+        return commit_batches(metrics, lake, METRICS, apply, continuous, output_mode="update")
 
 
 def count_closed_windows(
@@ -49,7 +57,7 @@ def count_closed_windows(
 ) -> StreamingQuery:
     """Append each window's row count once source time is ``lateness_ms`` past its end.
 
-    The window is then forgotten and never revised. :func:`dropped_as_late` tells what that cost.
+    The window is then forgotten and never revised. :func:`report_late_rows` tells what that cost.
     """
     counts = (
         changes.select(event_time(F.col("ts_ms")).alias("event_time"))
@@ -58,25 +66,29 @@ def count_closed_windows(
         .agg(F.count("*").alias("row_count"))
         .select(F.unix_millis("window.start").alias("window_start_ms"), "row_count")
     )
-    return append_to_folder(counts, folder, continuous)
+    with small_state(changes.sparkSession):
+        return append_to_folder(counts, folder, continuous)
 
 
-def dropped_as_late(
-    log: DataFrame, emitted: DataFrame, width_ms: int, lateness_ms: int
-) -> DataFrame:
-    """Closed windows whose emitted count lacks rows of the processed ``log``, and how many.
+def report_late_rows(log: DataFrame, folder: str, width_ms: int, lateness_ms: int) -> DataFrame:
+    """How many rows of the processed ``log`` each closed window lacks. The total is also logged.
 
     Spark's own figure is no use here: it counts dropped partial aggregates, not rows.
     """
+    emitted = read_table(log.sparkSession, folder, COUNTS_SCHEMA)
     closed_until = log.agg(F.max("ts_ms") - lateness_ms).scalar()
     arrived = log.groupBy(floor_to(F.col("ts_ms"), width_ms).alias("window_start_ms")).count()
     dropped = (F.col("count") - or_zero("row_count")).alias("dropped_rows")
-    return (
+    late = materialize(
         arrived.where(F.col("window_start_ms") + width_ms <= closed_until)
         .join(emitted, "window_start_ms", "left")
         .where(dropped > 0)
         .select("window_start_ms", dropped)
     )
+    rows, windows = late.agg(F.sum("dropped_rows"), F.count("*")).first()
+    if rows:
+        logger.warning("%d rows came too late for %d windows in %s", rows, windows, folder)
+    return late
 
 
 def maintain_sliding_revenue(

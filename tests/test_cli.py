@@ -26,6 +26,8 @@ DATA = "--data {data} --lake {work}/lake"
 FEED = "--feed {data}/change_feed.parquet"
 LOG = "--log {data}/order_log.parquet"
 OUT = "{work}/out"
+TO_FOLDER = "--data {data} --output {work}/out"
+PERSONAL = "--table customers --columns name email"
 
 # Each command's arguments, the folder or lake table that it fills, and a query or SQL statement
 # that gives as many rows.
@@ -44,9 +46,16 @@ RUNS = {
     "fan-out": (f"{FEED} --output {OUT} --sinks archive", "out/archive", "FROM change_feed"),
     "compact-topic": (f"{FEED} --to {OUT} --topic latest", "out", "keyed_compacted_topic"),
     "dead-letters": (f"{FEED} --output {OUT}", "out/route=dead", "dead_letter"),
-    "load": (f"--data {{data}} --output {OUT}", "out/judged/orders", "FROM staged_orders"),
+    "load": (TO_FOLDER, "out/judged/orders", "FROM staged_orders"),
     "load-changes": (f"{LOG} --output {OUT}", "out", "FROM order_log"),
-    "query": (f"top_products --data {{data}} --output {OUT}", "out", "top_products"),
+    "query": (f"top_products {TO_FOLDER}", "out", "top_products"),
+    "report": (f"{FEED} --output {OUT}", "out", "order_analytics"),
+    "headers": (f"{FEED} --output {OUT}", "out", "change_stream_scan"),
+    "state": (f"{TO_FOLDER} --at 2025-03-15T01:00+01:00", "out", "state_as_of"),
+    "compact-history": (f"{TO_FOLDER} --horizon 2025-03-15", "out", "compact_history"),
+    "dimension": (f"{TO_FOLDER} {PERSONAL}", "out", "customer_history"),
+    "purge": (f"{TO_FOLDER} {PERSONAL}", "out", "purge_deleted_customers"),
+    "repair": (f"{DATA} --output {OUT}", "out", "repair_replica"),
     "recover": (
         f"{FEED} --lake {{work}}/lake --to {OUT}",
         "recovered quarantine",
@@ -74,12 +83,15 @@ RUNS = {
     "revenue": (DATA, "windows", "sliding_order_revenue"),
     "metrics": (f"{FEED} --lake {{work}}/lake", "change_metrics", "change_metrics"),
     "window-counts": (
-        f"--data {{data}} --output {OUT} --width 1440 --lateness 0",
+        f"{TO_FOLDER} --width 1440 --lateness 0",
         "out",
         "SELECT DISTINCT ts_ms // 86400000 FROM order_log OFFSET 1",
     ),
 }
-TESTED_SEPARATELY = {"peek", "verify", "export", "queries", "sql", "read", "compact", "expire"}
+TESTED_SEPARATELY = {
+    *("peek", "verify", "export", "documents", "queries", "sql"),
+    *("read", "compact", "expire", "sketch", "estimate", "train", "score"),
+}
 
 
 def run_command(spark, name: str, data: str, work: Path) -> None:
@@ -166,6 +178,31 @@ def test_export_stamps_the_given_clock(spark, odd_dir, tmp_path):
     assert_same(stamps.distinct(), [("5",), (None,)])
 
 
+def test_documents_are_one_line_per_current_order(spark, odd_dir, tmp_path):
+    main(["documents", "--data", odd_dir, "--output", f"{tmp_path}/out"])
+    current = run_sql(with_shared_relations("SELECT id FROM current_order_rows"), odd_dir)
+    assert_same(spark.read.json(f"{tmp_path}/out", "id bigint"), current)
+
+
+def test_a_range_of_days_is_estimated_from_stored_sketches(spark, odd_dir, tmp_path):
+    main(["sketch", "--data", odd_dir, "--output", f"{tmp_path}/days"])
+    week = "--days 2025-03-03 2025-03-09"
+    main(f"estimate --sketches {tmp_path}/days {week} --output {tmp_path}/out".split())
+    exact = """SELECT table_name, count(*), count(DISTINCT id) FROM all_logs
+        WHERE epoch_ms(ts_ms)::DATE BETWEEN '2025-03-03' AND '2025-03-09' GROUP BY table_name"""
+    estimates = spark.read.parquet(f"{tmp_path}/out")
+    assert_same(estimates, run_sql(with_shared_relations(exact), odd_dir))
+
+
+def test_new_orders_are_scored_once_by_a_saved_model(spark, odd_dir, tmp_path):
+    shared = ["--data", odd_dir, "--model", f"{tmp_path}/model"]
+    main(["train", *shared, "--before", "2025-03-15"])
+    for _ in range(2):
+        main(["score", *shared, "--output", f"{tmp_path}/out"])
+    scored = spark.read.parquet(f"{tmp_path}/out").where("risk BETWEEN 0 AND 1").drop("risk")
+    assert_same(scored, run_sql("SELECT lsn, id FROM order_log WHERE op = 'c'", odd_dir))
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from rowtide.analytics import cancellation, traffic
@@ -156,7 +155,7 @@ def test_cancellation_risk_ranks_held_out_orders(spark):
 def test_a_saved_model_scores_like_a_new_one(spark, odd_dir, tmp_path):
     examples = cancellation.creation_examples(ShopData(spark, odd_dir).log(ORDERS))
     cancellation.train(examples).save(f"{tmp_path}/model")
-    saved = LogisticRegressionModel.load(f"{tmp_path}/model")
+    saved = cancellation.load(f"{tmp_path}/model")
     retrained = cancellation.train(examples.repartition(5))
     assert_same(cancellation.score(examples, saved), cancellation.score(examples, retrained))
 

@@ -7,9 +7,11 @@ import pytest
 from rowtide.functions.times import HOUR_MS, MINUTE_MS
 from rowtide.lake import Lake
 from rowtide.plans.live.queries import closed_window_counts
+from rowtide.session import SHUFFLE_PARTITIONS
 from rowtide.shop import ORDERS
 from rowtide.sources.tables import read_table, stream_table
 from rowtide.streaming import orders, windows
+from rowtide.streaming.runner import SMALL_STATE_PARTITIONS
 from tests.support import assert_same, data_dir, land, stored_rows, table_of
 
 
@@ -58,13 +60,22 @@ def test_a_closed_window_is_forgotten_and_its_late_rows_are_reported(spark, arri
         query = windows.count_closed_windows(changes, f"{tmp_path}/counts", 100, lateness_ms=10)
         query.awaitTermination()
         assert query.lastProgress.stateOperators[0].numRowsTotal == 1
-        return read_table(spark, f"{tmp_path}/counts", "window_start_ms bigint, row_count bigint")
+        return read_table(spark, f"{tmp_path}/counts", windows.COUNTS_SCHEMA)
 
     assert_same(counts_after(100, 199, 210), [(100, 2)])
-    counts = counts_after(150, 151, 200, 310)
-    assert_same(counts, [(100, 2), (200, 2)])
+    assert_same(counts_after(150, 151, 200, 310), [(100, 2), (200, 2)])
     log = read_table(spark, f"{tmp_path}/log", ORDERS.log_schema)
-    assert_same(windows.dropped_as_late(log, counts, 100, 10), [(100, 2)])
+    assert_same(windows.report_late_rows(log, f"{tmp_path}/counts", 100, 10), [(100, 2)])
+
+
+def test_window_state_is_not_cut_as_finely_as_a_large_shuffle(spark, arrive, tmp_path, request):
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    request.addfinalizer(lambda: spark.conf.set(SHUFFLE_PARTITIONS, usual))
+    spark.conf.set(SHUFFLE_PARTITIONS, 5000)
+    query = windows.count_closed_windows(arrive((1, 1, "c", 100)), f"{tmp_path}/counts", 100, 10)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == SMALL_STATE_PARTITIONS
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
 
 
 @pytest.mark.parametrize("shop", ["odd", "sample"])

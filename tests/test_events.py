@@ -1,6 +1,7 @@
 """Schemaless reading of raw events. The damaged bodies here are made up for the tests."""
 
 import itertools
+import json
 import time
 
 import pytest
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.json_values import compact_json, parse_strictly
 from rowtide.operators import events
+from rowtide.plans.catalog import all_queries
 from rowtide.plans.data import CLOCK_MS, ShopData
 from rowtide.plans.events import queries
 from rowtide.plans.publishing.queries import change_stream_scan, exactly_once_delivery
+from rowtide.sources.tables import FEED_SCHEMA
+from tests.odd_shop import write_tables
 from tests.support import (
     MALFORMED,
     assert_same,
@@ -21,6 +25,7 @@ from tests.support import (
     parse_body,
     rows_of,
     stored_rows,
+    table_of,
 )
 
 # Bodies with the operation, the table and the images that they simplify to.
@@ -119,6 +124,20 @@ def test_allow_lists_match_whole_untrimmed_names(spark, schemas, tables, kept):
     assert {names[row.record_id] for row in allowed.select("record_id").collect()} == kept
 
 
+def test_extreme_numbers_stop_no_job(spark, tmp_path):
+    def extreme(number):
+        row = {"id": number, "order_date": number, "total_amount": "1.00", "status": ""}
+        source = {"schema": "public", "table": "orders", "lsn": number, "ts_ms": number}
+        return json.dumps({"after": row, "source": source, "op": "c", "ts_ms": ~number})
+
+    position = {"topic": "t", "shard": 0, "shard_offset": 0}
+    bodies = enumerate([extreme(2**63 - 1), extreme(-(2**63))])
+    feed = table_of([{"record_id": n, **position, "body": body} for n, body in bodies], FEED_SCHEMA)
+    folder = write_tables({"change_feed": feed}, tmp_path)
+    sizes = {"relay_events": 2, "lake_write": 2, "change_metrics": 2, "monotonic_watermark": 1}
+    assert {name: len(all_queries()[name](spark, folder).collect()) for name in sizes} == sizes
+
+
 def test_any_selection_of_identity_columns_survives_pruning(spark, odd_dir):
     identified = events.change_events(ShopData(spark, odd_dir).feed())
     whole = rows_of(identified.select(*events.IDENTITY))

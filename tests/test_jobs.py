@@ -125,12 +125,11 @@ def test_recovered_changes_are_published_once(spark, shop, tmp_path):
 
 def test_a_repaired_replica_needs_no_second_repair(spark, shop, tmp_path):
     lake, source = Lake(spark, str(tmp_path)), shop.current(ORDERS)
-    with lake.transaction() as tx:
-        tx.append(ORDERS.name, shop.replica(ORDERS))
-    remedies = repair_replica(source, ORDERS, lake).select("remedy").distinct()
+    inputs = source, shop.replica(ORDERS), ORDERS, lake
+    remedies = repair_replica(*inputs).select("remedy").distinct()
     assert_same(remedies, [("insert",), ("delete",), ("replace",)])
     assert_same(lake.read(ORDERS.name), source)
-    assert repair_replica(source, ORDERS, lake).isEmpty() and lake.newest() == 1
+    assert repair_replica(*inputs).isEmpty() and lake.newest() == 1
 
 
 def test_daily_versions_read_back_and_expire(spark, shop, tmp_path):

@@ -5,14 +5,15 @@ import re
 import pytest
 
 from rowtide.lake import Lake
-from rowtide.lake.mirror import seed_mirror
+from rowtide.lake.mirror import merge_changes, seed_mirror
+from rowtide.lake.upkeep import compact_files
 from rowtide.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_few
 from rowtide.plans.catalog import all_queries
 from rowtide.plans.data import ShopData
 from rowtide.shop import ORDERS
 from rowtide.sources import tables
 from rowtide.streaming.relay import relay_stream
-from tests.support import data_dir, plan_of
+from tests.support import assert_same, data_dir, plan_of
 
 QUERIES = all_queries()
 
@@ -76,6 +77,16 @@ def test_a_lookup_by_key_reaches_the_files_of_a_lake_table(spark, odd_dir, tmp_p
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(id,7\)", plan)
 
 
+def test_a_compacted_mirror_reads_without_a_shuffle(spark, odd_dir, tmp_path):
+    lake, table = Lake(spark, str(tmp_path)), ShopData(spark, odd_dir).history(ORDERS)
+    with lake.transaction() as tx:
+        seed_mirror(tx, ORDERS, table.snapshot)
+        merge_changes(tx, ORDERS, table.log)
+    compact_files(lake, ORDERS.name)
+    assert shuffles(plan_of(lake.read(ORDERS.name))) == 0
+    assert_same(lake.read(ORDERS.name), lake.read(ORDERS.name, version=0))
+
+
 def test_only_a_side_with_a_small_bound_is_broadcast(spark):
     def plan(bound: int) -> str:
         return plan_of(spark.range(10**9).join(broadcast_if_few(spark.range(10**8), bound), "id"))
