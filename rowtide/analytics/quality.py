@@ -1,6 +1,6 @@
 """Summaries that tell whether loaded and staged data can be trusted."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,27 +30,26 @@ def load_counts(table: TableHistory) -> DataFrame:
     return per_key.agg(*(or_zero(F.sum(name)).alias(name) for name in per_key.columns[1:]))
 
 
-def compare_with_feed(table: TableHistory, records: DataFrame) -> DataFrame:
-    """One row that tells whether a consumer of ``records`` ends up with the source's table.
+def verify_feed(tables: Iterable[TableHistory], records: DataFrame) -> DataFrame:
+    """Whether a consumer of ``records`` ends up with the tables that the source has.
 
-    Of the keys on either side, it counts those that are ``matching``, ``different``, ``missing``
+    Per table, it counts the keys on either side that are ``matching``, ``different``, ``missing``
     for the consumer or ``extra``.
     """
-    spec = table.spec
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(spec.key, F.struct(spec.value_names).alias(name))
+    def compare(table: TableHistory) -> DataFrame:
+        key, row = table.spec.key, F.struct(table.spec.value_names)
+        at_source = current_rows(table).select(key, row.alias("source"))
+        at_consumer = rows_from_feed(records, table.spec).select(key, row.alias("received"))
+        source, received = F.col("source"), F.col("received")
+        return at_source.join(at_consumer, key, "full").agg(
+            F.count_if(source == received).alias("matching"),
+            F.count_if(source != received).alias("different"),
+            F.count_if(received.isNull()).alias("missing"),
+            F.count_if(source.isNull()).alias("extra"),
+        )
 
-    source, received = F.col("source"), F.col("received")
-    paired = side(current_rows(table), "source").join(
-        side(rows_from_feed(records, spec), "received"), spec.key, "full"
-    )
-    return paired.agg(
-        F.count_if(source == received).alias("matching"),
-        F.count_if(source != received).alias("different"),
-        F.count_if(received.isNull()).alias("missing"),
-        F.count_if(source.isNull()).alias("extra"),
-    )
+    return stack({table.spec.name: compare(table) for table in tables})
 
 
 def profile_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:

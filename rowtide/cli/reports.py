@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.analytics.quality import compare_with_feed
+from rowtide.analytics.quality import verify_feed
 from rowtide.analytics.sales import status_report
 from rowtide.analytics.traffic import estimate_changed_rows
 from rowtide.analytics.views import register_views
@@ -21,7 +21,6 @@ from rowtide.cli.options import (
     Option,
     with_default,
 )
-from rowtide.operators.frames import stack
 from rowtide.plans.catalog import all_queries
 
 commands = Commands()
@@ -81,8 +80,7 @@ def read(run: Invocation) -> None:
 @commands.add(DATA, FEED, DESCRIBE)
 def verify(run: Invocation) -> None:
     """Check that a topic's events rebuild the source tables; fail if they do not."""
-    counts = stack({t.spec.name: compare_with_feed(t, run.feed()) for t in run.data.histories()})
-    tables = counts.collect()
+    tables = verify_feed(run.data.histories(), run.feed()).collect()
     print("\n".join(json.dumps(table.asDict()) for table in tables))
     if any(table.different or table.missing or table.extra for table in tables):
         raise SystemExit("the topic does not match its source")

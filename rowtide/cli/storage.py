@@ -1,5 +1,6 @@
 """Commands that load, fill and look after stored tables."""
 
+import json
 from datetime import datetime
 
 from rowtide.cli.options import (
@@ -108,6 +109,15 @@ def compact(run: Invocation) -> None:
     compact_files(run.lake, run.args.table, run.args.file_mb * _MEGABYTE)
 
 
+@commands.add(LAKE)
+def commits(run: Invocation) -> None:
+    """Print the versions of a lake that can be read, with the bytes of each table, as JSON."""
+    for version in run.lake.versions():
+        sizes = {name: table.size for name, table in version.tables.items()}
+        entry = {"version": version.number, "committed_ms": version.committed_ms, "bytes": sizes}
+        print(json.dumps(entry))
+
+
 @commands.add(LAKE, _KEEP)
 def expire(run: Invocation) -> None:
     """Withdraw old versions of a lake, and print the folders that can then be removed."""

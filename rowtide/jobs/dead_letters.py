@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.lake import Lake
 from rowtide.lake.outbox import Outbox
 from rowtide.model import TableSpec
-from rowtide.operators.events import IDENTITY, identify, is_event
+from rowtide.operators.events import IDENTITY, identify, is_event, parse
 from rowtide.operators.frames import rows_of
 from rowtide.operators.screening import recover, screen
 from rowtide.operators.skew import lookup
@@ -45,7 +45,7 @@ def replay_dead_letters(records: DataFrame, lake: Lake, topic: Topic) -> None:
     with lake.transaction() as tx:
         # One parse of the feed leaves just the identity of events and the whole of other records.
         sifted = tx.stage(
-            identify(records).select(
+            identify(parse(records)).select(
                 F.when(is_event(), change).alias("change"),
                 F.when(~is_event(), F.struct(records.columns)).alias("record"),
             )

@@ -1,5 +1,6 @@
 """Parquet tables that change all or nothing: commits, merges and upkeep."""
 
+from rowtide.lake.schema import IncompatibleSchemaError
 from rowtide.lake.store import ExpiredVersionError, Lake, Transaction, Version
 
-__all__ = ["ExpiredVersionError", "Lake", "Transaction", "Version"]
+__all__ = ["ExpiredVersionError", "IncompatibleSchemaError", "Lake", "Transaction", "Version"]

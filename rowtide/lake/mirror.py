@@ -51,9 +51,9 @@ def merge_with_effects(tx: Transaction, spec: TableSpec, changes: DataFrame) ->
     The removed rows come from the table, because most changes do not carry their previous row.
     Copies and outdated changes have no effect.
     """
-    stored = tx.stored(spec.name)
+    earlier = tx.parts(spec.name)
     batch = merge_changes(tx, spec, changes)
-    touched = stored.join(batch.select(spec.key), spec.key, "left_semi")
+    touched = tx.stored_among(spec.name, batch.select(spec.key), earlier)
     # Every folder holds one row per key at most, so the window sees only a few for each.
     versions = stack({"stored": touched, "arrived": batch}, "origin")
     has_arrived = F.col("origin") == "arrived"

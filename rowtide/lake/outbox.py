@@ -1,5 +1,6 @@
 """Publishing each change to a topic once, however often it is offered."""
 
+import logging
 import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from rowtide.sources.files import Location
 from rowtide.sources.tables import read_table
 from rowtide.sources.topics import Topic
 
+logger = logging.getLogger(__name__)
+
 TABLE = "outbox"
 
 
@@ -53,6 +56,7 @@ def send_once(records: DataFrame, topic: Topic, batch_name: str, lake: Lake) ->
     if not receipt.exists():
         topic.publish(records, batch_name)
         receipt.create_text("")
+        logger.info("published %s to %s", batch_name, topic.name)
 
 
 def _receipt(lake: Lake, batch_name: str) -> Location:

@@ -11,6 +11,7 @@ A lake has one writer at a time. Committed files are never deleted here;
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -22,12 +23,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.functions.times import now_ms
+from rowtide.lake.schema import check_evolution
+from rowtide.operators.pruning import rows_in_ranges_of
 from rowtide.operators.state import latest
 from rowtide.sources.files import Location, write_new
 
+logger = logging.getLogger(__name__)
+
 # Keyed tables are merged on read. Of a key's stored rows the one with the greatest sequence
 # counts, and it stays as a marker if it is a delete, so that no late change revives the key.
 SEQUENCE, DELETED = "_sequence", "_deleted"
+# From this size on, it pays to run small extra jobs in order to read less of a table.
+LARGE_TABLE_BYTES = 2**30
 
 
 class ExpiredVersionError(LookupError):
@@ -57,6 +65,14 @@ class Table:
     partition_by: str | None = None
     parts: Sequence[Part] = ()
 
+    @property
+    def size(self) -> int:
+        return sum(part.size for part in self.parts)
+
+    @property
+    def is_large(self) -> bool:
+        return self.size >= LARGE_TABLE_BYTES
+
     @property
     def is_settled(self) -> bool:
         """Whether every key is known to have a single row, so that reading needs no shuffle."""
@@ -80,6 +96,7 @@ class Version:
     number: int = -1
     tables: dict[str, Table] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    committed_ms: int | None = None
 
     def table(self, name: str) -> Table:
         if name not in self.tables:
@@ -95,20 +112,28 @@ class Version:
     ) -> DataFrame:
         """The table's rows; for a keyed table, the current row of every key.
 
-        ``where`` is a condition and ``among`` lists the wanted values of some columns. Both apply
+        ``where`` is a condition and ``among`` holds the wanted values of one column. Both apply
         before a key's rows are merged, so they must only use columns that never change for it.
         """
-        key, rows = self.table(name).key, self.stored(name)
+        table = self.table(name)
+        rows = self.stored(name) if among is None else self.stored_among(name, among)
         if where is not None:
             rows = rows.where(where)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
-        if not key:
+        if not table.key:
             return rows
-        if not self.table(name).is_settled:
-            rows = latest(rows, key, SEQUENCE)
+        if not table.is_settled:
+            rows = latest(rows, table.key, SEQUENCE)
         return rows.where(~F.col(DELETED)).drop(SEQUENCE, DELETED)
 
+    def stored_among(
+        self, name: str, wanted: DataFrame, parts: Sequence[Part] | None = None
+    ) -> DataFrame:
+        """Those of the :meth:`stored` rows that have one of the values in ``wanted``'s column."""
+        rows = self.stored(name, parts)
+        if self.table(name).is_large:
+            rows = rows_in_ranges_of(rows, wanted)
+        return rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
+
     def stored(self, name: str, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows in all or some of the table's folders, superseded ones included."""
         table, spark = self.table(name), self.lake.spark
@@ -146,13 +171,18 @@ class Transaction(Version):
         key: Sequence[str] = (),
         partition_by: str | None = None,
     ) -> Table:
-        """Create the table, or check that the existing one is laid out the same."""
-        table = self.tables.setdefault(name, Table(schema.toNullable(), list(key), partition_by))
-        found = (_column_types(table.schema), list(table.key), table.partition_by)
-        given = (_column_types(schema), list(key), partition_by)
-        if found != given:
-            raise ValueError(f"table {name!r} is laid out as {found}, not as {given}")
-        return table
+        """Create the table, or make the existing one take rows of this schema.
+
+        Added columns and wider types are adopted, so a job can be restarted with a table
+        description that has grown. Any other difference is refused.
+        """
+        given = Table(schema.toNullable(), list(key), partition_by)
+        table = self.tables.get(name, given)
+        if (table.key, table.partition_by) != (given.key, given.partition_by):
+            raise ValueError(f"{name!r} has key {table.key} and partitions by {table.partition_by}")
+        check_evolution(name, table.schema, given.schema)
+        self.tables[name] = replace(table, schema=given.schema)
+        return self.tables[name]
 
     def write(self, name: str, rows: DataFrame, split_by: str | None = None) -> list[Part]:
         """Write rows to new folders, one per value of ``split_by``, that no table lists yet."""
@@ -213,6 +243,10 @@ class Lake:
             )
         return self._load(number)
 
+    def versions(self) -> Iterator[Version]:
+        """All versions that can still be read, the oldest first."""
+        return map(self._load, range(self.oldest(), self.newest() + 1))
+
     def newest(self) -> int:
         """Number of the last commit, or -1. Probing spares a listing of the whole history."""
         stride = 1
@@ -240,8 +274,9 @@ class Lake:
             yield tx
         if (tx.tables, tx.notes) != (base.tables, base.notes):
             tables = {name: table.to_json() for name, table in tx.tables.items()}
-            entry = json.dumps({"tables": tables, "notes": tx.notes})
+            entry = json.dumps({"tables": tables, "notes": tx.notes, "committed_ms": now_ms()})
             self._commit_file(tx.number).create_text(entry)
+            logger.info("committed version %d of %s", tx.number, self.path)
 
     def expire(self, keep: int) -> None:
         """Withdraw all but the newest ``keep`` versions."""
@@ -256,8 +291,8 @@ class Lake:
 
         They can be removed, provided that no writer was running while they were listed.
         """
-        versions = map(self._load, range(self.oldest(), self.newest() + 1))
-        kept = {part.folder for v in versions for name in v.tables for part in v.parts(name)}
+        tables = (table for version in self.versions() for table in version.tables.values())
+        kept = {part.folder for table in tables for part in table.parts}
         above_kept = {str(parent) for folder in kept for parent in PurePosixPath(folder).parents}
 
         def unused_below(folder: str) -> Iterator[str]:
@@ -275,8 +310,4 @@ class Lake:
     def _load(self, number: int) -> Version:
         entry = json.loads(self._commit_file(number).read_text())
         tables = {name: Table.from_json(table) for name, table in entry["tables"].items()}
-        return Version(self, number, tables, entry["notes"])
-
-
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+        return Version(self, number, tables, entry["notes"], entry["committed_ms"])

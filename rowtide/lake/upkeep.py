@@ -7,31 +7,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ByteType,
-    DataType,
-    DecimalType,
-    DoubleType,
-    FloatType,
-    IntegerType,
-    LongType,
-    ShortType,
-    StructType,
-)
+from pyspark.sql.types import StructType
 
 from rowtide.lake.merge import MAX_PARTS, fold
+from rowtide.lake.schema import check_evolution
 from rowtide.lake.store import Lake, Part, Transaction, Version
 from rowtide.session import concurrently
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-# Along each chain, Parquet files of a type can be read as any later type without loss.
-_WIDENING = ([ByteType(), ShortType(), IntegerType(), LongType()], [FloatType(), DoubleType()])
-
-
-class IncompatibleSchemaError(ValueError):
-    """Stored rows could not be read under the proposed schema."""
-
 
 def compact_files(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each partition's small files as few large ones, in one commit.
@@ -65,31 +49,16 @@ def files_per_partition(version: Version, name: str) -> DataFrame:
 def evolve_schema(lake: Lake, name: str, schema: StructType) -> None:
     """Add nullable columns or widen types. Stored files stay as they are.
 
-    Any other change raises :class:`IncompatibleSchemaError` and leaves the table untouched.
+    Any other change raises ``IncompatibleSchemaError`` and leaves the table untouched.
     """
     with lake.transaction() as tx:
         table = tx.table(name)
         if table.key:
             schema = StructType([*schema, *(f for f in table.schema if f.name.startswith("_"))])
-        problems = incompatibilities(table.schema, schema)
-        if problems:
-            raise IncompatibleSchemaError(f"cannot evolve {name!r}: {'; '.join(problems)}")
+        check_evolution(name, table.schema, schema)
         tx.tables[name] = replace(table, schema=schema)
 
 
-def incompatibilities(stored: StructType, proposed: StructType) -> list[str]:
-    """Why rows of the ``stored`` schema cannot be read as ``proposed``; empty if they can."""
-    problems = [f"{name} would be dropped" for name in stored.names if name not in proposed.names]
-    for column in proposed:
-        before = stored[column.name] if column.name in stored.names else None
-        if not column.nullable and (before is None or before.nullable):
-            problems.append(f"{column.name} would be required")
-        if before is not None and not _holds(column.dataType, before.dataType):
-            types = before.dataType.simpleString(), column.dataType.simpleString()
-            problems.append(f"{column.name} cannot change from {types[0]} to {types[1]}")
-    return problems
-
-
 def _concatenate(tx: Transaction, name: str, target_bytes: int, min_parts: int) -> None:
     """Rewrite the small folders of each partition that has at least ``min_parts`` of them."""
     table = tx.table(name)
@@ -114,14 +83,6 @@ def _concatenate(tx: Transaction, name: str, target_bytes: int, min_parts: int)
         tx.attach(name, after, instead_of=before)
 
 
-def _holds(wide: DataType, narrow: DataType) -> bool:
-    if isinstance(wide, DecimalType) and isinstance(narrow, DecimalType):
-        more_places = wide.scale - narrow.scale
-        return 0 <= more_places <= wide.precision - narrow.precision
-    chains = (chain for chain in _WIDENING if narrow in chain)
-    return wide == narrow or any(wide in chain[chain.index(narrow) :] for chain in chains)
-
-
 def _covering_range(parts: Sequence[Part]) -> list[int] | None:
     if not all(part.lsn_range for part in parts):
         return None

@@ -38,7 +38,12 @@ IDENTITY = ("schema_name", "table_name", "id", "lsn", "op")
 
 def parse(records: DataFrame) -> DataFrame:
     """Add ``event``, the body as a variant, and ``envelope``, its members if it is an object."""
-    parsed = compute_once(records, event=js.parse_strictly("body"))
+    return with_event(records, js.parse_strictly("body"))
+
+
+def with_event(records: DataFrame, event: Column) -> DataFrame:
+    """Like :func:`parse`, for a value that is a variant already."""
+    parsed = compute_once(records, event=event)
     return compute_once(parsed, envelope=F.col("event").try_cast(_ENVELOPE))
 
 
@@ -85,15 +90,15 @@ def is_of(spec: TableSpec) -> Column:
     return (F.col("schema_name") == spec.schema) & (F.col("table_name") == spec.name)
 
 
-def identify(records: DataFrame, key: str = "id") -> DataFrame:
-    """Parse records and add :data:`IDENTITY` and ``ts_ms``; ``id`` is the integer ``key``."""
-    header = with_header(parse(records), "schema_name", "table_name", "op", "lsn", "ts_ms")
+def identify(parsed: DataFrame, key: str = "id") -> DataFrame:
+    """Add :data:`IDENTITY` and ``ts_ms``; ``id`` is the changed row's integer ``key``."""
+    header = with_header(parsed, "schema_name", "table_name", "op", "lsn", "ts_ms")
     return compute_once(header, id=js.as_integer(js.members(changed_row(), [key])[key]))
 
 
 def change_events(records: DataFrame, key: str = "id") -> DataFrame:
     """The records that are change events, of any table."""
-    return identify(records, key).where(is_event())
+    return identify(parse(records), key).where(is_event())
 
 
 def may_mention(text: str) -> Column:

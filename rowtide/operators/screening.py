@@ -72,17 +72,18 @@ def recover(records: DataFrame) -> DataFrame:
     some encode it a second time as a JSON string (``decoded``). ``body`` is the repaired text.
     """
     # The quotes inside an encoded event need escapes, so this test lets both forms through.
-    rejected = events.identify(records.where(events.may_mention("payload"))).where(
-        ~events.is_event()
-    )
-    is_wrapper = F.isnotnull("envelope")
-    payload = F.to_json(js.members(F.col("event"), ["payload"])["payload"])
+    suspects = events.parse(records.where(events.may_mention("payload")))
+    is_wrapper, inner_text = F.isnotnull("envelope"), js.as_text(F.col("event"))
+    payload = js.members(F.col("event"), ["payload"])["payload"]
+    rejected = events.identify(suspects).where(~events.is_event())
     repaired = rejected.select(
         "record_id",
         F.when(is_wrapper, "unwrapped").otherwise("decoded").alias("repair"),
-        F.when(is_wrapper, payload).otherwise(js.as_text(F.col("event"))).alias("body"),
+        F.when(is_wrapper, F.to_json(payload)).otherwise(inner_text).alias("body"),
+        F.when(is_wrapper, payload).otherwise(js.parse_strictly(inner_text)).alias("inner"),
     )
-    return events.change_events(repaired).select("record_id", "repair", *events.IDENTITY, "body")
+    found = events.identify(events.with_event(repaired, F.col("inner"))).where(events.is_event())
+    return found.select("record_id", "repair", *events.IDENTITY, "body")
 
 
 def _row_name(spec: TableSpec) -> str:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rowtide.model import TableHistory, TableSpec
 from rowtide.operators.constraints import Dump
@@ -64,10 +65,10 @@ class ShopData:
         return TableHistory(spec, self.snapshot(spec), self.log_stream(spec), self.snapshot_ms)
 
     def backfill(self, spec: TableSpec) -> TableHistory:
-        """The snapshot, with the stored log as a stream of several batches."""
-        log = tables.replay_in_batches(
-            self.spark, self.log_path(spec), spec.log_schema, "capture_ms", BACKFILL_BATCHES
-        )
+        """The snapshot, with what a mirror needs of the log as a stream of several batches."""
+        needed = StructType([spec.log_schema[n] for n in ("lsn", "op", "capture_ms", *spec.names)])
+        path = self.log_path(spec)
+        log = tables.replay_in_batches(self.spark, path, needed, "capture_ms", BACKFILL_BATCHES)
         return TableHistory(spec, self.snapshot(spec), log, self.snapshot_ms)
 
     def current(self, spec: TableSpec) -> DataFrame:

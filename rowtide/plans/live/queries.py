@@ -24,7 +24,7 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per status, updated after every batch of changes."""
-    table = ShopData(spark, data_dir).backfill(ORDERS)
+    table = ShopData(spark, data_dir).backfill(ORDERS.only("status", "total_amount"))
     lake = Lake(spark, scratch_folder(spark, "totals"))
     tables.maintain_totals(table, lake, "status", "total_amount").awaitTermination()
     return lake.read(tables.TOTALS).withColumnsRenamed(_AS_SALES)

@@ -86,7 +86,7 @@ def _affected_orders(
 
     Superseded rows are searched too. That is how the order that an item has left is found.
     """
-    item_versions = tx.stored(ORDER_ITEMS.name).join(items, "id", "left_semi")
+    item_versions = tx.stored_among(ORDER_ITEMS.name, items.select("id"))
     of_items = item_versions.select(F.col("order_id").alias("id")).dropna()
     return union_all([orders.select("id"), _ever_under(tx, ORDERS, customers), of_items]).distinct()
 

@@ -57,15 +57,16 @@ def match_items_to_orders(
     """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        def store(name: str) -> tuple[DataFrame, DataFrame]:
-            rows = rows_of(batch, name)
-            tx.declare(name, rows.schema)
-            return tx.stored(name), insert_unseen(tx, name, rows, ["id", "lsn"])
-
-        (old_orders, new_orders), (old_items, new_items) = concurrently(
-            batch.sparkSession, store, [_NEW_ORDERS, _NEW_ITEMS]
-        )
-        completed_by_item = _pairs(old_orders.unionByName(new_orders), new_items, within_ms)
+        def store(name: str) -> DataFrame:
+            return insert_unseen(tx, name, rows_of(batch, name), ["id", "lsn"])
+
+        earlier_items = tx.parts(_NEW_ITEMS)
+        new_orders, new_items = concurrently(batch.sparkSession, store, [_NEW_ORDERS, _NEW_ITEMS])
+        all_orders, old_items = tx.stored(_NEW_ORDERS), tx.stored(_NEW_ITEMS, earlier_items)
+        if earlier_items:
+            all_orders = _around(all_orders, new_items, within_ms)
+            old_items = _around(old_items, new_orders, within_ms)
+        completed_by_item = _pairs(all_orders, new_items, within_ms)
         completed_by_order = _pairs(new_orders, old_items, within_ms)
         tx.append(PAIRS, completed_by_item.unionByName(completed_by_order))
 
@@ -136,6 +137,12 @@ def _of_same_orders(rows: DataFrame, others: DataFrame) -> DataFrame:
     return lookup(rows, others.select("id").distinct(), "id", "left_semi")
 
 
+def _around(stored: DataFrame, arrived: DataFrame, within_ms: int) -> DataFrame:
+    """The stored creates that are near enough in time to matter; the scan skips older folders."""
+    reach = arrived.agg(F.min("ts_ms") - within_ms, F.max("ts_ms") + within_ms).first()
+    return stored.where(F.col("ts_ms").between(*reach))
+
+
 def _pairs(orders: DataFrame, items: DataFrame, within_ms: int) -> DataFrame:
     """Join on order and time slot, so that an id created many times meets only nearby items."""
     created, slot_ms = F.col("ts_ms"), max(2 * within_ms, 1)

@@ -95,8 +95,19 @@ def maintain_leaders(
     """
     ranking = [F.desc("total"), F.asc(group)]
 
+    def contenders(tx: Transaction) -> DataFrame | None:
+        """The groups that could lead, which must have reached the weakest former leader's total."""
+        if LEADERS not in tx.tables or not tx.table(TOTALS).is_large:
+            return None
+        former = tx.read(TOTALS, among=tx.read(LEADERS).select(group))
+        remaining, weakest = former.agg(F.count("*"), F.min("total")).first()
+        if remaining < count:
+            return None
+        return tx.stage(tx.stored(TOTALS).where(F.col("total") >= weakest).select(group))
+
     def publish(tx: Transaction) -> None:
-        best = tx.read(TOTALS).where(F.isnotnull(group)).orderBy(ranking).limit(count)
+        totals = tx.read(TOTALS, among=contenders(tx))
+        best = totals.where(F.isnotnull(group)).orderBy(ranking).limit(count)
         place = F.row_number().over(Window.orderBy(ranking))
         tx.replace(LEADERS, best.select(place.alias("place"), "*"))
 

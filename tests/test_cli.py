@@ -90,7 +90,7 @@ RUNS = {
 }
 TESTED_SEPARATELY = {
     *("peek", "verify", "export", "documents", "queries", "sql"),
-    *("read", "compact", "expire", "sketch", "estimate", "train", "score"),
+    *("read", "commits", "compact", "expire", "sketch", "estimate", "train", "score"),
 }
 
 
@@ -225,3 +225,5 @@ def test_a_lake_is_compacted_read_and_expired(spark, tmp_path, capsys):
     main(["expire", *lake, "--keep", "1"])
     assert spark.read.parquet(f"{tmp_path}/first").count() == 3
     assert len(capsys.readouterr().out.splitlines()) == 2
+    main(["commits", *lake])
+    assert json.loads(capsys.readouterr().out)["version"] == 2

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.json_values import compact_json, parse_strictly
 from rowtide.operators import events
+from rowtide.operators.screening import recover
 from rowtide.plans.catalog import all_queries
 from rowtide.plans.data import CLOCK_MS, ShopData
 from rowtide.plans.events import queries
@@ -205,6 +206,13 @@ def test_wrapped_and_doubly_encoded_events_are_recovered(spark, folder, parsed):
     assert_same(queries.dead_letter_replay(spark, folder), expected)
 
 
+def test_unwrapping_turns_no_decimal_into_an_integer(spark):
+    source = {"schema": "public", "table": "orders", "lsn": 1, "ts_ms": 1}
+    wrapped = [{"payload": {"op": "c", "source": source, "after": {"id": key}}} for key in (7, 7.0)]
+    recovered = recover(records(spark, map(json.dumps, wrapped)))
+    assert_same(recovered.select("record_id", "id"), [(0, 7)])
+
+
 def test_headers_are_the_same_in_a_stream_and_in_a_batch(spark, odd_dir):
     in_batch = events.scan_headers(ShopData(spark, odd_dir).feed())
     assert_same(change_stream_scan(spark, odd_dir), in_batch)

@@ -10,15 +10,18 @@ from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.lake import ExpiredVersionError, Lake, merge, upkeep
+from rowtide.lake import ExpiredVersionError, IncompatibleSchemaError, Lake, merge, upkeep
 from rowtide.lake.catalog import MERGE_NEWER, CatalogMirror
 from rowtide.lake.dedup import insert_unseen
 from rowtide.lake.mirror import change_rows, merge_changes, seed_mirror, seed_rows
 from rowtide.lake.store import Transaction
 from rowtide.operators.state import current_rows
 from rowtide.plans.data import ShopData
+from rowtide.plans.storage.queries import MIGRATED_ORDERS
 from rowtide.shop import ORDERS
-from tests.support import assert_same, frame_of
+from rowtide.sources.tables import FEED_SCHEMA, stream_table
+from rowtide.streaming.delivery import write_change_tables
+from tests.support import assert_same, bag, frame_of, land
 
 STATUSES = ORDERS.only("status")
 
@@ -69,8 +72,10 @@ def test_the_slower_of_two_writers_is_refused(spark, lake):
 
 def test_rows_of_another_shape_are_refused(spark, lake):
     append(lake, spark.range(2))
-    with pytest.raises(ValueError, match="laid out"):
+    with pytest.raises(IncompatibleSchemaError, match="from bigint to int"):
         append(lake, spark.range(2).select(F.col("id").cast("int")))
+    with pytest.raises(ValueError, match="partitions by None"):
+        append(lake, spark.range(2), "id")
 
 
 def test_kept_versions_need_none_of_the_unused_folders(spark, lake):
@@ -168,6 +173,18 @@ def test_evolution_rewrites_no_file(spark, lake, tmp_path):
     assert_same(lake.read("t"), [(1, Decimal("9.5"), None), later])
 
 
+def test_a_job_restarted_with_a_grown_description_evolves_its_table(spark, odd, tmp_path):
+    lake = Lake(spark, f"{tmp_path}/lake")
+    for half, spec in enumerate([ORDERS, MIGRATED_ORDERS]):
+        land(odd["change_feed"][half::2], tmp_path / "feed")
+        records = stream_table(spark, f"{tmp_path}/feed", FEED_SCHEMA)
+        write_change_tables(records, [spec], lake).awaitTermination()
+    earlier, evolved = lake.read("orders", version=0), lake.read("orders")
+    assert dict(evolved.dtypes)["total_amount"] == "decimal(12,2)"
+    assert not evolved.where("coupon_code = 'A'").isEmpty()
+    assert not bag(earlier.withColumn("coupon_code", F.lit(None))) - bag(evolved)
+
+
 @pytest.mark.parametrize(
     ("proposed", "problem"),
     [
@@ -181,7 +198,7 @@ def test_evolution_rewrites_no_file(spark, lake, tmp_path):
 def test_lossy_evolution_is_refused(spark, lake, proposed, problem):
     with lake.transaction() as tx:
         tx.declare("t", StructType.fromDDL("n int, amount decimal(9,2)"))
-    with pytest.raises(upkeep.IncompatibleSchemaError, match=problem):
+    with pytest.raises(IncompatibleSchemaError, match=problem):
         upkeep.evolve_schema(lake, "t", StructType.fromDDL(proposed))
     assert lake.newest() == 0
 

@@ -7,13 +7,14 @@ import pytest
 from rowtide.lake import Lake
 from rowtide.lake.mirror import merge_changes, seed_mirror
 from rowtide.lake.upkeep import compact_files
+from rowtide.operators.pruning import rows_in_ranges_of
 from rowtide.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_few
 from rowtide.plans.catalog import all_queries
 from rowtide.plans.data import ShopData
 from rowtide.shop import ORDERS
 from rowtide.sources import tables
 from rowtide.streaming.relay import relay_stream
-from tests.support import assert_same, data_dir, plan_of
+from tests.support import assert_same, data_dir, frame_of, plan_of
 
 QUERIES = all_queries()
 
@@ -77,6 +78,15 @@ def test_a_lookup_by_key_reaches_the_files_of_a_lake_table(spark, odd_dir, tmp_p
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(id,7\)", plan)
 
 
+def test_the_keys_of_a_batch_reach_the_scan_as_ranges(spark, odd_dir):
+    rows = ShopData(spark, odd_dir).log(ORDERS)
+    keys = frame_of(spark, [(3,), (5,), (None,), (2**53 + 1,), (-(2**63),)], "id bigint")
+    narrowed = rows_in_ranges_of(rows, keys.where("id IS NULL OR id > 0"))
+    assert "And(GreaterThanOrEqual(id,3),LessThanOrEqual(id,5))" in plan_of(narrowed)
+    assert_same(narrowed, rows.where(rows.id.isin(3, 4, 5, 2**53 + 1)))
+    assert_same(rows_in_ranges_of(rows, keys).join(keys, "id"), rows.join(keys, "id"))
+
+
 def test_a_compacted_mirror_reads_without_a_shuffle(spark, odd_dir, tmp_path):
     lake, table = Lake(spark, str(tmp_path)), ShopData(spark, odd_dir).history(ORDERS)
     with lake.transaction() as tx:
