@@ -15,24 +15,20 @@ from pyspark.sql.types import StructField, StructType, VariantType
 _KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array"}
 
 
-def parse_strictly(text: Column | str) -> Column:
-    """The JSON value that a text starts with; null if it is not strict or repeats a member name.
-
-    This gives what ``try_parse_json`` gives in two thirds of the time, because ``from_json`` keeps
-    its parser's table of member names from row to row.
-    """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(text, "value variant", {"singleVariantColumn": "value", **strict})["value"]
+def value_at(value: Column, path: str) -> Column:
+    """The member at a JSON path such as ``$.source.table``. Names match exactly."""
+    return F.try_variant_get(value, path, "variant")
 
 
-def members(value: Column, names: Iterable[str]) -> Column:
-    """A struct of the named members, matched exactly; null unless the value is an object."""
-    return value.try_cast(StructType([StructField(name, VariantType()) for name in names]))
+def members(value: Column, names: Iterable[str], path: str = "$") -> Column:
+    """A struct of the named members; null unless there is an object at the path."""
+    fields = StructType([StructField(name, VariantType()) for name in names])
+    return F.try_variant_get(value, path, f"struct<{fields.toDDL()}>")
 
 
-def all_members(value: Column) -> Column:
-    """A map of all direct members; null unless the value is an object."""
-    return value.try_cast("map<string, variant>")
+def all_members(value: Column, path: str = "$") -> Column:
+    """A map of all direct members; null unless there is an object at the path."""
+    return F.try_variant_get(value, path, "map<string, variant>")
 
 
 def is_object(value: Column) -> Column:
@@ -53,12 +49,13 @@ def is_absent(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def as_text(value: Column) -> Column:
-    return F.when(is_text(value), value.try_cast("string"))
+def as_text(value: Column, path: str = "$") -> Column:
+    # Of all kinds of JSON only a string casts to binary, which tests and reads it in one step.
+    return F.try_variant_get(value, path, "binary").cast("string")
 
 
-def as_integer(value: Column) -> Column:
-    return F.when(is_integer(value), value.try_cast("bigint"))
+def as_integer(value: Column, path: str = "$") -> Column:
+    return F.when(is_integer(value_at(value, path)), F.try_variant_get(value, path, "bigint"))
 
 
 def kind_of(value: Column) -> Column:

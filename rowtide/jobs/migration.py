@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.codec import decode
-from rowtide.functions.json_values import members
 from rowtide.lake import Lake
 from rowtide.lake.upkeep import evolve_schema
 from rowtide.model import DELETE, TableSpec
-from rowtide.operators.events import table_events
+from rowtide.operators.events import image_members, table_events
 from rowtide.operators.frames import compute_once, rows_of
 from rowtide.session import materialize
 
@@ -29,9 +28,9 @@ def store_across_migration(
         return F.struct("record_id", "lsn", "op", "ts_ms", *values)
 
     events = table_events(records, before).where(F.col("op") != DELETE)
-    names = dict.fromkeys([*before.names, *after.names])
+    names = sorted({*before.names, *after.names})
     parsed = materialize(
-        compute_once(events, row=members(F.col("envelope.after"), names)).select(
+        compute_once(events, row=image_members("after", names)).select(
             F.when(~is_later, typed(before)).alias("earlier"),
             F.when(is_later, typed(after)).alias("later"),
         )

@@ -66,7 +66,7 @@ def kinds_against_declared(records: DataFrame, specs: Sequence[TableSpec]) -> Da
 def _with_new_row(records: DataFrame) -> DataFrame:
     """Events that carry a new row, with its members as the map ``row``."""
     carrying = change_events(records).where(F.col("op") != DELETE)
-    return carrying.withColumn("row", js.all_members(F.col("envelope.after")))
+    return carrying.withColumn("row", js.all_members(F.col("event"), "$.after"))
 
 
 def _judge(column: ColumnSpec) -> Column:

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.codec import decode, encode_image, json_with_nulls
-from rowtide.functions.json_values import members
 from rowtide.model import DELETE, TableSpec, old
-from rowtide.operators.events import event_order, table_events
+from rowtide.operators.events import event_order, image_members, table_events
 from rowtide.operators.frames import compute_once, union_all
 from rowtide.operators.state import latest
 from rowtide.settings import Settings
@@ -78,7 +77,7 @@ def with_typed_image(events: DataFrame, spec: TableSpec, side: str = "after") ->
 
     A member that does not fit its column becomes null and leaves the others alone.
     """
-    opened = compute_once(events, _image=members(F.col("envelope")[side], spec.value_names))
+    opened = compute_once(events, _image=image_members(side, spec.value_names))
     typed = {
         column.name if side == "after" else old(column.name): decode(
             F.col("_image")[column.name], column.type

@@ -5,6 +5,8 @@ aggregates, works on batches and streams alike. A body parses if it starts with
 value that repeats no member name. No body, however damaged, makes a job fail.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,21 +16,17 @@ from rowtide.model import DELETE, OPERATIONS, READ, TableSpec
 from rowtide.operators.frames import compute_once
 from rowtide.operators.state import latest
 
-# One cast to this shape finds all members in a single walk over the event.
-_ENVELOPE = (
-    "struct<op: variant, ts_ms: variant, before: variant, after: variant, source: "
-    "struct<schema: variant, table: variant, lsn: variant, txId: variant, ts_ms: variant>>"
-)
+_SIDES = ("before", "after")
 
 # Header columns, each with the member it comes from and the kind that member must be.
 _HEADER = {
-    "schema_name": ("source.schema", js.as_text),
-    "table_name": ("source.table", js.as_text),
-    "op": ("op", js.as_text),
-    "lsn": ("source.lsn", js.as_integer),
-    "tx_id": ("source.txId", js.as_integer),
-    "ts_ms": ("source.ts_ms", js.as_integer),
-    "capture_ms": ("ts_ms", js.as_integer),
+    "schema_name": ("$.source.schema", js.as_text),
+    "table_name": ("$.source.table", js.as_text),
+    "op": ("$.op", js.as_text),
+    "lsn": ("$.source.lsn", js.as_integer),
+    "tx_id": ("$.source.txId", js.as_integer),
+    "ts_ms": ("$.source.ts_ms", js.as_integer),
+    "capture_ms": ("$.ts_ms", js.as_integer),
 }
 HEADER_COLUMNS = tuple(_HEADER)
 
@@ -37,20 +35,14 @@ IDENTITY = ("schema_name", "table_name", "id", "lsn", "op")
 
 
 def parse(records: DataFrame) -> DataFrame:
-    """Add ``event``, the body as a variant, and ``envelope``, its members if it is an object."""
-    return with_event(records, js.parse_strictly("body"))
-
-
-def with_event(records: DataFrame, event: Column) -> DataFrame:
-    """Like :func:`parse`, for a value that is a variant already."""
-    parsed = compute_once(records, event=event)
-    return compute_once(parsed, envelope=F.col("event").try_cast(_ENVELOPE))
+    """Add ``event``, the body as a variant; null if it does not parse."""
+    return compute_once(records, event=F.try_parse_json("body"))
 
 
 def with_header(parsed: DataFrame, *names: str) -> DataFrame:
     """Add the named header columns, by default all; each is null unless of the right kind."""
     wanted = {name: _HEADER[name] for name in names or _HEADER}
-    columns = {name: read(F.col(f"envelope.{path}")) for name, (path, read) in wanted.items()}
+    columns = {name: read(F.col("event"), path) for name, (path, read) in wanted.items()}
     return compute_once(parsed, **columns)
 
 
@@ -66,9 +58,19 @@ def allowed_records(records: DataFrame, schemas: str, tables: str = "(?s).*") ->
     return named.where(is_allowed(F.col("schema_name"), F.col("table_name"), schemas, tables))
 
 
-def changed_row() -> Column:
-    """The image that names the changed row: ``before`` for a delete, else ``after``."""
-    before, after = F.col("envelope.before"), F.col("envelope.after")
+def image(side: str) -> Column:
+    """A parsed record's ``before`` or ``after`` member, whatever it holds."""
+    return js.value_at(F.col("event"), f"$.{side}")
+
+
+def image_members(side: str, names: Sequence[str]) -> Column:
+    """A struct of the named members of an image; null unless the image is an object."""
+    return js.members(F.col("event"), names, f"$.{side}")
+
+
+def changed_row(names: Sequence[str]) -> Column:
+    """Members of the image that names the changed row: ``before`` for a delete, else ``after``."""
+    before, after = (image_members(side, names) for side in _SIDES)
     return F.when(F.col("op") == DELETE, before).otherwise(after)
 
 
@@ -93,7 +95,8 @@ def is_of(spec: TableSpec) -> Column:
 def identify(parsed: DataFrame, key: str = "id") -> DataFrame:
     """Add :data:`IDENTITY` and ``ts_ms``; ``id`` is the changed row's integer ``key``."""
     header = with_header(parsed, "schema_name", "table_name", "op", "lsn", "ts_ms")
-    return compute_once(header, id=js.as_integer(js.members(changed_row(), [key])[key]))
+    before, after = (js.as_integer(F.col("event"), f"$.{side}['{key}']") for side in _SIDES)
+    return compute_once(header, id=F.when(F.col("op") == DELETE, before).otherwise(after))
 
 
 def change_events(records: DataFrame, key: str = "id") -> DataFrame:
@@ -133,6 +136,17 @@ def last_event_per_row(records: DataFrame) -> DataFrame:
     return latest(keyed, ["record_key"], *event_order(), "record_id")
 
 
+def compact_body() -> Column:
+    """A parsed record as one line of compact JSON; the text ``null`` if it did not parse.
+
+    Nearly all bodies are compact as they come. Confirming that is quicker than spelling out the
+    variant, and leaves their members in order.
+    """
+    body, event = F.col("body"), F.col("event")
+    is_compact = event.isNotNull() & (F.get_json_object(body, "$") == body)
+    return F.when(is_compact, body).otherwise(js.compact_json(event))
+
+
 def classify_json(records: DataFrame) -> DataFrame:
     """What kind of JSON each body is, how many members it has, and its compact spelling."""
     event = F.col("event")
@@ -140,7 +154,7 @@ def classify_json(records: DataFrame) -> DataFrame:
         "record_id",
         F.coalesce(js.kind_of(event), F.lit("malformed")).alias("json_kind"),
         F.array_size(F.map_keys(js.all_members(event))).alias("member_count"),
-        js.compact_json(event).alias("compact_json"),
+        compact_body().alias("compact_json"),
     )
 
 
@@ -148,8 +162,8 @@ def with_labels(records: DataFrame) -> DataFrame:
     """Parse records and label them with ``operation`` and ``table_name``, which are never null."""
     return parse(records).withColumns(
         {
-            "operation": js.label_of(F.col("envelope.op")),
-            "table_name": js.label_of(F.col("envelope.source.table")),
+            "operation": js.label_of(js.value_at(F.col("event"), "$.op")),
+            "table_name": js.label_of(js.value_at(F.col("event"), "$.source.table")),
         }
     )
 
@@ -165,30 +179,28 @@ def simplify(records: DataFrame, clock_ms: int | None = None) -> DataFrame:
         "operation",
         F.col("table_name").alias("table"),
         clock.cast("bigint").alias("timestamp"),
-        "envelope.before",
-        "envelope.after",
+        *(image(side).alias(side) for side in _SIDES),
     )
     return with_labels(records).withColumn("simplified", F.when(F.isnotnull("event"), simplified))
 
 
 def images(records: DataFrame, side: str) -> DataFrame:
     """The ``before`` or ``after`` member of every record as JSON; null where it is missing."""
-    image = F.to_json(F.col("envelope")[side]).alias(f"{side}_json")
-    return parse(records).select("record_id", image)
+    return parse(records).select("record_id", F.to_json(image(side)).alias(f"{side}_json"))
 
 
 def image_fields(records: DataFrame) -> DataFrame:
     """One row per direct member of each row image, for searching events of unknown shape."""
-    sides = [
-        F.struct(F.lit(side).alias("side"), F.col("envelope")[side].alias("image"))
-        for side in ("before", "after")
-    ]
-    fields = F.explode(js.all_members(F.col("image"))).alias("field_name", "value")
+
+    def opened(side: str) -> Column:
+        fields = js.all_members(F.col("event"), f"$.{side}")
+        return F.struct(F.lit(side).alias("side"), fields.alias("fields"))
+
     value = F.col("value")
     return (
         parse(records)
-        .select("record_id", F.inline(F.array(sides)))
-        .select("record_id", "side", fields)
+        .select("record_id", F.inline(F.array([opened(side) for side in _SIDES])))
+        .select("record_id", "side", F.explode("fields").alias("field_name", "value"))
         .select(
             "record_id",
             "side",

@@ -30,13 +30,13 @@ def screen(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
     header = ("schema_name", "table_name", "op", "lsn", "ts_ms")
     rows = {
-        _row_name(spec): F.when(events.is_of(spec), js.members(events.changed_row(), spec.names))
+        _row_name(spec): F.when(events.is_of(spec), events.changed_row(spec.names))
         for spec in specs
     }
     reason = first_match(
         [
             (F.isnull("event"), "malformed"),
-            (F.isnull("envelope"), "not_object"),
+            (F.isnull("op") & ~js.is_object(F.col("event")), "not_object"),
             (~events.has_operation(), "bad_op"),
             (~events.has_source(), "bad_source"),
             (~any_of(map(events.is_of, specs)), "unknown_table"),
@@ -73,16 +73,16 @@ def recover(records: DataFrame) -> DataFrame:
     """
     # The quotes inside an encoded event need escapes, so this test lets both forms through.
     suspects = events.parse(records.where(events.may_mention("payload")))
-    is_wrapper, inner_text = F.isnotnull("envelope"), js.as_text(F.col("event"))
-    payload = js.members(F.col("event"), ["payload"])["payload"]
+    is_wrapper, inner_text = js.is_object(F.col("event")), js.as_text(F.col("event"))
+    payload = js.value_at(F.col("event"), "$.payload")
     rejected = events.identify(suspects).where(~events.is_event())
     repaired = rejected.select(
         "record_id",
         F.when(is_wrapper, "unwrapped").otherwise("decoded").alias("repair"),
         F.when(is_wrapper, F.to_json(payload)).otherwise(inner_text).alias("body"),
-        F.when(is_wrapper, payload).otherwise(js.parse_strictly(inner_text)).alias("inner"),
+        F.when(is_wrapper, payload).otherwise(F.try_parse_json(inner_text)).alias("event"),
     )
-    found = events.identify(events.with_event(repaired, F.col("inner"))).where(events.is_event())
+    found = events.identify(repaired).where(events.is_event())
     return found.select("record_id", "repair", *events.IDENTITY, "body")
 
 

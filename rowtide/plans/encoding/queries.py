@@ -12,7 +12,7 @@ from pyspark.sql.types import (
 )
 
 from rowtide.functions.codec import decode, encode, json_with_nulls
-from rowtide.functions.json_values import members, parse_strictly
+from rowtide.functions.json_values import value_at
 from rowtide.model import ColumnSpec, TableSpec, snapshot_changes
 from rowtide.operators.envelope import encode_events, multiplex
 from rowtide.operators.frames import compute_once, union_all
@@ -81,8 +81,8 @@ def timestamp_as_micros(spark: SparkSession, data_dir: str) -> DataFrame:
 def _there_and_back(shop: ShopData, kind: type[DataType]) -> DataFrame:
     def carry(spec: TableSpec, column: ColumnSpec) -> DataFrame:
         sent = shop.snapshot(spec).withColumn("carried", encode(F.col(column.name), column.type))
-        image = parse_strictly(json_with_nulls(F.struct("carried")))
-        return compute_once(sent, received=members(image, ["carried"])["carried"]).select(
+        image = F.parse_json(json_with_nulls(F.struct("carried")))
+        return compute_once(sent, received=value_at(image, "$.carried")).select(
             F.lit(spec.name).alias("table_name"),
             "id",
             F.lit(column.name).alias("column_name"),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.json_values import compact_json
 from rowtide.jobs import dead_letters
 from rowtide.jobs.export import export_simplified
 from rowtide.lake import Lake
@@ -66,7 +65,7 @@ def simplify_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def serialize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record as one line of compact JSON; ``null`` if it does not parse."""
     parsed = events.parse(ShopData(spark, data_dir).feed())
-    return parsed.select("record_id", compact_json(F.col("event")).alias("line"))
+    return parsed.select("record_id", events.compact_body().alias("line"))
 
 
 def export_simplified_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.functions.json_values import compact_json, parse_strictly
+from rowtide.functions.json_values import as_integer, as_text, compact_json
 from rowtide.operators import events
 from rowtide.operators.screening import recover
 from rowtide.plans.catalog import all_queries
@@ -92,14 +92,13 @@ def test_simplifying_tells_missing_members_from_null_ones(spark):
     assert_same(found, enumerate(lines + ["null"] * len(UNPARSABLE)))
 
 
-def test_the_quicker_parse_equals_sparks_strict_one(spark):
-    bodies = [*UNPARSABLE, *(body for body, _ in SIMPLIFIED), "1 2", '"a"x', "nullx", "[" * 2000]
-    bodies += ['{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":"\\x"}', "/**/{}", "{a:1}", "[1e30]"]
-    rows = records(spark, bodies)
-    assert_same(
-        rows.select("record_id", F.to_json(parse_strictly("body"))),
-        rows.select("record_id", F.to_json(F.try_parse_json("body"))),
-    )
+def test_values_are_read_only_as_their_own_kind(spark):
+    texts = {'"7"': "7", '""': "", '"true"': "true", '"\\u00e9\\n"': "é\n"}
+    integers = {"7": 7, "-0": 0, "-9223372036854775808": -(2**63)}
+    bodies = [*texts, *integers, "7.0", "7e0", "9223372036854775808", "true", "null", "[7]", "{}"]
+    event = F.col("event")
+    found = events.parse(records(spark, bodies)).select("body", as_text(event), as_integer(event))
+    assert_same(found, [(body, texts.get(body), integers.get(body)) for body in bodies])
 
 
 def test_the_clock_defaults_to_now(spark):
