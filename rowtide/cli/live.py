@@ -17,6 +17,7 @@ from rowtide.cli.options import (
 from rowtide.operators.events import scan_headers
 from rowtide.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES
 from rowtide.streaming import orders, tables, windows
+from rowtide.streaming.alerts import alert_on_stalled_orders
 from rowtide.streaming.mart import maintain_order_mart
 from rowtide.streaming.runner import append_to_folder
 
@@ -78,7 +79,7 @@ def alerts(run: Invocation) -> None:
     """Keep a table of new orders that did not move on in time."""
     args, changes = run.args, run.data.log_stream(ORDERS)
     rule = args.status, args.patience_ms
-    orders.alert_on_stalled_orders(changes, run.lake, *rule, args.continuous).awaitTermination()
+    alert_on_stalled_orders(changes, run.lake, *rule, args.continuous).awaitTermination()
 
 
 @commands.add(DATA, LAKE, TABLE, DESCRIBE, CONTINUOUS, minutes("gap", 30, "longest pause"))

@@ -82,7 +82,7 @@ def lake_merge(run: Invocation) -> None:
         stream_table(run.spark, args.log, spec.log_schema, nested=True),
     )
     if args.into:
-        checkpoint = f"{args.lake}/_checkpoints/{args.into}"
+        checkpoint = f"{args.lake}/_checkpoint_of_{args.into}"
         maintain_catalog_mirror(table, args.into, checkpoint, args.continuous).awaitTermination()
     else:
         maintain_mirror(table, run.lake, args.continuous).awaitTermination()

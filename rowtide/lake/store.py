@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from rowtide.functions.times import now_ms
 from rowtide.lake.schema import check_evolution
 from rowtide.operators.pruning import rows_in_ranges_of
+from rowtide.operators.skew import HotKeys, lookup
 from rowtide.operators.state import latest
 from rowtide.sources.files import Location, write_new
 
@@ -128,11 +129,14 @@ class Version:
     def stored_among(
         self, name: str, wanted: DataFrame, parts: Sequence[Part] | None = None
     ) -> DataFrame:
-        """Those of the :meth:`stored` rows that have one of the values in ``wanted``'s column."""
-        rows = self.stored(name, parts)
-        if self.table(name).is_large:
+        """The :meth:`stored` rows that have one of the distinct values in ``wanted``'s column."""
+        table, (column,) = self.table(name), wanted.columns
+        rows = self.stored(name, parts).where(F.isnotnull(column))
+        if table.is_large:
             rows = rows_in_ranges_of(rows, wanted)
-        return rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
+        # A whole key occurs at most twice per folder, so there is no skew to look for.
+        hot = HotKeys() if table.key == [column] else None
+        return lookup(rows, wanted, column, "left_semi", hot).select(rows.columns)
 
     def stored(self, name: str, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows in all or some of the table's folders, superseded ones included."""

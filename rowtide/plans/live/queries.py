@@ -8,7 +8,7 @@ from rowtide.plans.data import BACKFILL_BATCHES, ShopData
 from rowtide.session import scratch_folder
 from rowtide.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from rowtide.sources.tables import read_table, replay_in_order
-from rowtide.streaming import orders, tables, windows
+from rowtide.streaming import alerts, orders, tables, windows
 
 _AS_SALES = {"row_count": "order_count", "total": "revenue"}
 
@@ -76,5 +76,5 @@ def stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for orders that were still pending a day after they were created."""
     changes = ShopData(spark, data_dir).log_stream(ORDERS)
     lake = Lake(spark, scratch_folder(spark, "alerts"))
-    orders.alert_on_stalled_orders(changes, lake, "PENDING", DAY_MS).awaitTermination()
-    return lake.read(orders.ALERTS)
+    alerts.alert_on_stalled_orders(changes, lake, "PENDING", DAY_MS).awaitTermination()
+    return lake.read(alerts.ALERTS)

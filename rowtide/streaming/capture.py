@@ -52,7 +52,7 @@ def capture(
 
         reads = snapshot_changes(table.snapshot, spec, table.snapshot_ms)
         send_once(encode(reads, snapshot=True), topic, f"snapshot-{name}", lake)
-        return commit_batches(table.log, lake, "capture", apply, continuous)
+        return commit_batches(table.log, lake, f"the capture of {name}", apply, continuous)
 
     allowed = allowed_tables(spark, [table.spec for table in tables], settings)
     return concurrently(spark, follow, [table for table in tables if table.spec in allowed])

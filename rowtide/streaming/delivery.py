@@ -28,7 +28,7 @@ def deliver_once(records: DataFrame, lake: Lake, continuous: bool = False) -> St
         insert_unseen(tx, EVENTS, batch, IDENTITY)
 
     events = change_events(records).select(*IDENTITY, "body")
-    return commit_batches(events, lake, "deliver_once", apply, continuous)
+    return commit_batches(events, lake, "delivered events", apply, continuous)
 
 
 def write_change_tables(
@@ -55,4 +55,4 @@ def write_change_tables(
         tx.append(QUARANTINE, rows_of(sorted_out, QUARANTINE))
         concurrently(batch.sparkSession, store, specs)
 
-    return commit_batches(records, lake, "write_change_tables", apply, continuous)
+    return commit_batches(records, lake, "change tables", apply, continuous)

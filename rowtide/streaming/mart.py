@@ -1,5 +1,7 @@
 """The order mart: one wide row per order, kept current from three change streams."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from rowtide.lake.mirror import merge_changes, seed_mirror
 from rowtide.lake.store import DELETED
 from rowtide.model import TableHistory, TableSpec
 from rowtide.operators.frames import rows_of, side_by_side, union_all
-from rowtide.operators.skew import HotKeys, hot_keys, lookup
+from rowtide.operators.skew import HotKeys, hot_keys
 from rowtide.session import concurrently
 from rowtide.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from rowtide.streaming.runner import commit_batches
@@ -43,15 +45,14 @@ def maintain_order_mart(
     from them, all in one commit. Nothing is added to a stored figure, so nothing can be counted
     twice, in whatever order the streams advance.
     """
-    sources = list(zip(_MIRRORS, (customers, orders, items)))
-    with lake.transaction() as tx:
-        if MART not in tx.tables:
-            concurrently(lake.spark, lambda s: seed_mirror(tx, s[0], s[1].snapshot), sources)
-            rows = _wide_rows(orders.snapshot, customers.snapshot, items.snapshot)
-            upsert(tx, MART, rows, ["id"])
+    sources = [replace(t, spec=spec) for t, spec in zip((customers, orders, items), _MIRRORS)]
+
+    def seed(tx: Transaction) -> None:
+        concurrently(lake.spark, lambda table: seed_mirror(tx, table.spec, table.snapshot), sources)
+        upsert(tx, MART, _wide_rows(orders.snapshot, customers.snapshot, items.snapshot), ["id"])
 
-    changes = side_by_side({s.name: t.log.select("lsn", "op", *s.names) for s, t in sources})
-    return commit_batches(changes, lake, MART, _apply, continuous)
+    logs = {table.spec.name: table.log.select("lsn", "op", *table.spec.names) for table in sources}
+    return commit_batches(side_by_side(logs), lake, "the order mart", _apply, continuous, seed=seed)
 
 
 def _apply(tx: Transaction, batch: DataFrame) -> None:
@@ -93,9 +94,8 @@ def _affected_orders(
 
 def _ever_under(tx: Transaction, spec: TableSpec, parents: DataFrame) -> DataFrame:
     """The ``id`` of each stored row of a mirror whose foreign key names one of ``parents``."""
-    link = spec.foreign_keys[0].name
-    children = tx.stored(spec.name).where(F.isnotnull(link))
-    return lookup(children, parents.select(F.col("id").alias(link)), link, "left_semi").select("id")
+    links = parents.select(F.col("id").alias(spec.foreign_keys[0].name))
+    return tx.stored_among(spec.name, links).select("id")
 
 
 def _batch_share(tx: Transaction) -> float:

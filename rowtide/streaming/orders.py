@@ -1,25 +1,21 @@
-"""Reacting to order changes as they arrive: enrichment, matching with items, and alerts."""
+"""Reacting to order changes as they arrive: enrichment, and matching with items."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.analytics.sales import line_amount, with_customer
-from rowtide.functions.logic import differs
 from rowtide.functions.times import floor_div
 from rowtide.lake import Lake, Transaction
 from rowtide.lake.dedup import insert_unseen
-from rowtide.lake.merge import upsert
-from rowtide.lake.store import DELETED
 from rowtide.model import CREATE, DELETE
-from rowtide.operators.frames import rows_of, side_by_side, union_all
-from rowtide.operators.ordered import KeyOrder, min_after
-from rowtide.operators.skew import is_few, lookup, salted_join
+from rowtide.operators.frames import rows_of, side_by_side
+from rowtide.operators.skew import is_few, salted_join
 from rowtide.session import concurrently
 from rowtide.streaming.runner import commit_batches
 
-ENRICHED, PAIRS, ALERTS = "enriched_orders", "order_item_pairs", "stalled_orders"
-_NEW_ORDERS, _NEW_ITEMS, _WAITING, _MOVES = "new_orders", "new_items", "waiting", "moves"
+ENRICHED, PAIRS = "enriched_orders", "order_item_pairs"
+_NEW_ORDERS, _NEW_ITEMS = "new_orders", "new_items"
 
 
 def enrich_order_changes(
@@ -39,7 +35,8 @@ def enrich_order_changes(
             wanted = customers.join(F.broadcast(ids), "id", "left_semi")
         tx.append(ENRICHED, with_customer(batch, wanted))
 
-    return commit_batches(changes.where(F.col("op") != DELETE), lake, ENRICHED, apply, continuous)
+    rows = changes.where(F.col("op") != DELETE)
+    return commit_batches(rows, lake, "enriched orders", apply, continuous)
 
 
 def match_items_to_orders(
@@ -76,65 +73,7 @@ def match_items_to_orders(
         *header, "order_id", "product_name", line_amount().alias("line_amount")
     )
     both = side_by_side({_NEW_ORDERS: orders, _NEW_ITEMS: items})
-    return commit_batches(both, lake, PAIRS, apply, continuous)
-
-
-def alert_on_stalled_orders(
-    changes: DataFrame, lake: Lake, status: str, patience_ms: int, continuous: bool = False
-) -> StreamingQuery:
-    """Keep ``stalled_orders``: creates still in ``status`` when ``patience_ms`` had passed.
-
-    Time is the greatest commit time seen, so an order that never changes again raises its alert
-    once other changes carry time past its deadline. A change that moved the order on in time but
-    arrives late withdraws the alert.
-    """
-    key, columns = ["id", "lsn"], ["id", "lsn", "customer_id", "total_amount", "deadline_ms"]
-
-    def apply(tx: Transaction, batch: DataFrame) -> None:
-        earlier_ms, newest_ms = tx.notes.get("time_ms"), batch.agg(F.max("ts_ms")).first()[0]
-        now_ms = max((ms for ms in (earlier_ms, newest_ms) if ms is not None), default=None)
-        tx.notes["time_ms"] = now_ms
-
-        creates = batch.where("opens").withColumn("deadline_ms", F.col("ts_ms") + patience_ms)
-        creates = creates.select(columns)
-        new_moves = batch.where("moves_on").select(*key, F.col("ts_ms").alias("moved_ms"))
-        moves = tx.append(_MOVES, new_moves)
-        waited = tx.read(_WAITING) if _WAITING in tx.tables else None
-        if waited is not None:
-            creates = tx.stage(creates.unionByName(_of_same_orders(waited, moves)))
-            moves = _of_same_orders(tx.stored(_MOVES), creates)
-
-        # A create is resolved if the earliest move after it in the log came in time.
-        sequence = union_all([creates, moves])
-        order = KeyOrder.measure(sequence, ["id"], ["lsn"])
-        judged = order.scan(order.distinct(sequence), first_move_ms=min_after(F.col("moved_ms")))
-        in_time = F.coalesce(F.col("first_move_ms") <= F.col("deadline_ms"), F.lit(False))
-        verdicts = judged.where(F.isnotnull("deadline_ms")).select(*columns, in_time.alias(DELETED))
-        verdicts = upsert(tx, _WAITING, verdicts, key, deleted=F.col(DELETED))
-
-        deadline = F.col("deadline_ms")
-        due = verdicts.where(deadline < F.lit(now_ms))
-        alerts = due.where(~F.col(DELETED)).select(columns)
-        if earlier_ms is not None:
-            passed = tx.read(_WAITING, where=(deadline >= earlier_ms) & (deadline < now_ms))
-            alerts = alerts.where(deadline < earlier_ms).unionByName(passed)
-        withdrawn = due.where(F.col(DELETED) & (deadline < F.lit(earlier_ms)))
-        upsert(tx, ALERTS, alerts, key, retract=withdrawn)
-
-    op, has_status = F.col("op"), ~differs(F.col("status"), F.lit(status))
-    rows = changes.select(
-        *key,
-        "ts_ms",
-        "customer_id",
-        "total_amount",
-        ((op == CREATE) & has_status).alias("opens"),
-        ((op == DELETE) | ~has_status).alias("moves_on"),
-    )
-    return commit_batches(rows, lake, ALERTS, apply, continuous)
-
-
-def _of_same_orders(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return lookup(rows, others.select("id").distinct(), "id", "left_semi")
+    return commit_batches(both, lake, f"items matched within {within_ms} ms", apply, continuous)
 
 
 def _around(stored: DataFrame, arrived: DataFrame, within_ms: int) -> DataFrame:

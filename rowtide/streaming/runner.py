@@ -79,13 +79,22 @@ def commit_batches(
     apply: Callable[[Transaction, DataFrame], None],
     continuous: bool = False,
     output_mode: str = "append",
+    seed: Callable[[Transaction], None] | None = None,
 ) -> StreamingQuery:
     """Run ``apply`` on every batch of a stream, each in one lake transaction.
 
     The batch number is committed along with the rows. If the job dies before Spark has recorded
     the batch as well, Spark delivers it again, and it is recognized and skipped.
+
+    The first start claims the lake for ``job`` and runs ``seed``. The name should spell out the
+    parameters that the stored tables depend on, so that a start with other ones is refused.
     """
-    checkpoint = lake.root / f"_checkpoints/{job}"
+    with lake.transaction() as tx:
+        if "job" not in tx.notes and seed:
+            seed(tx)
+        if tx.notes.setdefault("job", job) != job:
+            raise ValueError(f"{lake.path} holds {tx.notes['job']}; use another lake for {job}")
+    checkpoint = lake.root / "_checkpoint"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # A new checkpoint counts batches from 0 again, so numbers are kept per query id.

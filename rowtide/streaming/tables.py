@@ -24,14 +24,15 @@ TOTALS, LEADERS = "totals", "leaders"
 def maintain_mirror(table: TableHistory, lake: Lake, continuous: bool = False) -> StreamingQuery:
     """Keep a lake table of the same name equal to the source table, plus ``last_lsn``."""
     spec = table.spec
-    with lake.transaction() as tx:
+
+    def seed(tx: Transaction) -> None:
         seed_mirror(tx, spec, table.snapshot)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         merge_changes(tx, spec, batch)
 
     changes = table.log.select("lsn", "op", *spec.names)
-    return commit_batches(changes, lake, f"mirror_{spec.name}", apply, continuous)
+    return commit_batches(changes, lake, f"a mirror of {spec.name}", apply, continuous, seed=seed)
 
 
 def maintain_catalog_mirror(
@@ -73,16 +74,16 @@ def maintain_totals(
         if on_update:
             on_update(tx)
 
-    with lake.transaction() as tx:
-        if TOTALS not in tx.tables:
-            seed_mirror(tx, spec, table.snapshot)
-            add(tx, table.snapshot.withColumn("weight", F.lit(1)))
+    def seed(tx: Transaction) -> None:
+        seed_mirror(tx, spec, table.snapshot)
+        add(tx, table.snapshot.withColumn("weight", F.lit(1)))
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         add(tx, merge_with_effects(tx, spec, batch))
 
     changes = table.log.select("lsn", "op", *spec.names)
-    return commit_batches(changes, lake, "totals", apply, continuous)
+    job = f"totals of {spec.name}.{amount} by {group}"
+    return commit_batches(changes, lake, job, apply, continuous, seed=seed)
 
 
 def maintain_leaders(

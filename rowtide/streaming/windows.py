@@ -48,8 +48,9 @@ def maintain_change_metrics(
     def apply(tx: Transaction, updated: DataFrame) -> None:
         upsert(tx, METRICS, updated, key)
 
+    job = f"metrics per {width_ms} ms"
     with small_state(records.sparkSession):
-        return commit_batches(metrics, lake, METRICS, apply, continuous, output_mode="update")
+        return commit_batches(metrics, lake, job, apply, continuous, output_mode="update")
 
 
 def count_closed_windows(
@@ -125,7 +126,8 @@ def maintain_sliding_revenue(
 
     creates = order_changes.where(F.col("op") == CREATE)
     rows = creates.select("id", "lsn", "ts_ms", "total_amount")
-    return commit_batches(rows, lake, WINDOWS, apply, continuous)
+    job = f"revenue over {width_ms} ms, every {slide_ms} ms"
+    return commit_batches(rows, lake, job, apply, continuous)
 
 
 def maintain_sessions(
@@ -175,4 +177,4 @@ def maintain_sessions(
         upsert(tx, SESSIONS, combined(numbered, "session"), [key, "start_ms"], retract=stored)
 
     rows = changes.select(key, "lsn", "op", "ts_ms")
-    return commit_batches(rows, lake, SESSIONS, apply, continuous)
+    return commit_batches(rows, lake, f"sessions with gaps of {gap_ms} ms", apply, continuous)

@@ -10,7 +10,7 @@ from rowtide.plans.live.queries import closed_window_counts
 from rowtide.session import SHUFFLE_PARTITIONS
 from rowtide.shop import ORDERS
 from rowtide.sources.tables import read_table, stream_table
-from rowtide.streaming import orders, windows
+from rowtide.streaming import alerts, windows
 from rowtide.streaming.runner import SMALL_STATE_PARTITIONS
 from tests.support import assert_same, data_dir, land, stored_rows, table_of
 
@@ -34,8 +34,8 @@ def lake(spark, tmp_path):
 
 def test_alerts_rise_with_time_and_are_withdrawn_by_late_changes(arrive, lake):
     def alerted_after(*changes):
-        orders.alert_on_stalled_orders(arrive(*changes), lake, "NEW", 100).awaitTermination()
-        return sorted(row.id for row in lake.read(orders.ALERTS).collect())
+        alerts.alert_on_stalled_orders(arrive(*changes), lake, "NEW", 100).awaitTermination()
+        return sorted(row.id for row in lake.read(alerts.ALERTS).collect())
 
     assert alerted_after(*((key, key, "c", 0, "NEW") for key in (1, 2, 3))) == []
     assert alerted_after((10, 9, "u", 100, "PAID")) == []
@@ -54,6 +54,16 @@ def test_a_late_change_joins_two_sessions(arrive, lake):
     assert_same(joined, [(7, 0, 20, 3, 3, "d"), (7, 31, 31, 1, 4, "c")])
 
 
+def test_a_lake_refuses_another_job_and_other_parameters(arrive, lake):
+    changes = arrive((1, 7, "c", 0))
+    windows.maintain_sessions(changes, lake, gap_ms=10).awaitTermination()
+    with pytest.raises(ValueError, match="holds sessions with gaps of 10 ms"):
+        windows.maintain_sessions(changes, lake, gap_ms=20)
+    with pytest.raises(ValueError, match="use another lake"):
+        windows.maintain_sliding_revenue(changes, lake, 100, 50)
+    assert lake.newest() == 1
+
+
 def test_a_closed_window_is_forgotten_and_its_late_rows_are_reported(spark, arrive, tmp_path):
     def counts_after(*times):
         changes = arrive(*((0, 0, "u", ts_ms) for ts_ms in times))

@@ -179,7 +179,7 @@ def test_a_job_restarted_with_a_grown_description_evolves_its_table(spark, odd,
         land(odd["change_feed"][half::2], tmp_path / "feed")
         records = stream_table(spark, f"{tmp_path}/feed", FEED_SCHEMA)
         write_change_tables(records, [spec], lake).awaitTermination()
-    earlier, evolved = lake.read("orders", version=0), lake.read("orders")
+    earlier, evolved = lake.read("orders", lake.newest() - 1), lake.read("orders")
     assert dict(evolved.dtypes)["total_amount"] == "decimal(12,2)"
     assert not evolved.where("coupon_code = 'A'").isEmpty()
     assert not bag(earlier.withColumn("coupon_code", F.lit(None))) - bag(evolved)
