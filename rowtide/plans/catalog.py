@@ -1,6 +1,7 @@
 """Finding ready-made queries, and the SQL that states their results, by name."""
 
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
 from importlib import import_module
@@ -18,8 +19,8 @@ _SHARED = _HERE / "relations"
 def all_queries() -> dict[str, Query]:
     """Every ready-made query under the name of its function."""
     found = {}
-    for path in sorted(_HERE.glob("*/queries.py")):
-        module = import_module(f"{__package__}.{path.parent.name}.queries")
+    for area in (entry.name for entry in pkgutil.iter_modules([str(_HERE)]) if entry.ispkg):
+        module = import_module(f"{__package__}.{area}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
