@@ -18,7 +18,7 @@ from rowtide.session import build_session
 from rowtide.settings import ENVIRONMENT, Settings
 from rowtide.shop import TABLES
 from rowtide.sources.files import Location
-from rowtide.sources.topics import KAFKA_SCHEME, Topic, open_topic
+from rowtide.sources.topics import KAFKA_SCHEME, Topic, open_feed, open_topic
 
 
 class Option:
@@ -73,7 +73,7 @@ def moment(name: str, meaning: str, required: bool = False) -> Option:
 
 
 DATA = Option("--data", required=True, help="folder of snapshot, log and dump tables")
-FEED = Option("--feed", required=True, help="landed records: a path, or kafka://brokers/topic")
+FEED = Option("--feed", required=True, help="Parquet path, lines:path or kafka://brokers/topic")
 LAKE = Option("--lake", required=True, help="folder of the lake tables and the job's progress")
 STATE = Option("--state", required=True, help="folder in which the job keeps its progress")
 OUTPUT = Option("--output", required=True, help="folder to write to")
@@ -126,7 +126,7 @@ class Invocation:
         return open_topic(address, self.settings.topic)
 
     def feed(self) -> DataFrame:
-        return open_topic(self.args.feed, self.settings.topic).feed(self.spark)
+        return open_feed(self.args.feed, self.settings.topic).feed(self.spark)
 
     def feed_stream(self) -> DataFrame:
-        return open_topic(self.args.feed, self.settings.topic).feed_stream(self.spark)
+        return open_feed(self.args.feed, self.settings.topic).feed_stream(self.spark)

@@ -5,12 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.lake import Lake
+from rowtide.lake import Lake, Transaction
 from rowtide.lake.mirror import merge_changes, seed_mirror
 from rowtide.lake.outbox import Outbox
 from rowtide.operators.envelope import encode_events
 from rowtide.operators.loading import greatest_key
+from rowtide.operators.pruning import rows_named_by
 from rowtide.operators.requests import REJECTED, request_changes, run_requests
+from rowtide.session import concurrently
 from rowtide.shop import CUSTOMERS
 from rowtide.sources.topics import Topic
 
@@ -26,22 +28,31 @@ def apply_requests(customers: DataFrame, requests: DataFrame, lake: Lake, topic:
     """
     outbox = Outbox(lake, topic, ["id", "lsn"], partial(encode_events, spec=CUSTOMERS))
     with lake.transaction() as tx:
-        if "last_request" in tx.notes:
-            requests = requests.where(F.col("request_id") > tx.notes["last_request"])
-        is_insert = F.col("verb") == "insert"
-        last, inserts = requests.agg(F.max("request_id"), F.count_if(is_insert)).first()
         if CUSTOMERS.name in tx.tables:
             customers = tx.read(CUSTOMERS.name)
         else:
             seed_mirror(tx, CUSTOMERS, customers)
             tx.notes["last_id"] = greatest_key(customers, "id")
-        if last is not None or OUTCOMES not in tx.tables:
-            outcomes = tx.append(OUTCOMES, run_requests(customers, requests, tx.notes["last_id"]))
-            rejected = outcomes.where(F.col("outcome") == REJECTED)
-            tx.append(REJECTED_REQUESTS, rejected.select(requests.columns))
-            changes = request_changes(outcomes)
-            merge_changes(tx, CUSTOMERS, changes)
-            outbox.accept(tx, changes)
-        if last is not None:
+        if tx.notes.get("last_request") is not None:
+            requests = requests.where(F.col("request_id") > tx.notes["last_request"])
+        count, last, inserts = requests.agg(
+            F.count("*"), F.max("request_id"), F.count_if(F.col("verb") == "insert")
+        ).first()
+        if count or OUTCOMES not in tx.tables:
+            addressed = rows_named_by(customers, requests.select("email"), count)
+            _record(tx, run_requests(addressed, requests, tx.notes["last_id"]), outbox)
             tx.notes.update(last_request=last, last_id=tx.notes["last_id"] + inserts)
     outbox.flush()
+
+
+def _record(tx: Transaction, outcomes: DataFrame, outbox: Outbox) -> None:
+    """Store the outcomes, and from them the rejections, the changed rows and the events owed."""
+    stored = tx.append(OUTCOMES, outcomes)
+    rejected = stored.where(F.col("outcome") == REJECTED).drop("outcome", "before", "after")
+    changes = request_changes(stored)
+    steps = [
+        partial(tx.append, REJECTED_REQUESTS, rejected),
+        partial(merge_changes, tx, CUSTOMERS, changes),
+        partial(outbox.accept, tx, changes),
+    ]
+    concurrently(stored.sparkSession, lambda step: step(), steps)

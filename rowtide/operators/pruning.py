@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from rowtide.functions.logic import any_of
+from rowtide.operators.skew import is_few
 
 KEY_RANGES = 32
 
@@ -26,3 +27,16 @@ def rows_in_ranges_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     stretch = F.call_function("div", key, F.lit((high - low) // KEY_RANGES + 1))
     ranges = keys.dropna().groupBy(stretch).agg(F.min(key), F.max(key)).collect()
     return rows.where(any_of(key.between(first, last) for _, first, last in ranges))
+
+
+def rows_named_by(rows: DataFrame, keys: DataFrame, key_bound: int) -> DataFrame:
+    """Narrow ``rows`` down to those that the one column of ``keys`` names, if those are few.
+
+    This goes ahead of a join or sort that would shuffle a whole table for the sake of a small
+    batch. Only hashes are broadcast, so their size is known; a collision keeps one row too many.
+    """
+    if not is_few(key_bound):
+        return rows
+    (name,) = keys.columns
+    hashes = keys.select(F.xxhash64(keys[name].try_cast(rows.schema[name].dataType)).alias("_hash"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(name) == F.col("_hash"), "left_semi")

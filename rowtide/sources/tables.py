@@ -50,8 +50,9 @@ def stream_table(
     schema: StructType | str,
     files_per_batch: int | None = None,
     nested: bool = False,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Follow a Parquet folder, or a single file, picking up files as they land.
+    """Follow a folder, or a single file, picking up files as they land.
 
     With ``nested``, subfolders are searched for files instead of being read as partitions.
     """
@@ -66,7 +67,7 @@ def stream_table(
         # The file source takes folders and patterns only; this pattern matches just the file.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    return reader.parquet(path)
+    return reader.load(path, file_format)
 
 
 def read_dump(

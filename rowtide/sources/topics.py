@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,7 +17,7 @@ from rowtide.sources.files import Location, write_once
 from rowtide.sources.tables import FEED_SCHEMA, stream_table
 
 RECORD_SCHEMA = "topic string, record_key string, body string"
-KAFKA_SCHEME = "kafka://"
+KAFKA_SCHEME, LINES_PREFIX = "kafka://", "lines:"
 
 _SINK_LOG = "_spark_metadata"
 
@@ -59,12 +59,12 @@ class FolderTopic:
     @staticmethod
     def _positioned(records: DataFrame) -> DataFrame:
         """Give records that were published without a position one, taking each file as a shard."""
-        file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+        file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
         stand_ins = {
             "record_id": F.xxhash64(file).bitwiseXOR(row),
             "shard": F.hash(file),
             "shard_offset": row,
-            "landed_at": from_micros(F.unix_micros("_metadata.file_modification_time")),
+            "landed_at": _file_time(),
         }
         return records.withColumns({name: F.coalesce(name, stand_ins[name]) for name in stand_ins})
 
@@ -133,6 +133,37 @@ class KafkaTopic:
         )
 
 
+@dataclass(frozen=True)
+class LineFeed:
+    """A folder in which another tool lands text files with one event per line.
+
+    Spark does not number lines, so each file is a shard without offsets, and equal lines of one
+    file share their record id.
+    """
+
+    name: str
+    path: str
+
+    def feed(self, spark: SparkSession) -> DataFrame:
+        """All lines in the shape of a landed feed."""
+        return self._to_feed(spark.read.text(self.path, recursiveFileLookup=True))
+
+    def feed_stream(self, spark: SparkSession) -> DataFrame:
+        lines = stream_table(spark, self.path, "value string", nested=True, file_format="text")
+        return self._to_feed(lines)
+
+    def _to_feed(self, lines: DataFrame) -> DataFrame:
+        return lines.select(
+            F.xxhash64("_metadata.file_path", "value").alias("record_id"),
+            F.lit(self.name).alias("topic"),
+            F.hash("_metadata.file_path").alias("shard"),
+            F.lit(0).cast("bigint").alias("shard_offset"),
+            _file_time().alias("landed_at"),
+            F.lit(None).cast("string").alias("record_key"),
+            F.col("value").alias("body"),
+        )
+
+
 Topic = FolderTopic | KafkaTopic
 
 
@@ -144,6 +175,17 @@ def open_topic(address: str, name: str) -> Topic:
     return KafkaTopic(given_name or name, brokers)
 
 
+def open_feed(address: str, name: str) -> Topic | LineFeed:
+    """What :func:`open_topic` gives, or the text files at ``lines:<path>``."""
+    if address.startswith(LINES_PREFIX):
+        return LineFeed(name, address.removeprefix(LINES_PREFIX))
+    return open_topic(address, name)
+
+
+def _file_time() -> Column:
+    return from_micros(F.unix_micros("_metadata.file_modification_time"))
+
+
 def _addressed(records: DataFrame, topic: str) -> DataFrame:
     """Stamp records with their topic. Those that bring no key are sent without one."""
     key = F.col("record_key") if "record_key" in records.columns else F.lit(None).cast("string")

@@ -10,7 +10,8 @@ from rowtide.lake import Lake, Transaction
 from rowtide.lake.dedup import insert_unseen
 from rowtide.model import CREATE, DELETE
 from rowtide.operators.frames import rows_of, side_by_side
-from rowtide.operators.skew import is_few, salted_join
+from rowtide.operators.pruning import rows_named_by
+from rowtide.operators.skew import salted_join
 from rowtide.session import concurrently
 from rowtide.streaming.runner import commit_batches
 
@@ -29,11 +30,8 @@ def enrich_order_changes(
     """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        wanted = customers
-        if is_few(batch.count()):
-            ids = batch.select(F.col("customer_id").alias("id"))
-            wanted = customers.join(F.broadcast(ids), "id", "left_semi")
-        tx.append(ENRICHED, with_customer(batch, wanted))
+        ids = batch.select(F.col("customer_id").alias("id"))
+        tx.append(ENRICHED, with_customer(batch, rows_named_by(customers, ids, batch.count())))
 
     rows = changes.where(F.col("op") != DELETE)
     return commit_batches(rows, lake, "enriched orders", apply, continuous)

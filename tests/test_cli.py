@@ -1,5 +1,6 @@
 """Every command, run from its arguments to its output."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -163,6 +164,25 @@ def test_a_captured_topic_is_a_feed_for_the_other_commands(spark, tmp_path, caps
     assert_same(relayed.select("body"), FolderTopic("", topic).read(spark).select("body"))
 
 
+def test_events_landed_as_lines_are_relayed_once(spark, tmp_path):
+    def event(table: str, text: str) -> str:
+        return f'{{"source":{{"schema":"public","table":"{table}"}},"after":"{text}"}} '
+
+    landing, lines = tmp_path / "landing", [event("orders", "é"), event("orders", "é"), "{cut"]
+    feed = ["--feed", f"lines:{landing}"]
+    relay = ["relay", *feed, "--state", f"{tmp_path}/state", "--to", f"{tmp_path}/out"]
+    landing.mkdir()
+    (landing / "first.jsonl").write_bytes("\n".join([*lines, event("notes", "")]).encode())
+    main(relay)
+    (landing / "second.jsonl.gz").write_bytes(gzip.compress(event("customers", "").encode()))
+    main(relay)
+    expected = [(line,) for line in [*lines[:2], event("customers", "")]]
+    assert_same(spark.read.parquet(f"{tmp_path}/out").select("body"), expected)
+
+    main(["export", *feed, "--output", f"{tmp_path}/export"])
+    assert spark.read.text(f"{tmp_path}/export").count() == 5
+
+
 def test_peek_prints_the_first_records(spark, odd_dir, capsys):
     main(["peek", "--feed", f"{odd_dir}/change_feed.parquet", "--count", "3"])
     printed = [json.loads(line)["record_id"] for line in capsys.readouterr().out.splitlines()]
