@@ -94,4 +94,4 @@ class ShopData:
     def _feed(self, read: Callable[..., DataFrame], spread: bool) -> DataFrame:
         path = self.path("change_feed")
         records = read(self.spark, path, tables.FEED_SCHEMA)
-        return tables.spread_if_small(records, path, "record_id") if spread else records
+        return tables.spread_over_cores(records, path, "record_id") if spread else records

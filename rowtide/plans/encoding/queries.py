@@ -18,6 +18,7 @@ from rowtide.operators.envelope import encode_events, multiplex
 from rowtide.operators.frames import compute_once, union_all
 from rowtide.plans.data import SNAPSHOT_MS, ShopData
 from rowtide.shop import MONEY, TABLES
+from rowtide.sources.tables import spread_over_cores
 
 # Two tables of a wholesale database, captured from nothing but these descriptions.
 WHOLESALE_TABLES = (
@@ -49,11 +50,13 @@ WHOLESALE_TABLES = (
 
 def initial_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of two further tables as a read event. Their files hold amounts as doubles."""
-    shop = ShopData(spark, data_dir)
-    return multiplex(
-        (spec, snapshot_changes(spark.read.parquet(shop.path(spec.name)), spec, SNAPSHOT_MS))
-        for spec in WHOLESALE_TABLES
-    )
+
+    def reads(spec: TableSpec) -> DataFrame:
+        path = ShopData(spark, data_dir).path(spec.name)
+        rows = spread_over_cores(spark.read.parquet(path), path, spec.key)
+        return snapshot_changes(rows, spec, SNAPSHOT_MS)
+
+    return multiplex((spec, reads(spec)) for spec in WHOLESALE_TABLES)
 
 
 def multiplex_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from rowtide.plans.data import BACKFILL_BATCHES, ShopData
 from rowtide.session import scratch_folder
 from rowtide.settings import Settings
 from rowtide.shop import TABLES
-from rowtide.sources.tables import FEED_SCHEMA, read_table, replay_in_batches
+from rowtide.sources.tables import FEED_SCHEMA, read_table, replay_in_batches, spread_over_cores
 from rowtide.sources.topics import RECORD_SCHEMA, FolderTopic
 from rowtide.streaming import delivery, progress, relay
 from rowtide.streaming.capture import capture
@@ -105,6 +105,7 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the feed in several batches and record rows, rate, delay and state size of each."""
     feed, work = ShopData(spark, data_dir).path("change_feed"), scratch_folder(spark, "progress")
     topic, monitor = FolderTopic(Settings.topic, f"{work}/topic"), Lake(spark, f"{work}/monitor")
-    records = replay_in_batches(spark, feed, FEED_SCHEMA, "record_id", BACKFILL_BATCHES)
+    batches = replay_in_batches(spark, feed, FEED_SCHEMA, "record_id", BACKFILL_BATCHES)
+    records = spread_over_cores(batches, feed, "record_id")
     progress.watch(relay.relay(records, topic, f"{work}/state"), monitor)
     return monitor.read(progress.PROGRESS).drop("query_id", "run_id")

@@ -84,17 +84,20 @@ def read_dump(
     return read_table(spark, path, StructType([StructField("line_no", LongType()), *fields]))
 
 
-def spread_if_small(rows: DataFrame, path: str, key: str) -> DataFrame:
+def spread_over_cores(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Share the rows of the table at ``path`` among all cores, ahead of costly work on each row.
 
-    Spark sizes scan tasks by compressed bytes, so a modest table of JSON text would be parsed on
-    one core while the others idle. A table that fills them by itself is not shuffled.
+    Spark never divides a row group between tasks, and one can hold a million rows, so a table of
+    few files may be worked on by a single core. One that keeps most cores busy is not shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files, size = Location(spark, path).usage()
-    leaves_cores_idle = files < cores and size < cores * _SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores, key) if leaves_cores_idle and size > _TRIVIAL_BYTES else rows
+    busy, size = Location(spark, path).usage()
+    if busy <= cores / 2 and size > cores / 2 * _SMALLEST_SPLIT_BYTES:
+        # No column is read to find the splits that hold rows.
+        split = ["_metadata.file_path", "_metadata.file_block_start"]
+        busy = read_table(spark, path, rows.schema).select(split).distinct().count()
+    return rows.repartition(cores, key) if busy <= cores / 2 and size > _TRIVIAL_BYTES else rows
 
 
 def replay_in_order(rows: DataFrame, arrival: str, deliveries: int) -> Iterator[DataFrame]:

@@ -2,7 +2,11 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.lake import Lake
 from rowtide.lake.mirror import merge_changes, seed_mirror
@@ -12,9 +16,9 @@ from rowtide.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_few
 from rowtide.plans.catalog import all_queries
 from rowtide.plans.data import ShopData
 from rowtide.shop import ORDERS
-from rowtide.sources import tables
+from rowtide.sources.tables import spread_over_cores
 from rowtide.streaming.relay import relay_stream
-from tests.support import assert_same, data_dir, frame_of, plan_of
+from tests.support import assert_same, frame_of, plan_of
 
 QUERIES = all_queries()
 
@@ -105,8 +109,11 @@ def test_only_a_side_with_a_small_bound_is_broadcast(spark):
     assert "Broadcast" not in plan(MAX_BROADCAST_ROWS + 1)
 
 
-def test_only_a_feed_that_leaves_cores_idle_is_spread(spark, monkeypatch):
-    shop = ShopData(spark, data_dir("sf0.1"))
-    assert shuffles(plan_of(shop.feed())) == (spark.sparkContext.defaultParallelism > 1)
-    monkeypatch.setattr(tables, "_SMALLEST_SPLIT_BYTES", 1000)
-    assert shuffles(plan_of(shop.feed())) == 0
+@pytest.mark.parametrize("row_groups", [1, 200])
+def test_only_a_table_that_leaves_cores_idle_is_spread(spark, tmp_path, row_groups):
+    cores, path = spark.sparkContext.defaultParallelism, f"{tmp_path}/noise.parquet"
+    noise = pa.table({"id": np.random.default_rng(0).integers(2**62, size=cores * 600_000)})
+    pq.write_table(noise, path, row_group_size=noise.num_rows // row_groups)
+    rows = spread_over_cores(spark.read.parquet(path), path, "id")
+    assert shuffles(plan_of(rows)) == (row_groups == 1 and cores > 1)
+    assert rows.select(F.spark_partition_id()).distinct().count() > cores / 2
