@@ -2,7 +2,8 @@
 
 Every public function in an area's ``queries`` module takes ``(spark, data_dir)`` and returns a
 DataFrame. It fixes the parameters, runs the operator or job, and, if that writes, reads the
-output back from a new folder under ``spark.checkpoint.dir``.
+output back from a new folder under ``spark.checkpoint.dir``, which lasts until the application
+ends.
 
 Beside the code, ``<query>.sql`` states the same result independently in DuckDB's dialect, where
 SQL can. The tests compare the two.

@@ -1 +1 @@
-"""Readers and writers: files, topics, databases and lake tables."""
+"""Readers and writers: files, topics and databases."""
