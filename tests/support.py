@@ -95,9 +95,14 @@ def land(rows: pa.Table, folder: Path) -> None:
 def forget_last_batch(folder: Path) -> None:
     """Leave the checkpoints below ``folder`` as if Spark died before noting their last batch."""
     for commits in folder.rglob("commits"):
-        last = max((path.name for path in commits.glob("[0-9]*")), key=int)
-        (commits / last).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
+        drop_last_entry(commits)
+
+
+def drop_last_entry(batch_log: Path) -> None:
+    """Take the newest entry, and its checksum, out of one of Spark's logs of batches."""
+    last = max((path.name for path in batch_log.glob("[0-9]*")), key=int)
+    (batch_log / last).unlink()
+    (batch_log / f".{last}.crc").unlink(missing_ok=True)
 
 
 def stored_rows(folder: str | Path, table: str) -> list[dict[str, Any]]:

@@ -11,12 +11,16 @@ from rowtide.cli import COMMANDS, main
 from rowtide.lake import Lake
 from rowtide.model import TableSpec
 from rowtide.plans.catalog import all_queries, equivalent_sql, with_shared_relations
+from rowtide.shop import ORDERS
+from rowtide.sources.jdbc import Database
 from rowtide.sources.topics import FolderTopic
 from tests.odd_shop import write_tables
 from tests.support import (
     assert_same,
     data_dir,
+    frame_of,
     identity_of,
+    land,
     parse_body,
     run_side_by_side,
     run_sql,
@@ -147,6 +151,26 @@ def test_a_new_table_is_captured_from_its_description(spark, tmp_path, monkeypat
     )
 
 
+def test_only_allowed_tables_are_read_from_the_database_and_only_once(spark, tmp_path, monkeypatch):
+    asked = []
+
+    def read(database, _, spec):
+        asked.append((database.url, spec.name))
+        return frame_of(spark, [{"id": 1}], spec.row_schema)
+
+    monkeypatch.setattr(Database, "read", read)
+    monkeypatch.setenv("POSTGRES_HOST", "source.example.com")
+    places = f"--data {tmp_path} --state {tmp_path}/state --to {tmp_path}/out"
+    for lsn, op in [(5, "c"), (6, "u")]:
+        change = table_of([{"lsn": lsn, "id": 1, "op": op}], ORDERS.log_schema)
+        land(change, tmp_path / "order_log.parquet")
+        main(f"capture {places} --tables public.orders --from-database".split())
+
+    assert asked == [("jdbc:postgresql://source.example.com:5432/postgres", "orders")]
+    published = spark.read.parquet(f"{tmp_path}/out", recursiveFileLookup=True)
+    assert_same(published.select("lsn", "op"), [(0, "r"), (6, "u")])
+
+
 def test_a_captured_topic_is_a_feed_for_the_other_commands(spark, tmp_path, capsys):
     data, topic = data_dir("sf0.001"), f"{tmp_path}/topic"
     capture = f"capture --data {data} --state {tmp_path}/state --to {topic}".split()

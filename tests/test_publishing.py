@@ -17,7 +17,15 @@ from rowtide.sources.topics import RECORD_SCHEMA, FolderTopic
 from rowtide.streaming import progress, relay, runner
 from rowtide.streaming.capture import capture
 from rowtide.streaming.runner import await_all
-from tests.support import assert_same, forget_last_batch, land, rows_of, run_sql
+from tests.support import (
+    assert_same,
+    drop_last_entry,
+    forget_last_batch,
+    land,
+    rows_of,
+    run_sql,
+    table_of,
+)
 
 RELAYED = f"record_id bigint, {RECORD_SCHEMA}, event_ms bigint"
 
@@ -73,6 +81,29 @@ def test_the_relay_survives_a_failed_write_and_a_replay(spark, odd_dir, land_hal
     assert_same(topic.read(spark, RELAYED), expected(queries.relay_events, odd_dir))
 
 
+def test_files_of_an_interrupted_load_stay_invisible(spark, tmp_path):
+    def load(run):
+        rows = stream_table(spark, f"{tmp_path}/landing", "n int")
+        relay.load_new_files(rows, str(target), run).awaitTermination()
+
+    def loaded():
+        return read_table(spark, str(target), "n int, load_run int")
+
+    target = tmp_path / "target"
+    for run in (1, 2):
+        land(table_of([(run,), (run,)], "n int"), tmp_path / "landing")
+        load(run)
+    # As if the second run had died after writing its files, before it could list them.
+    forget_last_batch(target)
+    drop_last_entry(target / "_spark_metadata")
+    assert_same(loaded(), [(1, 1)] * 2)
+
+    load(2)
+    load(3)
+    assert_same(loaded(), [(1, 1), (2, 2)] * 2)
+    assert len(list(target.glob("*.parquet"))) == 3
+
+
 def test_a_running_relay_takes_new_files(spark, odd_dir, land_half, topic, tmp_path, monkeypatch):
     assert runner.COMMIT_INTERVAL == "60 seconds"
     monkeypatch.setattr(runner, "COMMIT_INTERVAL", "100 milliseconds")
