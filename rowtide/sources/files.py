@@ -78,11 +78,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file with all its content at once; fails if it exists."""
         with self.staged() as draft:
             stream = self._fs.create(draft._path, False)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
 
