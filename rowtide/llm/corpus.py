@@ -21,9 +21,9 @@ class Corpus:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def documents(self, *further: str) -> DataFrame:
-        """``doc_id``, ``text`` and any further columns, spread over all cores."""
-        docs = self.table("documents").select("doc_id", "text", *further)
+    def documents(self) -> DataFrame:
+        """``doc_id`` and ``text`` of all documents, spread over all cores."""
+        docs = self.table("documents").select("doc_id", "text")
         return spread_over_cores(docs, self.path("documents"), "doc_id")
 
     def labels(self, name: str) -> DataFrame:

@@ -1,0 +1,11 @@
+"""Constant tables inside column expressions."""
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: list | dict, ddl: str) -> Column:
+    """A list or dictionary as one literal; ``lit`` would make a call to the JVM per item."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)

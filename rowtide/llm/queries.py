@@ -1,17 +1,40 @@
 """Ready-made queries that apply each operator, with production settings, to a whole corpus."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.corpus import Corpus
+from rowtide.llm.count_models import score_documents
 from rowtide.llm.decontamination import find_contamination
 from rowtide.llm.exact_dedup import exact_duplicates
+from rowtide.llm.language_id import identify_languages, train_language_id
 from rowtide.llm.near_dedup import near_duplicates
 from rowtide.llm.packing import pack_pieces
+from rowtide.llm.pii import replace_personal_data
+from rowtide.llm.ppm import train_ppm
+from rowtide.llm.quality import score_quality, train_quality
+from rowtide.llm.rows import in_fold
 from rowtide.llm.tokens import token_pieces, tokenizer_file
+from rowtide.llm.toxicity import score_toxicity, train_toxicity
+from rowtide.llm.unigram import train_unigram
+from rowtide.llm.url_filter import filter_urls, mine_url_rules
+from rowtide.llm.urls import ALLOW, BLOCK, url_host
 
 # A tokenizer that splits at white space and drops it.
 WORD_TOKENIZER = "word_bpe_49k.json"
+QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.3
+SITE_RULES = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
+# Words in a host name that label it as gambling, adult content, drug spam or advertising.
+UNWANTED_HOST_WORDS = "ads adult bet bets casino pills poker porn spam viagra xxx".split()
+# Names the key for surrogates. Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.rowtide.surrogates.secret"
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +44,56 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability by partial matching and by word counts; a seventh is unseen."""
+    docs, held_out = Corpus(spark, data_dir).documents(), in_fold(7, 2)
+    training = docs.where(~held_out)
+    models = [train_unigram(training), train_ppm(training)]
+    return score_documents(docs.withColumn("held_out", held_out), models).drop("text")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page: by the site rules, else by rules mined from labelled URLs.
+
+    The tables have no labels for URLs, so a list of unwanted words in host names supplies them.
+    """
+    pages = Corpus(spark, data_dir).table("pages").select("page_id", "url")
+    is_unwanted = url_host(F.col("url")).rlike(rf"\b(?:{'|'.join(UNWANTED_HOST_WORDS)})\b")
+    labelled = pages.withColumn("verdict", F.when(is_unwanted, BLOCK).otherwise(ALLOW))
+    return filter_urls(pages, mine_url_rules(labelled), SITE_RULES).drop("url")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is of good quality; the labels of a quarter are never seen."""
+    corpus, held_out = Corpus(spark, data_dir), in_fold(4, 2)
+    docs = corpus.documents()
+    model = train_quality(docs, corpus.labels("quality").where(~held_out))
+    return _predictions(score_quality(docs, model), held_out, QUALITY_THRESHOLD)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's language, as learned from two thirds of the documents."""
+    corpus, held_out = Corpus(spark, data_dir), in_fold(3, 1)
+    model = train_language_id(corpus.table("documents").where(~held_out))
+    docs = corpus.documents().withColumn("held_out", held_out)
+    return identify_languages(docs, model).drop("text")
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data. Set a key of your own before real use."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "for trying out only")
+    replaced = replace_personal_data(Corpus(spark, data_dir).documents(), key)
+    return replaced.withColumn("n_replaced", F.size("spans").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is toxic; the labels of a quarter are never seen."""
+    corpus, held_out = Corpus(spark, data_dir), in_fold(4, 2)
+    docs = corpus.documents()
+    model = train_toxicity(docs, corpus.labels("toxic").where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out, TOXICITY_THRESHOLD)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word window of the benchmark, and of whose."""
     corpus = Corpus(spark, data_dir)
@@ -42,3 +115,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the first one whose text is the same apart from white space."""
     return exact_duplicates(Corpus(spark, data_dir).documents()).drop("text_hash")
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
