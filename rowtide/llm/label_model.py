@@ -18,6 +18,8 @@ UNKNOWN = -1
 
 _MAX_STEPS = 200
 _TOLERANCE = 1e-6
+# The model's word on a pattern of votes weighs as much as this many known labels.
+_TRUST = 1
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,18 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     return model
 
 
+def probable_labels(
+    model: LabelModel, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """The posterior of each row, corrected by the known labels of rows with the same votes.
+
+    A tree cannot express every dependence. Where labels contradict it, they soon prevail.
+    """
+    _, pattern = np.unique(votes, axis=0, return_inverse=True)
+    known, ones = (np.bincount(pattern, counts * of) for of in (labels != UNKNOWN, labels == 1))
+    return (ones[pattern] + _TRUST * model.posterior(votes)) / (known[pattern] + _TRUST)
+
+
 def _estimate(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     """The likeliest model, given how many documents of each label have each row of votes."""
     voters = np.arange(votes.shape[1])

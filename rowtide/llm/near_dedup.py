@@ -88,6 +88,20 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return surviving_rows(docs, near_duplicates(docs, similarity))
 
 
+def unrelated_documents(docs: DataFrame) -> DataFrame:
+    """The documents that come first in all their buckets under a loose banding.
+
+    Nothing is verified, so this also drops some that merely share a passage. It is a quick way to
+    keep copies from passing for independent training examples.
+    """
+    loose = Similarity(bands=8, rows=2)
+    row = F.struct("doc_id", "text_hash").alias("row")
+    entries = _sketches(docs, loose).select(row, F.explode("bands").alias("bucket"))
+    wins = entries.groupBy("bucket").agg(F.min("row").alias("row")).groupBy("row").count()
+    firsts = materialize(wins.where(F.col("count") == loose.bands).select("row.*"))
+    return match_rows(docs, firsts, firsts.count(), "left_semi")
+
+
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(texts: Strings) -> Columns:
         signature = signatures(similarity.sets(texts), similarity.bands * similarity.rows)

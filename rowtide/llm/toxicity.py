@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import sigmoid
 from rowtide.llm.indicators import FEATURES, Indicators, hashed_into
-from rowtide.llm.label_model import UNKNOWN, LabelModel, fit_label_model
+from rowtide.llm.label_model import UNKNOWN, LabelModel, fit_label_model, probable_labels
 from rowtide.llm.rows import bounded_sample, with_labels
 from rowtide.llm.text import Strings, Texts
 from rowtide.llm.voters import GENERAL_VOTERS, Reading, Voter, mined_voters
@@ -27,8 +27,8 @@ MAX_VOTERS = 24
 _WORD_FEATURES = range(MAX_VOTERS, FEATURES)
 _SCREENED_WORDS = 500
 _SWEEPS = 60
-# The penalties on a weight's absolute value, for words, and on its square.
-_LASSO, _RIDGE = 2.0, 0.1
+# The penalties on a weight and on its square.
+_LASSO, _RIDGE = 1.0, 0.1
 
 
 @dataclass(frozen=True)
@@ -71,14 +71,15 @@ def train_toxicity(
     voted = with_text_columns(marked, vote, "pattern long").groupBy("pattern", "label").count()
     tallied = voted.toArrow().sort_by([("pattern", "ascending"), ("label", "ascending")])
     patterns, known, counts = (column.to_numpy() for column in tallied.columns)
-    label_model = fit_label_model(patterns[:, None] & bits > 0, counts, known)
+    evidence = patterns[:, None] & bits > 0, counts, known
+    label_model = fit_label_model(*evidence)
+    probable = probable_labels(label_model, *evidence)
 
     columns = "pattern long, features array<int>"
     sample = with_text_columns(bounded_sample(marked, max_rows), featurize, columns)
     table = sample.drop("text").toArrow().sort_by("doc_id")
-    known = table["label"].to_numpy()
-    probable = label_model.posterior(table["pattern"].to_numpy()[:, None] & bits > 0)
-    targets = np.where(known == UNKNOWN, probable, known)
+    label, pattern = table["label"].to_numpy(), table["pattern"].to_numpy()
+    targets = np.where(label == UNKNOWN, probable[np.searchsorted(patterns, pattern)], label)
     weights, bias = _fit(Indicators.from_arrow(table["features"]), targets, label_model.prior)
     return ToxicityModel(voters, label_model, weights, bias)
 
@@ -113,8 +114,8 @@ def _features(reading: Reading, votes: np.ndarray) -> Indicators:
 def _fit(rows: Indicators, targets: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by coordinate descent.
 
-    Only the words that go most with high targets take part, and only as evidence for them, so a
-    toxic passage cannot be diluted by any amount of harmless text.
+    Only the votes and the words that go most with high targets take part. No weight is negative,
+    so no harmless word can make up for a toxic one.
     """
     excess = rows.feature_sums(targets - prior) / np.sqrt(rows.feature_sums(np.ones(len(rows))) + 1)
     words = MAX_VOTERS + np.argsort(-excess[MAX_VOTERS:], kind="stable")[:_SCREENED_WORDS]
@@ -135,5 +136,5 @@ def _fit(rows: Indicators, targets: np.ndarray, prior: float) -> tuple[np.ndarra
     for _ in range(_SWEEPS):
         shift = improve(shift, slice(None))
         for feature, members in zip(used, holders):
-            weights[feature] = improve(weights[feature], members, _LASSO * (feature >= MAX_VOTERS))
+            weights[feature] = improve(weights[feature], members, _LASSO)
     return weights, start + shift

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import owners, tally
 from rowtide.llm.indicators import Indicators
+from rowtide.llm.near_dedup import unrelated_documents
 from rowtide.llm.rows import bounded_sample
 from rowtide.llm.text import ALPHANUMERIC, Strings, Texts, chunk_slices
 from rowtide.llm.workers import Batches, Columns, map_batches, with_text_columns
@@ -111,10 +112,11 @@ GENERAL_VOTERS: tuple[Voter, ...] = (
 def mined_voters(labelled: DataFrame, max_rows: int) -> list[Voter]:
     """Word lists in the corpus's own languages, from all documents with a ``label``.
 
-    One list has every word that is significantly and mostly toxic, and one every such stem. Copies
-    of a toxic text make all its rare words look so. A third list therefore has only the words that
-    it takes to explain the toxic texts among at most ``max_rows`` documents.
+    One list has every word that is significantly and mostly toxic, and one every such stem. A third
+    has only the words that it takes to explain the toxic texts among at most ``max_rows``. Copies
+    count once, or all the rare words of a much copied toxic text would look toxic.
     """
+    labelled = unrelated_documents(labelled)
     words, stems = _telling_terms(labelled)
     voters = [
         Lexicon(f"mined {kind}: {hits} and {share:.1%}", terms, hits, share, kind == "stems")
