@@ -3,80 +3,80 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import broadcast_if_few
-from rowtide.session import materialize, parallelism
+from rowtide.operators.frames import union_all
+from rowtide.operators.skew import broadcast_if_few, salted_join
+from rowtide.session import materialize
 
-# FP-growth recurses once per product of a basket, so a very long one can exhaust the stack.
-LONG_BASKET = 100
+_SIBLINGS = ["order_id", "prefix"]
 
 
 def frequent_product_sets(items: DataFrame, min_share: Fraction, min_baskets: int) -> DataFrame:
     """All sets of two or more products that enough orders contain, with exact counts.
 
-    A set must be in ``min_baskets`` orders and in ``min_share`` of all orders. FP-growth finds
-    them without listing the combinations within an order. Rare products are removed before an
-    order's products are collected, so a basket is never longer than the list of common ones.
+    A set must be in ``min_baskets`` orders and in ``min_share`` of all orders. Sets grow by one
+    product per round, and only frequent ones grow. No basket is ever gathered in one row, so
+    neither baskets nor sets have a greatest length.
     """
-    sold = materialize(items.select("order_id", "product_name").dropna())
-    lines, total = sold.agg(F.count("*"), F.count_distinct("order_id")).first()
+    sold = materialize(items.select("order_id", "product_name").dropna().distinct())
+    lengths = sold.groupBy("order_id").agg(F.count("*").alias("length"))
+    orders_by_length = dict(lengths.groupBy("length").count().collect())
+    total = sum(orders_by_length.values())
     needed = max(min_baskets, math.ceil(min_share * total), 1)
-    common = sold.groupBy("product_name").count().where(F.col("count") >= needed)
-    baskets = materialize(
-        sold.join(broadcast_if_few(common, lines // needed), "product_name", "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_set("product_name").alias("items"))
-        .where(F.size("items") > 1)
-    )
-    return _frequent_sets(baskets, needed).select(
-        "products",
-        F.size("products").alias("set_size"),
+    longest, spared = _longest_proposer(orders_by_length, needed)
+    giants = broadcast_if_few(lengths.where(F.col("length") > longest), spared) if spared else None
+
+    # An order holds the set of ``prefix`` and ``product``, which sorts after all of the prefix.
+    no_prefix = F.array().cast("array<string>").alias("prefix")
+    held, levels = sold.select("order_id", no_prefix, F.col("product_name").alias("product")), []
+    while True:
+        counted = held.groupBy("prefix", "product").agg(F.count("*").alias("basket_count"))
+        levels.append(materialize(counted.where(F.col("basket_count") >= needed)))
+        if (sets := levels[-1].count()) < 2:
+            break
+        frequent = held.join(broadcast_if_few(levels[-1], sets), ["prefix", "product"], "left_semi")
+        held = _grown(materialize(frequent), giants)
+
+    products = F.array_append("prefix", F.col("product"))
+    return union_all(levels).where(F.size("prefix") > 0).select(
+        products.alias("products"),
+        F.size(products).alias("set_size"),
         "basket_count",
         F.try_divide("basket_count", F.lit(total)).alias("support"),
     )
 
 
-def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
-    """Mine all but the longest baskets, and then count those in.
+def _grown(held: DataFrame, giants: DataFrame | None) -> DataFrame:
+    """Each order's unions of two frequent sets that differ only in their last product.
 
-    A basket that is set aside adds at most one to any count, so lowering the threshold by their
-    number misses no set.
+    ``giants`` are only asked for the sets that other orders have.
     """
-    length = F.size("items")
-    mined, set_aside = dict(baskets.groupBy(length).count().collect()), 0
-    while max(mined, default=0) > LONG_BASKET and set_aside + mined[max(mined)] <= needed // 2:
-        set_aside += mined.pop(max(mined))
-    is_mined = length <= max(mined, default=0)
-    sets = _grow_sets(baskets.where(is_mined), sum(mined.values()), needed - set_aside)
-    if not set_aside:
-        return sets
-    sets = materialize(sets)
-    held = baskets.where(~is_mined).select("order_id", F.explode("items").alias("product"))
-    contained = (
-        sets.withColumn("product", F.explode("products"))
-        .join(held, "product")
-        .groupBy("products", "order_id")
-        .agg((F.count("*") == F.size("products")).cast("bigint").alias("basket_count"))
-    )
-    return (
-        sets.unionByName(contained.drop("order_id"))
-        .groupBy("products")
-        .agg(F.sum("basket_count").alias("basket_count"))
-        .where(F.col("basket_count") >= needed)
-    )
 
+    def as_next(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("product", "next")
 
-def _grow_sets(baskets: DataFrame, count: int, needed: int) -> DataFrame:
-    """The sets of several ``products`` that at least ``needed`` of ``count`` baskets contain."""
-    if count < needed:
-        sets = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
-    else:
-        # FP-growth takes a share; half a basket below the count keeps it clear of float error.
-        share, tasks = (needed - 0.5) / count, parallelism(baskets.sparkSession)
-        sets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
-    return sets.where(F.size("items") > 1).select(
-        F.sort_array("items").alias("products"), F.col("freq").alias("basket_count")
-    )
+    usual = held if giants is None else held.join(giants, "order_id", "left_anti")
+    grown = salted_join(usual, as_next(usual), _SIBLINGS, ["product"]).where("product < next")
+    if giants is not None:
+        in_giants = held.join(giants, "order_id", "left_semi")
+        asked = in_giants.join(grown.drop("order_id").distinct(), ["prefix", "product"])
+        grown = grown.unionByName(asked.join(as_next(in_giants), [*_SIBLINGS, "next"], "left_semi"))
+    prefix = F.array_append("prefix", F.col("product")).alias("prefix")
+    return grown.select("order_id", prefix, F.col("next").alias("product"))
+
+
+def _longest_proposer(orders_by_length: dict[int, int], needed: int) -> tuple[int, int]:
+    """The length above which orders need not propose sets, and how many orders that spares.
+
+    Any ``needed - 1`` orders can be spared, since a frequent set is in one more. It pays for those
+    that have more pairs than all shorter orders together. The result is the same either way.
+    """
+    pairs = sum(length**2 * orders for length, orders in orders_by_length.items())
+    chosen, longer = (max(orders_by_length, default=0), 0), 0
+    for length, orders in sorted(orders_by_length.items(), reverse=True):
+        pairs, longer = pairs - length**2 * orders, longer + orders
+        if longer < needed and length**2 > pairs:
+            chosen = length - 1, longer
+    return chosen

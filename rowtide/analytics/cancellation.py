@@ -1,12 +1,17 @@
 """Learning from the order log which new orders get cancelled."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import DAY_MS, HOUR_MS
 from rowtide.model import CREATE
+from rowtide.sources.files import Location
 
 CANCELLED = "CANCELLED"
 NIGHT_ENDS_MS = 6 * HOUR_MS
@@ -16,6 +21,17 @@ PRIOR_EXAMPLES = 5
 FLAG_SCALE = 0.5
 
 
+@dataclass(frozen=True)
+class RiskModel:
+    """The log odds of a cancellation: ``intercept``, plus each feature times its weight."""
+
+    weights: Sequence[float]
+    intercept: float
+
+    def save(self, path: str) -> None:
+        Location(SparkSession.active(), path).create_text(json.dumps(asdict(self)))
+
+
 def creation_examples(order_log: DataFrame) -> DataFrame:
     """Each order as it was first created, and whether any of its changes shows it ``cancelled``."""
     created = F.when(F.col("op") == CREATE, F.col("lsn"))
@@ -27,49 +43,47 @@ def creation_examples(order_log: DataFrame) -> DataFrame:
     return examples.where(F.isnotnull("ts_ms"))
 
 
-def train(examples: DataFrame) -> LogisticRegressionModel:
+def train(examples: DataFrame) -> RiskModel:
     """Fit a logistic regression to all examples. Save the model to score without training again.
 
-    The features take few distinct values, so the examples are counted per combination in one pass
-    and the fit iterates over those counts: at most about two thousand rows, in a fixed order,
-    which also makes it repeatable.
+    The order in which tasks add up moves the last bits of the weights, so they are rounded.
     """
-    counts = examples.groupBy(_features().alias("x"), "cancelled").agg(F.count("*").alias("weight"))
+    size, *flags = _features()
+    count, deviation = examples.agg(F.count("*"), F.stddev_pop(size)).first()
+    scales = [1 / (_rounded(deviation or 0) or 1), *[FLAG_SCALE] * len(flags)]
+    scaled = F.array([feature * scale for feature, scale in zip([size, *flags], scales)])
     # A trace of both outcomes keeps the fit defined when the examples hold one of them, or none.
     trace = examples.sparkSession.sql(
         "VALUES (true, 1e-3), (false, 1e-3) AS trace (cancelled, weight)"
-    ).withColumn("x", F.array_repeat(F.lit(0.0), 4))
-    cells = (
-        counts.unionByName(trace)
-        .repartition(1)
-        .sortWithinPartitions("x", "cancelled", "weight")
-        .withColumns({"features": array_to_vector("x"), "label": F.col("cancelled").cast("double")})
-        .persist()
+    ).withColumn("x", F.array_repeat(F.lit(0.0), len(scales)))
+    rows = trace.union(examples.select("cancelled", F.lit(1.0), scaled)).withColumns(
+        {"features": array_to_vector("x"), "label": F.col("cancelled").cast("double")}
     )
-    try:
-        penalty = PRIOR_EXAMPLES / cells.agg(F.sum("weight")).first()[0]
-        regression = LogisticRegression(
-            weightCol="weight", regParam=penalty, standardization=False, tol=1e-5
-        )
-        return regression.fit(cells)
-    finally:
-        cells.unpersist()
+    penalty = PRIOR_EXAMPLES / max(count, 1)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False)
+    fitted = regression.fit(rows)
+    weights = [_rounded(weight * scale) for weight, scale in zip(fitted.coefficients, scales)]
+    return RiskModel(weights, _rounded(fitted.intercept))
 
 
-def load(path: str) -> LogisticRegressionModel:
+def load(path: str) -> RiskModel:
     """A model that was trained and saved earlier."""
-    return LogisticRegressionModel.load(path)
+    return RiskModel(**json.loads(Location(SparkSession.active(), path).read_text()))
 
 
-def score(orders: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def score(orders: DataFrame, model: RiskModel) -> DataFrame:
     """Add ``risk``, the chance of cancellation, to order creates; works on streams too."""
-    predicted = model.transform(orders.withColumn("features", array_to_vector(_features())))
-    return predicted.select(*orders.columns, vector_to_array("probability")[1].alias("risk"))
+    terms = (feature * weight for feature, weight in zip(_features(), model.weights))
+    return orders.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
-def _features() -> Column:
-    """Size of the order in steps of about 10%, and flags for no amount, no customer and night."""
-    size = F.round(F.log1p(F.greatest(F.col("total_amount").cast("double"), F.lit(0.0))), 1)
+def _features() -> list[Column]:
+    """The logarithm of the amount, and flags for no amount, no customer and night."""
+    size = F.log1p(F.greatest(F.col("total_amount").cast("double"), F.lit(0.0)))
     at_night = F.pmod("ts_ms", F.lit(DAY_MS)) < NIGHT_ENDS_MS
     flags = (F.isnull("total_amount"), F.isnull("customer_id"), at_night)
-    return F.array(size, *(flag.cast("double") * FLAG_SCALE for flag in flags))
+    return [size, *(flag.cast("double") for flag in flags)]
+
+
+def _rounded(value: float) -> float:
+    return float(f"{round(value, 9):.6g}")

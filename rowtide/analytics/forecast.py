@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.numbers import or_zero
 from rowtide.functions.times import DAY_MS, HOUR_MS, WEEK_MS, floor_div
+from rowtide.session import materialize
 
-TRAINING_WEEKS = 8
 # An hour further than this many standard deviations from the usual is taken for an incident.
 INCIDENT_DEVIATIONS = 3
 # How much hourly volume varies from day to day beyond chance, as a share of the usual.
@@ -23,16 +23,25 @@ def forecast_volume(
     """``forecast`` and ``actual`` volume per table for each of the ``hours`` after ``from_ms``.
 
     The model is a table's mean volume at that hour of day times a factor for the weekday. It
-    learns from the weeks before ``from_ms`` only, and caps bursts and outages first, since they
-    do not recur. ``volume`` is :func:`rowtide.analytics.traffic.hourly_volume`, which is where the
-    logs are reduced; what follows sees one row per table and hour.
+    learns from all weeks before ``from_ms``, and caps bursts and outages first, since they do not
+    recur. A whole week without a change says nothing about a table's rhythm. ``volume`` is
+    :func:`rowtide.analytics.traffic.hourly_volume`, which is where the logs are reduced; what
+    follows sees one row per table and hour.
     """
-    hour, count = F.col("hour_start_ms"), F.col("change_count")
-    first, last = from_ms - TRAINING_WEEKS * WEEK_MS, from_ms + (hours - 1) * HOUR_MS
+    hour, count, volume = F.col("hour_start_ms"), F.col("change_count"), materialize(volume)
+    past = volume.where((hour < from_ms) & F.col("table_name").isin(list(tables))).select(
+        "table_name",
+        (hour - F.pmod(hour - from_ms, F.lit(WEEK_MS))).alias("start"),
+        F.lit(WEEK_MS).alias("span"),
+    )
+    ahead = volume.sparkSession.tvf.explode(F.lit(list(tables))).select(
+        "col", F.lit(from_ms), F.lit(hours * HOUR_MS)
+    )
+    each_hour = F.sequence("start", F.col("start") + F.col("span") - HOUR_MS, F.lit(HOUR_MS))
     calendar = (
-        volume.sparkSession.range(first, last + 1, HOUR_MS, numPartitions=1)
-        .toDF("hour_start_ms")
-        .withColumn("table_name", F.explode(F.lit(list(tables))))
+        past.distinct()
+        .union(ahead)
+        .select("table_name", F.explode(each_hour).alias("hour_start_ms"))
         .join(volume, ["table_name", "hour_start_ms"], "left")
     )
     whole_table = Window.partitionBy("table_name")

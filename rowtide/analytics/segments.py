@@ -8,43 +8,29 @@ from pyspark.sql import functions as F
 from rowtide.analytics.sales import order_totals
 from rowtide.session import materialize
 
-# Customers are pooled into grid cells this many standard deviations wide before clustering.
-CELL_WIDTH = 0.01
-
 
 def segment_customers(orders: DataFrame, segments: int, seed: int = 0) -> DataFrame:
     """Give every customer with orders a k-means ``segment``, numbered from 0.
 
     A customer's point is the logarithm of order count and of revenue, both standardized. K-means
-    runs on grid cells weighted by their customers, so all customers count, but only the pass that
-    fills the grid, and not every iteration, has to read them.
+    runs on the distinct points, weighted by their customers.
     """
     customers = materialize(order_totals(orders.where(F.isnotnull("customer_id")), "customer_id"))
     spent = F.greatest(F.col("revenue").cast("double"), F.lit(0.0))
     axes = [F.log1p("order_count"), F.log1p(spent)]
-    moments = customers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    cell = F.array([_grid_line(axis, *found) for axis, found in zip(axes, moments)])
-
-    cells = (
-        customers.groupBy(cell.alias("cell"))
-        .count()
-        # The grid is small, and a fixed order makes the clustering repeatable.
-        .repartition(1)
-        .sortWithinPartitions("cell")
-        .select(array_to_vector("cell").alias("features"), "count")
-        .persist()
-    )
-    try:
-        if cells.count() < 2:
-            return customers.withColumn("segment", F.lit(0))
-        clustering = KMeans(k=segments, seed=seed, weightCol="count", maxIter=60, tol=5e-3)
-        model = clustering.setPredictionCol("segment").fit(cells)
-    finally:
-        cells.unpersist()
-    return model.transform(customers.withColumn("features", array_to_vector(cell))).drop("features")
-
-
-def _grid_line(axis: Column, mean: float | None, deviation: float | None) -> Column:
-    if not deviation:
-        return F.lit(0.0)
-    return F.round((axis - mean) / deviation / CELL_WIDTH) * CELL_WIDTH
+    spreads = (F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)
+    count, *moments = customers.agg(F.count("*"), *spreads).first()
+    if not count:
+        return customers.withColumn("segment", F.lit(0))
+
+    point = F.array([_standardized(axis, *found) for axis, found in zip(axes, moments)])
+    points = customers.groupBy(point.alias("point")).count()
+    # One far customer takes up a round of seeding, and leaves all others very close together.
+    clustering = KMeans(k=segments, seed=seed, weightCol="count", initSteps=5, maxIter=60, tol=1e-9)
+    model = clustering.fit(points.withColumn("features", array_to_vector("point")))
+    located = customers.withColumn("features", array_to_vector(point))
+    return model.setPredictionCol("segment").transform(located).drop("features")
+
+
+def _standardized(axis: Column, mean: float, deviation: float) -> Column:
+    return (axis - mean) / deviation if deviation else F.lit(0.0)

@@ -181,3 +181,37 @@ def test_equal_customers_share_a_segment(spark, amounts):
     first, second, third = segment_customers(orders, 5).orderBy("customer_id").collect()
     assert (first.order_count, first.revenue, first.segment) == (1, 0, second.segment)
     assert (third.segment == first.segment) == (amounts[2] is None)
+
+
+def test_one_far_customer_leaves_the_others_their_own_segments(spark):
+    amounts = [Decimal(10_000 + n) / 10 for n in range(150)] + [Decimal(99_999_999)]
+    rows = [{"customer_id": key, "total_amount": amount} for key, amount in enumerate(amounts)]
+    found = segment_customers(frame_of(spark, rows, ORDERS.row_schema), 5).collect()
+    points, segments = np.array([(np.log1p(float(row.revenue)), row.segment) for row in found]).T
+    assert set(segments) == set(range(5))
+    means = np.array([points[segments == segment].mean() for segment in range(5)])
+    assert np.mean(abs(points[:, None] - means).argmin(axis=1) == segments) >= 0.95
+
+
+def test_risk_tells_apart_amounts_that_differ_by_cents(spark):
+    cents = F.col("id") * 13 % 700
+    examples = spark.range(1400).withColumns(
+        {
+            "ts_ms": F.col("id") * HOUR_MS,
+            "customer_id": F.nullif(F.col("id") % 11, F.lit(0)),
+            "total_amount": (95 + cents / 100).cast("decimal(10,2)"),
+            "cancelled": cents >= 350,
+        }
+    )
+    scored = cancellation.score(examples.where("id >= 800"), cancellation.train(examples.where("id < 800")))
+    assert area_under_curve(*zip(*scored.select("risk", "cancelled").collect())) >= 0.99
+
+
+def test_every_week_of_history_affects_the_forecast(spark):
+    def forecast(weeks: int) -> float:
+        hours = spark.range(-weeks * WEEK_MS, 0, HOUR_MS).toDF("hour_start_ms")
+        count = F.when(hours.hour_start_ms < -8 * WEEK_MS, 19).otherwise(10).cast("bigint")
+        volume = hours.withColumns({"table_name": F.lit("t"), "change_count": count})
+        return forecast_volume(volume, ["t"], 0, 1).first().forecast
+
+    assert (forecast(8), forecast(9)) == (10, 11)

@@ -105,6 +105,14 @@ def test_giant_orders_are_counted_in_without_being_mined(spark):
     assert_same(found, [(sorted(pair), count) for pair, count in counts.items() if count >= 5])
 
 
+def test_more_giant_orders_than_ordinary_ones_per_set(spark):
+    lines = [(2 * (n // 2) + copy, f"{n:04d}") for n in range(3000) for copy in (0, 1)]
+    lines += [(giant, f"{n:04d}") for giant in (-1, -2, -3) for n in range(3000)]
+    items = frame_of(spark, lines, "order_id bigint, product_name string")
+    found = frequent_product_sets(items, Fraction(1, 1000), 5).select("products", "basket_count")
+    assert_same(found, [([f"{n:04d}", f"{n + 1:04d}"], 5) for n in range(0, 3000, 2)])
+
+
 def test_a_salted_join_equals_a_plain_join(spark, hot_splitting):
     many = frame_of(spark, random_rows(200), "key int, place bigint, value int")
     few = frame_of(spark, [(1, "a"), (1, "b"), (5, "c"), (None, "d")], "key bigint, label string")
