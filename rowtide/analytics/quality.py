@@ -18,7 +18,7 @@ from rowtide.operators.state import current_rows
 
 def load_counts(table: TableHistory) -> DataFrame:
     """One row with the sizes of the snapshot, the log with and without copies, and the table."""
-    key, is_change = table.spec.key, F.col("position") != SNAPSHOT_POSITION
+    key, is_change = table.spec.sole_key, F.col("position") != SNAPSHOT_POSITION
     gone = (F.col("op") == DELETE).alias("gone")
     changes = table.rows().groupBy(key, "position", gone).count()
     per_key = changes.groupBy(key).agg(
@@ -38,9 +38,9 @@ def verify_feed(tables: Iterable[TableHistory], records: DataFrame) -> DataFrame
     """
 
     def compare(table: TableHistory) -> DataFrame:
-        key, row = table.spec.key, F.struct(table.spec.value_names)
-        at_source = current_rows(table).select(key, row.alias("source"))
-        at_consumer = rows_from_feed(records, table.spec).select(key, row.alias("received"))
+        key, row = table.spec.keys, F.struct(table.spec.value_names)
+        at_source = current_rows(table).select(*key, row.alias("source"))
+        at_consumer = rows_from_feed(records, table.spec).select(*key, row.alias("received"))
         source, received = F.col("source"), F.col("received")
         return at_source.join(at_consumer, key, "full").agg(
             F.count_if(source == received).alias("matching"),
@@ -61,7 +61,7 @@ def profile_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     def cell(column: ColumnSpec) -> Column:
         value = F.col(column.name)
         is_text = isinstance(column.type, StringType)
-        text = F.lit("") if column.name == spec.key else encode(value, column.type).cast("string")
+        text = F.lit("") if column.name == spec.sole_key else encode(value, column.type).cast("string")
         length = F.char_length(value) if is_text else F.lit(None).cast("int")
         name = F.lit(column.name).alias("column_name")
         return F.struct(name, text.alias("value"), length.alias("length"))
@@ -70,7 +70,7 @@ def profile_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     counted = cells.groupBy("column_name", "value", "length").count()
     # Every column gets its row, even if the table is empty.
     names = rows.sparkSession.tvf.explode(F.lit(spec.names)).toDF("column_name")
-    is_key, total = F.col("column_name") == spec.key, or_zero(F.sum("count"))
+    is_key, total = F.col("column_name") == spec.sole_key, or_zero(F.sum("count"))
     top = or_zero(F.max(F.when(F.isnotnull("value"), F.col("count"))))
     return (
         counted.unionByName(names, allowMissingColumns=True)

@@ -29,7 +29,7 @@ SKETCH_GROUPS = 64
 def all_changes(tables: Iterable[TableHistory]) -> DataFrame:
     """The header columns of all log rows, copies included, with their ``table_name``."""
     header = ("lsn", "op", "tx_id", "ts_ms", "capture_ms")
-    logs = {t.spec.name: t.log.select(F.col(t.spec.key).alias("id"), *header) for t in tables}
+    logs = {t.spec.name: t.log.select(F.col(t.spec.sole_key).alias("id"), *header) for t in tables}
     return stack(logs)
 
 

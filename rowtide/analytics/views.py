@@ -33,5 +33,6 @@ def register_views(tables: Iterable[TableHistory]) -> None:
     """Offer ``<table>_changes``, without copies, and ``<table>_current`` to ``spark.sql``."""
     for table in tables:
         spec = table.spec
-        table.log.dropDuplicates([spec.key, "lsn"]).createOrReplaceTempView(f"{spec.name}_changes")
+        changes = table.log.dropDuplicates([*spec.keys, "lsn"])
+        changes.createOrReplaceTempView(f"{spec.name}_changes")
         current_rows(table).createOrReplaceTempView(f"{spec.name}_current")

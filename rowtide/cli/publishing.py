@@ -21,6 +21,7 @@ from rowtide.cli.options import (
     with_default,
 )
 from rowtide.functions.times import now_ms
+from rowtide.jobs.backfill import consume_backlog, publish_snapshots
 from rowtide.jobs.customer_requests import apply_requests
 from rowtide.jobs.dead_letters import replay_dead_letters, split_dead_letters
 from rowtide.jobs.export import export_simplified
@@ -37,6 +38,9 @@ from rowtide.streaming.runner import await_all
 
 commands = Commands()
 
+_SNAPSHOT_MS = Option("--snapshot-ms", type=int, help="when the snapshots were taken (default: now)")
+_PIECE_ROWS = Option("--piece-rows", type=int, help="most rows per piece (default: by cluster size)")
+
 
 @commands.add(
     DATA,
@@ -47,7 +51,8 @@ commands = Commands()
     TABLE_LIST,
     DESCRIBE,
     CONTINUOUS,
-    Option("--snapshot-ms", type=int, help="when the stored snapshots were taken (default: now)"),
+    _SNAPSHOT_MS,
+    _PIECE_ROWS,
     Option("--from-database", action="store_true", help="take the snapshots from $POSTGRES_HOST"),
 )
 def capture(run: Invocation) -> None:
@@ -63,10 +68,34 @@ def capture(run: Invocation) -> None:
 
     specs = capturing.allowed_tables(run.spark, run.specs, run.settings)
     tables = [history(spec) for spec in specs]
-    queries = capturing.capture(tables, run.topic, args.state, run.settings, args.continuous)
+    pace = args.continuous, args.piece_rows
+    queries = capturing.capture(tables, run.topic, args.state, run.settings, *pace)
     await_all(queries, stop_together=True)
 
 
+@commands.add(
+    DATA,
+    STATE,
+    LAKE,
+    TO,
+    TOPIC,
+    SCHEMAS,
+    TABLE_LIST,
+    DESCRIBE,
+    _SNAPSHOT_MS,
+    _PIECE_ROWS,
+    with_default("--batch-rows", 100_000_000, "most rows per consumed batch"),
+    with_default("--run", 1, "number to stamp rows with"),
+)
+def backfill(run: Invocation) -> None:
+    """Publish snapshots in resumable pieces, and store the topic's backlog in bounded batches."""
+    args, taken_ms = run.args, run.args.snapshot_ms or now_ms()
+    specs = capturing.allowed_tables(run.spark, run.specs, run.settings)
+    tables = [TableHistory(spec, run.data.snapshot(spec), None, taken_ms) for spec in specs]
+    publish_snapshots(tables, run.topic, args.state, args.piece_rows, args.batch_rows, args.run)
+    consume_backlog(run.topic, run.lake, args.batch_rows, args.run).awaitTermination()
+
+
 @commands.add(
     FEED,
     STATE,
@@ -120,7 +149,7 @@ def fan_out(run: Invocation) -> None:
 @commands.add(FEED, TO, Option("--topic", required=True, help="name of the new topic"))
 def compact_topic(run: Invocation) -> None:
     """Publish each row's last event, keyed by row, to a new topic."""
-    run.topic.publish(last_event_per_row(run.feed()), "latest")
+    run.topic.publish_compacted(last_event_per_row(run.feed()))
 
 
 @commands.add(FEED, OUTPUT, Option("--clock-ms", type=int, help="time to stamp (default: now)"))

@@ -14,6 +14,7 @@ from rowtide.cli.options import (
     Commands,
     Invocation,
     Option,
+    moment,
     with_default,
 )
 from rowtide.jobs.daily_versions import commit_daily_versions
@@ -23,7 +24,9 @@ from rowtide.lake.upkeep import TARGET_FILE_BYTES, compact_files
 from rowtide.model import TableHistory
 from rowtide.sources.tables import read_table, stream_table
 from rowtide.streaming.delivery import deliver_once, write_change_tables
+from rowtide.streaming.evolving import sync_tables
 from rowtide.streaming.relay import load_new_files
+from rowtide.streaming.replicas import maintain_replicas
 from rowtide.streaming.tables import maintain_catalog_mirror, maintain_mirror
 
 commands = Commands()
@@ -51,10 +54,23 @@ def load_changes(run: Invocation) -> None:
     load_new_files(landed, run.args.output, run.args.run).awaitTermination()
 
 
-@commands.add(FEED, LAKE, CONTINUOUS)
+@commands.add(FEED, LAKE, DESCRIBE, CONTINUOUS)
 def deliver(run: Invocation) -> None:
     """Store every change of an at-least-once feed exactly once."""
-    deliver_once(run.feed_stream(), run.lake, run.args.continuous).awaitTermination()
+    deliver_once(run.feed_stream(), run.lake, run.args.continuous, run.specs).awaitTermination()
+
+
+@commands.add(FEED, LAKE, DESCRIBE, CONTINUOUS)
+def replicate(run: Invocation) -> None:
+    """Rebuild the described tables, whatever their keys, from their events."""
+    records = run.feed_stream()
+    maintain_replicas(records, run.specs, run.lake, run.args.continuous).awaitTermination()
+
+
+@commands.add(FEED, LAKE, DESCRIBE, CONTINUOUS)
+def sync(run: Invocation) -> None:
+    """Keep a lake table for every table in a feed, adding tables and columns as they appear."""
+    sync_tables(run.feed_stream(), run.specs, run.lake, run.args.continuous).awaitTermination()
 
 
 @commands.add(FEED, LAKE, DESCRIBE, CONTINUOUS)
@@ -97,10 +113,19 @@ def repair(run: Invocation) -> None:
         repairs.write.parquet(run.args.output)
 
 
-@commands.add(DATA, LAKE, TABLE, DESCRIBE, _KEEP)
+@commands.add(
+    DATA,
+    LAKE,
+    TABLE,
+    DESCRIBE,
+    _KEEP,
+    moment("closed", "time up to which the log is complete (default: now)"),
+    Option("--merge-late", action="store_true", help="accept changes of days already committed"),
+)
 def versions(run: Invocation) -> None:
     """Commit one readable version of a table for each new day of captured changes."""
-    commit_daily_versions(run.data.history(run.spec), run.lake, run.args.keep)
+    args, table = run.args, run.data.history(run.spec)
+    commit_daily_versions(table, run.lake, args.keep, args.closed_ms, args.merge_late)
 
 
 @commands.add(LAKE, TABLE, with_default("--file-mb", TARGET_FILE_BYTES // _MEGABYTE, "file size"))

@@ -86,8 +86,3 @@ def label_of(value: Column) -> Column:
         .when(lost_point, F.concat(text, F.lit(".0")))
         .otherwise(text)
     )
-
-
-def compact_json(value: Column) -> Column:
-    """A variant or struct as one line of JSON; the text ``null`` in place of SQL null."""
-    return F.coalesce(F.to_json(value, {"ignoreNullFields": "true"}), F.lit("null"))

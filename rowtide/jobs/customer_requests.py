@@ -1,5 +1,6 @@
 """Applying customer requests and publishing the changes that they cause."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,14 @@ from rowtide.operators.envelope import encode_events
 from rowtide.operators.loading import greatest_key
 from rowtide.operators.pruning import rows_named_by
 from rowtide.operators.requests import REJECTED, request_changes, run_requests
-from rowtide.session import concurrently
+from rowtide.session import together
 from rowtide.shop import CUSTOMERS
 from rowtide.sources.topics import Topic
 
+logger = logging.getLogger(__name__)
+
 OUTCOMES, REJECTED_REQUESTS = "outcomes", "rejected_requests"
+OVERTAKEN, OVERTAKEN_REQUESTS = "overtaken", "overtaken_requests"
 
 
 def apply_requests(customers: DataFrame, requests: DataFrame, lake: Lake, topic: Topic) -> None:
@@ -25,34 +29,51 @@ def apply_requests(customers: DataFrame, requests: DataFrame, lake: Lake, topic:
     The first run creates the lake's ``customers`` table from ``customers``. That table, the
     ``outcomes`` and ``rejected_requests`` tables, the id sequence and the events owed to the
     topic all advance in one commit, so a rerun neither applies nor publishes anything twice.
+
+    A request that lands after later ones have run can no longer run in its turn. It gets the
+    outcome ``overtaken``, and is kept in ``overtaken_requests`` to be sent again.
     """
     outbox = Outbox(lake, topic, ["id", "lsn"], partial(encode_events, spec=CUSTOMERS))
     with lake.transaction() as tx:
-        if CUSTOMERS.name in tx.tables:
-            customers = tx.read(CUSTOMERS.name)
-        else:
-            seed_mirror(tx, CUSTOMERS, customers)
-            tx.notes["last_id"] = greatest_key(customers, "id")
-        if tx.notes.get("last_request") is not None:
-            requests = requests.where(F.col("request_id") > tx.notes["last_request"])
-        count, last, inserts = requests.agg(
-            F.count("*"), F.max("request_id"), F.count_if(F.col("verb") == "insert")
-        ).first()
-        if count or OUTCOMES not in tx.tables:
-            addressed = rows_named_by(customers, requests.select("email"), count)
-            _record(tx, run_requests(addressed, requests, tx.notes["last_id"]), outbox)
-            tx.notes.update(last_request=last, last_id=tx.notes["last_id"] + inserts)
+        is_first, applied = CUSTOMERS.name not in tx.tables, tx.notes.get("last_request")
+        is_due = F.lit(True) if applied is None else F.col("request_id") > applied
+        conditions = is_due, is_due & (F.col("verb") == "insert"), ~is_due
+        (last, count, inserts, earlier), last_id = together(
+            lake.spark,
+            requests.agg(F.max("request_id"), *map(F.count_if, conditions)).first,
+            lambda: greatest_key(customers, "id") if is_first else tx.notes["last_id"],
+        )
+
+        def run_due() -> DataFrame:
+            due, table = requests.where(is_due), customers if is_first else tx.read(CUSTOMERS.name)
+            addressed = rows_named_by(table, due.select("email"), count)
+            return tx.append(OUTCOMES, run_requests(addressed, due, last_id, inserts))
+
+        if earlier:
+            _set_aside_overtaken(tx, requests.where(~is_due))
+        if count or is_first:
+            seed = partial(seed_mirror, tx, CUSTOMERS, customers)
+            _record(tx, together(lake.spark, run_due, seed)[0], outbox)
+            tx.notes.update(last_request=last, last_id=last_id + inserts)
     outbox.flush()
 
 
+def _set_aside_overtaken(tx: Transaction, earlier: DataFrame) -> None:
+    overtaken = tx.stage(earlier.join(tx.read(OUTCOMES), "request_id", "left_anti"))
+    if count := overtaken.count():
+        tx.append(OVERTAKEN_REQUESTS, overtaken)
+        judged = overtaken.withColumn("outcome", F.lit(OVERTAKEN))
+        tx.append(OUTCOMES, tx.stored(OUTCOMES, []).unionByName(judged, allowMissingColumns=True))
+        logger.warning("%d requests came too late to run, and are in %s", count, OVERTAKEN_REQUESTS)
+
+
 def _record(tx: Transaction, outcomes: DataFrame, outbox: Outbox) -> None:
-    """Store the outcomes, and from them the rejections, the changed rows and the events owed."""
-    stored = tx.append(OUTCOMES, outcomes)
-    rejected = stored.where(F.col("outcome") == REJECTED).drop("outcome", "before", "after")
-    changes = request_changes(stored)
-    steps = [
+    """From the stored outcomes, store the rejections, the changed rows and the events owed."""
+    rejected = outcomes.where(F.col("outcome") == REJECTED).drop("outcome", "before", "after")
+    changes = request_changes(outcomes)
+    together(
+        outcomes.sparkSession,
         partial(tx.append, REJECTED_REQUESTS, rejected),
         partial(merge_changes, tx, CUSTOMERS, changes),
         partial(outbox.accept, tx, changes),
-    ]
-    concurrently(stored.sparkSession, lambda step: step(), steps)
+    )

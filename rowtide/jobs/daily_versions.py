@@ -5,32 +5,59 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.logic import differs
 from rowtide.functions.numbers import TOTAL, or_zero
-from rowtide.functions.times import utc_day
+from rowtide.functions.times import DAY_MS, now_ms, utc_day
 from rowtide.lake import Lake
 from rowtide.lake.mirror import change_rows, seed_mirror
+from rowtide.lake.store import SEQUENCE
 from rowtide.model import TableHistory
 from rowtide.operators.frames import union_all
 from rowtide.operators.history import daily_effects
 
 
-def commit_daily_versions(table: TableHistory, lake: Lake, keep: int) -> None:
+class LateChangesError(ValueError):
+    """The log has gained changes of a day whose version is already committed."""
+
+
+def commit_daily_versions(
+    table: TableHistory, lake: Lake, keep: int, closed_ms: int | None = None, merge_late: bool = False
+) -> None:
     """Commit the snapshot as version 0 and each capture day as the next; keep the last ``keep``.
 
-    A version stores only its day's changes, and all days are written by one Spark job. Days up to
-    the last one committed are skipped, so run this when a day is complete.
+    Only days that have ended by ``closed_ms``, by default now, are committed. A version stores
+    only its day's changes, and all days are written by one Spark job.
+
+    A version never changes. If changes of its day turn up afterwards, that is an error, unless
+    ``merge_late`` lets them join the next version, or make one of their own if no day is due.
     """
-    spec, day = table.spec, F.col("capture_day")
+    spec, day = table.spec, F.col("capture_day").cast("string")
+    cutoff = (now_ms() if closed_ms is None else closed_ms) // DAY_MS * DAY_MS
+    closed = table.log.where(F.col("capture_ms") < cutoff)
+    changes = closed.withColumn("capture_day", utc_day(F.col("capture_ms")))
+    landed = dict(changes.groupBy(day).count().collect())
+
+    def rows_of(days: list[str]) -> DataFrame:
+        return change_rows(spec, changes.where(day.isin(days)), "capture_day")
+
     with lake.transaction() as tx:
         seed_mirror(tx, spec, table.snapshot)
-        changes = table.log.withColumn("capture_day", utc_day(F.col("capture_ms")))
-        if "capture_day" in tx.notes:
-            changes = changes.where(day > F.lit(tx.notes["capture_day"]).cast("date"))
-        rows = change_rows(spec, changes, "capture_day").hint("rebalance", "capture_day")
-        days = tx.write(spec.name, rows, split_by="capture_day")
-    for part in days:
-        with lake.transaction() as tx:
-            tx.attach(spec.name, [part])
-            tx.notes["capture_day"] = part.partition
+        consumed, late_parts = tx.notes.get("consumed", {}), []
+        due = [name for name in landed if name > max(consumed, default="")]
+        grown = [name for name in landed.keys() - due if landed[name] > consumed.get(name, 0)]
+        if grown:
+            # Mere copies of committed changes are no loss.
+            late = tx.stage(rows_of(grown).join(tx.stored(spec.name), [*spec.keys, SEQUENCE], "anti"))
+            if late_days := sorted(name for (name,) in late.select(day).distinct().collect()):
+                if not merge_late:
+                    raise LateChangesError(f"changes of {late_days} came after those were committed")
+                late_parts = tx.write(spec.name, late.drop("capture_day"))
+        days = tx.write(spec.name, rows_of(due).hint("rebalance", "capture_day"), "capture_day")
+
+    for parts in [[*late_parts, *days[:1]], *([part] for part in days[1:])]:
+        if parts:
+            with lake.transaction() as tx:
+                tx.attach(spec.name, parts)
+                taken = [*grown, *(part.partition for part in parts if part.partition)]
+                consumed = tx.notes["consumed"] = consumed | {name: landed[name] for name in taken}
     lake.expire(keep)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.lake import Lake
+from rowtide.lake.merge import upsert
 from rowtide.lake.outbox import Outbox
 from rowtide.model import TableSpec
 from rowtide.operators.events import IDENTITY, identify, is_event, parse
@@ -37,8 +38,8 @@ def replay_dead_letters(records: DataFrame, lake: Lake, topic: Topic) -> None:
     """Repair wrapped and doubly encoded records, and publish the changes that only they bring.
 
     Table ``recovered`` lists each repaired record and whether its change was ``already_seen`` in
-    an intact one. Table ``quarantine`` keeps the records that are beyond repair. A change is
-    published once, however many records or runs offer it.
+    an intact one of ``records``. Table ``quarantine`` keeps the records that are beyond repair.
+    Both grow from run to run. A change is published once, however many records or runs offer it.
     """
     outbox = Outbox(lake, topic, IDENTITY)
     change = F.struct(*IDENTITY).alias("change")
@@ -56,8 +57,7 @@ def replay_dead_letters(records: DataFrame, lake: Lake, topic: Topic) -> None:
         seen = intact.join(repaired.select(*IDENTITY).distinct(), list(IDENTITY), "left_semi")
         marked = lookup(repaired, seen.select(change, F.lit(True).alias("seen")), "change")
         judged = marked.withColumn("already_seen", F.isnotnull("seen")).drop("change", "seen")
-        tx.replace(RECOVERED, judged)
-        tx.replace(QUARANTINE, rejected.join(repaired, "record_id", "left_anti"))
-        fresh = tx.read(RECOVERED, where=~F.col("already_seen"))
-        outbox.accept(tx, fresh.select(*IDENTITY, "body"))
+        stored = upsert(tx, RECOVERED, judged, ["record_id"])
+        upsert(tx, QUARANTINE, rejected.join(repaired, "record_id", "left_anti"), ["record_id"])
+        outbox.accept(tx, stored.where(~F.col("already_seen")).select(*IDENTITY, "body"))
     outbox.flush()

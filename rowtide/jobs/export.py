@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.codec import encode_image, json_with_nulls
-from rowtide.functions.json_values import compact_json
-from rowtide.operators.events import simplify
+from rowtide.operators.events import simplified_line, simplify
 from rowtide.session import materialize
 from rowtide.shop import ORDER_ITEMS, ORDERS
 from rowtide.sources.files import Location, write_new
@@ -35,14 +34,14 @@ def export_simplified(records: DataFrame, folder: str, clock_ms: int | None = No
             F.col("simplified.table").alias("table_name"),
             has("before").alias("has_before"),
             has("after").alias("has_after"),
-            compact_json(F.col("simplified")).alias("line"),
+            simplified_line().alias("line"),
             F.when(F.isnull("simplified"), F.struct(records.columns)).alias("malformed"),
         )
     )
-    with Location(records.sparkSession, folder).staged() as draft:
-        lines.select("line").write.text(draft.path)
+    with Location(records.sparkSession, folder).completing():
         malformed = lines.where(F.isnull("operation")).select("malformed.*")
-        count = write_new(malformed, f"{draft.path}/{MALFORMED_FOLDER}").count()
+        count = write_new(malformed, f"{folder}/{MALFORMED_FOLDER}").count()
+        lines.select("line").write.mode("append").text(folder)
     if count:
         logger.warning("%d malformed records are kept in %s/%s", count, folder, MALFORMED_FOLDER)
     return lines.drop("malformed")

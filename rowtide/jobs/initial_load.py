@@ -10,7 +10,7 @@ from rowtide.functions.times import utc_now
 from rowtide.model import TableSpec
 from rowtide.operators.constraints import Dump
 from rowtide.operators.frames import stack
-from rowtide.operators.loading import LOADED, judge_lines, reject_orphans
+from rowtide.operators.loading import LOADED, judge_lines, measure_dumps
 from rowtide.session import concurrently
 from rowtide.sources.files import Location, write_once
 
@@ -27,9 +27,12 @@ def load_tables(dumps: Sequence[Dump], folder: str, clock: datetime | None = Non
     clock = _remembered(Location(spark, f"{folder}/_clock"), clock or utc_now())
     loaded: dict[str, Dump] = {}
     verdicts: dict[str, DataFrame] = {}
-    for dump, checked in zip(dumps, concurrently(spark, judge_lines, dumps)):
-        name, key = dump.spec.name, dump.spec.key
-        judged = write_once(reject_orphans(checked, dump, loaded), f"{folder}/judged/{name}")
+    extents, outputs = measure_dumps(dumps), []
+    for dump in dumps:
+        name, key = dump.spec.name, dump.spec.sole_key
+        # A table's outputs are written while the next is judged, and so before that one's own.
+        steps = [(judge_lines(dump, loaded, extents), f"{folder}/judged/{name}"), *outputs]
+        judged, *_ = concurrently(spark, lambda step: write_once(*step), steps)
         verdicts[name] = judged.select("line_no", F.col(key).alias("id"), "verdict")
 
         is_loaded = F.col("verdict") == LOADED
@@ -39,7 +42,7 @@ def load_tables(dumps: Sequence[Dump], folder: str, clock: datetime | None = Non
             (accepted.lines.select(accepted.declared_columns(clock)), f"{folder}/tables/{name}"),
             (rejected.select(*dump.lines.columns, "verdict"), f"{folder}/quarantine/{name}"),
         ]
-        concurrently(spark, lambda output: write_once(*output), outputs)
+    concurrently(spark, lambda step: write_once(*step), outputs)
     return stack(verdicts)
 
 

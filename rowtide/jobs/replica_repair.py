@@ -25,7 +25,7 @@ def repair_replica(source: DataFrame, replica: DataFrame, spec: TableSpec, lake:
         stored = tx.read(spec.name)
         needed = materialize(repairs(source, stored, spec))
         if not needed.isEmpty():
-            sound = lookup(stored, needed.select(spec.key), spec.key, "left_anti")
+            sound = lookup(stored, needed.select(spec.sole_key), spec.sole_key, "left_anti")
             fixed = needed.where(F.col("remedy") != "delete").select(spec.names)
             tx.replace(spec.name, fixed.unionByName(sound))
             if not discrepancies(source, tx.read(spec.name), spec).isEmpty():

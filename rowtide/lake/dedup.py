@@ -2,7 +2,7 @@
 
 The table is its own memory, so copies are recognized however far apart they arrive, with no state
 store growing beside it. Every folder records its range of log positions. A change beyond all of
-them is new for certain; only the few others are looked for, in the folders that reach them.
+them is new for certain; the few others are looked for in narrow ranges of files sorted by lsn.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.lake.store import Transaction
+from rowtide.operators.pruning import covering_ranges, in_ranges, stretch_of
 from rowtide.operators.skew import broadcast_if_few
 from rowtide.operators.state import latest
 
@@ -25,18 +26,25 @@ def insert_unseen(
 
 def unseen(tx: Transaction, name: str, changes: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One copy of every change whose ``identity``, which includes ``lsn``, is not in the table."""
-    identity, parts = list(identity), tx.parts(name)
+    # With the lsn first, dropping copies leaves the rows in the order in which they are stored.
+    identity, parts = sorted(identity, key=lambda column: column != "lsn"), tx.parts(name)
     distinct = latest(changes, identity, "lsn")
     if not parts:
         return distinct
     distinct = tx.stage(distinct)
-    newest_lsn = max(part.lsn_range[1] for part in parts)
-    suspects = distinct.where(F.col("lsn") <= newest_lsn).select(identity)
-    low, high, count = suspects.agg(F.min("lsn"), F.max("lsn"), F.count("*")).first()
-    if not count:
+    span = min(part.lsn_range[0] for part in parts), max(part.lsn_range[1] for part in parts)
+    suspects = distinct.where(F.col("lsn").between(*span)).select(identity)
+    figures = F.min("lsn"), F.max("lsn"), F.count("*")
+    stretches = suspects.groupBy(stretch_of("lsn", *span)).agg(*figures).collect()
+    if not (count := sum(stretch[3] for stretch in stretches)):
         return distinct
-    nearby = [part for part in parts if part.lsn_range[0] <= high and low <= part.lsn_range[1]]
-    stored = tx.stored(name, nearby).where(F.col("lsn").between(low, high)).select(identity)
+    ranges = covering_ranges(stretch[1:3] for stretch in stretches)
+    nearby = [
+        part
+        for part in parts
+        if any(part.lsn_range[0] <= high and low <= part.lsn_range[1] for low, high in ranges)
+    ]
+    stored = tx.stored(name, nearby).where(in_ranges("lsn", ranges)).select(identity)
     seen = stored.join(broadcast_if_few(suspects, count), identity, "left_semi").distinct()
     fresh = distinct.join(broadcast_if_few(seen, count), identity, "left_anti")
     return fresh.select(changes.columns)
@@ -45,7 +53,7 @@ def unseen(tx: Transaction, name: str, changes: DataFrame, identity: Sequence[st
 def remember(tx: Transaction, name: str, changes: DataFrame) -> DataFrame:
     """Append changes so that :func:`unseen` finds them, and return them as read back."""
     tx.declare(name, changes.schema)
-    parts = tx.write(name, changes)
+    parts = tx.write(name, changes.sortWithinPartitions("lsn"))
     written = tx.stored(name, parts)
     low, high = written.agg(F.min("lsn"), F.max("lsn")).first()
     if low is not None:

@@ -2,7 +2,8 @@
 
 A batch of changes touches keys all over a table, so rewriting the affected files would rewrite
 nearly everything each time. A merge therefore only appends the batch. Readers settle each key,
-and small folders are folded together as they pile up.
+and small folders are folded together as they pile up. Files are sorted by key, and those of a
+large folder each cover one range of keys, so looking up a batch's keys reads little.
 """
 
 from collections.abc import Sequence
@@ -18,16 +19,26 @@ from rowtide.operators.state import latest
 MAX_PARTS = 12
 
 
-def merge(tx: Transaction, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def seed(tx: Transaction, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Create a keyed table from rows as :func:`merge` takes them; return them as stored."""
+    tx.declare(name, rows.schema, key)
+    tx.attach(name, _write_settled(tx, name, rows))
+    return tx.stored(name)
+
+
+def merge(
+    tx: Transaction, name: str, rows: DataFrame, key: Sequence[str], settled: bool = True
+) -> DataFrame:
     """Add rows that carry ``_sequence`` and ``_deleted`` to a keyed table; return them as stored.
 
     Per key the greatest sequence ever merged wins, so order and repeats of batches do not matter.
+    ``settled`` says that the rows hold no key twice.
     """
     earlier = tx.declare(name, rows.schema, key).parts
     if len(earlier) >= MAX_PARTS:
         fold(tx, name, _worth_folding(earlier))
-    written = tx.write(name, rows)
-    tx.attach(name, written)
+    written = tx.write(name, rows.sortWithinPartitions(*key))
+    tx.attach(name, [replace(part, settled=settled) for part in written])
     return tx.stored(name, written)
 
 
@@ -39,7 +50,7 @@ def upsert(
     deleted: Column | None = None,
     retract: DataFrame | None = None,
 ) -> DataFrame:
-    """Insert or replace ``rows`` by key, or delete the key where a row meets ``deleted``.
+    """Insert or replace ``rows``, one per key, or delete the key where a row meets ``deleted``.
 
     Keys in ``retract`` are deleted too, unless ``rows`` has them. This is for derived tables,
     where the last write is right. Call it once per table and transaction. Returns the rows as
@@ -53,15 +64,20 @@ def upsert(
     if retract is not None:
         markers = stamped(retract.select(*key), 2 * tx.number, F.lit(True))
         changes = changes.unionByName(markers, allowMissingColumns=True)
-    return merge(tx, name, changes, key)
+    return merge(tx, name, changes, key, settled=retract is None)
 
 
 def fold(tx: Transaction, name: str, parts: Sequence[Part] | None = None) -> None:
     """Rewrite folders of a keyed table, by default all, as one with a single row per key."""
     table = tx.table(name)
     parts = table.parts if parts is None else parts
-    written = tx.write(name, latest(tx.stored(name, parts), table.key, SEQUENCE))
-    tx.attach(name, [replace(part, settled=True) for part in written], instead_of=parts)
+    tx.attach(name, _write_settled(tx, name, tx.stored(name, parts)), instead_of=parts)
+
+
+def _write_settled(tx: Transaction, name: str, rows: DataFrame) -> list[Part]:
+    key = tx.table(name).key
+    ordered = latest(rows.repartitionByRange(*key), key, SEQUENCE).sortWithinPartitions(*key)
+    return [replace(part, settled=True) for part in tx.write(name, ordered)]
 
 
 def _worth_folding(parts: Sequence[Part]) -> list[Part]:

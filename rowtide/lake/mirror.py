@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.lake.merge import merge
+from rowtide.functions.logic import differs
+from rowtide.lake.merge import merge, seed
 from rowtide.lake.store import DELETED, SEQUENCE, Transaction
 from rowtide.model import DELETE, SNAPSHOT_POSITION, TableSpec
 from rowtide.operators.frames import stack
-from rowtide.operators.state import latest, signed_rows
+from rowtide.operators.state import latest
 
 
 def seed_rows(spec: TableSpec, snapshot: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def seed_rows(spec: TableSpec, snapshot: DataFrame) -> DataFrame:
 
 def change_rows(spec: TableSpec, changes: DataFrame, *per: str) -> DataFrame:
     """Each key's last log row, separately for the values of ``per``, as a row of a mirror."""
-    return latest(changes, [spec.key, *per], "lsn").select(
+    return latest(changes, [*spec.keys, *per], "lsn").select(
         *spec.names,
         F.col("lsn").alias("last_lsn"),
         F.col("lsn").alias(SEQUENCE),
@@ -34,7 +35,7 @@ def change_rows(spec: TableSpec, changes: DataFrame, *per: str) -> DataFrame:
 def seed_mirror(tx: Transaction, spec: TableSpec, snapshot: DataFrame) -> None:
     """Create the table from its snapshot, unless it exists."""
     if spec.name not in tx.tables:
-        merge(tx, spec.name, seed_rows(spec, snapshot), [spec.key])
+        seed(tx, spec.name, seed_rows(spec, snapshot), spec.keys)
 
 
 def merge_changes(tx: Transaction, spec: TableSpec, changes: DataFrame) -> DataFrame:
@@ -42,26 +43,26 @@ def merge_changes(tx: Transaction, spec: TableSpec, changes: DataFrame) -> DataF
 
     The log position decides, never arrival, so a late change overwrites nothing newer.
     """
-    return merge(tx, spec.name, change_rows(spec, changes), [spec.key])
+    return merge(tx, spec.name, change_rows(spec, changes), spec.keys)
 
 
 def merge_with_effects(tx: Transaction, spec: TableSpec, changes: DataFrame) -> DataFrame:
-    """Merge a batch and return the rows it removed, at ``weight`` -1, and added, at +1.
+    """Merge a batch and return each row that it altered, ``before`` and ``after``; null if absent.
 
-    The removed rows come from the table, because most changes do not carry their previous row.
-    Copies and outdated changes have no effect.
+    The former rows come from the table, because most changes do not carry them. Copies, outdated
+    changes and changes to columns that the mirror lacks have no effect.
     """
     earlier = tx.parts(spec.name)
     batch = merge_changes(tx, spec, changes)
-    touched = tx.stored_among(spec.name, batch.select(spec.key), earlier)
+    touched = tx.stored_among(spec.name, batch.select(spec.keys), earlier)
     # Every folder holds one row per key at most, so the window sees only a few for each.
     versions = stack({"stored": touched, "arrived": batch}, "origin")
     has_arrived = F.col("origin") == "arrived"
-    newest_first = Window.partitionBy(spec.key).orderBy(F.desc(SEQUENCE), has_arrived)
-    row = F.when(~F.col(DELETED), F.struct(spec.value_names))
+    newest_first = Window.partitionBy(spec.keys).orderBy(F.desc(SEQUENCE), has_arrived)
+    row = F.when(~F.col(DELETED), F.struct(spec.names))
     steps = versions.select(
-        (has_arrived & (F.row_number().over(newest_first) == 1)).alias("takes_effect"),
+        (has_arrived & (F.row_number().over(newest_first) == 1)).alias("is_newest"),
         F.lead(row).over(newest_first).alias("before"),
         row.alias("after"),
     )
-    return signed_rows(steps.where("takes_effect").drop("takes_effect"))
+    return steps.where(F.col("is_newest") & differs(steps.before, steps.after)).drop("is_newest")

@@ -47,18 +47,27 @@ class Outbox:
 
     def _unsent(self, version: Version) -> list[str]:
         owed = version.notes.get("owed", [])
-        return [folder for folder in owed if not _receipt(self.lake, _batch_name(folder)).exists()]
+        return [folder for folder in owed if not is_sent(_batch_name(folder), self.lake)]
 
 
-def send_once(records: DataFrame, topic: Topic, batch_name: str, lake: Lake) -> None:
+def send_once(
+    records: DataFrame, topic: Topic, batch_name: str, lake: Lake, file_records: int = 0
+) -> None:
     """Publish a batch, unless ``lake`` holds the receipt for one of that name."""
-    receipt = _receipt(lake, batch_name)
-    if not receipt.exists():
-        topic.publish(records, batch_name)
-        receipt.create_text("")
+    if not is_sent(batch_name, lake):
+        topic.publish(records, batch_name, file_records)
+        note_sent(batch_name, lake)
         logger.info("published %s to %s", batch_name, topic.name)
 
 
+def is_sent(batch_name: str, lake: Lake) -> bool:
+    return _receipt(lake, batch_name).exists()
+
+
+def note_sent(batch_name: str, lake: Lake) -> None:
+    _receipt(lake, batch_name).create_text("")
+
+
 def _receipt(lake: Lake, batch_name: str) -> Location:
     return lake.root / f"_sent/{batch_name}"
 

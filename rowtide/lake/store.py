@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.functions.logic import all_of
 from rowtide.functions.times import now_ms
 from rowtide.lake.schema import check_evolution
 from rowtide.operators.pruning import rows_in_ranges_of
-from rowtide.operators.skew import HotKeys, lookup
+from rowtide.operators.skew import is_few, lookup
 from rowtide.operators.state import latest
 from rowtide.sources.files import Location, write_new
 
@@ -113,8 +114,8 @@ class Version:
     ) -> DataFrame:
         """The table's rows; for a keyed table, the current row of every key.
 
-        ``where`` is a condition and ``among`` holds the wanted values of one column. Both apply
-        before a key's rows are merged, so they must only use columns that never change for it.
+        ``where`` is a condition and ``among`` holds the wanted keys, or values of one column. Both
+        apply before a key's rows are merged, so they may only use columns that never change for it.
         """
         table = self.table(name)
         rows = self.stored(name) if among is None else self.stored_among(name, among)
@@ -123,20 +124,44 @@ class Version:
         if not table.key:
             return rows
         if not table.is_settled:
-            rows = latest(rows, table.key, SEQUENCE)
+            is_whole = where is None and among is None
+            rows = self._settled(name) if is_whole else latest(rows, table.key, SEQUENCE)
         return rows.where(~F.col(DELETED)).drop(SEQUENCE, DELETED)
 
+    def _settled(self, name: str) -> DataFrame:
+        """Each key's last row. While the recent rows are few, the base folder is not shuffled."""
+        table = self.table(name)
+        *others, largest = sorted(table.parts, key=lambda part: (part.settled, part.size)) or [None]
+        if not (largest and largest.settled and is_few(self.stored(name, others).count())):
+            return latest(self.stored(name), table.key, SEQUENCE)
+
+        def against(rows: DataFrame, rivals: DataFrame, order: Column, how: str) -> DataFrame:
+            ranks = F.broadcast(rivals.select(F.struct(*table.key, SEQUENCE).alias("_rival")))
+            same_key = all_of(F.col(part).eqNullSafe(F.col("_rival")[part]) for part in table.key)
+            return rows.join(ranks, same_key & order, how)
+
+        base, recent = self.stored(name, [largest]), self.stored(name, others)
+        own, rival = F.col(SEQUENCE), F.col("_rival")[SEQUENCE]
+        # A late change can be older than the base's row. There are no more such rows than recent.
+        prevailing = against(base, recent, own >= rival, "left_semi")
+        newer = against(recent, prevailing, own <= rival, "left_anti")
+        return against(base, recent, own < rival, "left_anti").union(latest(newer, table.key, SEQUENCE))
+
     def stored_among(
         self, name: str, wanted: DataFrame, parts: Sequence[Part] | None = None
     ) -> DataFrame:
-        """The :meth:`stored` rows that have one of the distinct values in ``wanted``'s column."""
-        table, (column,) = self.table(name), wanted.columns
-        rows = self.stored(name, parts).where(F.isnotnull(column))
+        """The :meth:`stored` rows that have one of the distinct keys, or values, in ``wanted``.
+
+        Null is a key like any other, but it is no value of another column.
+        """
+        table, rows, first = self.table(name), self.stored(name, parts), wanted.columns[0]
         if table.is_large:
-            rows = rows_in_ranges_of(rows, wanted)
+            rows = rows_in_ranges_of(rows, wanted.select(first))
+        if wanted.columns != table.key:
+            return lookup(rows.where(F.isnotnull(first)), wanted, first, "left_semi").select(rows.columns)
         # A whole key occurs at most twice per folder, so there is no skew to look for.
-        hot = HotKeys() if table.key == [column] else None
-        return lookup(rows, wanted, column, "left_semi", hot).select(rows.columns)
+        same_key = all_of(F.col(part).eqNullSafe(F.col("_wanted")[part]) for part in table.key)
+        return rows.join(wanted.select(F.struct("*").alias("_wanted")), same_key, "left_semi")
 
     def stored(self, name: str, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows in all or some of the table's folders, superseded ones included."""

@@ -10,9 +10,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # Operation codes of a change: snapshot read, create, update, delete.
 READ, CREATE, UPDATE, DELETE = "r", "c", "u", "d"
@@ -55,25 +63,46 @@ class ColumnSpec:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A source table with a single-column primary key."""
+    """A source table. Its primary ``key`` is one column of any type, or several."""
 
     name: str
     columns: tuple[ColumnSpec, ...]
-    key: str = "id"
+    key: str | tuple[str, ...] = "id"
     schema: str = "public"
 
     def __post_init__(self) -> None:
-        if self.key not in self.names:
+        if not self.keys or not set(self.keys) <= set(self.names):
             raise ValueError(f"table {self.name!r} has no key column {self.key!r}")
         log_names = [name.lower() for name in self.log_schema.names]
         clashes = sorted({name for name in log_names if log_names.count(name) > 1})
         if clashes:
             raise ValueError(f"columns {clashes} would occur twice in the log of {self.name!r}")
 
+    @classmethod
+    def of(cls, name: str, columns: str, *key: str) -> TableSpec:
+        """A table without further rules, from columns like ``"code string, stock int"``."""
+        return cls(name, tuple(ColumnSpec(f.name, f.dataType) for f in StructType.fromDDL(columns)), key)
+
     @classmethod
     def from_dict(cls, entry: Mapping[str, Any]) -> TableSpec:
         """Build from a JSON object with the same members as this class."""
-        return cls(**{**entry, "columns": tuple(map(ColumnSpec.from_dict, entry["columns"]))})
+        key, columns = entry.get("key", cls.key), tuple(map(ColumnSpec.from_dict, entry["columns"]))
+        return cls(**{**entry, "columns": columns, "key": key if isinstance(key, str) else tuple(key)})
+
+    @property
+    def keys(self) -> list[str]:
+        return [self.key] if isinstance(self.key, str) else list(self.key)
+
+    @property
+    def sole_key(self) -> str:
+        """The key, for operations that can only work with one column."""
+        if len(self.keys) > 1:
+            raise ValueError(f"this needs a key of one column, but {self.name!r} has {self.keys}")
+        return self.keys[0]
+
+    @property
+    def has_integer_key(self) -> bool:
+        return len(self.keys) == 1 and isinstance(self.column(self.sole_key).type, IntegralType)
 
     @property
     def names(self) -> list[str]:
@@ -82,7 +111,7 @@ class TableSpec:
     @property
     def values(self) -> list[ColumnSpec]:
         """All columns but the key."""
-        return [column for column in self.columns if column.name != self.key]
+        return [column for column in self.columns if column.name not in self.keys]
 
     @property
     def value_names(self) -> list[str]:
@@ -91,7 +120,7 @@ class TableSpec:
     @property
     def unique_names(self) -> list[str]:
         """The key, then every other column that allows no value twice."""
-        return [self.key, *(column.name for column in self.values if column.unique)]
+        return [self.sole_key, *(column.name for column in self.values if column.unique)]
 
     @property
     def foreign_keys(self) -> list[ColumnSpec]:
@@ -102,7 +131,8 @@ class TableSpec:
 
     def only(self, *names: str) -> TableSpec:
         """The same table cut down to its key and the named columns."""
-        return replace(self, columns=tuple(c for c in self.columns if c.name in (self.key, *names)))
+        kept = (*self.keys, *names)
+        return replace(self, columns=tuple(column for column in self.columns if column.name in kept))
 
     @property
     def row_schema(self) -> StructType:
@@ -119,7 +149,7 @@ class TableSpec:
         return StructType(
             [
                 StructField("lsn", LongType()),
-                StructField(self.key, self.column(self.key).type),
+                *(StructField(name, self.column(name).type) for name in self.keys),
                 StructField("op", StringType()),
                 StructField("tx_id", LongType()),
                 StructField("ts_ms", LongType()),
@@ -151,14 +181,19 @@ def snapshot_changes(rows: DataFrame, spec: TableSpec, taken_ms: int | None) ->
 class TableHistory:
     """A table's snapshot and the log of its later changes.
 
-    The log may be in any order and may repeat changes. Streaming jobs take it as a stream.
+    The log may be in any order and may repeat changes. Streaming jobs take it as a stream. The
+    capture also takes a table that has no snapshot, or no log.
     """
 
     spec: TableSpec
-    snapshot: DataFrame
-    log: DataFrame
+    snapshot: DataFrame | None
+    log: DataFrame | None
     snapshot_ms: int | None = None
 
+    @property
+    def spark(self) -> SparkSession:
+        return (self.snapshot if self.log is None else self.log).sparkSession
+
     def where(self, condition: Column) -> TableHistory:
         """The history as if only the log rows that meet ``condition`` had happened."""
         return replace(self, log=self.log.where(condition))

@@ -55,7 +55,7 @@ class Dump(NamedTuple):
     def rules(self) -> Iterator[Rule]:
         """The rules that each line must meet by itself. A null key is one still to be assigned."""
         for column in self.spec.columns:
-            name, needed = column.name, column.required and column.name != self.spec.key
+            name, needed = column.name, column.required and column.name != self.spec.sole_key
             if name not in self.lines.columns:
                 if needed and not column.default_now:
                     yield Rule(name, NOT_NULL, F.lit(True))
@@ -110,7 +110,7 @@ def repeated_values(dump: Dump) -> DataFrame:
 def orphans(dump: Dump, foreign_key: str, parent: Dump) -> DataFrame:
     """Lines whose non-null foreign key is the key of no line of ``parent``."""
     children = dump.lines.select("line_no", F.col(foreign_key).alias("missing_id")).dropna()
-    known = parent.lines.select(F.col(parent.spec.key).alias("missing_id")).distinct()
+    known = parent.lines.select(F.col(parent.spec.sole_key).alias("missing_id")).distinct()
     return lookup(children, known, "missing_id", "left_anti").select(
         "line_no", F.lit(foreign_key).alias("column_name"), "missing_id"
     )
@@ -119,7 +119,7 @@ def orphans(dump: Dump, foreign_key: str, parent: Dump) -> DataFrame:
 def count_orphans(dump: Dump, foreign_key: str, parent: Dump) -> DataFrame:
     """How many lines :func:`orphans` would list, as ``failed``, joining each value only once."""
     uses = dump.lines.where(F.isnotnull(foreign_key)).groupBy(foreign_key).count()
-    known = parent.lines.select(F.col(parent.spec.key).alias(foreign_key)).distinct()
+    known = parent.lines.select(F.col(parent.spec.sole_key).alias(foreign_key)).distinct()
     return uses.join(known, foreign_key, "left_anti").agg(or_zero(F.sum("count")).alias("failed"))
 
 

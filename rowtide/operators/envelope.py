@@ -22,11 +22,17 @@ def before_image(spec: TableSpec) -> Column:
     """The previous row if the source sent it, else just the key for a delete, else null."""
 
     def previous(name: str) -> Column:
-        return F.col(name) if name == spec.key else F.when(F.col("has_old"), F.col(old(name)))
+        return F.col(name) if name in spec.keys else F.when(F.col("has_old"), F.col(old(name)))
 
     return F.when(F.col("has_old") | (F.col("op") == DELETE), encode_image(spec, previous))
 
 
+def content_hash(spec: TableSpec) -> Column:
+    """What tells a copy of a change from another change with the same key and lsn."""
+    # A hash skips nulls, so it would not tell which column a value is in.
+    return F.xxhash64("op", *spec.value_names, *map(F.isnull, spec.value_names))
+
+
 def encode_events(
     changes: DataFrame, spec: TableSpec, database: str = Settings.database, snapshot: bool = False
 ) -> DataFrame:
@@ -50,7 +56,7 @@ def encode_events(
     )
     return changes.select(
         F.lit(spec.name).alias("table_name"),
-        F.col(spec.key).try_cast("bigint").alias("id"),
+        _numeric_id(spec),
         "lsn",
         "op",
         json_with_nulls(event).alias("body"),
@@ -62,7 +68,7 @@ def multiplex(changes: Iterable[tuple[TableSpec, DataFrame]]) -> DataFrame:
     return union_all(
         rows.select(
             F.lit(spec.name).alias("table_name"),
-            F.col(spec.key).try_cast("bigint").alias("id"),
+            _numeric_id(spec),
             "op",
             "lsn",
             json_with_nulls(before_image(spec)).alias("before_json"),
@@ -90,19 +96,24 @@ def with_typed_image(events: DataFrame, spec: TableSpec, side: str = "after") ->
 def typed_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     """One table's events out of a mixed feed, with both images restored to column types."""
     typed = with_typed_image(with_typed_image(table_events(records, spec), spec), spec, "before")
-    header = ["record_id", F.col("id").alias(spec.key), "op", "lsn", "ts_ms"]
+    header = ["record_id", *spec.keys, "op", "lsn", "ts_ms"]
     return typed.select(*header, *spec.value_names, *map(old, spec.value_names))
 
 
 def rows_after_events(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """A table's current rows from typed events that include its snapshot reads."""
     tie_breakers = ["record_id"] if "record_id" in changes.columns else []
-    last = latest(changes, [spec.key], *event_order(), *tie_breakers)
+    last = latest(changes, spec.keys, *event_order(), *tie_breakers)
     return last.where(F.col("op") != DELETE).select(spec.names)
 
 
 def rows_from_feed(records: DataFrame, spec: TableSpec) -> DataFrame:
     """A table's current rows from a raw feed that includes its snapshot reads."""
     typed = with_typed_image(table_events(records, spec), spec)
-    header = ["record_id", "lsn", "op", F.col("id").alias(spec.key)]
+    header = ["record_id", "lsn", "op", *spec.keys]
     return rows_after_events(typed.select(*header, *spec.value_names), spec)
+
+
+def _numeric_id(spec: TableSpec) -> Column:
+    """The key as ``id`` if it is one integer. Any other key is found in the images alone."""
+    return (F.col(spec.sole_key) if spec.has_integer_key else F.lit(None)).cast("bigint").alias("id")

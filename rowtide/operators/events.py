@@ -10,7 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions import json_text
 from rowtide.functions import json_values as js
+from rowtide.functions.codec import decode
+from rowtide.functions.logic import all_of
 from rowtide.functions.names import is_allowed
 from rowtide.model import DELETE, OPERATIONS, READ, TableSpec
 from rowtide.operators.frames import compute_once
@@ -112,9 +115,23 @@ def may_mention(text: str) -> Column:
     return F.col("body").contains(f'"{text}"') | F.col("body").contains("\\")
 
 
+def key_of(spec: TableSpec) -> Column:
+    """The changed row's key as a struct of the table's types; null unless every part fits."""
+    row = changed_row(spec.keys)
+    parts = [decode(row[name], spec.column(name).type).alias(name) for name in spec.keys]
+    return F.when(all_of(part.isNotNull() for part in parts), F.struct(parts))
+
+
 def table_events(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """The change events of one table, whose schema and name must match exactly."""
-    return change_events(records.where(may_mention(spec.name)), spec.key).where(is_of(spec))
+    """The change events of one table, with its key columns. Schema and name must match exactly."""
+    suspects = records.where(may_mention(spec.name))
+    if spec.has_integer_key:
+        own = change_events(suspects, spec.sole_key).where(is_of(spec))
+        return own.withColumnRenamed("id", spec.sole_key)
+    header = with_header(parse(suspects), "schema_name", "table_name", "op", "lsn", "ts_ms")
+    own = compute_once(header.where(is_of(spec) & has_operation() & has_source()), _key=key_of(spec))
+    keyed = own.where(F.isnotnull("_key"))
+    return keyed.withColumns({name: F.col("_key")[name] for name in spec.keys}).drop("_key")
 
 
 def event_order() -> list[Column]:
@@ -143,8 +160,19 @@ def compact_body() -> Column:
     variant, and leaves their members in order.
     """
     body, event = F.col("body"), F.col("event")
-    is_compact = event.isNotNull() & (F.get_json_object(body, "$") == body)
-    return F.when(is_compact, body).otherwise(js.compact_json(event))
+    return (
+        F.when(event.isNull(), "null")
+        .when(F.get_json_object(body, "$") == body, body)
+        .when(json_text.may_be_altered(body), json_text.leading_value(body))
+        .otherwise(F.to_json(event))
+    )
+
+
+def image_json(side: str) -> Column:
+    """A parsed record's ``before`` or ``after`` member as compact JSON; null if it is missing."""
+    body, value = F.col("body"), image(side)
+    needs_care = ~js.is_absent(value) & json_text.may_be_altered(body)
+    return F.when(needs_care, json_text.member_value(body, side)).otherwise(F.to_json(value))
 
 
 def classify_json(records: DataFrame) -> DataFrame:
@@ -171,22 +199,31 @@ def with_labels(records: DataFrame) -> DataFrame:
 def simplify(records: DataFrame, clock_ms: int | None = None) -> DataFrame:
     """Add ``simplified``: an event's operation, table, time of processing and row images.
 
-    It is null if the body does not parse. An image that is JSON null stays so, while a missing
-    one is SQL null and is left out when the struct is written as JSON.
+    It is null if the body does not parse. Images are JSON text, so one that is JSON null stays
+    so, while a missing one is SQL null.
     """
     clock = F.unix_millis(F.current_timestamp()) if clock_ms is None else F.lit(clock_ms)
     simplified = F.struct(
         "operation",
         F.col("table_name").alias("table"),
         clock.cast("bigint").alias("timestamp"),
-        *(image(side).alias(side) for side in _SIDES),
+        *(image_json(side).alias(side) for side in _SIDES),
     )
     return with_labels(records).withColumn("simplified", F.when(F.isnotnull("event"), simplified))
 
 
+def simplified_line() -> Column:
+    """``simplified`` as one line of JSON without missing images; the text ``null`` if it is null."""
+    event = F.col("simplified")
+    labels = F.to_json(event.dropFields(*_SIDES))
+    present = (F.concat(F.lit(f'"{side}":'), event[side]) for side in _SIDES)
+    members = F.concat_ws(",", F.rtrim(labels, F.lit("}")), *present)
+    return F.when(event.isNull(), "null").otherwise(F.concat(members, F.lit("}")))
+
+
 def images(records: DataFrame, side: str) -> DataFrame:
     """The ``before`` or ``after`` member of every record as JSON; null where it is missing."""
-    return parse(records).select("record_id", F.to_json(image(side)).alias(f"{side}_json"))
+    return parse(records).select("record_id", image_json(side).alias(f"{side}_json"))
 
 
 def image_fields(records: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def numbered_versions(table: TableHistory) -> DataFrame:
     columns = ["op", "lsn", "ts_ms", *spec.value_names]
     order, rows = _in_order(table, columns)
     return order.scan(rows, earlier=sum_before(F.lit(1)), next=following("position")).select(
-        spec.key,
+        spec.sole_key,
         (F.col("earlier") + 1).alias("version_no"),
         *columns,
         F.isnull("next").alias("is_latest"),
@@ -50,7 +50,7 @@ def rebuild_before_images(table: TableHistory) -> DataFrame:
     same = all_of(F.col("before")[name].eqNullSafe(F.col(old(name))) for name in spec.value_names)
     return _with_before(table, ["has_old", *sent]).select(
         F.col("position").alias("lsn"),
-        spec.key,
+        spec.sole_key,
         "op",
         had_row.alias("had_row"),
         *image_columns("before", spec, as_old=True),
@@ -76,12 +76,12 @@ def changed_columns(table: TableHistory) -> DataFrame:
         )
 
     changes = _with_before(table, ["tx_id", "ts_ms", "has_old", *map(old, spec.value_names)])
-    header = [spec.key, F.col("position").alias("lsn"), "tx_id", "ts_ms"]
+    header = [spec.sole_key, F.col("position").alias("lsn"), "tx_id", "ts_ms"]
     return (
         changes.where((F.col("op") == UPDATE) & (F.col("has_old") | F.isnotnull("before")))
         .select(*header, F.inline(F.array([entry(column) for column in spec.values])))
         .where(differs(F.col("old_value"), F.col("new_value")))
-        .select(spec.key, "lsn", "column_name", "tx_id", "ts_ms", "old_value", "new_value")
+        .select(spec.sole_key, "lsn", "column_name", "tx_id", "ts_ms", "old_value", "new_value")
     )
 
 
@@ -102,7 +102,7 @@ def sequence_problems(table: TableHistory) -> DataFrame:
         order.scan(rows, earlier=previous("op", "position"))
         .where(_is_change() & problem.isNotNull())
         .select(
-            table.spec.key,
+            table.spec.sole_key,
             F.col("position").alias("lsn"),
             problem.alias("problem"),
             _lsn_at(F.col("earlier.position")).alias("previous_lsn"),
@@ -124,7 +124,7 @@ def periods(table: TableHistory, tracked: Sequence[str]) -> DataFrame:
         turns, earlier_periods=sum_before(exists.cast("int")), end=following("lsn", "ts_ms", state)
     )
     return numbered.where(exists).select(
-        table.spec.key,
+        table.spec.sole_key,
         (F.col("earlier_periods") + 1).alias("version_no"),
         *tracked,
         F.col("lsn").alias("from_lsn"),
@@ -174,7 +174,7 @@ def join_as_of(
     """
     version = F.struct(*columns, _lsn_at(F.col("position")).alias("lsn"))
     versions = parent.rows().select(
-        F.col(parent.spec.key).alias("_key"),
+        F.col(parent.spec.sole_key).alias("_key"),
         "position",
         F.lit(0).alias("_side"),
         # The outer struct keeps a delete from being skipped as a missing value.
@@ -203,7 +203,7 @@ def daily_effects(table: TableHistory, day: Column, columns: Sequence[str]) -> D
     The snapshot counts as the null day. A day whose changes are all older in the log than those
     of an earlier day has no effect. A key has at most one row per day left when it is windowed.
     """
-    key = table.spec.key
+    key = table.spec.sole_key
     rows = table.rows().select(
         key, F.when(_is_change(), day).alias("day"), "position", row_image(columns).alias("after")
     )
@@ -218,7 +218,7 @@ def daily_effects(table: TableHistory, day: Column, columns: Sequence[str]) -> D
 
 def largest_transaction(log: DataFrame, spec: TableSpec) -> int | None:
     """The transaction that touched the most rows, the lowest on a tie; None for an empty log."""
-    sizes = log.groupBy("tx_id").agg(F.count_distinct(spec.key).alias("rows"))
+    sizes = log.groupBy("tx_id").agg(F.count_distinct(spec.sole_key).alias("rows"))
     largest = sizes.orderBy(F.desc("rows"), "tx_id").first()
     return largest["tx_id"] if largest else None
 
@@ -232,16 +232,16 @@ def undo_transaction(table: TableHistory, tx_id: int | None) -> DataFrame:
     spec = table.spec
     undone = F.lit(tx_id).cast("bigint")
     own = table.log.where(F.col("tx_id") == undone)
-    touched = own.groupBy(spec.key).agg(F.min("lsn").alias("_first"))
-    rows = lookup(table.rows(), touched, spec.key, "inner", hot_keys(table.log, spec.key))
+    touched = own.groupBy(spec.sole_key).agg(F.min("lsn").alias("_first"))
+    rows = lookup(table.rows(), touched, spec.sole_key, "inner", hot_keys(table.log, spec.sole_key))
     position, first = F.col("position"), F.col("_first")
-    verdicts = rows.groupBy(spec.key).agg(
+    verdicts = rows.groupBy(spec.sole_key).agg(
         F.max_by(row_image(spec.value_names), F.when(position < first, position)).alias("prior"),
         F.bool_or((position > first) & (F.col("tx_id") != undone)).alias("changed_since"),
     )
     remedy = F.when(F.col("changed_since"), "conflict").when(F.isnull("prior"), "remove")
     return verdicts.select(
-        spec.key,
+        spec.sole_key,
         undone.alias("tx_id"),
         remedy.otherwise("restore").alias("remedy"),
         *image_columns("prior", spec),
@@ -254,7 +254,7 @@ def sample_histories(log: DataFrame, spec: TableSpec, share: float, seed: int =
     The choice depends on the key and the seed alone, so it is the same on every run and stays the
     same as the log grows.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), spec.key), F.lit(2**32)) / 2**32
+    draw = F.pmod(F.xxhash64(F.lit(seed), spec.sole_key), F.lit(2**32)) / 2**32
     return log.where(draw < share).distinct()
 
 
@@ -268,7 +268,7 @@ def _lsn_at(position: Column) -> Column:
 
 def _in_order(table: TableHistory, columns: Sequence[str]) -> tuple[KeyOrder, DataFrame]:
     """The distinct rows of the history, cut down to ``columns``, and the order to scan them in."""
-    key = table.spec.key
+    key = table.spec.sole_key
     positions = table.log.select(key, F.col("lsn").alias("position"))
     order = KeyOrder.measure(positions, [key], ["position"])
     return order, order.distinct(table.rows().select(key, "position", *columns))

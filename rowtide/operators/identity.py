@@ -18,7 +18,7 @@ def key_changes(log: DataFrame, spec: TableSpec) -> DataFrame:
     op = F.col("op")
 
     def only_key(code: str) -> Column:
-        key = F.when(op == code, F.col(spec.key))
+        key = F.when(op == code, F.col(spec.sole_key))
         return F.when(F.min(key) == F.max(key), F.min(key))
 
     by_position = log.groupBy("lsn").agg(
@@ -36,10 +36,10 @@ def key_lineage(log: DataFrame, spec: TableSpec) -> DataFrame:
     of log positions, not keys, so one that returns to an earlier key still ends.
     """
     moves = key_changes(log, spec).withColumn("_key", F.col("new_id"))
-    deletes = log.where(F.col("op") == DELETE).select(F.col(spec.key).alias("_key"), "lsn")
+    deletes = log.where(F.col("op") == DELETE).select(F.col(spec.sole_key).alias("_key"), "lsn")
     comings_and_goings = log.where(F.col("op").isin(CREATE, DELETE))
     order = KeyOrder.measure(
-        comings_and_goings.select(F.col(spec.key).alias("_key"), "lsn"), ["_key"], ["lsn"]
+        comings_and_goings.select(F.col(spec.sole_key).alias("_key"), "lsn"), ["_key"], ["lsn"]
     )
     sequence = order.distinct(moves.unionByName(deletes, allowMissingColumns=True))
     delete_lsn = F.when(F.isnull("new_id"), F.col("lsn"))
@@ -56,8 +56,8 @@ def key_lineage(log: DataFrame, spec: TableSpec) -> DataFrame:
 
 def erased_keys(log: DataFrame, spec: TableSpec) -> DataFrame:
     """Keys whose row is gone for good: deleted, or moved to a key whose row is gone for good."""
-    gone = latest(log, [spec.key], "lsn").where(F.col("op") == DELETE).select(spec.key, "lsn")
-    endings = gone.withColumnRenamed(spec.key, "old_id").join(
+    gone = latest(log, [spec.sole_key], "lsn").where(F.col("op") == DELETE).select(spec.sole_key, "lsn")
+    endings = gone.withColumnRenamed(spec.sole_key, "old_id").join(
         key_changes(log, spec), ["lsn", "old_id"], "left"
     )
     links = endings.select(
@@ -65,7 +65,7 @@ def erased_keys(log: DataFrame, spec: TableSpec) -> DataFrame:
         F.col("new_id").alias("next"),
         F.isnull("new_id").alias("outcome"),
     )
-    return follow_chains(links).where("outcome").select(F.col("node").alias(spec.key))
+    return follow_chains(links).where("outcome").select(F.col("node").alias(spec.sole_key))
 
 
 def purge_erased(table: TableHistory, personal: Sequence[str]) -> DataFrame:
@@ -75,7 +75,7 @@ def purge_erased(table: TableHistory, personal: Sequence[str]) -> DataFrame:
         table.log.distinct()
     )
     erased = erased_keys(table.log, spec).withColumn("erased", F.lit(True))
-    marked = lookup(rows, erased, spec.key, hot=hot_keys(table.log, spec.key))
+    marked = lookup(rows, erased, spec.sole_key, hot=hot_keys(table.log, spec.sole_key))
     blanked = {
         name: F.when(F.isnull("erased"), F.col(name)) for name in [*personal, *map(old, personal)]
     }
@@ -88,7 +88,7 @@ def identity_groups(table: TableHistory, link: Column) -> DataFrame:
     Keys are tied to the least key of each value rather than to each other, so a value that very
     many rows share adds one edge per row and no pairs.
     """
-    key = table.spec.key
+    key = table.spec.sole_key
     sightings = table.rows().select(F.col(key).alias("node"), link.alias("link"))
     linked = sightings.where(F.isnotnull("link"))
     shared = (

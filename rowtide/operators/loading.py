@@ -1,63 +1,86 @@
 """Deciding which lines of a dump a database would accept, and under which keys."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.logic import first_match
-from rowtide.operators.constraints import LENGTH, NOT_NULL, NUMBER, Dump, orphans
+from rowtide.functions.numbers import or_zero
+from rowtide.operators.constraints import LENGTH, NOT_NULL, NUMBER, Dump
+from rowtide.operators.frames import stack
 from rowtide.operators.ordered import number_rows
+from rowtide.operators.skew import is_few, lookup
+from rowtide.session import materialize
 
 LOADED = "loaded"
 _VERDICTS = {NOT_NULL: "null_value", LENGTH: "too_long", NUMBER: "bad_number"}
 
 
+class Extent(NamedTuple):
+    """How many lines a dump has, how many of them lack a key, and its greatest key or 0."""
+
+    lines: int = 0
+    keyless: int = 0
+    last_key: int = 0
+
+
+def measure_dumps(dumps: Sequence[Dump]) -> dict[str, Extent]:
+    """The extent of each dump by its table's name, from one pass over their keys."""
+    keys = stack({spec.name: lines.select(F.col(spec.sole_key).alias("key")) for spec, lines in dumps})
+    figures = F.count("*"), F.count_if(F.isnull("key")), or_zero(F.max("key"))
+    found = {name: Extent(*row) for name, *row in keys.groupBy("table_name").agg(*figures).collect()}
+    return {dump.spec.name: Extent() for dump in dumps} | found
+
+
 def greatest_key(rows: DataFrame, key: str) -> int:
     """Where the table's sequence stands: its greatest key, or 0 if it has none."""
     greatest = rows.agg(F.max(key)).first()[0]
     return 0 if greatest is None else greatest
 
 
-def assign_serial_keys(lines: DataFrame, key: str) -> DataFrame:
+def assign_serial_keys(lines: DataFrame, key: str, extent: Extent | None = None) -> DataFrame:
     """Fill null keys, in line order, with the numbers that follow the greatest given key.
 
     ``assigned`` marks those lines. Lines that have a key are not shuffled.
     """
-    numbered = number_rows(lines.where(F.isnull(key)), "line_no", key, greatest_key(lines, key))
+    last_key, keyless = (extent.last_key, extent.keyless) if extent else (greatest_key(lines, key), None)
+    numbered = number_rows(lines.where(F.isnull(key)), "line_no", key, last_key, keyless)
     given = lines.where(F.isnotnull(key)).withColumn("assigned", F.lit(False))
     return given.unionByName(numbered.withColumn("assigned", F.lit(True)))
 
 
-def judge_lines(dump: Dump) -> DataFrame:
+def judge_lines(dump: Dump, parents: Mapping[str, Dump], extents: Mapping[str, Extent]) -> DataFrame:
     """Give every line its key and a ``verdict``, which is ``loaded`` or the first fault found.
 
     The faults are ``null_value``, ``too_long`` and ``bad_number``; then ``duplicate_<column>`` if
-    an earlier line without those has the same key or unique value. Assigned keys are new, so they
-    repeat nothing.
+    an earlier line without those has the same key or unique value; then ``missing_parent`` if the
+    line points to no line of ``parents``. Assigned keys are new, so they repeat nothing.
+
+    Faults are looked for in single columns, and only the values at fault are joined to the lines.
     """
-    spec = dump.spec
+    spec, extent = dump.spec, extents[dump.spec.name]
     faults = [(broken, _VERDICTS[kind]) for kind, broken in dump.breaks().items()]
     sound = dump.lines.where(first_match(faults).isNull())
-    keyed = lines = assign_serial_keys(dump.lines, spec.key)
+    keyed = lines = assign_serial_keys(dump.lines, spec.sole_key, extent)
     for name in spec.unique_names:
-        # Each value's first line is joined back by its number, which is unique, so a value that
-        # many lines share never gathers them in one task.
-        firsts = sound.groupBy(name).agg(F.min("line_no").alias("line_no"))
-        is_first = f"_first_{name}"
-        lines = lines.join(firsts.select("line_no", F.lit(True).alias(is_first)), "line_no", "left")
-        is_given = ~F.col("assigned") if name == spec.key else F.isnotnull(name)
-        faults.append((is_given & F.isnull(is_first), f"duplicate_{name}"))
+        first = F.when(F.count("*") > 1, F.min("line_no")).alias(f"_first_{name}")
+        lines = _marked(lines, sound.groupBy(name).agg(first).dropna(), extent.lines // 2)
+        faults.append((F.col("line_no") > F.col(f"_first_{name}"), f"duplicate_{name}"))
+    for name, parent in ((column.name, parents[column.parent]) for column in spec.foreign_keys):
+        known = parent.lines.select(F.col(parent.spec.sole_key).alias(name))
+        missing = sound.select(name).dropna().distinct().join(known, name, "left_anti")
+        lines = _marked(lines, missing.withColumn(f"_missing_{name}", F.lit(True)), extent.lines)
+        faults.append((F.col(f"_missing_{name}"), "missing_parent"))
     verdict = F.coalesce(first_match(faults), F.lit(LOADED))
     return lines.select(*keyed.columns, verdict.alias("verdict"))
 
 
-def reject_orphans(judged: DataFrame, dump: Dump, parents: Mapping[str, Dump]) -> DataFrame:
-    """Turn ``loaded`` into ``missing_parent`` where a line points to no line of ``parents``."""
-    for column in dump.spec.foreign_keys:
-        missing = orphans(dump, column.name, parents[column.parent]).select("line_no", "missing_id")
-        is_orphan = (F.col("verdict") == LOADED) & F.isnotnull("missing_id")
-        verdict = F.when(is_orphan, "missing_parent").otherwise(F.col("verdict"))
-        marked = judged.join(missing, "line_no", "left")
-        judged = marked.withColumn("verdict", verdict).drop("missing_id")
-    return judged
+def _marked(lines: DataFrame, faulty: DataFrame, bound: int) -> DataFrame:
+    """Join at most ``bound`` distinct values to the lines, which stay in place if they are few."""
+    if not is_few(bound):
+        faulty = materialize(faulty)
+        bound = faulty.count()
+    name = faulty.columns[0]
+    return lines.join(F.broadcast(faulty), name, "left") if is_few(bound) else lookup(lines, faulty, name)

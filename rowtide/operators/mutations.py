@@ -35,8 +35,8 @@ def insert_rows(existing: DataFrame, new: Dump, clock: datetime) -> DataFrame:
         free = firsts.join(existing.select(name).distinct(), name, "left_anti")
         nullable = not spec.column(name).required
         accepted = free.unionByName(accepted.where(F.isnull(name))) if nullable else free
-    last_key = greatest_key(existing, spec.key)
-    keyed = Dump(spec, number_rows(materialize(accepted), "line_no", spec.key, last_key))
+    last_key = greatest_key(existing, spec.sole_key)
+    keyed = Dump(spec, number_rows(materialize(accepted), "line_no", spec.sole_key, last_key))
     return keyed.lines.select("line_no", F.lit(CREATE).alias("op"), *keyed.declared_columns(clock))
 
 
@@ -52,7 +52,7 @@ def update_rows(
     if unknown:
         raise ValueError(f"{unknown} are not value columns of {spec.name!r}")
     changes = rows.where(condition).select(
-        spec.key,
+        spec.sole_key,
         F.lit(UPDATE).alias("op"),
         *(assignments.get(c.name, F.col(c.name)).cast(c.type).alias(c.name) for c in spec.values),
         *_as_previous(spec),
@@ -80,13 +80,13 @@ def delete_rows(
         found = []
         for column in (c for c in spec.foreign_keys if c.parent in doomed):
             parent, parent_rows = doomed[column.parent]
-            keys = parent_rows.select(F.col(parent.key).alias(column.name))
+            keys = parent_rows.select(F.col(parent.sole_key).alias(column.name))
             children = rows.where(F.isnotnull(column.name))
             found.append(lookup(children, keys, column.name, "left_semi"))
         if found:
             doomed[spec.name] = (spec, union_all(found).distinct() if found[1:] else found[0])
     return {
-        name: rows.select(spec.key, F.lit(DELETE).alias("op"), *_as_previous(spec))
+        name: rows.select(spec.sole_key, F.lit(DELETE).alias("op"), *_as_previous(spec))
         for name, (spec, rows) in doomed.items()
     }
 

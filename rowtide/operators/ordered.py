@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtide.functions.numbers import or_zero
-from rowtide.operators.skew import HotKeys, broadcast_if_few, hot_keys, piece_count
+from rowtide.operators.skew import HotKeys, broadcast_if_few, hot_keys, is_burden, piece_count
 
 SEGMENT = "_segment"
 SAMPLES_PER_SEGMENT = 32
@@ -164,15 +164,19 @@ class KeyOrder:
         return summaries.select(*self.keys, SEGMENT, F.struct(carried).alias("_carried"))
 
 
-def number_rows(frame: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    frame: DataFrame, order: str, name: str, after: int = 0, count: int | None = None
+) -> DataFrame:
     """Set column ``name`` to the consecutive numbers following ``after``, by a unique ``order``.
 
     The rows are numbered segment by segment, each starting where the sizes of the earlier ones
-    say. ``frame`` is read several times, so materialize it first if it is costly.
+    say. ``frame`` is read several times, so materialize it first if it is costly, and pass its
+    ``count`` if that is known.
     """
-    cuts = _cut_points(frame, [order], frame.count())
+    count = frame.count() if count is None else count
+    cuts = _cut_points(frame, [order], count) if is_burden(count) else []
     segmented = frame.withColumn(SEGMENT, _segment_of([order], cuts))
-    sizes = dict(segmented.groupBy(SEGMENT).count().collect())
+    sizes = dict(segmented.groupBy(SEGMENT).count().collect()) if cuts else {}
     starts = list(accumulate((sizes.get(n, 0) for n in range(len(cuts))), initial=after))
     start = F.get(_array_literal(starts, "bigint"), F.col(SEGMENT))
     within = F.row_number().over(Window.partitionBy(SEGMENT).orderBy(order))

@@ -1,32 +1,56 @@
 """Reading only the part of a large table that a batch can concern."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from rowtide.functions.logic import any_of
 from rowtide.operators.skew import is_few
 
-KEY_RANGES = 32
+KEY_RANGES = 256
+# The ranges are put together from at most this many keys, or stretches of keys.
+STRETCHES = 4096
+
+Range = tuple[int, int]
 
 
 def rows_in_ranges_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Narrow ``rows`` down to a few ranges that hold every value in the one column of ``keys``.
 
     A join tells the scan nothing, whereas by this filter it skips the row groups and pages that
-    lie outside. That is most of them when keys are serial and changes favour recent rows. Keys
-    that are not integers narrow nothing down.
+    lie outside. In files sorted by the column, a few scattered keys cost one page each. Nulls
+    stay, and keys that are not integers narrow nothing down.
     """
     (field,) = keys.schema
     if not isinstance(field.dataType, IntegralType):
         return rows
-    key = F.col(field.name)
-    low, high = keys.agg(F.min(key), F.max(key)).first()
-    if low is None:
-        return rows.limit(0)
-    stretch = F.call_function("div", key, F.lit((high - low) // KEY_RANGES + 1))
-    ranges = keys.dropna().groupBy(stretch).agg(F.min(key), F.max(key)).collect()
-    return rows.where(any_of(key.between(first, last) for _, first, last in ranges))
+    key, known = F.col(field.name), keys.dropna()
+    stretches = [(value, value) for (value,) in known.take(STRETCHES + 1)]
+    if len(stretches) > STRETCHES:
+        stretch = stretch_of(field.name, *known.agg(F.min(key), F.max(key)).first())
+        stretches = [row[1:] for row in known.groupBy(stretch).agg(F.min(key), F.max(key)).collect()]
+    return rows.where(in_ranges(field.name, covering_ranges(stretches)) | key.isNull())
+
+
+def stretch_of(name: str, low: int, high: int) -> Column:
+    """In which of at most ``STRETCHES`` equal parts of a span a column's value lies."""
+    return F.call_function("div", F.col(name), F.lit((high - low) // STRETCHES + 1))
+
+
+def covering_ranges(stretches: Iterable[Range]) -> list[Range]:
+    """At most ``KEY_RANGES`` ranges that cover disjoint stretches and leave out the widest gaps."""
+    ordered = sorted(set(stretches))
+    by_gap = sorted(range(1, len(ordered)), key=lambda at: ordered[at - 1][1] - ordered[at][0])
+    cuts = sorted({0, *by_gap[: KEY_RANGES - 1], len(ordered)})
+    return [(ordered[first][0], ordered[end - 1][1]) for first, end in pairwise(cuts)]
+
+
+def in_ranges(name: str, ranges: Sequence[Range]) -> Column:
+    # The parser arranges a long chain of alternatives as a balanced tree, which operators do not.
+    tests = (f"(`{name}` >= {low} AND `{name}` <= {high})" for low, high in ranges)
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def rows_named_by(rows: DataFrame, keys: DataFrame, key_bound: int) -> DataFrame:

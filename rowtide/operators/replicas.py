@@ -26,7 +26,7 @@ def discrepancies(source: DataFrame, replica: DataFrame, spec: TableSpec) -> Dat
         some_null = value.isNotNull() & (copy["filled"] < F.col("replica_rows"))
         return differs(copy["least"], value) | differs(copy["greatest"], value) | some_null
 
-    copies = replica.groupBy(spec.key).agg(
+    copies = replica.groupBy(spec.sole_key).agg(
         F.count("*").alias("replica_rows"),
         *(bounds(name).alias(f"_copy_{name}") for name in spec.value_names),
     )
@@ -42,11 +42,11 @@ def discrepancies(source: DataFrame, replica: DataFrame, spec: TableSpec) -> Dat
         ]
     )
     return (
-        originals.join(copies, spec.key, "full")
+        originals.join(copies, spec.sole_key, "full")
         .withColumn("differing", F.when(in_both, differing))
         .where(problem.isNotNull())
         .select(
-            spec.key,
+            spec.sole_key,
             problem.alias("problem"),
             or_zero("replica_rows").alias("replica_rows"),
             "differing",
@@ -60,7 +60,7 @@ def repairs(source: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame
     problem = F.col("problem")
     remedy = F.when(problem == "missing", "insert").when(problem == "extra", "delete")
     return discrepancies(source, replica, spec).select(
-        spec.key,
+        spec.sole_key,
         remedy.otherwise("replace").alias("remedy"),
         *spec.value_names,
         F.col("replica_rows").alias("removed_rows"),

@@ -19,7 +19,9 @@ from rowtide.shop import CUSTOMERS
 REJECTED, NO_MATCH = "rejected", "no_match"
 
 
-def run_requests(customers: DataFrame, requests: DataFrame, last_id: int) -> DataFrame:
+def run_requests(
+    customers: DataFrame, requests: DataFrame, last_id: int, insert_count: int | None = None
+) -> DataFrame:
     """The ``outcome`` of every request, and the customer ``before`` and ``after`` it.
 
     The outcome is ``c``, ``u``, ``d``, ``no_match`` or ``rejected``. New ids follow ``last_id``,
@@ -28,7 +30,7 @@ def run_requests(customers: DataFrame, requests: DataFrame, last_id: int) -> Dat
     """
     verb = F.col("verb")
     is_insert, is_update, is_delete = verb == "insert", verb == "update", verb == "delete"
-    inserts = number_rows(requests.where(is_insert), "request_id", "id", last_id)
+    inserts = number_rows(requests.where(is_insert), "request_id", "id", last_id, insert_count)
     numbered = union_all([inserts, requests.where(~is_insert)])
 
     # Requests whose outcome does not depend on the table stay out of the scans.

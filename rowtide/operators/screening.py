@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rowtide.functions import json_values as js
 from rowtide.functions.codec import fits, image_fits, restore
-from rowtide.functions.logic import any_of, first_match
+from rowtide.functions.json_text import member_value
+from rowtide.functions.logic import all_of, any_of, first_match
 from rowtide.model import DELETE, ColumnSpec, TableSpec
 from rowtide.operators import events
 from rowtide.operators.frames import compute_once
@@ -26,7 +27,7 @@ def screen(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         return ~F.coalesce(passed, F.lit(False))
 
     def key_fits(spec: TableSpec) -> Column:
-        return fits(_row(spec)[spec.key], spec.column(spec.key).type)
+        return all_of(fits(_row(spec)[name], spec.column(name).type) for name in spec.keys)
 
     header = ("schema_name", "table_name", "op", "lsn", "ts_ms")
     rows = {
@@ -55,8 +56,8 @@ def typed_by_table(screened: DataFrame, specs: Sequence[TableSpec]) -> DataFrame
         def value(column: ColumnSpec) -> Column:
             restored = restore(_row(spec)[column.name], column.type)
             # Beside the key, the image of a delete may hold mere fillers.
-            kept = restored if column.name == spec.key else F.when(F.col("op") != DELETE, restored)
-            return kept.alias(column.name)
+            is_real = F.lit(column.name in spec.keys) | (F.col("op") != DELETE)
+            return F.when(is_real, restored).alias(column.name)
 
         typed = F.struct("lsn", "op", "tx_id", "ts_ms", "capture_ms", *map(value, spec.columns))
         return F.when(F.isnull("reason") & events.is_of(spec), typed)
@@ -69,7 +70,7 @@ def recover(records: DataFrame) -> DataFrame:
     """Events found one level inside records that are none themselves.
 
     Some converters wrap the event in a ``payload`` member (``repair`` is ``unwrapped``), and
-    some encode it a second time as a JSON string (``decoded``). ``body`` is the repaired text.
+    some encode it a second time as a JSON string (``decoded``). ``body`` is the event's own text.
     """
     # The quotes inside an encoded event need escapes, so this test lets both forms through.
     suspects = events.parse(records.where(events.may_mention("payload")))
@@ -79,7 +80,7 @@ def recover(records: DataFrame) -> DataFrame:
     repaired = rejected.select(
         "record_id",
         F.when(is_wrapper, "unwrapped").otherwise("decoded").alias("repair"),
-        F.when(is_wrapper, F.to_json(payload)).otherwise(inner_text).alias("body"),
+        F.when(is_wrapper, member_value(F.col("body"), "payload")).otherwise(inner_text).alias("body"),
         F.when(is_wrapper, payload).otherwise(F.try_parse_json(inner_text)).alias("event"),
     )
     found = events.identify(repaired).where(events.is_event())

@@ -62,6 +62,11 @@ def hot_keys(frame: DataFrame, *key: str) -> HotKeys:
     return HotKeys(tuple(hot), int(sum(hot.values()) / SAMPLE_RATE))
 
 
+def is_burden(rows: int) -> bool:
+    """Whether that many rows are worth dividing among tasks."""
+    return rows >= MIN_HOT_ROWS
+
+
 def is_few(row_bound: int) -> bool:
     """Whether that many narrow rows may be broadcast."""
     return row_bound <= MAX_BROADCAST_ROWS

@@ -40,7 +40,7 @@ def current_rows(table: TableHistory) -> DataFrame:
     spec = table.spec
     rows = table.rows().select(*spec.names, "position", (F.col("op") == DELETE).alias("_gone"))
     last_lsn = F.nullif("position", F.lit(SNAPSHOT_POSITION)).alias("last_lsn")
-    last = latest(rows, [spec.key], "position")
+    last = latest(rows, spec.keys, "position")
     return last.where(~F.col("_gone")).select(*spec.names, last_lsn)
 
 
@@ -62,7 +62,7 @@ def both_states(table: TableHistory, before: Column, after: Column) -> DataFrame
     return (
         table.where(before | after)
         .rows()
-        .groupBy(table.spec.key)
+        .groupBy(table.spec.keys)
         .agg(image(before).alias("before"), image(after).alias("after"))
     )
 
@@ -73,7 +73,7 @@ def net_changes(table: TableHistory, from_ms: int, to_ms: int) -> DataFrame:
     op = F.when(F.isnull("before"), CREATE).when(F.isnull("after"), DELETE).otherwise(UPDATE)
     states = both_states(table, committed <= from_ms, committed <= to_ms)
     return states.where(differs(F.col("before"), F.col("after"))).select(
-        spec.key,
+        *spec.keys,
         op.alias("op"),
         *image_columns("after", spec),
         *image_columns("before", spec, as_old=True),
@@ -102,4 +102,4 @@ def compact_log(log: DataFrame, spec: TableSpec, horizon_ms: int) -> DataFrame:
     """
     kept_apart = F.when(F.col("ts_ms") > horizon_ms, F.col("lsn"))
     grouped = log.withColumn("_kept_apart", kept_apart)
-    return latest(grouped, [spec.key, "_kept_apart"], "lsn").select(log.columns)
+    return latest(grouped, [*spec.keys, "_kept_apart"], "lsn").select(log.columns)

@@ -53,7 +53,7 @@ def initial_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def reads(spec: TableSpec) -> DataFrame:
         path = ShopData(spark, data_dir).path(spec.name)
-        rows = spread_over_cores(spark.read.parquet(path), path, spec.key)
+        rows = spread_over_cores(spark.read.parquet(path), path, spec.sole_key)
         return snapshot_changes(rows, spec, SNAPSHOT_MS)
 
     return multiplex((spec, reads(spec)) for spec in WHOLESALE_TABLES)

@@ -57,8 +57,8 @@ def simplify_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "simplified.operation",
         F.col("simplified.table").alias("table_name"),
         F.col("simplified.timestamp").alias("processed_ms"),
-        F.to_json("simplified.before").alias("before_json"),
-        F.to_json("simplified.after").alias("after_json"),
+        F.col("simplified.before").alias("before_json"),
+        F.col("simplified.after").alias("after_json"),
     )
 
 

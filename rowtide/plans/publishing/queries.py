@@ -40,7 +40,7 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "sink")
     topic = FolderTopic(Settings.topic, f"{work}/topic")
     bodies = ShopData(spark, data_dir).feed_stream(spread=False).select("record_id", "body")
-    start(topic.stream_writer(bodies), f"{work}/state").awaitTermination()
+    start(topic.stream_writer(bodies, f"{work}/state"), f"{work}/state").awaitTermination()
     return topic.read(spark, f"record_id bigint, {RECORD_SCHEMA}")
 
 
@@ -56,7 +56,7 @@ def exactly_once_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a table that holds each change once, however often it was sent."""
     lake = Lake(spark, scratch_folder(spark, "delivery"))
     delivery.deliver_once(ShopData(spark, data_dir).feed_stream(), lake).awaitTermination()
-    return lake.read(delivery.EVENTS)
+    return lake.read(delivery.EVENTS).drop("row_key")
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def keyed_compacted_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish only each row's last event, keyed by row, so that new consumers start quickly."""
     topic = FolderTopic(f"{Settings.topic}_compacted", scratch_folder(spark, "compacted"))
     records = events.last_event_per_row(ShopData(spark, data_dir).feed())
-    topic.publish(records, "latest")
+    topic.publish_compacted(records)
     return topic.read(spark, records.schema.toDDL())
 
 

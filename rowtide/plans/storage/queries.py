@@ -18,6 +18,8 @@ from rowtide.streaming import mart
 from rowtide.streaming.delivery import write_change_tables
 from rowtide.streaming.tables import maintain_mirror
 
+# A stored log is complete, so all its days are closed.
+END_OF_TIME_MS = 2**63 - 1
 # From 2025-03-12 00:00 UTC on, orders have wider amounts and a coupon code.
 MIGRATION_MS = 1_741_737_600_000
 MIGRATED_ORDERS = replace(
@@ -72,6 +74,6 @@ def table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit the orders table once per capture day, keep a week, and list what each day changed."""
     orders = ShopData(spark, data_dir).history(ORDERS)
     lake = Lake(spark, scratch_folder(spark, "versions"))
-    commit_daily_versions(orders, lake, keep=7)
+    commit_daily_versions(orders, lake, keep=7, closed_ms=END_OF_TIME_MS)
     versions = describe_daily_versions(orders, "total_amount").withColumnRenamed("total", "revenue")
     return versions.withColumn("retained", F.col("version_no") >= lake.oldest())

@@ -80,3 +80,8 @@ def concurrently(
         # Wrapping per item gives each thread its own copy of the job group and properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run different independent steps :func:`concurrently`."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
+# The file that Spark adds to a folder after all others.
+_MARKER = "_SUCCESS"
+
 
 class Location:
     """A path on the Hadoop file system that its scheme selects."""
@@ -28,6 +34,15 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def is_complete(self) -> bool:
+        """Whether this is a folder that was written to its end."""
+        return (self / _MARKER).exists()
+
+    def complete_children(self) -> list[str]:
+        """Sorted names of the complete folders in this one."""
+        markers = self._fs.globStatus((self / f"[^._]*/{_MARKER}")._path) or []
+        return sorted(marker.getPath().getParent().getName() for marker in markers)
+
     def usage(self) -> tuple[int, int]:
         """The number of files at or below this path, and their bytes."""
         summary = self._fs.getContentSummary(self._path)
@@ -82,12 +97,14 @@ class Location:
 
     def create_bytes(self, content: bytes) -> None:
         """Create this file with all its content at once; fails if it exists."""
-        with self.staged() as draft:
+        draft = self._hidden_sibling("draft")
+        with draft.removed_on_failure():
             stream = self._fs.create(draft._path, False)
             try:
                 stream.write(content)
             finally:
                 stream.close()
+            draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder to a path that does not exist yet."""
@@ -97,16 +114,24 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     @contextmanager
-    def staged(self) -> Iterator[Location]:
-        """Yield a hidden sibling to write to, and give it this name once the block succeeds.
+    def completing(self) -> Iterator[None]:
+        """Let the block write this folder in place, and mark it complete if the block succeeds.
 
-        Readers therefore see all of the output or none. After a failure the draft is removed.
+        No data is renamed to commit, which an object store could only do by copying it. What an
+        earlier attempt left unfinished is first set aside under a hidden name.
         """
+        if self.exists():
+            if self.is_complete() or not all(name.startswith("part-") for name in self.children()):
+                raise FileExistsError(self.path)
+            self.move_to(aside := self._hidden_sibling("unfinished"))
+            logger.warning("%s was left unfinished and is now at %s", self.path, aside.path)
+        yield
+        if not self.is_complete():
+            (self / _MARKER).create_text("")
+
+    def _hidden_sibling(self, purpose: str) -> Location:
         parent, name = posixpath.split(self.path)
-        draft = Location(self.spark, posixpath.join(parent, f".{name}.{uuid.uuid4().hex}"))
-        with draft.removed_on_failure():
-            yield draft
-            draft.move_to(self)
+        return Location(self.spark, posixpath.join(parent, f".{name}.{purpose}-{uuid.uuid4().hex}"))
 
 
 def write_new(frame: DataFrame, path: str) -> DataFrame:
@@ -121,7 +146,7 @@ def write_once(frame: DataFrame, path: str) -> DataFrame:
     A job whose steps all write this way can be rerun after a stop and redoes only what is missing.
     """
     target = Location(frame.sparkSession, path)
-    if not target.exists():
-        with target.staged() as draft:
-            frame.write.parquet(draft.path)
+    if not target.is_complete():
+        with target.completing():
+            frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

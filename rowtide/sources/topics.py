@@ -6,6 +6,8 @@ its readers can filter on them without parsing the body.
 
 from __future__ import annotations
 
+import uuid
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.functions.times import from_micros
-from rowtide.sources.files import Location, write_once
+from rowtide.session import parallelism
+from rowtide.sources.files import Location
 from rowtide.sources.tables import FEED_SCHEMA, stream_table
 
 RECORD_SCHEMA = "topic string, record_key string, body string"
 KAFKA_SCHEME, LINES_PREFIX = "kafka://", "lines:"
+BATCH_RECORDS_PER_TASK = 250_000
 
 _SINK_LOG = "_spark_metadata"
+# A topic and the checkpoint of the stream that fills it hold the same token under this name.
+_BOND = "_bond"
+# Tells a topic of published batches from files that another tool lands without any markers.
+_BATCHES = "_published_in_batches"
 
 
 @dataclass(frozen=True)
@@ -27,34 +35,89 @@ class FolderTopic:
     """A topic kept as Parquet files. Delivery is exactly once, and readers see whole batches.
 
     It is filled either by one stream through Spark's file sink, or by any number of producers
-    that each publish named batches.
+    that each publish named batches. ``further_columns`` are read along with the feed's.
     """
 
     name: str
     path: str
+    further_columns: tuple[str, ...] = ()
 
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        folder = Location(records.sparkSession, self.path)
+    def stream_writer(self, records: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """The writer for the one stream, known by its checkpoint, that may fill this topic.
+
+        The file sink skips batch numbers that it has listed, whichever stream they came from.
+        """
+        folder, state = (Location(records.sparkSession, path) for path in (self.path, checkpoint))
         if not (folder / _SINK_LOG).exists() and folder.children():
             raise ValueError(f"a file sink would hide what is already published in {self.path}")
+        ours, theirs = folder / _BOND, state / _BOND
+        if not any(place.exists() for place in (ours, folder / _SINK_LOG, state / "offsets")):
+            if not theirs.exists():
+                theirs.create_text(uuid.uuid4().hex)
+            ours.create_text(theirs.read_text())
+        if not (ours.exists() and theirs.exists() and ours.read_text() == theirs.read_text()):
+            raise ValueError(f"{checkpoint} is not the state folder that {self.path} is filled from")
         writer = _addressed(records, self.name).writeStream
         return writer.format("parquet").option("path", self.path)
 
-    def publish(self, records: DataFrame, batch_name: str) -> None:
-        """Add a batch all at once, unless one of that name is there."""
-        if (Location(records.sparkSession, self.path) / _SINK_LOG).exists():
-            raise ValueError(f"{self.path} belongs to a file sink, which would hide this batch")
-        write_once(_addressed(records, self.name), f"{self.path}/{batch_name}")
+    def create(self, spark: SparkSession) -> None:
+        """Make this a topic of published batches, so that consumers can start before the first."""
+        folder = Location(spark, self.path)
+        if (folder / _SINK_LOG).exists():
+            raise ValueError(f"{self.path} belongs to a file sink, which would hide other batches")
+        with suppress(FileExistsError):
+            (folder / _BATCHES).make_folder()
+
+    def publish(self, records: DataFrame, batch_name: str, file_records: int = 0) -> None:
+        """Add a batch, unless one of that name is complete, in files of at most so many records."""
+        self.create(records.sparkSession)
+        batch = Location(records.sparkSession, f"{self.path}/{batch_name}")
+        writer = _addressed(records, self.name).write
+        if not batch.is_complete():
+            with batch.completing():
+                writer.option("maxRecordsPerFile", file_records).parquet(batch.path)
+
+    def publish_compacted(self, records: DataFrame) -> None:
+        """Fill a new topic with one record per key. A folder could not drop earlier ones."""
+        if Location(records.sparkSession, self.path).complete_children():
+            raise FileExistsError(f"{self.path} already holds records; compact into a new topic")
+        self.publish(records, "compacted")
 
     def read(self, spark: SparkSession, schema: str = RECORD_SCHEMA) -> DataFrame:
-        return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+        """The records of all complete batches."""
+        folder = Location(spark, self.path)
+        if (folder / _SINK_LOG).exists() or not self._unfinished(spark):
+            return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+        return spark.read.schema(schema).parquet(
+            *((folder / batch).path for batch in folder.complete_children())
+        )
 
     def feed(self, spark: SparkSession) -> DataFrame:
         """All records in the shape of a landed feed."""
-        return self._positioned(self.read(spark, FEED_SCHEMA))
+        return self._positioned(self.read(spark, self._feed_schema))
+
+    def feed_stream(self, spark: SparkSession, batch_records: int | None = None) -> DataFrame:
+        """The feed in batches of bounded bytes, or of as many files as fit ``batch_records``."""
+        if unfinished := self._unfinished(spark):
+            raise ValueError(f"let the publisher finish {unfinished} in {self.path} first")
+        files = None
+        if batch_records and self.read(spark).inputFiles():
+            sizes = self.read(spark).groupBy("_metadata.file_path").count()
+            if not (files := batch_records // (sizes.agg(F.max("count")).first()[0] or 1)):
+                raise ValueError(f"{self.path} has files of more than {batch_records} records")
+        return self._positioned(stream_table(spark, self.path, self._feed_schema, files, True))
 
-    def feed_stream(self, spark: SparkSession) -> DataFrame:
-        return self._positioned(stream_table(spark, self.path, FEED_SCHEMA, nested=True))
+    @property
+    def _feed_schema(self) -> str:
+        return ", ".join([FEED_SCHEMA, *self.further_columns])
+
+    def _unfinished(self, spark: SparkSession) -> list[str]:
+        """Published batches that show some of their files but are not complete."""
+        folder = Location(spark, self.path)
+        if not (folder / _BATCHES).exists():
+            return []
+        open_batches = set(folder.children()) - set(folder.complete_children())
+        return sorted(batch for batch in open_batches if (folder / batch).children())
 
     @staticmethod
     def _positioned(records: DataFrame) -> DataFrame:
@@ -97,21 +160,30 @@ class KafkaTopic:
             "startingOffsets": "earliest",
         }
 
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
+    def create(self, spark: SparkSession) -> None:
+        """Creating topics is left to the brokers."""
+
+    def stream_writer(self, records: DataFrame, checkpoint: str) -> DataStreamWriter:
         writer = self.to_kafka(records).writeStream
         return writer.format("kafka").options(**self.producer_options)
 
-    def publish(self, records: DataFrame, batch_name: str) -> None:
+    def publish(self, records: DataFrame, batch_name: str, file_records: int = 0) -> None:
         """Send a batch. Kafka keeps no batch names, so the caller must not send one twice."""
         self.to_kafka(records).write.format("kafka").options(**self.producer_options).save()
 
+    def publish_compacted(self, records: DataFrame) -> None:
+        """Send one record per key, which supersedes any earlier one."""
+        self.publish(records, "compacted")
+
     def feed(self, spark: SparkSession) -> DataFrame:
         """All records in the shape of a landed feed."""
         return self.to_feed(spark.read.format("kafka").options(**self.consumer_options).load())
 
-    def feed_stream(self, spark: SparkSession) -> DataFrame:
+    def feed_stream(self, spark: SparkSession, batch_records: int | None = None) -> DataFrame:
+        """The feed in batches of at most so many records, so that a backlog is never one batch."""
+        limit = batch_records or BATCH_RECORDS_PER_TASK * parallelism(spark)
         reader = spark.readStream.format("kafka").options(**self.consumer_options)
-        return self.to_feed(reader.load())
+        return self.to_feed(reader.options(maxOffsetsPerTrigger=limit).load())
 
     def to_kafka(self, records: DataFrame) -> DataFrame:
         """Records under the column names that the connector writes."""

@@ -1,7 +1,6 @@
 """The capture job: snapshot tables, follow their logs and publish every change as JSON."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from rowtide.functions.names import is_allowed
 from rowtide.lake import Lake, Transaction
 from rowtide.lake.dedup import remember, unseen
-from rowtide.lake.outbox import send_once
+from rowtide.lake.outbox import is_sent, note_sent, send_once
 from rowtide.model import TableHistory, TableSpec, snapshot_changes
-from rowtide.operators.envelope import encode_events
-from rowtide.session import concurrently
+from rowtide.operators.envelope import content_hash, encode_events
+from rowtide.session import concurrently, parallelism
 from rowtide.settings import Settings
+from rowtide.sources.pieces import stable_pieces
 from rowtide.sources.topics import Topic
 from rowtide.streaming.runner import BATCH_NAME, commit_batches
 
-_PUBLISHED = "published"
+# Unless told otherwise, a piece of a snapshot has this many rows for every task slot.
+PIECE_ROWS_PER_TASK = 1_000_000
+
+_PUBLISHED, _WHOLE_SNAPSHOT = "published", "snapshot"
 
 
 def capture(
@@ -27,35 +30,58 @@ def capture(
     state_folder: str,
     settings: Settings = Settings(),
     continuous: bool = False,
+    piece_rows: int | None = None,
 ) -> list[StreamingQuery]:
     """Publish the allowed tables to one topic without keys: snapshot first, then each change once.
 
-    Every table has its own query and its own progress under ``state_folder``. A restart takes no
-    second snapshot, and a table added to the list later starts with its own while the others just
-    continue. Changes are never dropped for being late.
+    Every table has its own query and its own progress under ``state_folder``. A snapshot goes out
+    in pieces, so a restart resends only the open one. A table added to the list later starts with
+    its own snapshot while the others just continue. Changes are never dropped for being late.
 
-    Of a published change only the key and position are kept, to recognize its copies. A batch that
-    is retried has the same name and the same rows, so the topic takes it just once.
+    Of a published change only the key, the position and a hash are kept, to recognize its copies.
+    A batch that is retried has the same name and the same rows, so the topic takes it just once.
     """
-    spark = tables[0].log.sparkSession
+    spark = tables[0].spark
 
-    def follow(table: TableHistory) -> StreamingQuery:
-        spec = table.spec
-        name, identity = f"{spec.schema}.{spec.name}", [spec.key, "lsn"]
-        lake = Lake(spark, f"{state_folder}/{name}")
-        encode = partial(encode_events, spec=spec, database=settings.database)
+    def follow(table: TableHistory) -> StreamingQuery | None:
+        spec, lake = table.spec, state_of(table, state_folder)
+        name, identity = f"{spec.schema}.{spec.name}", ["_key", "lsn", "_content"]
 
         def apply(tx: Transaction, batch: DataFrame) -> None:
-            fresh = unseen(tx, _PUBLISHED, batch, identity)
-            send_once(encode(fresh), topic, f"changes-{name}-{tx.notes[BATCH_NAME]}", lake)
-            remember(tx, _PUBLISHED, batch.select(identity))
+            marks = {"_key": F.struct(spec.keys), "_content": content_hash(spec)}
+            fresh = tx.stage(unseen(tx, _PUBLISHED, batch.withColumns(marks), identity))
+            events = encode_events(fresh, spec, settings.database)
+            send_once(events, topic, f"changes-{name}-{tx.notes[BATCH_NAME]}", lake)
+            remember(tx, _PUBLISHED, fresh.select(identity))
 
-        reads = snapshot_changes(table.snapshot, spec, table.snapshot_ms)
-        send_once(encode(reads, snapshot=True), topic, f"snapshot-{name}", lake)
+        if table.snapshot is not None and not is_sent(_WHOLE_SNAPSHOT, lake):
+            for piece, events in snapshot_pieces(table, lake, piece_rows, settings.database):
+                send_once(events, topic, piece, lake)
+            note_sent(_WHOLE_SNAPSHOT, lake)
+        if table.log is None:
+            return None
         return commit_batches(table.log, lake, f"the capture of {name}", apply, continuous)
 
     allowed = allowed_tables(spark, [table.spec for table in tables], settings)
-    return concurrently(spark, follow, [table for table in tables if table.spec in allowed])
+    topic.create(spark)
+    queries = concurrently(spark, follow, [table for table in tables if table.spec in allowed])
+    return [query for query in queries if query]
+
+
+def state_of(table: TableHistory, state_folder: str) -> Lake:
+    """Where it is noted what has been published of a table."""
+    return Lake(table.spark, f"{state_folder}/{table.spec.schema}.{table.spec.name}")
+
+
+def snapshot_pieces(
+    table: TableHistory, state: Lake, max_rows: int | None, database: str = Settings.database
+) -> Iterator[tuple[str, DataFrame]]:
+    """The snapshot's read events in named pieces, which are the same after every restart."""
+    spec, max_rows = table.spec, max_rows or PIECE_ROWS_PER_TASK * parallelism(table.spark)
+    for number, rows in enumerate(stable_pieces(table.snapshot, max_rows, state.root / "_snapshot")):
+        reads = snapshot_changes(rows, spec, table.snapshot_ms)
+        name = f"snapshot-{spec.schema}.{spec.name}-{number}"
+        yield name, encode_events(reads, spec, database, snapshot=True)
 
 
 def allowed_tables(

@@ -1,34 +1,54 @@
 """Turning an at-least-once feed into lake tables that hold each change once."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.functions.codec import encode_image
 from rowtide.lake import Lake, Transaction
 from rowtide.lake.dedup import insert_unseen
 from rowtide.model import TableSpec
-from rowtide.operators.events import IDENTITY, change_events
+from rowtide.operators.events import IDENTITY, has_operation, has_source, identify, is_of, key_of, parse
 from rowtide.operators.frames import rows_of
 from rowtide.operators.screening import screen, typed_by_table
 from rowtide.session import concurrently
 from rowtide.streaming.runner import commit_batches
 
+logger = logging.getLogger(__name__)
+
 EVENTS, QUARANTINE = "events", "quarantine"
 
 
-def deliver_once(records: DataFrame, lake: Lake, continuous: bool = False) -> StreamingQuery:
+def deliver_once(
+    records: DataFrame, lake: Lake, continuous: bool = False, specs: Sequence[TableSpec] = ()
+) -> StreamingQuery:
     """Keep table ``events`` with one untouched body per change, of any source table.
 
-    Copies are recognized by what they say, not by how they are spelled or when they come.
+    Copies are recognized by what they say, not by how they are spelled or when they come. A row's
+    key is an integer ``id`` unless ``specs`` says otherwise; ``row_key`` has it as JSON. Events
+    without their key are counted in a warning.
     """
+    identity = ["schema_name", "table_name", "row_key", "lsn", "op"]
+    row_key = F.concat(F.lit('{"id":'), F.col("id").cast("string"), F.lit("}"))
+    for spec in specs:
+        if spec.keys != ["id"] or not spec.has_integer_key:
+            spelled = F.to_json(encode_image(spec.only(), key_of(spec).getField))
+            own = F.when(key_of(spec).isNotNull(), spelled)
+            row_key = F.when(is_of(spec), own).otherwise(row_key)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        insert_unseen(tx, EVENTS, batch, IDENTITY)
+        keyless, seen = F.when(F.isnull("row_key"), F.col("table_name")), Observation()
+        counted = batch.observe(seen, F.count(keyless).alias("count"), F.min(keyless).alias("table"))
+        insert_unseen(tx, EVENTS, counted.where(F.isnotnull("row_key")), identity)
+        if seen.get.get("count"):
+            logger.warning("%(count)d events lack their key; is %(table)r described?", seen.get)
 
-    events = change_events(records).select(*IDENTITY, "body")
-    return commit_batches(events, lake, "delivered events", apply, continuous)
+    events = identify(parse(records)).where(has_operation() & has_source())
+    keyed = events.select(*IDENTITY, row_key.alias("row_key"), "body")
+    return commit_batches(keyed, lake, "delivered events", apply, continuous)
 
 
 def write_change_tables(
@@ -42,17 +62,19 @@ def write_change_tables(
     """
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        rejected = F.when(F.isnotnull("reason"), F.struct(*batch.columns, "reason"))
-        sorted_out = tx.stage(
-            typed_by_table(screen(batch, specs), specs).select(
-                rejected.alias(QUARANTINE), *(spec.name for spec in specs)
-            )
-        )
-
         def store(spec: TableSpec) -> None:
-            insert_unseen(tx, spec.name, rows_of(sorted_out, spec.name), [spec.key, "lsn", "op"])
+            insert_unseen(tx, spec.name, changes[spec.name], [*spec.keys, "lsn", "op"])
 
-        tx.append(QUARANTINE, rows_of(sorted_out, QUARANTINE))
+        changes = sort_out(tx, batch, specs)
         concurrently(batch.sparkSession, store, specs)
 
     return commit_batches(records, lake, "change tables", apply, continuous)
+
+
+def sort_out(tx: Transaction, batch: DataFrame, specs: Sequence[TableSpec]) -> dict[str, DataFrame]:
+    """Each table's typed changes in a batch of records; all others are put in ``quarantine``."""
+    rejected = F.when(F.isnotnull("reason"), F.struct(*batch.columns, "reason")).alias(QUARANTINE)
+    typed = typed_by_table(screen(batch, specs), specs)
+    sorted_out = tx.stage(typed.select(rejected, *(spec.name for spec in specs)))
+    tx.append(QUARANTINE, rows_of(sorted_out, QUARANTINE))
+    return {spec.name: rows_of(sorted_out, spec.name) for spec in specs}

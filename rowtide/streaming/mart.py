@@ -1,35 +1,35 @@
 """The order mart: one wide row per order, kept current from three change streams."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.analytics.sales import item_totals, with_customer, with_item_totals
+from rowtide.analytics.sales import item_totals, line_amount, with_customer, with_item_totals
 from rowtide.lake import Lake, Transaction
 from rowtide.lake.merge import upsert
-from rowtide.lake.mirror import merge_changes, seed_mirror
-from rowtide.lake.store import DELETED
+from rowtide.lake.mirror import merge_with_effects, seed_mirror
+from rowtide.lake.totals import add_to_totals
 from rowtide.model import TableHistory, TableSpec
 from rowtide.operators.frames import rows_of, side_by_side, union_all
-from rowtide.operators.skew import HotKeys, hot_keys
-from rowtide.session import concurrently
+from rowtide.operators.skew import HotKeys, hot_keys, lookup
+from rowtide.operators.state import signed_rows
+from rowtide.session import together
 from rowtide.shop import CUSTOMERS, ORDER_ITEMS, ORDERS
 from rowtide.streaming.runner import commit_batches
 
 MART = "order_mart"
 
-# A batch below this share of the mirrors, in bytes, picks out the customers and items it needs
-# before anything is shuffled. A larger one needs most of them anyway.
+# A batch below this share of the mirrors, in bytes, picks out the rows it needs before anything
+# is shuffled. A larger one needs most of them anyway.
 SMALL_BATCH_SHARE = 0.05
 
-# The mart is derived from mirrors of the three tables that keep only the columns it shows.
-_MIRRORS = (
-    CUSTOMERS.only("name", "email"),
-    ORDERS,
-    ORDER_ITEMS.only("order_id", "quantity", "price"),
-)
+# The mart is derived from mirrors that keep only the columns it shows, and from totals per order.
+_CUSTOMERS, _ITEMS = CUSTOMERS.only("name", "email"), ORDER_ITEMS.only("order_id", "quantity", "price")
+_MIRRORS = (_CUSTOMERS, ORDERS, _ITEMS)
+_ITEM_TOTALS = "item_totals"
 
 
 def maintain_order_mart(
@@ -41,61 +41,67 @@ def maintain_order_mart(
 ) -> StreamingQuery:
     """Keep table ``order_mart``: each current order with its customer and its item totals.
 
-    A batch is merged into the mirrors, and the orders it can have affected are derived afresh
-    from them, all in one commit. Nothing is added to a stored figure, so nothing can be counted
-    twice, in whatever order the streams advance.
+    A batch is merged into the mirrors, and the orders for which it altered something that the mart
+    shows are derived afresh, all in one commit. A copy, a stale change or a mere new timestamp
+    therefore writes no row, even for the customer with the most orders.
     """
     sources = [replace(t, spec=spec) for t, spec in zip((customers, orders, items), _MIRRORS)]
 
     def seed(tx: Transaction) -> None:
-        concurrently(lake.spark, lambda table: seed_mirror(tx, table.spec, table.snapshot), sources)
-        upsert(tx, MART, _wide_rows(orders.snapshot, customers.snapshot, items.snapshot), ["id"])
+        def seed_mart() -> None:
+            rows = _wide_rows(orders.snapshot, customers.snapshot, item_totals(items.snapshot))
+            upsert(tx, MART, rows, ["id"])
+
+        mirrors = (partial(seed_mirror, tx, table.spec, table.snapshot) for table in sources)
+        totals = partial(_add_items, tx, items.snapshot.withColumn("weight", F.lit(1)))
+        together(lake.spark, seed_mart, totals, *mirrors)
 
     logs = {table.spec.name: table.log.select("lsn", "op", *table.spec.names) for table in sources}
     return commit_batches(side_by_side(logs), lake, "the order mart", _apply, continuous, seed=seed)
 
 
 def _apply(tx: Transaction, batch: DataFrame) -> None:
-    def merge(spec: TableSpec) -> DataFrame:
-        return merge_changes(tx, spec, rows_of(batch, spec.name))
+    def effects(spec: TableSpec) -> DataFrame:
+        return merge_with_effects(tx, spec, rows_of(batch, spec.name))
+
+    def altered(spec: TableSpec) -> DataFrame:
+        key = F.coalesce("after.id", "before.id").alias("id")
+        return tx.stage(effects(spec).select(key, F.isnull("after").alias("gone")))
+
+    new_customers, new_orders, new_totals = together(
+        batch.sparkSession,
+        partial(altered, _CUSTOMERS),
+        partial(altered, ORDERS),
+        lambda: _add_items(tx, signed_rows(effects(_ITEMS))),
+    )
+    affected = [new_orders.select("id"), new_totals.select(F.col("order_id").alias("id"))]
+    busy = None
+    if not new_customers.isEmpty():
+        # Only here is a mirror searched by a column that its files are not ordered by.
+        owned = tx.stored(ORDERS.name).select("id", "customer_id")
+        busy, owners = hot_keys(owned, "customer_id"), new_customers.select("id").toDF("customer_id")
+        affected.append(lookup(owned, owners, "customer_id", "left_semi", busy).select("id"))
+    affected = tx.stage(union_all(affected).distinct())
 
-    new_customers, new_orders, new_items = concurrently(batch.sparkSession, merge, _MIRRORS)
-    affected = tx.stage(_affected_orders(tx, new_customers, new_orders, new_items))
     orders = tx.read(ORDERS.name, among=affected).select(ORDERS.names)
-    customer_ids = item_ids = None
+    customer_ids = order_ids = None
     if _batch_share(tx) < SMALL_BATCH_SHARE:
-        orders = tx.stage(orders)
+        orders, order_ids = tx.stage(orders), affected.toDF("order_id")
         customer_ids = orders.select(F.col("customer_id").alias("id")).distinct()
-        item_ids = tx.stage(_ever_under(tx, ORDER_ITEMS, affected).distinct())
-    customers = tx.read(CUSTOMERS.name, among=customer_ids)
-    items = tx.read(ORDER_ITEMS.name, among=item_ids)
-    rows = _wide_rows(orders, customers, items, hot_keys(tx.stored(ORDERS.name), "customer_id"))
-    upsert(tx, MART, rows, ["id"], retract=new_orders.where(DELETED))
+    totals = tx.read(_ITEM_TOTALS, among=order_ids).toDF("id", "item_count", "item_total")
+    rows = _wide_rows(orders, tx.read(_CUSTOMERS.name, among=customer_ids), totals, busy)
+    upsert(tx, MART, rows, ["id"], retract=new_orders.where("gone"))
 
 
-def _wide_rows(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, busy: HotKeys | None = None
-) -> DataFrame:
-    named = with_customer(orders, customers, busy).drop("customer_found")
-    return with_item_totals(named, item_totals(items))
+def _add_items(tx: Transaction, signed: DataFrame) -> DataFrame:
+    placed = signed.where(F.isnotnull("order_id"))
+    return add_to_totals(tx, _ITEM_TOTALS, placed, "order_id", line_amount())
 
 
-def _affected_orders(
-    tx: Transaction, customers: DataFrame, orders: DataFrame, items: DataFrame
+def _wide_rows(
+    orders: DataFrame, customers: DataFrame, totals: DataFrame, busy: HotKeys | None = None
 ) -> DataFrame:
-    """The ``id`` of every order that changed, or whose customer or one of whose items did.
-
-    Superseded rows are searched too. That is how the order that an item has left is found.
-    """
-    item_versions = tx.stored_among(ORDER_ITEMS.name, items.select("id"))
-    of_items = item_versions.select(F.col("order_id").alias("id")).dropna()
-    return union_all([orders.select("id"), _ever_under(tx, ORDERS, customers), of_items]).distinct()
-
-
-def _ever_under(tx: Transaction, spec: TableSpec, parents: DataFrame) -> DataFrame:
-    """The ``id`` of each stored row of a mirror whose foreign key names one of ``parents``."""
-    links = parents.select(F.col("id").alias(spec.foreign_keys[0].name))
-    return tx.stored_among(spec.name, links).select("id")
+    return with_item_totals(with_customer(orders, customers, busy).drop("customer_found"), totals)
 
 
 def _batch_share(tx: Transaction) -> float:

@@ -1,8 +1,12 @@
 """Recording how a running query is doing, batch by batch, in a monitoring table."""
 
+from collections.abc import Sequence
+from queue import SimpleQueue
+from threading import Event
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, listener
 
 from rowtide.lake import Lake
 from rowtide.lake.merge import upsert
@@ -10,6 +14,8 @@ from rowtide.streaming.relay import RELAY_METRICS
 
 PROGRESS = "stream_progress"
 
+_REMEMBERED_REPORTS = "spark.sql.streaming.numRecentProgressUpdates"
+_PATIENCE_SECONDS = 120
 # The members of Spark's progress report that are recorded.
 _REPORT = f"""
     id string, runId string, batchId bigint, timestamp timestamp, batchDuration bigint,
@@ -23,31 +29,60 @@ _REPORT = f"""
 
 
 def watch(query: StreamingQuery, lake: Lake, every_seconds: int = 30) -> None:
-    """Wait for a query to end, recording its batches meanwhile, and also if it fails.
+    """Wait for a query that has just started, recording all its batches, also if it fails."""
+    heard, recorded = _Reports(query.runId), -1
 
-    Spark remembers the last hundred batches, so ``every_seconds`` must not span more than that.
-    """
-    recorded = -1
+    def record() -> int:
+        # An idle query also reports, under the number of the batch that it has yet to run.
+        waiting = [heard.reports.get() for _ in range(heard.reports.qsize())]
+        ran = {r.batchId: r for r in waiting if r.batchId > recorded and "addBatch" in r.durationMs}
+        record_progress(list(ran.values()), lake)
+        return max(ran, default=recorded)
+
+    lake.spark.streams.addListener(heard)
     try:
-        while not query.awaitTermination(every_seconds):
-            recorded = record_progress(query, lake, recorded)
+        will_report, earlier = query.isActive, query.recentProgress
+        if len(earlier) >= int(lake.spark.conf.get(_REMEMBERED_REPORTS)) - 1:
+            raise RuntimeError("the query has run for too long to recall all its batches")
+        for report in earlier:
+            heard.reports.put(report)
+        try:
+            while not query.awaitTermination(every_seconds):
+                recorded = record()
+        finally:
+            has_all = query.isActive or not will_report or heard.ended.wait(_PATIENCE_SECONDS)
+            record()
+        if not has_all:
+            raise TimeoutError("Spark has not delivered the query's last reports")
     finally:
-        record_progress(query, lake, recorded)
+        lake.spark.streams.removeListener(heard)
+
+
+class _Reports(listener.StreamingQueryListener):
+    """Keeps every report of one run. The query itself remembers only its last hundred."""
+
+    def __init__(self, run_id: str) -> None:
+        self.run_id, self.reports, self.ended = run_id, SimpleQueue(), Event()
+
+    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
+        pass
+
+    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
+        if str(event.progress.runId) == self.run_id:
+            self.reports.put(event.progress)
+
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        if str(event.runId) == self.run_id:
+            self.ended.set()
 
 
-def record_progress(query: StreamingQuery, lake: Lake, after_batch: int = -1) -> int:
-    """Add the batches after ``after_batch`` to ``stream_progress`` and return the last one's id.
+def record_progress(reports: Sequence[listener.StreamingQueryProgress], lake: Lake) -> None:
+    """Add the batches that Spark has reported to ``stream_progress``.
 
     The delays are how old the newest and the oldest relayed event were when their batch ended.
     """
-    # An idle query also reports, under the number of the batch that it has yet to run.
-    reports = [
-        report
-        for report in query.recentProgress
-        if report.batchId > after_batch and "addBatch" in report.durationMs
-    ]
     if not reports and PROGRESS in lake.version().tables:
-        return after_batch
+        return
 
     def total(values: str) -> Column:
         return F.aggregate(values, F.lit(0).cast("bigint"), lambda left, right: left + right)
@@ -72,4 +107,3 @@ def record_progress(query: StreamingQuery, lake: Lake, after_batch: int = -1) ->
     )
     with lake.transaction() as tx:
         upsert(tx, PROGRESS, rows, ["query_id", "batch_id"])
-    return reports[-1].batchId if reports else after_batch

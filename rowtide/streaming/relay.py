@@ -49,7 +49,8 @@ def relay(
         F.min("event_ms").alias("oldest_event_ms"),
         F.max("event_ms").alias("newest_event_ms"),
     )
-    return start(topic.stream_writer(passed.drop("event_time")), checkpoint, continuous)
+    writer = topic.stream_writer(passed.drop("event_time"), checkpoint)
+    return start(writer, checkpoint, continuous)
 
 
 def routes(records: DataFrame, specs: Sequence[TableSpec]) -> dict[str, DataFrame]:

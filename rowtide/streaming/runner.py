@@ -1,12 +1,11 @@
 """Starting queries, and committing their batches to a lake exactly once."""
 
 import json
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.lake import Lake, Transaction
@@ -19,8 +18,6 @@ COMMIT_INTERVAL = "60 seconds"
 BATCH_NAME = "batch"
 SMALL_STATE_PARTITIONS = 8
 
-_STARTING = threading.Lock()
-
 
 def start(writer: DataStreamWriter, checkpoint: str, continuous: bool = False) -> StreamingQuery:
     """Start a query that keeps its progress in ``checkpoint``."""
@@ -28,20 +25,22 @@ def start(writer: DataStreamWriter, checkpoint: str, continuous: bool = False) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give the queries that start in this block few state stores.
+def with_state_partitions(rows: DataFrame, partitions: int) -> DataFrame:
+    """The same stream in a session of its own, where it keeps at most that many state stores.
 
     A new query keeps one store per shuffle partition for good, and writes a file for each in every
     batch. That is thousands on a large cluster, for state that may be one row per hour.
     """
-    with _STARTING:
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, min(int(usual), SMALL_STATE_PARTITIONS))
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    spark, view = rows.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(SHUFFLE_PARTITIONS, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), partitions))
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def await_all(queries: Sequence[StreamingQuery], stop_together: bool = False) -> None:

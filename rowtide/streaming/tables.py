@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.functions.numbers import money_total
 from rowtide.lake import Lake, Transaction
 from rowtide.lake.catalog import CatalogMirror
-from rowtide.lake.merge import upsert
 from rowtide.lake.mirror import merge_changes, merge_with_effects, seed_mirror
+from rowtide.lake.totals import add_to_totals
 from rowtide.model import TableHistory
+from rowtide.operators.state import signed_rows
 from rowtide.streaming.runner import commit_batches, start
 
 TOTALS, LEADERS = "totals", "leaders"
@@ -62,15 +62,7 @@ def maintain_totals(
     spec = table.spec.only(group, amount)
 
     def add(tx: Transaction, signed: DataFrame) -> None:
-        weight = F.col("weight").cast("bigint")
-        terms = signed.withColumns({"row_count": weight, "total": weight * signed[amount]})
-        totals = _summed(terms, group)
-        if TOTALS in tx.tables:
-            differences = tx.stage(totals)
-            stored, touched = tx.read(TOTALS), differences.select(F.col(group).alias("_group"))
-            affected = stored.join(touched, F.col(group).eqNullSafe(F.col("_group")), "left_semi")
-            totals = _summed(affected.unionByName(differences), group)
-        upsert(tx, TOTALS, totals, [group], deleted=F.col("row_count") == 0)
+        add_to_totals(tx, TOTALS, signed, group, F.col(amount))
         if on_update:
             on_update(tx)
 
@@ -79,7 +71,7 @@ def maintain_totals(
         add(tx, table.snapshot.withColumn("weight", F.lit(1)))
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        add(tx, merge_with_effects(tx, spec, batch))
+        add(tx, signed_rows(merge_with_effects(tx, spec, batch)))
 
     changes = table.log.select("lsn", "op", *spec.names)
     job = f"totals of {spec.name}.{amount} by {group}"
@@ -113,9 +105,3 @@ def maintain_leaders(
         tx.replace(LEADERS, best.select(place.alias("place"), "*"))
 
     return maintain_totals(table, lake, group, amount, continuous, publish)
-
-
-def _summed(terms: DataFrame, group: str) -> DataFrame:
-    return terms.groupBy(group).agg(
-        F.sum("row_count").alias("row_count"), money_total("total").alias("total")
-    )

@@ -15,7 +15,12 @@ from rowtide.model import CREATE
 from rowtide.operators.events import change_events, with_header
 from rowtide.session import materialize
 from rowtide.sources.tables import read_table
-from rowtide.streaming.runner import append_to_folder, commit_batches, small_state
+from rowtide.streaming.runner import (
+    SMALL_STATE_PARTITIONS,
+    append_to_folder,
+    commit_batches,
+    with_state_partitions,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +30,11 @@ COUNTS_SCHEMA = "window_start_ms bigint, row_count bigint"
 
 
 def maintain_change_metrics(
-    records: DataFrame, lake: Lake, width_ms: int, continuous: bool = False
+    records: DataFrame,
+    lake: Lake,
+    width_ms: int,
+    continuous: bool = False,
+    state_partitions: int = SMALL_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep table ``change_metrics``: event count and capture lag per window, table and operation.
 
@@ -48,13 +57,17 @@ def maintain_change_metrics(
     def apply(tx: Transaction, updated: DataFrame) -> None:
         upsert(tx, METRICS, updated, key)
 
-    job = f"metrics per {width_ms} ms"
-    with small_state(records.sparkSession):
-        return commit_batches(metrics, lake, job, apply, continuous, output_mode="update")
+    job, rows = f"metrics per {width_ms} ms", with_state_partitions(metrics, state_partitions)
+    return commit_batches(rows, lake, job, apply, continuous, output_mode="update")
 
 
 def count_closed_windows(
-    changes: DataFrame, folder: str, width_ms: int, lateness_ms: int, continuous: bool = False
+    changes: DataFrame,
+    folder: str,
+    width_ms: int,
+    lateness_ms: int,
+    continuous: bool = False,
+    state_partitions: int = SMALL_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Append each window's row count once source time is ``lateness_ms`` past its end.
 
@@ -67,8 +80,7 @@ def count_closed_windows(
         .agg(F.count("*").alias("row_count"))
         .select(F.unix_millis("window.start").alias("window_start_ms"), "row_count")
     )
-    with small_state(changes.sparkSession):
-        return append_to_folder(counts, folder, continuous)
+    return append_to_folder(with_state_partitions(counts, state_partitions), folder, continuous)
 
 
 def report_late_rows(log: DataFrame, folder: str, width_ms: int, lateness_ms: int) -> DataFrame:
@@ -136,7 +148,8 @@ def maintain_sessions(
     """Keep table ``sessions``: each key's bursts of changes with no pause above ``gap_ms``.
 
     A late change can extend a stored session or join two, so no session is ever final. Spark's
-    session windows could only allow that by rewriting their whole output on every batch.
+    session windows could only allow that by rewriting their whole output on every batch. Here a
+    batch rewrites only the sessions within ``gap_ms`` of its changes.
     """
 
     def combined(bursts: DataFrame, by: str) -> DataFrame:
@@ -167,7 +180,14 @@ def maintain_sessions(
         )
         bursts, stored = combined(singles, "slot"), None
         if SESSIONS in tx.tables:
-            stored = tx.read(SESSIONS, among=fresh.select(key).distinct())
+            bursts = tx.stage(bursts)
+            reach = bursts.select(key, F.col("start_ms") - gap_ms, F.col("end_ms") + gap_ms)
+            is_near = (F.col("end_ms") >= F.col("_from")) & (F.col("start_ms") <= F.col("_to"))
+            stored = tx.stage(
+                tx.read(SESSIONS, among=bursts.select(key).distinct()).join(
+                    reach.toDF("_key", "_from", "_to"), (F.col(key) == F.col("_key")) & is_near, "semi"
+                )
+            )
             bursts = bursts.unionByName(stored)
         by_start = Window.partitionBy(key).orderBy("start_ms", "last_lsn")
         reached = F.max("end_ms").over(by_start.rowsBetween(Window.unboundedPreceding, -1))

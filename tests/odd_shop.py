@@ -254,7 +254,13 @@ def _dump(random: Random, columns: str) -> pa.Table:
 def _wholesale() -> dict[str, pa.Table]:
     amounts = [0.005, -0.004, -0.0, 1.005, 99999999.995, float("nan"), float("inf"), None]
     rows = list(enumerate(zip(amounts, [None, *_NAMES[2:]], [*_TIMES, None, None])))
+    # Many events share their key and id, with other properties or the same.
+    kinds, props = ["view", "View", "", None], ["{}", "é", "e\u0301", "", None]
+    events = [(n % 7 - 1, [1, 2**40, None][n % 3], kinds[n % 4], props[n % 5]) for n in range(150)]
     return {
+        "events": table_of(
+            events + events[:9], "event_id bigint, user_id bigint, event_type string, props string"
+        ),
         "customer": table_of(
             [(key, text, key or None, amount, text) for key, (amount, text, _) in rows],
             "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, "

@@ -73,6 +73,17 @@ RUNS = {
         "SELECT DISTINCT schema_name, table_name, id, lsn, op FROM feed_events",
     ),
     "lake-write": (f"{FEED} --lake {{work}}/lake", "customers orders order_items", "lake_write"),
+    "replicate": (f"{FEED} --lake {{work}}/lake", "quarantine", "dead_letter"),
+    "sync": (
+        f"{FEED} --lake {{work}}/lake",
+        "quarantine",
+        "FROM change_feed ANTI JOIN feed_events USING (record_id)",
+    ),
+    "backfill": (
+        f"{DATA} --state {{work}}/state --to {OUT} --tables public.orders --batch-rows 9",
+        "consumed",
+        "FROM shop_orders",
+    ),
     "lake-merge": (
         f"--snapshot {{data}}/shop_orders.parquet {LOG} --lake {{work}}/lake",
         "orders",

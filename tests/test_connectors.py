@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rowtide.jobs.live_snapshot import snapshot_and_hand_over
 from rowtide.operators.state import current_rows
@@ -66,6 +67,17 @@ def test_kafka_records_are_keyless_acknowledged_and_read_committed(spark):
     assert topic.consumer_options["kafka.isolation.level"] == "read_committed"
 
 
+def test_a_kafka_backlog_is_read_in_bounded_batches(spark, monkeypatch):
+    options = {}
+    monkeypatch.setattr(DataStreamReader, "options", lambda it, **more: options.update(more) or it)
+    monkeypatch.setattr(DataStreamReader, "load", lambda _: SimpleNamespace(select=lambda *_: None))
+    topic = KafkaTopic("changes", "localhost:9092")
+    topic.feed_stream(spark)
+    assert options["maxOffsetsPerTrigger"] > 500
+    topic.feed_stream(spark, batch_records=500)
+    assert options["maxOffsetsPerTrigger"] == 500
+
+
 def test_kafka_messages_take_the_shape_of_a_landed_feed(spark):
     at = datetime(2025, 3, 9, 2, 30, tzinfo=timezone.utc)
     position = "topic string, partition int, offset bigint"

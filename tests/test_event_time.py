@@ -52,6 +52,9 @@ def test_a_late_change_joins_two_sessions(arrive, lake):
     assert_same(apart, [(7, 0, 0, 1, 1, "c"), (7, 20, 20, 1, 3, "d"), (7, 31, 31, 1, 4, "c")])
     joined = sessions_after((2, 7, "u", 10), (1, 7, "c", 0))
     assert_same(joined, [(7, 0, 20, 3, 3, "d"), (7, 31, 31, 1, 4, "c")])
+    version = lake.version()
+    rewritten = version.stored(windows.SESSIONS, version.parts(windows.SESSIONS)[-1:])
+    assert {row.start_ms for row in rewritten.collect()} == {0, 20}
 
 
 def test_a_lake_refuses_another_job_and_other_parameters(arrive, lake):
@@ -82,7 +85,9 @@ def test_window_state_is_not_cut_as_finely_as_a_large_shuffle(spark, arrive, tmp
     usual = spark.conf.get(SHUFFLE_PARTITIONS)
     request.addfinalizer(lambda: spark.conf.set(SHUFFLE_PARTITIONS, usual))
     spark.conf.set(SHUFFLE_PARTITIONS, 5000)
-    query = windows.count_closed_windows(arrive((1, 1, "c", 100)), f"{tmp_path}/counts", 100, 10)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *_: pytest.fail("the caller's session was changed"))
+        query = windows.count_closed_windows(arrive((1, 1, "c", 100)), f"{tmp_path}/n", 100, 10)
     query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numShufflePartitions == SMALL_STATE_PARTITIONS
     assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"

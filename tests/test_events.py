@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.functions.json_values import as_integer, as_text, compact_json
+from rowtide.functions.json_values import as_integer, as_text
 from rowtide.operators import events
 from rowtide.operators.screening import recover
 from rowtide.plans.catalog import all_queries
@@ -88,7 +88,7 @@ def test_simplifying_tells_missing_members_from_null_ones(spark):
         f'{{"operation":"{operation}","table":"{table}","timestamp":5{images}}}'
         for _, (operation, table, images) in SIMPLIFIED
     ]
-    found = simplified.select("record_id", compact_json(F.col("simplified")))
+    found = simplified.select("record_id", events.simplified_line())
     assert_same(found, enumerate(lines + ["null"] * len(UNPARSABLE)))
 
 
@@ -212,6 +212,24 @@ def test_unwrapping_turns_no_decimal_into_an_integer(spark):
     assert_same(recovered.select("record_id", "id"), [(0, 7)])
 
 
+def test_a_recovered_event_keeps_its_own_spelling(spark):
+    source = '"source":{"schema":"public","table":"t","lsn":1,"ts_ms":1}'
+    event = f'{{"op":"c",{source},"after":{{"id":7,"quantity":7.0,"payload":"}}"}}}}'
+    wrapped = f'{{"schema":{{"payload":1}}, "p\\u0061yload" : {event}}} {{"payload":2}}'
+    assert_same(recover(records(spark, [wrapped])).select("body"), [(event,)])
+
+
+def test_values_that_a_variant_cannot_hold_stay_exact(spark):
+    values = ["1234567890" * 4 + "12", "1e999", "-1.5E-999", '"\\ud800"', f"0.{'0' * 40}1"]
+    values.append('[1e999,{"after":"' + "\\\" ]" * 20_000 + '"}]')
+    bodies = [f'{{ "x": {{"after": 0}},\n"after" : {{"v": {v}}}, "before": {v} }} junk' for v in values]
+    simplified = events.simplify(records(spark, bodies + values), clock_ms=5)
+    rows = simplified.select("body", events.compact_body(), events.simplified_line()).collect()
+    for body, compact, line in rows:
+        assert parse_body(compact) == parse_body(body) and "\n" not in compact + line
+        assert images_of(parse_body(line)) == images_of(parse_body(body))
+
+
 def test_headers_are_the_same_in_a_stream_and_in_a_batch(spark, odd_dir):
     in_batch = events.scan_headers(ShopData(spark, odd_dir).feed())
     assert_same(change_stream_scan(spark, odd_dir), in_batch)

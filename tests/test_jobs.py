@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.analytics.sales import order_documents
 from rowtide.functions.times import DAY_MS
 from rowtide.jobs import dead_letters, export, initial_load
-from rowtide.jobs.daily_versions import commit_daily_versions
+from rowtide.jobs.daily_versions import LateChangesError, commit_daily_versions
 from rowtide.jobs.migration import store_across_migration
 from rowtide.jobs.replica_repair import repair_replica
 from rowtide.lake import ExpiredVersionError, Lake
@@ -110,8 +110,8 @@ def test_every_record_is_either_good_or_a_dead_letter(shop, tmp_path):
 
 def test_recovered_changes_are_published_once(spark, shop, tmp_path):
     lake, topic = Lake(spark, f"{tmp_path}/lake"), FolderTopic("changes", f"{tmp_path}/topic")
-    for _ in range(2):
-        dead_letters.replay_dead_letters(shop.feed(), lake, topic)
+    for records in (shop.feed(), shop.feed(), shop.feed().where("record_id > 600")):
+        dead_letters.replay_dead_letters(records, lake, topic)
 
     recovered = lake.read(dead_letters.RECOVERED)
     published = [identity_of(parse_body(row.body)) for row in topic.read(spark).collect()]
@@ -146,6 +146,35 @@ def test_daily_versions_read_back_and_expire(spark, shop, tmp_path):
         lake.read(ORDERS.name, lake.oldest() - 1)
 
 
+def test_a_run_at_noon_loses_nothing_of_its_day(spark, shop, tmp_path):
+    table, captured = shop.history(ORDERS), F.col("capture_ms")
+    last = table.log.agg(F.max(captured)).first()[0]
+
+    careful = Lake(spark, f"{tmp_path}/careful")
+    commit_daily_versions(table.where(captured < last), careful, keep=3, closed_ms=last)
+    commit_daily_versions(table, careful, keep=3)
+    assert_same(careful.read(ORDERS.name), state.current_rows(table))
+
+    hasty = Lake(spark, f"{tmp_path}/hasty")
+    commit_daily_versions(table.where(F.col("id") % 2 == 0), hasty, keep=3)
+    with pytest.raises(LateChangesError):
+        commit_daily_versions(table, hasty, keep=3)
+    commit_daily_versions(table, hasty, keep=3, merge_late=True)
+    with_copies = TableHistory(ORDERS, table.snapshot, table.log.union(table.log))
+    commit_daily_versions(with_copies, hasty, keep=3)
+    assert_same(hasty.read(ORDERS.name), state.current_rows(table))
+
+
+def test_a_half_written_export_is_redone_but_other_folders_are_left_alone(spark, shop, tmp_path):
+    folder = tmp_path / "export"
+    folder.mkdir()
+    (folder / "part-00000.txt").write_text("cut off")
+    export.export_simplified(shop.feed(), str(folder))
+    assert spark.read.text(str(folder)).count() == shop.feed().count()
+    with pytest.raises(FileExistsError):
+        export.export_simplified(shop.feed(), str(tmp_path))
+
+
 def test_a_migration_is_stored_only_once(spark, shop, tmp_path):
     lake = Lake(spark, str(tmp_path))
     for _ in range(2):

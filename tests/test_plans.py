@@ -1,6 +1,7 @@
 """The shapes of the plans that decide what a job costs on a large table."""
 
 import re
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +11,19 @@ from pyspark.sql import functions as F
 
 from rowtide.lake import Lake
 from rowtide.lake.mirror import merge_changes, seed_mirror
+from rowtide.lake.totals import add_to_totals
 from rowtide.lake.upkeep import compact_files
 from rowtide.operators.pruning import rows_in_ranges_of
 from rowtide.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_few
+from rowtide.operators.state import current_rows
 from rowtide.plans.catalog import all_queries
 from rowtide.plans.data import ShopData
-from rowtide.shop import ORDERS
+from rowtide.shop import CUSTOMERS, ORDERS, TABLES
 from rowtide.sources.tables import spread_over_cores
+from rowtide.streaming.mart import MART, maintain_order_mart
 from rowtide.streaming.relay import relay_stream
-from tests.support import assert_same, frame_of, plan_of
+from tests.odd_shop import LOGS, write_tables
+from tests.support import assert_same, frame_of, land, plan_of, table_of
 
 QUERIES = all_queries()
 
@@ -86,11 +91,71 @@ def test_the_keys_of_a_batch_reach_the_scan_as_ranges(spark, odd_dir):
     rows = ShopData(spark, odd_dir).log(ORDERS)
     keys = frame_of(spark, [(3,), (5,), (None,), (2**53 + 1,), (-(2**63),)], "id bigint")
     narrowed = rows_in_ranges_of(rows, keys.where("id IS NULL OR id > 0"))
-    assert "And(GreaterThanOrEqual(id,3),LessThanOrEqual(id,5))" in plan_of(narrowed)
-    assert_same(narrowed, rows.where(rows.id.isin(3, 4, 5, 2**53 + 1)))
+    assert "And(GreaterThanOrEqual(id,5),LessThanOrEqual(id,5))" in plan_of(narrowed)
+    assert_same(narrowed, rows.where(rows.id.isin(3, 5, 2**53 + 1)))
     assert_same(rows_in_ranges_of(rows, keys).join(keys, "id"), rows.join(keys, "id"))
 
 
+def test_very_many_keys_still_leave_out_the_gaps_between_them(spark):
+    rows = spark.range(1_000_000)
+    keys = rows.where("id % 10000 < 100")
+    assert_same(rows_in_ranges_of(rows, keys), keys)
+
+
+def test_recent_changes_are_read_without_shuffling_the_base(spark, odd_dir, tmp_path):
+    lake, table = Lake(spark, str(tmp_path)), ShopData(spark, odd_dir).history(ORDERS)
+    with lake.transaction() as tx:
+        seed_mirror(tx, ORDERS, table.snapshot)
+        merge_changes(tx, ORDERS, table.log.where("lsn % 10 > 0"))
+    compact_files(lake, ORDERS.name)
+    (base,) = lake.version().parts(ORDERS.name)
+    with lake.transaction() as tx:
+        merge_changes(tx, ORDERS, table.log.where("lsn % 10 <= 0"))
+
+    def shuffled_files(node, is_shuffled=False):
+        if node.nodeName().startswith("Scan"):
+            return list(node.relation().inputFiles()) * is_shuffled
+        is_shuffled = {"Exchange": True, "BroadcastExchange": False}.get(node.nodeName(), is_shuffled)
+        children = map(node.children().apply, range(node.children().size()))
+        return [file for child in children for file in shuffled_files(child, is_shuffled)]
+
+    rows = lake.read(ORDERS.name)
+    shuffled = shuffled_files(rows._jdf.queryExecution().executedPlan().executedPlan())
+    assert shuffled and not any(base.folder in file for file in shuffled)
+    assert_same(rows, current_rows(table))
+
+
+def test_totals_are_picked_out_before_they_are_ranked(spark, tmp_path):
+    signed = frame_of(spark, [(None, 1), (1, 1), (2, 1)], "owner bigint, weight int")
+    for rows in (signed, signed.limit(2)):
+        with Lake(spark, str(tmp_path)).transaction() as tx:
+            written = add_to_totals(tx, "totals", rows, "owner", F.lit(5))
+    picked = tx.read("totals", among=written.select("owner"))
+    assert re.search(r"(?s)Exchange hashpartitioning.*LeftSemi", plan_of(picked))
+    assert_same(picked, [(None, 2, 10), (1, 2, 10)])
+
+
+def test_the_mart_is_written_only_where_it_shows_a_change(spark, tmp_path):
+    def renaming(lsn, name):
+        change = {"lsn": lsn, "id": 1, "op": "u", "name": name, "updated_at": datetime(2025, 3, lsn)}
+        return table_of([change], CUSTOMERS.log_schema)
+
+    def rows_written(change):
+        land(change, tmp_path / "customer_log.parquet")
+        maintain_order_mart(*map(shop.live_history, TABLES), lake).awaitTermination()
+        version = lake.version()
+        return version.stored(MART, version.parts(MART)[-1:]).select("id", "customer_name")
+
+    snapshots = [[{"id": 1, "name": "old"}], [{"id": n, "customer_id": n % 2} for n in range(4)], []]
+    tables = {f"shop_{t.name}": table_of(rows, t.row_schema) for t, rows in zip(TABLES, snapshots)}
+    logs = {log: table_of([], spec.log_schema) for log, spec in LOGS.items() if spec != CUSTOMERS}
+    shop, lake = ShopData(spark, write_tables(tables | logs, tmp_path)), Lake(spark, f"{tmp_path}/l")
+    assert_same(rows_written(renaming(5, "old")), [])
+    assert_same(rows_written(renaming(4, "stale")), [])
+    assert_same(rows_written(renaming(6, "new")), [(1, "new"), (3, "new")])
+    assert_same(rows_written(renaming(6, "new")), [])
+
+
 def test_a_compacted_mirror_reads_without_a_shuffle(spark, odd_dir, tmp_path):
     lake, table = Lake(spark, str(tmp_path)), ShopData(spark, odd_dir).history(ORDERS)
     with lake.transaction() as tx:

@@ -1,6 +1,8 @@
 """Capture, relay, replay and fan-out across stops and restarts."""
 
 import time
+from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +17,7 @@ from rowtide.shop import TABLES
 from rowtide.sources.tables import FEED_SCHEMA, read_table, stream_table
 from rowtide.sources.topics import RECORD_SCHEMA, FolderTopic
 from rowtide.streaming import progress, relay, runner
-from rowtide.streaming.capture import capture
+from rowtide.streaming.capture import capture, state_of
 from rowtide.streaming.runner import await_all
 from tests.support import (
     assert_same,
@@ -135,7 +137,7 @@ def test_every_batch_of_the_relay_is_recorded_once(spark, odd, land_half, topic,
     for _ in range(2):
         query = relay.relay(land_half(), topic, f"{tmp_path}/state")
         progress.watch(query, monitor)
-    progress.record_progress(query, monitor)
+    progress.watch(query, monitor)
 
     batches = rows_of(monitor.read(progress.PROGRESS).orderBy("batch_id"))
     assert [batch["batch_id"] for batch in batches] == [0, 1]
@@ -146,6 +148,70 @@ def test_every_batch_of_the_relay_is_recorded_once(spark, odd, land_half, topic,
         assert 0 < batch["least_delay_ms"] <= batch["greatest_delay_ms"]
 
 
+def test_more_batches_than_spark_remembers_are_all_recorded(spark, odd, topic, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", 5)
+    for number in range(12):
+        land(odd["change_feed"].slice(number, 1), tmp_path / "feed")
+    records = stream_table(session, f"{tmp_path}/feed", FEED_SCHEMA, files_per_batch=1)
+    monitor = Lake(session, f"{tmp_path}/monitor")
+    progress.watch(relay.relay(records, topic, f"{tmp_path}/state"), monitor)
+    assert_same(monitor.read(progress.PROGRESS).select("batch_id"), spark.range(12))
+
+
+def test_a_topic_and_its_state_folder_only_work_together(land_half, topic, tmp_path):
+    relay.relay(land_half(), topic, f"{tmp_path}/state").awaitTermination()
+    records = land_half()
+    with pytest.raises(ValueError, match="is not the state folder"):
+        relay.relay(records, topic, f"{tmp_path}/second-state")
+    with pytest.raises(ValueError, match="is not the state folder"):
+        relay.relay(records, FolderTopic("other", f"{tmp_path}/other"), f"{tmp_path}/state")
+
+
+def test_a_second_compaction_needs_a_new_topic(spark, odd_dir, topic):
+    records = ShopData(spark, odd_dir).feed()
+    topic.publish_compacted(records.limit(1))
+    with pytest.raises(FileExistsError, match="new topic"):
+        topic.publish_compacted(records)
+
+
+def test_a_half_written_batch_is_unseen_and_then_redone(spark, topic, tmp_path):
+    records = spark.range(8, numPartitions=4).select(F.col("id").cast("string").alias("body"))
+    for batch in ("whole", "half"):
+        topic.publish(records, batch)
+    (tmp_path / "topic/half/_SUCCESS").unlink()
+    next((tmp_path / "topic/half").glob("part-*")).unlink()
+    assert_same(topic.feed(spark).select("body"), records)
+    with pytest.raises(ValueError, match="let the publisher finish"):
+        topic.feed_stream(spark)
+
+    topic.publish(records, "half")
+    assert_same(topic.feed(spark).select("body"), records.union(records))
+
+
+def test_a_stopped_snapshot_resends_only_its_open_piece(spark, odd_dir, tmp_path):
+    table, sent = replace(ShopData(spark, odd_dir).history(TABLES[1]), log=None), []
+
+    def publish(records, *_):
+        sent.append([row.id for row in records.collect()])
+        if len(sent) == 3:
+            raise ConnectionError
+
+    broker = SimpleNamespace(name="changes", create=lambda _: None, publish=publish)
+    with pytest.raises(ConnectionError):
+        capture([table], broker, str(tmp_path), piece_rows=4)
+    capture([table], broker, str(tmp_path), piece_rows=9)
+    assert sent.pop(2) == sent[2] and max(map(len, sent)) == 4
+    assert_same([(key,) for piece in sent for key in piece], table.snapshot.select("id"))
+
+
+def test_the_capture_remembers_no_copies(spark, odd_dir, topic, tmp_path):
+    shop, spec = ShopData(spark, odd_dir), TABLES[1]
+    await_all(capture([shop.live_history(spec)], topic, f"{tmp_path}/state"))
+    remembered = state_of(shop.history(spec), f"{tmp_path}/state").read("published")
+    assert remembered.count() == shop.log(spec).distinct().count() < shop.log(spec).count()
+
+
 def test_the_progress_report_covers_the_whole_feed(spark, odd, odd_dir):
     batches = rows_of(queries.stream_progress_report(spark, odd_dir))
     assert len(batches) > 1
@@ -199,4 +265,4 @@ def test_a_folder_topic_is_not_shared_between_kinds_of_writers(spark, odd_dir, t
     topic.publish(shop.feed(), "first")
     assert topic.read(spark).count() == shop.feed().count()
     with pytest.raises(ValueError, match="would hide"):
-        topic.stream_writer(shop.feed_stream())
+        topic.stream_writer(shop.feed_stream(), f"{topic.path}-state")

@@ -3,7 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.jobs.customer_requests import REJECTED_REQUESTS, apply_requests
+from rowtide.jobs.customer_requests import (
+    OUTCOMES,
+    OVERTAKEN_REQUESTS,
+    REJECTED_REQUESTS,
+    apply_requests,
+)
 from rowtide.lake import Lake
 from rowtide.plans.data import ShopData
 from rowtide.plans.loading.queries import apply_customer_requests
@@ -69,3 +74,13 @@ def test_runs_continue_each_other_and_publish_once(spark, odd_dir, tmp_path, mon
         [identity_of(parse_body(record.body)) for record in topic.read(spark).collect()],
         [("public", "customers", key, n, op) for n, op, key, *_ in outcomes if key is not None],
     )
+
+
+def test_requests_that_land_too_late_are_kept_and_reported(spark, odd_dir, tmp_path, caplog):
+    shop, lake = ShopData(spark, odd_dir), Lake(spark, f"{tmp_path}/lake")
+    topic, is_late = FolderTopic("changes", f"{tmp_path}/topic"), F.col("request_id").between(50, 99)
+    for requests in (shop.requests().where(~is_late), shop.requests(), shop.requests()):
+        apply_requests(shop.snapshot(CUSTOMERS), requests, lake, topic)
+    assert_same(lake.read(OUTCOMES).select("request_id"), shop.requests().select("request_id"))
+    assert_same(lake.read(OVERTAKEN_REQUESTS), shop.requests().where(is_late))
+    assert caplog.text.count("came too late") == 1
