@@ -19,55 +19,50 @@ from rowtide.session import materialize, parallelism
 
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.9
-# A URL proposes combinations of this many tokens. FP-growth lists every subset of tokens that
-# occur together, so one site with a long fixed path would otherwise never finish.
-PROPOSING_TOKENS = 10
+RULE_TOKENS = 3
 
 _MIN_EXAMPLES = 2
+_PART_TOKENS = 3
 
 
 def mine_url_rules(
     labelled: DataFrame,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
-    proposing_tokens: int = PROPOSING_TOKENS,
+    rule_tokens: int = RULE_TOKENS,
 ) -> DataFrame:
-    """Rules from distinct pairs of ``url`` and ``verdict``; other verdicts than the two are ignored.
+    """All rules of up to ``rule_tokens`` tokens, from distinct pairs of ``url`` and ``verdict``.
 
-    Columns: ``tokens``, ``verdict``, ``support`` (the examples that bear the rule out: at least
-    that share, and two), ``confidence`` (their share of all with the tokens) and ``anchor`` (the
-    rarest token). A rule is pruned if it is as confident without one of its tokens.
-
-    A URL with more frequent tokens than ``proposing_tokens`` proposes rules from its most telling
-    ones. Support and confidence are then counted over all tokens of all examples.
+    Columns: ``tokens``, ``verdict``, ``anchor`` (the rarest token), ``support`` (the examples that
+    bear the rule out: at least that share, and two) and ``confidence`` (their share of all with
+    the tokens). A rule is pruned if it is as confident without one of its tokens. Verdicts other
+    than ``allow`` and ``block`` are ignored.
     """
-    distinct = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").distinct()
-    example = F.monotonically_increasing_id().alias("example")
-    examples = materialize(distinct.select(example, "verdict", url_tokens(F.col("url")).alias("has")))
-    is_blocked = F.col("verdict") == BLOCK
-    total, blocked = examples.agg(F.count("*"), F.count_if(is_blocked)).first()
-    needed = max(math.ceil(min_support * total), _MIN_EXAMPLES)
+    usable = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict")
+    example, has = F.monotonically_increasing_id(), url_tokens(F.col("url"))
+    examples = usable.distinct().select(example.alias("example"), "verdict", has.alias("has"))
+    examples = materialize(examples)
+    needed = max(math.ceil(min_support * examples.count()), _MIN_EXAMPLES)
 
     listed = examples.select("example", "verdict", F.explode("has").alias("token"))
-    leaning = F.abs(F.avg(is_blocked.cast("int")) - blocked / max(total, 1)).alias("leaning")
-    counted = listed.groupBy("token").agg(F.count("*").alias("uses"), leaning)
+    is_decisive = (F.min("verdict") == F.max("verdict")).alias("is_decisive")
+    counted = listed.groupBy("token").agg(F.count("*").alias("uses"), is_decisive)
     frequent = materialize(counted.where(F.col("uses") >= needed))
     frequent = broadcast_if_few(frequent, frequent.count())
 
-    telling = F.sort_array(F.collect_list(F.struct("leaning", "token")), asc=False)["token"]
-    basket = F.array_append(F.slice(telling, 1, proposing_tokens), F.col("verdict")).alias("items")
-    baskets = materialize(listed.join(frequent, "token").groupBy("example", "verdict").agg(basket))
-    proposed = _most_general(_grow_rules(baskets.select("items"), needed, min_confidence))
-
+    baskets = materialize(_baskets(listed.join(frequent, "token"), rule_tokens))
+    proposed = _frequent_rules(baskets, needed).where(F.size("tokens") <= rule_tokens)
     by_token = proposed.withColumn("token", F.explode("tokens")).join(frequent, "token")
     rarest = F.min(F.struct("uses", "token"))["token"].alias("anchor")
     anchored = materialize(by_token.groupBy("tokens", "verdict").agg(rarest))
+
     met = _satisfied(examples.select("has", F.col("verdict").alias("label")), anchored)
     support = F.count_if(F.col("label") == F.col("verdict"))
-    rules = met.groupBy("tokens", "verdict", "anchor").agg(
+    measured = met.groupBy("tokens", "verdict", "anchor").agg(
         support.alias("support"), (support / F.count("*")).alias("confidence")
     )
-    return materialize(rules.where(F.col("confidence") >= min_confidence))
+    is_strong = (F.col("support") >= needed) & (F.col("confidence") >= min_confidence)
+    return materialize(_most_general(materialize(measured.where(is_strong))))
 
 
 def filter_urls(
@@ -92,27 +87,45 @@ def filter_urls(
     return judged.withColumns(outcome).drop(key, mined)
 
 
-def _grow_rules(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
-    """The association rules that conclude a verdict."""
-    growth = FPGrowth(
-        minSupport=(needed - 0.5) / max(baskets.count(), needed),
-        minConfidence=min_confidence,
-        numPartitions=parallelism(baskets.sparkSession),
+def _baskets(listed: DataFrame, rule_tokens: int) -> DataFrame:
+    """Short baskets of an example's tokens and verdict; any rule that it bears out fits in one.
+
+    FP-growth lists every subset of tokens that occur together, which would never end for a site
+    with a long fixed path. Many tokens are therefore cut into parts, with a basket for every choice
+    of ``rule_tokens`` parts. That can only raise counts, which are taken again afterwards. A token
+    that decides the verdict by itself needs no company.
+    """
+    part_count = F.greatest(F.ceil(F.size("tokens") / _PART_TOKENS), F.lit(rule_tokens))
+    mixed = listed.where(~F.col("is_decisive")).groupBy("example", "verdict")
+    chosen = mixed.agg(F.sort_array(F.collect_list("token")).alias("tokens")).withColumns(
+        {"items": F.array("verdict"), "part": F.lit(-1)}
     )
-    rules = growth.fit(baskets).associationRules.select(
-        F.sort_array("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
+    for still_to_choose in range(rule_tokens, 0, -1):
+        part = F.explode(F.sequence(F.col("part") + 1, part_count - still_to_choose))
+        more = F.slice("tokens", (F.col("part") * _PART_TOKENS + 1).cast("int"), _PART_TOKENS)
+        chosen = chosen.withColumn("part", part).withColumn("items", F.concat("items", more))
+    alone = listed.where("is_decisive").select(F.array("verdict", "token"))
+    return chosen.select("items").union(alone)
+
+
+def _frequent_rules(baskets: DataFrame, needed: int) -> DataFrame:
+    """The frequent sets that hold a verdict."""
+    # FP-growth takes a share; half a basket below the count keeps it clear of float error.
+    share = (needed - 0.5) / max(baskets.count(), needed)
+    growth = FPGrowth(minSupport=share, numPartitions=parallelism(baskets.sparkSession))
+    verdicts = F.lit([ALLOW, BLOCK])
+    return growth.fit(baskets).freqItemsets.select(
+        F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
+        F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
     )
-    return materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK)))
 
 
 def _most_general(rules: DataFrame) -> DataFrame:
     shortened = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
-    shorter = rules.toDF("shortened", "verdict", "rival")
-    compared = rules.withColumn("shortened", shortened).join(shorter, ["shortened", "verdict"], "left")
-    rivals = compared.groupBy(rules.columns).agg(F.max("rival").alias("rival"))
-    return rivals.where(F.isnull("rival") | (F.col("rival") < F.col("confidence"))).drop("rival")
+    rivals = rules.select("tokens", "verdict", "confidence").toDF("shorter", "verdict", "rival")
+    compared = rules.withColumn("shorter", shortened).join(rivals, ["shorter", "verdict"], "left")
+    best = compared.groupBy(rules.columns).agg(F.max("rival").alias("rival"))
+    return best.where(F.isnull("rival") | (F.col("rival") < F.col("confidence"))).drop("rival")
 
 
 def _satisfied(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import functions as F
 
@@ -66,7 +66,7 @@ def test_a_combination_is_mined_that_no_single_token_shows(spark):
     counts = Counter(
         (subset, label)
         for (_, verdict), tokens in examples.items()
-        for size in range(1, 5)
+        for size in (1, 2, 3)
         for subset in combinations(tokens, size)
         for label in (verdict, None)
     )
@@ -87,13 +87,17 @@ def test_a_combination_is_mined_that_no_single_token_shows(spark):
     assert_same(judged.select("url", "verdict"), unseen)
 
 
-def test_a_site_with_a_long_fixed_path_does_not_explode(spark):
-    path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
-    rows = [(f"http://bad.test/{path}/{number}", "block") for number in range(30)]
-    rows += [(f"http://good.test/{number}", "allow") for number in range(60)]
-    labelled = frame_of(spark, rows, LABELLED)
-    judged = filter_urls(labelled, mine_url_rules(labelled), {}, default="unsure")
-    assert_same(judged.select("url", "verdict"), rows)
+def test_a_long_fixed_path_neither_explodes_nor_hides_a_rule(spark):
+    path = "/".join(first + second for first in "bcdef" for second in "bcdefg")
+    rows = [
+        (f"http://site.test/{first}/{path}/{last}/{number}", verdict)
+        for first, last in product(["aa", "ab"], ["zy", "zz"])
+        for verdict in ["block" if (first, last) == ("aa", "zz") else "allow"]
+        for number in range(3)
+    ]
+    rules = mine_url_rules(frame_of(spark, rows, LABELLED)).select("tokens", "verdict", "support")
+    allowing = [(["path:ab"], "allow", 6), (["path:zy"], "allow", 6)]
+    assert_same(rules, [(["path:aa", "path:zz"], "block", 3), *allowing])
 
 
 def test_the_sample_is_judged_by_sites_first_and_by_mined_rules_otherwise(spark):
