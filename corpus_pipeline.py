@@ -23,7 +23,7 @@ from rowtide.llm.queries import TOXICITY_THRESHOLD, WORD_TOKENIZER
 from rowtide.llm.tokens import token_pieces, tokenizer_file
 from rowtide.llm.toxicity import drop_toxic, train_toxicity
 from rowtide.session import build_session, scratch_folder
-from rowtide.sources.files import write_once
+from rowtide.sources.files import Location, write_once
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,9 +71,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     Without it they go to a folder that is removed when the application ends.
     """
     folder = output or scratch_folder(spark, "corpus")
-    docs = Corpus(spark, sf_dir).table("documents")
+    docs = Corpus(spark, sf_dir).whole_documents()
     for name, stage in STAGES:
-        docs = write_once(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        target = Location(spark, f"{folder}/{name}")
+        if not target.is_complete():
+            write_once(stage(spark, docs, sf_dir), target.path)
+        docs = spark.read.parquet(target.path)
     return docs
 
 

@@ -23,7 +23,7 @@ def linked_classes(links: DataFrame, part_links: int = PART_LINKS) -> DataFrame:
     """
     links = materialize(links.select("a", "b"))
     parts = links.count() // part_links + 1
-    dealt = links.repartition(parts, F.pmod(F.xxhash64("b"), F.lit(parts)))
+    dealt = links.repartitionById(parts, F.pmod(F.hash("b"), F.lit(parts)))
     local = materialize(map_batches(dealt, _contract, "node long, label long"))
     if parts == 1:
         return local

@@ -21,10 +21,12 @@ class Corpus:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def whole_documents(self) -> DataFrame:
+        """The documents with all their columns, spread over all cores."""
+        return spread_over_cores(self.table("documents"), self.path("documents"), "doc_id")
+
     def documents(self) -> DataFrame:
-        """``doc_id`` and ``text`` of all documents, spread over all cores."""
-        docs = self.table("documents").select("doc_id", "text")
-        return spread_over_cores(docs, self.path("documents"), "doc_id")
+        return self.whole_documents().select("doc_id", "text")
 
     def labels(self, name: str) -> DataFrame:
         """``doc_id``, and the named column of the labels as ``label``."""

@@ -21,7 +21,6 @@ WIDTHS = (2, 3, 5)
 
 # Windows overlap just enough that every filter sees every place of a text.
 _STRIDE = WINDOW_BYTES - max(WIDTHS) + 1
-_TRAINING_WINDOWS_PER_ROW = 4
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
 
 
@@ -34,15 +33,19 @@ class LanguageModel:
 
 
 def train_language_id(
-    docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS, filters: int = 16, steps: int = 1000
+    docs: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    row_windows: int = 4,
+    filters: int = 16,
+    steps: int = 1000,
 ) -> LanguageModel:
-    """Fit on windows from all over at most ``max_rows`` texts that have a letter and a ``lang``."""
+    """Fit on at most ``max_rows`` texts with a letter and a ``lang``, by windows from all over each."""
 
     def pick_windows(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for some in (batch[rows] for rows in chunk_slices(batch["text"])):
                 windows, bounds = _windows(some["text"])
-                spread = (np.arange(_TRAINING_WINDOWS_PER_ROW) + 0.5) / _TRAINING_WINDOWS_PER_ROW
+                spread = (np.arange(row_windows) + 0.5) / row_windows
                 picks = bounds[:-1, None] + np.outer(np.diff(bounds), spread).astype(np.int64)
                 packed = [picked.tobytes() for picked in windows[picks]]
                 yield {"doc_id": some["doc_id"], "lang": some["lang"], "windows": packed}
@@ -57,7 +60,7 @@ def train_language_id(
     random = np.random.default_rng(0)
     network = ByteNetwork.random(WIDTHS, filters, max(len(languages), 1), random)
     if len(languages) > 1:
-        classes = np.repeat(classes, _TRAINING_WINDOWS_PER_ROW)
+        classes = np.repeat(classes, row_windows)
         network.fit(windows.reshape(-1, WINDOW_BYTES), classes, steps, random)
     return LanguageModel(languages.tolist() or [UNDETERMINED], network)
 

@@ -4,7 +4,7 @@ Unlike masking, this leaves texts that read as before. One entity has the same s
 and however it is written, so references to it still agree, and no two entities share one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.entities import MENTION, entity_of, parse_mention
@@ -35,26 +35,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     has_mention = text_or_empty().rlike(MENTION)
     affected = materialize(docs.where(has_mention).withColumn(row, F.monotonically_increasing_id()))
 
-    found = F.posexplode(F.regexp_extract_all("text", F.lit(MENTION), 0)).alias("place", "mention")
-    listed = affected.select(F.col(row).alias("row"), found)
-    parsed = compute_once(listed, parts=parse_mention(F.col("mention")))
-    entity = F.struct("kind", entity_of(F.col("kind"), F.col("value")).alias("value"))
-    mentions = materialize(parsed.select("row", "place", "parts.*").withColumn("entity", entity))
-
-    entities = mentions.where(F.col("value") != "").select("entity").distinct()
-    matched = lookup(mentions, assign_surrogates(entities, key), "entity")
-    spelled = spelled_like(F.col("kind"), F.col("value"), F.coalesce("surrogate", F.lit("")))
-    written = F.concat(with_other_given_names(F.col("lead"), key), spelled, "tail").alias("text")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "kind", written)))
-    replacements = matched.groupBy("row").agg(in_order).toDF(row, rewritten)
-
-    # Every stretch of text with the replacement that follows it; the last has none.
-    steps = F.arrays_zip(F.split("text", MENTION).alias("gap"), F.col(rewritten).alias("new"))
-    changed = compute_once(affected.join(replacements, row), **{rewritten: steps})
-    pieces = F.transform(rewritten, lambda step: F.concat_ws("", step["gap"], step["new"]["text"]))
-    changed = changed.withColumns({"text": F.array_join(pieces, ""), "spans": _spans(rewritten)})
-    untouched = docs.where(~has_mention).withColumn("spans", F.array().cast(_SPANS))
-    return untouched.union(changed.drop(row, rewritten))
+    replacements = _replacements(affected.select(row, "text").toDF("row", "text"), key)
+    joined = affected.join(replacements.toDF(row, rewritten, "spans"), row)
+    pieces = F.zip_with(F.split("text", MENTION), rewritten, lambda old, new: F.concat_ws("", old, new))
+    changed = joined.withColumn("text", F.array_join(pieces, "")).drop(row, rewritten)
+    return docs.where(~has_mention).withColumn("spans", F.array().cast(_SPANS)).union(changed)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -85,11 +70,27 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"no free surrogate is left for {remaining} entities")
 
 
-def _spans(steps: str) -> Column:
-    def append(spans: Column, step: Column) -> Column:
-        start = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(0)) + F.length(step["gap"])
-        end = start + F.length(step["new"]["text"])
-        span = F.struct(step["new"]["kind"].alias("kind"), start.alias("start"), end.alias("end"))
-        return F.array_append(spans, span)
-
-    return F.aggregate(F.slice(steps, 1, F.size(steps) - 1), F.array().cast(_SPANS), append)
+def _replacements(texts: DataFrame, key: str) -> DataFrame:
+    """For each ``row``, the new spellings of its mentions and their spans, in order."""
+    mentions = materialize(_mentions(texts))
+    entities = mentions.where(F.col("value") != "").select("entity").distinct()
+    matched = lookup(mentions, assign_surrogates(entities, key), "entity")
+    spelled = spelled_like(F.col("kind"), F.col("value"), F.coalesce("surrogate", F.lit("")))
+    written = F.concat(with_other_given_names(F.col("lead"), key), spelled, "tail").alias("new")
+
+    end = F.sum(F.col("gap") + F.length("new")).over(Window.partitionBy("row").orderBy("place"))
+    placed = matched.select("row", "place", "gap", "kind", written).withColumn("end", end.cast("int"))
+    span = F.struct("kind", (F.col("end") - F.length("new")).alias("start"), "end").alias("span")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "new", span))).alias("in_order")
+    return placed.groupBy("row").agg(in_order).select("row", "in_order.new", "in_order.span")
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each mention's parts, its ``entity``, and the length of the ``gap`` before it."""
+    gaps = F.transform(F.split("text", MENTION), lambda gap: F.length(gap)).alias("gap")
+    steps = F.arrays_zip(gaps, F.regexp_extract_all("text", F.lit(MENTION), 0).alias("mention"))
+    listed = texts.select("row", F.posexplode(steps).alias("place", "step"))
+    found = listed.select("row", "place", "step.*").where(F.isnotnull("mention"))
+    parsed = compute_once(found, parts=parse_mention(F.col("mention")))
+    entity = F.struct("kind", entity_of(F.col("kind"), F.col("value")).alias("value"))
+    return parsed.select("row", "place", "gap", "parts.*").withColumn("entity", entity)
