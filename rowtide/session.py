@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_STEPS_FOLDER: ContextVar[str | None] = ContextVar("steps folder", default=None)
+
 
 def build_session(
     name: str = "rowtide", master: str | None = None, options: Mapping[str, str] | None = None
@@ -67,11 +70,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     A written table, unlike a checkpoint, keeps column pruning and tells the optimizer its size.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
+    path = f"{_STEPS_FOLDER.get() or scratch_folder(spark, 'stage')}/rows-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def condense(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize a small result, and remove the tables that were materialized on the way to it."""
+    steps = Location(spark, f"{shared_folder(spark)}/steps-{uuid.uuid4().hex}")
+    with steps.temporary_folder():
+        outer = _STEPS_FOLDER.set(steps.path)
+        try:
+            result = compute()
+        finally:
+            _STEPS_FOLDER.reset(outer)
+        return materialize(result)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamReader
 from rowtide.jobs.live_snapshot import snapshot_and_hand_over
 from rowtide.operators.state import current_rows
 from rowtide.plans.data import ShopData
-from rowtide.session import SHARED_FOLDER_SETTING, materialize, shared_folder
+from rowtide.session import SHARED_FOLDER_SETTING, condense, materialize, shared_folder
 from rowtide.settings import Settings
 from rowtide.shop import ORDERS
+from rowtide.sources.files import Location
 from rowtide.sources.jdbc import Database
 from rowtide.sources.tables import FEED_SCHEMA
 from rowtide.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -44,6 +45,18 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_condensing_keeps_the_result_and_removes_the_steps(spark):
+    files = []
+
+    def count_of_stored_rows():
+        stored = materialize(spark.range(3))
+        files.extend(stored.inputFiles())
+        return stored.groupBy().count()
+
+    assert_same(condense(spark, count_of_stored_rows), [(3,)])
+    assert files and not any(Location(spark, file).exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs:///shared"})
