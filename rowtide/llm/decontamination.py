@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The documents, with all their columns, in which no window of the benchmark occurs."""
-    return without_rows(docs, find_contamination(docs, benchmark, window, slop).where("n_hit > 0"))
+    search = partial(find_contamination, docs, benchmark, window, slop)
+    return without_rows(docs, lambda: search().where(F.col("n_hit") > 0))
 
 
 def search_index(

@@ -40,7 +40,7 @@ def exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     """Exactly one row, with all its columns, of each group of equal texts: that of the least id."""
     own = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("text_hash") == F.col("keep_hash"))
-    return surviving_rows(docs, _with_survivors(docs, fan_in).withColumn("kept", own))
+    return surviving_rows(docs, lambda: _with_survivors(docs, fan_in).withColumn("kept", own))
 
 
 def merge_runs(

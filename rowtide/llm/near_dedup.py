@@ -85,7 +85,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, with all its columns, of each class: that of the least id."""
-    return surviving_rows(docs, near_duplicates(docs, similarity))
+    return surviving_rows(docs, lambda: near_duplicates(docs, similarity))
 
 
 def unrelated_documents(docs: DataFrame) -> DataFrame:

@@ -1,11 +1,17 @@
 """Telling the rows of a corpus apart, labelling them, sampling them and removing some."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.workers import free_name
 from rowtide.operators.skew import broadcast_if_few
-from rowtide.session import materialize
+from rowtide.session import condense
+
+# Gives rows with the ``doc_id`` and ``text_hash`` of documents. Whatever it writes on the way is
+# removed before the documents are filtered.
+Finder = Callable[[], DataFrame]
 
 
 def text_or_empty() -> Column:
@@ -42,20 +48,24 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     return drawn.groupBy(draw).agg(F.min(F.struct("*")).alias("row")).select("row.*")
 
 
-def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+def without_rows(docs: DataFrame, unwanted: Finder) -> DataFrame:
     """The documents whose ``doc_id`` and ``text_hash`` are not listed."""
-    keys = materialize(unwanted.select("doc_id", "text_hash").distinct())
+    keys = condense(docs.sparkSession, lambda: unwanted().select("doc_id", "text_hash").distinct())
     return match_rows(docs, keys, keys.count(), "left_anti")
 
 
-def surviving_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def surviving_rows(docs: DataFrame, verdicts: Finder) -> DataFrame:
     """The documents whose verdict is ``kept``. Of rows with the same id and text, one stays.
 
-    ``verdicts`` has a row for each document. Only the exceptions are joined, and texts are not
+    ``verdicts`` gives a row for each document. Only the exceptions are joined, and texts are not
     shuffled while those are few.
     """
-    tallied = verdicts.groupBy("doc_id", "text_hash", "kept").count()
-    exceptions = materialize(tallied.where(~F.col("kept") | (F.col("count") > 1)))
+
+    def find_exceptions() -> DataFrame:
+        tallied = verdicts().groupBy("doc_id", "text_hash", "kept").count()
+        return tallied.where(~F.col("kept") | (F.col("count") > 1))
+
+    exceptions = condense(docs.sparkSession, find_exceptions)
     listed, repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
     untouched = match_rows(docs, exceptions, listed, "left_anti")
     if not repeated:
