@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from rowtide.llm.arrays import bounds_of, runs
 from rowtide.llm.text import Strings, chunks
-from rowtide.llm.workers import Batches, Columns, arrow_schema, free_name, map_batches, ship_library
+from rowtide.llm.workers import Batches, Columns, arrow_schema, free_name, map_batches, prepare_workers
 from rowtide.operators.frames import union_all
 from rowtide.session import materialize
 
@@ -87,7 +87,7 @@ def score_documents(
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Add the columns of all models to the documents, which are shuffled once."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     scorers = [model.scorer for model in models]
     added = StructType.fromDDL(", ".join(scorer.columns for scorer in scorers))

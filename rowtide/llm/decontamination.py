@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rowtide.llm.arrays import bounds_of, ranges, slices
 from rowtide.llm.positional_index import POSITION_BITS, build_index, read_postings, terms_of
 from rowtide.llm.rows import without_rows
-from rowtide.llm.workers import arrow_schema, ship_library
+from rowtide.llm.workers import arrow_schema, prepare_workers
 from rowtide.operators.frames import union_all
 from rowtide.session import materialize
 
@@ -121,7 +121,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 def _search_block(index: DataFrame, windows: _Windows, slop: int) -> DataFrame:
     spark = index.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     shared, schema = spark.sparkContext.broadcast(windows), arrow_schema(_MATCHES)
     # The null term selects each segment's list of documents, and sorts it first.
     terms = pa.concat_arrays([pa.nulls(1, pa.string()), windows.vocabulary.cast(pa.string())])

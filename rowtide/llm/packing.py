@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.llm.tokens import SEQUENCE_TOKENS
-from rowtide.llm.workers import free_name, ship_library
+from rowtide.llm.workers import free_name, prepare_workers
 from rowtide.session import materialize
 
 SHARD_PIECES = 10_000
@@ -52,7 +52,7 @@ def pack_pieces(
         placed = shard.drop_columns(draw).append_column("sequence_id", numbered)
         return placed.append_column("offset", pa.array(offset))
 
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     shards = stored.withColumn(draw, F.pmod(draw, F.lit(max(1, -(-total // shard_pieces)))))
     schema = StructType([*stored.drop(draw).schema, *StructType.fromDDL(_PLACE)])
     return shards.groupBy(draw).applyInArrow(pack, schema)

@@ -21,12 +21,26 @@ from rowtide.sources.files import Location
 Columns = Mapping[str, np.ndarray | pa.Array]
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES = 8_000_000
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parent.parent
 _shipped: WeakSet = WeakSet()
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get the session ready to run this package's code on texts.
+
+    Spark's own batch size suits short rows. With whole documents it costs every task some hundred
+    megabytes outside the heap, so it is lowered unless the session has chosen one.
+    """
+    if not spark.conf.get(_BATCH_SETTING, None):
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this package importable on executors, unless it was itself submitted as an archive."""
     context = spark.sparkContext
     with _shipping:
@@ -58,7 +72,7 @@ def map_batches(
     frame: DataFrame, work: Callable[[Batches], Iterator[Columns]], ddl: str
 ) -> DataFrame:
     """Turn each partition's batches into batches of named arrays."""
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches: Batches) -> Batches:
@@ -69,7 +83,7 @@ def map_batches(
 
 def with_text_columns(docs: DataFrame, work: Callable[[Strings], Columns], ddl: str) -> DataFrame:
     """Add the columns that ``work`` computes from chunks of ``text``. Only texts leave the JVM."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = arrow_schema(ddl)
 
     @F.arrow_udf(StructType.fromDDL(ddl))
