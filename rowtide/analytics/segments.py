@@ -19,8 +19,9 @@ def segment_customers(orders: DataFrame, segments: int, seed: int = 0) -> DataFr
     spent = F.greatest(F.col("revenue").cast("double"), F.lit(0.0))
     axes = [F.log1p("order_count"), F.log1p(spent)]
     spreads = (F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)
-    count, *moments = customers.agg(F.count("*"), *spreads).first()
-    if not count:
+    moments = customers.agg(*spreads).first()
+    if not any(deviation for _, deviation in moments):
+        # All customers are one point, which Spark's k-means fails on.
         return customers.withColumn("segment", F.lit(0))
 
     point = F.array([_standardized(axis, *found) for axis, found in zip(axes, moments)])
