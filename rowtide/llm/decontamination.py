@@ -187,7 +187,8 @@ def _occurrences(
         for rank in range(1, terms.shape[1]):
             offset = by_rarity[window, rank]
             term = terms[window, offset]
-            near = (term == _NO_TERM) | (next_position(term, start + offset) <= start + offset + slop)
+            due = start + offset
+            near = (term == _NO_TERM) | (next_position(term, due) <= due + slop)
             window, start = window[near], start[near]
 
         begins = next_position(terms[window, 0], start) == start

@@ -34,6 +34,7 @@ _GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in nam
 _TITLE = "(?:" + _TITLES.replace(" ", "|") + r")\.? "
 _ENDING = "(?:" + _GENDERED_ENDINGS.replace(" ", "|") + ")?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_COUNTRY_CODE = r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"
 # Chinese has no spaces, so its characters may touch an entity.
 _IN_WORD = r"[\p{L}\p{N}&&[^一-鿿]]"
 _WORD_START, _WORD_END = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
@@ -72,7 +73,7 @@ _WORD_FORMS = (
     Form("ipv4", _NUMBER, r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}", r"(?!\.\d)"),
     Form("ssn", _NUMBER, "", r"\d{3}-\d{2}-\d{4}"),
     Form("phone", _NUMBER, r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
-    Form("phone", _NUMBER, r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"),
+    Form("phone", _NUMBER, _COUNTRY_CODE, r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}"),
     Form("iban", _NAME, "", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?"),
     Form(
         "person",

@@ -103,7 +103,8 @@ def _range_of(place: Column, bits: int) -> Column:
 def _divide(blocks: DataFrame, bits: int, finer: int) -> DataFrame:
     """Cut each block along narrower ranges; the parts are still sorted."""
     first = F.shiftleft("range", finer - bits)
-    parts = blocks.withColumn("range", F.explode(F.sequence(first, first + 2 ** (finer - bits) - 1)))
+    last = first + 2 ** (finer - bits) - 1
+    parts = blocks.withColumn("range", F.explode(F.sequence(first, last)))
     inside = F.filter("entries", lambda entry: _range_of(entry["place"], finer) == F.col("range"))
     return parts.withColumn("entries", inside)
 

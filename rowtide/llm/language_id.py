@@ -39,7 +39,7 @@ def train_language_id(
     filters: int = 16,
     steps: int = 1000,
 ) -> LanguageModel:
-    """Fit on at most ``max_rows`` texts with a letter and a ``lang``, by windows from all over each."""
+    """Fit on evenly spread windows of at most ``max_rows`` texts with a letter and a ``lang``."""
 
     def pick_windows(batches: Batches) -> Iterator[Columns]:
         for batch in batches:

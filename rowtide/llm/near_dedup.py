@@ -227,7 +227,7 @@ def _compared_in_blocks(members: DataFrame, texts: DataFrame, similarity: Simila
         return F.transform(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1), meeting)
 
     is_outsider = F.col("label") != F.col("largest")
-    roles = F.when(is_outsider, F.concat(meetings(True), meetings(False))).otherwise(meetings(False))
+    roles = F.concat(F.when(is_outsider, meetings(True)).otherwise(F.array()), meetings(False))
     placed = members.join(materialize(layout), "bucket").join(texts, "node")
     copies = placed.select("bucket", "node", "label", "weight", "reach", "text", F.inline(roles))
     blocks = copies.groupBy("bucket", "probe_block", "target_block")

@@ -39,7 +39,8 @@ def pack_pieces(
     draw = free_name(pieces, "_draw")
     # Once written, a row keeps its draw even if the task that reads it is run again.
     stored = materialize(pieces.withColumn(draw, F.xxhash64(F.monotonically_increasing_id())))
-    total, fitting = stored.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    fits = F.col("length").between(1, capacity)
+    total, fitting = stored.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces do not have 1 to {capacity} tokens")
 

@@ -37,7 +37,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     replacements = _replacements(affected.select(row, "text").toDF("row", "text"), key)
     joined = affected.join(replacements.toDF(row, rewritten, "spans"), row)
-    pieces = F.zip_with(F.split("text", MENTION), rewritten, lambda old, new: F.concat_ws("", old, new))
+    gaps = F.split("text", MENTION)
+    pieces = F.zip_with(gaps, rewritten, lambda gap, new: F.concat_ws("", gap, new))
     changed = joined.withColumn("text", F.array_join(pieces, "")).drop(row, rewritten)
     return docs.where(~has_mention).withColumn("spans", F.array().cast(_SPANS)).union(changed)
 
@@ -62,7 +63,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         contest = union_all([claims, holders]).withColumn("won", turn == 1)
         judged = materialize(contest.where(F.isnotnull("entity")))
 
-        settled.append(judged.where("won").select("entity", F.col("claim.value").alias("surrogate")))
+        surrogate = F.col("claim.value").alias("surrogate")
+        settled.append(judged.where("won").select("entity", surrogate))
         taken.append(judged.where("won").select("claim"))
         waiting = judged.where(~F.col("won"))
         if not (remaining := waiting.count()):
@@ -79,7 +81,8 @@ def _replacements(texts: DataFrame, key: str) -> DataFrame:
     written = F.concat(with_other_given_names(F.col("lead"), key), spelled, "tail").alias("new")
 
     end = F.sum(F.col("gap") + F.length("new")).over(Window.partitionBy("row").orderBy("place"))
-    placed = matched.select("row", "place", "gap", "kind", written).withColumn("end", end.cast("int"))
+    spelled_out = matched.select("row", "place", "gap", "kind", written)
+    placed = spelled_out.withColumn("end", end.cast("int"))
     span = F.struct("kind", (F.col("end") - F.length("new")).alias("start"), "end").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("place", "new", span))).alias("in_order")
     return placed.groupBy("row").agg(in_order).select("row", "in_order.new", "in_order.span")

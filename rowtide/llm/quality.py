@@ -58,7 +58,8 @@ def train_quality(
     table = with_text_columns(sample, featurize, "features array<int>").drop("text").toArrow()
     by_id, is_good = np.argsort(table["doc_id"].to_numpy()), table["label"].to_numpy() == 1
     if is_good.all() or not is_good.any():
-        return QualityModel(np.zeros(FEATURES), np.log((is_good.sum() + 1) / ((~is_good).sum() + 1)))
+        odds = (is_good.sum() + 1) / ((~is_good).sum() + 1)
+        return QualityModel(np.zeros(FEATURES), np.log(odds))
     rows = Indicators.from_arrow(table["features"])
 
     unseen = np.zeros(len(rows))

@@ -51,12 +51,14 @@ def propose(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     model = F.concat(entity, F.repeat(F.right(entity, F.lit(1)), growth))
 
     def from_seed(seed: Column) -> Column:
+        network, usual_start = F.left(entity, F.lit(1)), _pick(F.lit("23457"), seed, -1)
+
         def typed(random: Column) -> Column:
             return (
                 F.when(kind == "ipv4", _address(entity, seed, any_length=growth > 0))
-                .when(kind == "card", _with_luhn_digit(F.overlay(random, F.left(entity, F.lit(1)), 1)))
+                .when(kind == "card", _with_luhn_digit(F.overlay(random, network, 1)))
                 .when(kind == "iban", _iban(F.left(entity, F.lit(2)), F.substr(random, F.lit(5))))
-                .when(kind.isin("phone", "ssn"), F.overlay(random, _pick(F.lit("23457"), seed, -1), 1))
+                .when(kind.isin("phone", "ssn"), F.overlay(random, usual_start, 1))
                 .otherwise(random)
             )
 
@@ -73,7 +75,8 @@ def spelled_like(kind: Column, value: Column, surrogate: Column) -> Column:
         own = F.substr(surrogate, done["used"] + 1, F.lit(1))
         cased = F.when(character != F.lower(character), F.upper(own)).otherwise(own)
         text = F.concat(done["text"], F.when(is_separator, character).otherwise(cased))
-        return F.struct(text.alias("text"), (done["used"] + (~is_separator).cast("int")).alias("used"))
+        used = done["used"] + (~is_separator).cast("int")
+        return F.struct(text.alias("text"), used.alias("used"))
 
     respelled = F.aggregate(
         _characters(value),
@@ -85,7 +88,7 @@ def spelled_like(kind: Column, value: Column, surrogate: Column) -> Column:
 
 
 def with_other_given_names(words: Column, key: str) -> Column:
-    """Replace each given name by the next of its script and gender, in an order that the key sets."""
+    """Replace each given name by the next of its script and gender, in an order set by the key."""
     successors = {}
     for names in GIVEN_NAMES.values():
         cycle = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
@@ -155,7 +158,8 @@ def _with_luhn_digit(number: Column) -> Column:
         return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
 
     body = F.left(number, F.length(number) - 1)
-    total = F.aggregate(F.transform(_characters(F.reverse(body)), weighed), F.lit(0), lambda a, b: a + b)
+    terms = F.transform(_characters(F.reverse(body)), weighed)
+    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
@@ -166,5 +170,6 @@ def _iban(country: Column, account: Column) -> Column:
         number = F.conv(character, 36, 10).cast("int")
         return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
 
-    remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), shift_in)
+    rotated = F.concat(account, country, F.lit("00"))
+    remainder = F.aggregate(_characters(rotated), F.lit(0), shift_in)
     return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)

@@ -1,4 +1,4 @@
-"""Word frequencies with add-one smoothing: the baseline that a language model's score is held to."""
+"""Word frequencies with add-one smoothing: the baseline for any language model's score."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass

@@ -68,15 +68,16 @@ def mine_url_rules(
 def filter_urls(
     pages: DataFrame, rules: DataFrame, sites: Mapping[str, str], default: str = ALLOW
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``evidence`` and ``confidence`` to each ``url``.
+    """Judge ``url``, adding ``evidence``, ``confidence`` and what :func:`with_site_rule` adds.
 
-    The verdict is that of the ``rule`` in ``sites`` that fits (see :func:`with_site_rule`), else
-    that of the best mined rule, whose tokens are the ``evidence``, else the default, as for a
-    null URL. Best is most confident, then best supported, then shortest, then blocking.
+    The verdict is that of the ``rule`` in ``sites`` that fits, else that of the best mined rule,
+    whose tokens are the ``evidence``, else the default, as for a null URL. Best is most confident,
+    then best supported, then shortest, then blocking.
     """
     key, mined = free_name(pages, "_url"), free_name(pages, "_mined")
     urls = pages.select("url").distinct().withColumn("has", url_tokens(F.col("url")))
-    merit = F.struct("confidence", "support", (-F.size("tokens")).alias("brevity"), "verdict", "tokens")
+    brevity = (-F.size("tokens")).alias("brevity")
+    merit = F.struct("confidence", "support", brevity, "verdict", "tokens")
     best = materialize(_satisfied(urls, rules).groupBy("url").agg(F.max(merit)).toDF(key, mined))
     judged = with_site_rule(lookup(pages.withColumn(key, F.col("url")), best, key), sites)
     outcome = {

@@ -50,7 +50,7 @@ def with_site_rule(pages: DataFrame, sites: Mapping[str, str]) -> DataFrame:
         for host, slash, path in [rule.partition("/")]
     ]
     rules.sort(key=lambda rule: (len(rule["rule"]), len(rule["host"])), reverse=True)
-    listed = constant(rules, "array<struct<rule: string, verdict: string, host: string, path: string>>")
+    listed = constant(rules, "array<map<string, string>>")
 
     def fits(rule: Column) -> Column:
         on_host = F.concat(F.lit("."), "host").endswith(rule["host"])

@@ -78,14 +78,16 @@ def test_features_do_not_depend_on_neighbouring_texts():
     texts = ["word word", "word", None, "word A! b?"]
     together = text_features(pa.array(texts))
     for number, text in enumerate(texts):
-        assert np.array_equal(together.row(number), text_features(pa.array([text], "string")).row(0))
+        alone = text_features(pa.array([text], "string"))
+        assert np.array_equal(together.row(number), alone.row(0))
 
 
 def test_quality_is_learned_from_odd_rows_however_they_are_partitioned(spark):
     good = [(seed, prose(seed, 40)) for seed in range(100, 140)]
     bad = [(seed, prose(seed, 40).replace(" ", "### ")) for seed in range(200, 220)]
     known = [(key, 1) for key, _ in good[5:]] + [(key, 0) for key, _ in bad[5:]]
-    labels = labels_of(spark, [*known, *known, (3, 1), (3, 0), (1, None), (None, 1), (-5, 1), (9, 7)])
+    odd = [(3, 1), (3, 0), (1, None), (None, 1), (-5, 1), (9, 7)]
+    labels = labels_of(spark, known + known + odd)
     docs = docs_of(spark, odd_docs() + good + bad, "label features score")
     model = train_quality(docs, labels, max_rows=45)
     again = train_quality(docs.repartition(5), labels, max_rows=45)
@@ -101,7 +103,7 @@ def test_quality_is_learned_from_odd_rows_however_they_are_partitioned(spark):
 def test_quality_without_two_classes_is_the_smoothed_share(spark, labels, expected):
     docs = docs_of(spark, [(1, "a"), (2, None)])
     model = train_quality(docs, labels_of(spark, labels))
-    assert [row.score for row in score_quality(docs, model).collect()] == pytest.approx([expected] * 2)
+    assert_same(score_quality(docs, model).select("score"), [(expected,)] * 2)
     assert score_quality(docs_of(spark, []), model).isEmpty()
 
 
@@ -124,7 +126,8 @@ def test_the_language_is_that_of_the_whole_text(spark):
     rows = [(seed, prose(seed, 50), "one") for seed in range(30)]
     rows += [(seed, prose(seed, 50, OTHER_SYLLABLES), "two") for seed in range(30, 60)]
     rows += [(None, None, "none"), (70, "123", "none"), (71, "no language", None), rows[0]]
-    model = train_language_id(frame_of(spark, rows, "doc_id long, text string, lang string"), steps=150)
+    labelled = frame_of(spark, rows, "doc_id long, text string, lang string")
+    model = train_language_id(labelled, steps=150)
     assert model.languages == ["one", "two"]
 
     mostly_two = (100, f"{prose(0, 2000)} {prose(1, 3000, OTHER_SYLLABLES)}")
@@ -171,7 +174,8 @@ def test_toxicity_is_learned_from_votes_alone_and_reaches_beyond_them(spark):
 
     buried = f"{prose(0, 200_000)} you are a stupid idiot"
     tested = docs_of(spark, [(1, "bade"), (2, "bade gronk"), (3, buried)])
-    plain, hinted, long = (row.score for row in score_toxicity(tested, model).sort("doc_id").collect())
+    scored = score_toxicity(tested, model).sort("doc_id")
+    plain, hinted, long = (row.score for row in scored.collect())
     assert plain < hinted and long > 0.3
 
 

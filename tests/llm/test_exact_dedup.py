@@ -57,7 +57,7 @@ def test_many_rounds_of_small_blocks_keep_colliding_digests_apart(spark, fan_in)
     text = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 200)
     rows = spark.range(3000).withColumn("witness", text)
     digest = F.unhex(F.sha2((text % 100).cast("string"), 256)).alias("digest")
-    digests = rows.select((F.col("id") % 13).alias("run"), digest, "witness", rows.id.alias("holder"))
+    digests = rows.select((rows.id % 13).alias("run"), digest, "witness", rows.id.alias("holder"))
     merged = merge_runs(digests, fan_in, block_entries=16)
     assert_same(merged.drop("digest"), rows.groupBy("witness").agg(F.min("id"), F.count("*")))
 

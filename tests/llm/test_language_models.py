@@ -25,7 +25,8 @@ def steps(text, order):
 
 def textbook_ppm(training, order, escape):
     trie = defaultdict(Counter)
-    for (context, symbol), count in Counter(s for text in training for s in steps(text, order)).items():
+    counted = Counter(step for text in training for step in steps(text, order))
+    for (context, symbol), count in counted.items():
         for dropped in range(order + 1):
             trie[context[dropped:]][symbol] += count
 

@@ -39,7 +39,8 @@ def components(nodes, links):
 def classes_of(rows):
     sets = [shingles(text) for _, text in rows]
     pairs = combinations(range(len(rows)), 2)
-    group = components(range(len(rows)), (p for p in pairs if jaccard(sets[p[0]], sets[p[1]]) >= 0.8))
+    links = ((a, b) for a, b in pairs if jaccard(sets[a], sets[b]) >= 0.8)
+    group = components(range(len(rows)), links)
     return [(rows[n][0], least_id(rows[m][0] for m in group[n]), len(group[n])) for n in group]
 
 

@@ -74,7 +74,9 @@ def test_best_fit_prefers_the_fullest_bin():
     assert best_fit_decreasing([6, 4, 5, 1, 5], 11) == [[6, 5], [5, 4, 1]]
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_documents_come_back_out_of_their_sequences(spark, name, by_word):
     rows = odd_docs(20_000) + [(seed, prose(seed % 40, seed % 40)) for seed in range(100, 400)]
     docs = docs_of(spark, rows, "length piece ids")
@@ -94,7 +96,8 @@ def test_the_sample_is_packed_almost_without_waste(spark):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(folder, "documents")]
     packed = queries.packed_sequences(spark, folder).collect()
     pieces = pieces_of(rows, queries.WORD_TOKENIZER, 2048)
-    assert_same([row[:5] for row in packed], [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces])
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
+    assert_same([row[:5] for row in packed], expected)
     fewest = math.ceil(sum(piece.length for piece in packed) / 2048)
     assert len(sequences_of(packed, 2048)) <= fewest + 1
 

@@ -59,7 +59,7 @@ def test_odd_urls_follow_the_site_rules_or_the_default(spark):
 def test_a_combination_is_mined_that_no_single_token_shows(spark):
     chance, examples = random.Random(0), {}
     for number in range(400):
-        site, page = chance.choice(["free", "news", "shop"]), chance.choice(["bonus", "help", "faq"])
+        site, page = map(chance.choice, (["free", "news", "shop"], ["bonus", "help", "faq"]))
         verdict = "block" if (site, page) == ("free", "bonus") or number % 50 == 0 else "allow"
         tokens = sorted([f"host:{site}", "host:test", f"path:{page}", "path:0"])
         examples[f"http://{site}.test/{page}/{number}", verdict] = tokens
@@ -75,7 +75,8 @@ def test_a_combination_is_mined_that_no_single_token_shows(spark):
         (tokens, verdict, counts[tokens, verdict], share)
         for (tokens, verdict), share in confidence.items()
         if counts[tokens, verdict] >= 20 and share >= 0.9
-        if all(confidence.get((s, verdict), 0) < share for s in combinations(tokens, len(tokens) - 1))
+        for shorter in [combinations(tokens, len(tokens) - 1)]
+        if all(confidence.get((subset, verdict), 0) < share for subset in shorter)
     ]
     rows = [*examples, *examples, ("http://free.test/", None), (None, "unsure")]
     rules = mine_url_rules(frame_of(spark, rows, LABELLED), min_support=0.05)
