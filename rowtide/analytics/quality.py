@@ -61,7 +61,7 @@ def profile_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     def cell(column: ColumnSpec) -> Column:
         value = F.col(column.name)
         is_text = isinstance(column.type, StringType)
-        text = F.lit("") if column.name == spec.sole_key else encode(value, column.type).cast("string")
+        text = F.lit("") if column.name in spec.keys else encode(value, column.type).cast("string")
         length = F.char_length(value) if is_text else F.lit(None).cast("int")
         name = F.lit(column.name).alias("column_name")
         return F.struct(name, text.alias("value"), length.alias("length"))

@@ -86,7 +86,8 @@ def alerts(run: Invocation) -> None:
 def sessions(run: Invocation) -> None:
     """Keep each row's bursts of changes."""
     args, changes = run.args, run.data.log_stream(run.spec)
-    query = windows.maintain_sessions(changes, run.lake, args.gap_ms, run.spec.sole_key, args.continuous)
+    key = run.spec.sole_key
+    query = windows.maintain_sessions(changes, run.lake, args.gap_ms, key, args.continuous)
     query.awaitTermination()
 
 

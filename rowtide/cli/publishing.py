@@ -38,8 +38,8 @@ from rowtide.streaming.runner import await_all
 
 commands = Commands()
 
-_SNAPSHOT_MS = Option("--snapshot-ms", type=int, help="when the snapshots were taken (default: now)")
-_PIECE_ROWS = Option("--piece-rows", type=int, help="most rows per piece (default: by cluster size)")
+_SNAPSHOT_MS = Option("--snapshot-ms", type=int, help="when snapshots were taken (default: now)")
+_PIECE_ROWS = Option("--piece-rows", type=int, help="rows per piece (default: by cluster size)")
 
 
 @commands.add(

@@ -28,7 +28,8 @@ def member_value(text: Column, name: str) -> Column:
 
     def follows_name(tokens: Column, seen: Column) -> Column:
         is_member = (seen["depth"] == 1) & (F.get(tokens, seen["count"] - 1) == ":")
-        return is_member & (F.try_parse_json(F.get(tokens, seen["count"] - 2)).cast("string") == name)
+        decoded = F.try_parse_json(F.get(tokens, seen["count"] - 2)).cast("string")
+        return is_member & (decoded == name)
 
     return _value_from(text, follows_name)
 

@@ -19,7 +19,11 @@ class LateChangesError(ValueError):
 
 
 def commit_daily_versions(
-    table: TableHistory, lake: Lake, keep: int, closed_ms: int | None = None, merge_late: bool = False
+    table: TableHistory,
+    lake: Lake,
+    keep: int,
+    closed_ms: int | None = None,
+    merge_late: bool = False,
 ) -> None:
     """Commit the snapshot as version 0 and each capture day as the next; keep the last ``keep``.
 
@@ -45,10 +49,11 @@ def commit_daily_versions(
         grown = [name for name in landed.keys() - due if landed[name] > consumed.get(name, 0)]
         if grown:
             # Mere copies of committed changes are no loss.
-            late = tx.stage(rows_of(grown).join(tx.stored(spec.name), [*spec.keys, SEQUENCE], "anti"))
+            stored = tx.stored(spec.name)
+            late = tx.stage(rows_of(grown).join(stored, [*spec.keys, SEQUENCE], "left_anti"))
             if late_days := sorted(name for (name,) in late.select(day).distinct().collect()):
                 if not merge_late:
-                    raise LateChangesError(f"changes of {late_days} came after those were committed")
+                    raise LateChangesError(f"{late_days} gained changes after being committed")
                 late_parts = tx.write(spec.name, late.drop("capture_day"))
         days = tx.write(spec.name, rows_of(due).hint("rebalance", "capture_day"), "capture_day")
 

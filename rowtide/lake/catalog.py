@@ -35,7 +35,8 @@ class CatalogMirror:
 
     def merge(self, changes: DataFrame) -> None:
         """Merge a batch of log rows. Only newer changes take effect, so a repeat is harmless."""
-        statement = MERGE_NEWER.format(target=self.name, key=f"`{self.spec.sole_key}`", batch="{batch}")
+        key = f"`{self.spec.sole_key}`"
+        statement = MERGE_NEWER.format(target=self.name, key=key, batch="{batch}")
         changes.sparkSession.sql(statement, batch=change_rows(self.spec, changes))
 
     def read(self, spark: SparkSession) -> DataFrame:

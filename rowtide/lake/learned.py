@@ -25,7 +25,7 @@ _NOTE = "learned tables"
 
 @dataclass(frozen=True)
 class LearnedTable:
-    """A source table: the columns that it ``started`` with, and the types each ``added`` one had."""
+    """A source table: the columns it ``started`` with, and the types each ``added`` one had."""
 
     schema: str
     name: str
@@ -62,7 +62,8 @@ def learned_tables(version: Version) -> list[LearnedTable]:
 
 def note_tables(tx: Transaction, tables: Collection[LearnedTable]) -> None:
     """Commit what is known about the tables along with their rows."""
-    tx.notes[_NOTE] = tx.notes.get(_NOTE, {}) | {table.stored_name: asdict(table) for table in tables}
+    entries = {table.stored_name: asdict(table) for table in tables}
+    tx.notes[_NOTE] = tx.notes.get(_NOTE, {}) | entries
 
 
 def stored_column(member: str, kind: str) -> str:

@@ -145,7 +145,8 @@ class Version:
         # A late change can be older than the base's row. There are no more such rows than recent.
         prevailing = against(base, recent, own >= rival, "left_semi")
         newer = against(recent, prevailing, own <= rival, "left_anti")
-        return against(base, recent, own < rival, "left_anti").union(latest(newer, table.key, SEQUENCE))
+        unchanged = against(base, recent, own < rival, "left_anti")
+        return unchanged.union(latest(newer, table.key, SEQUENCE))
 
     def stored_among(
         self, name: str, wanted: DataFrame, parts: Sequence[Part] | None = None
@@ -158,7 +159,8 @@ class Version:
         if table.is_large:
             rows = rows_in_ranges_of(rows, wanted.select(first))
         if wanted.columns != table.key:
-            return lookup(rows.where(F.isnotnull(first)), wanted, first, "left_semi").select(rows.columns)
+            found = lookup(rows.where(F.isnotnull(first)), wanted, first, "left_semi")
+            return found.select(rows.columns)
         # A whole key occurs at most twice per folder, so there is no skew to look for.
         same_key = all_of(F.col(part).eqNullSafe(F.col("_wanted")[part]) for part in table.key)
         return rows.join(wanted.select(F.struct("*").alias("_wanted")), same_key, "left_semi")

@@ -81,13 +81,15 @@ class TableSpec:
     @classmethod
     def of(cls, name: str, columns: str, *key: str) -> TableSpec:
         """A table without further rules, from columns like ``"code string, stock int"``."""
-        return cls(name, tuple(ColumnSpec(f.name, f.dataType) for f in StructType.fromDDL(columns)), key)
+        fields = StructType.fromDDL(columns)
+        return cls(name, tuple(ColumnSpec(field.name, field.dataType) for field in fields), key)
 
     @classmethod
     def from_dict(cls, entry: Mapping[str, Any]) -> TableSpec:
         """Build from a JSON object with the same members as this class."""
         key, columns = entry.get("key", cls.key), tuple(map(ColumnSpec.from_dict, entry["columns"]))
-        return cls(**{**entry, "columns": columns, "key": key if isinstance(key, str) else tuple(key)})
+        key = key if isinstance(key, str) else tuple(key)
+        return cls(**{**entry, "columns": columns, "key": key})
 
     @property
     def keys(self) -> list[str]:
@@ -132,7 +134,7 @@ class TableSpec:
     def only(self, *names: str) -> TableSpec:
         """The same table cut down to its key and the named columns."""
         kept = (*self.keys, *names)
-        return replace(self, columns=tuple(column for column in self.columns if column.name in kept))
+        return replace(self, columns=tuple(c for c in self.columns if c.name in kept))
 
     @property
     def row_schema(self) -> StructType:

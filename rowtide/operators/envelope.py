@@ -116,4 +116,5 @@ def rows_from_feed(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def _numeric_id(spec: TableSpec) -> Column:
     """The key as ``id`` if it is one integer. Any other key is found in the images alone."""
-    return (F.col(spec.sole_key) if spec.has_integer_key else F.lit(None)).cast("bigint").alias("id")
+    key = F.col(spec.sole_key) if spec.has_integer_key else F.lit(None)
+    return key.cast("bigint").alias("id")

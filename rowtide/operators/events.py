@@ -129,7 +129,8 @@ def table_events(records: DataFrame, spec: TableSpec) -> DataFrame:
         own = change_events(suspects, spec.sole_key).where(is_of(spec))
         return own.withColumnRenamed("id", spec.sole_key)
     header = with_header(parse(suspects), "schema_name", "table_name", "op", "lsn", "ts_ms")
-    own = compute_once(header.where(is_of(spec) & has_operation() & has_source()), _key=key_of(spec))
+    complete = header.where(is_of(spec) & has_operation() & has_source())
+    own = compute_once(complete, _key=key_of(spec))
     keyed = own.where(F.isnotnull("_key"))
     return keyed.withColumns({name: F.col("_key")[name] for name in spec.keys}).drop("_key")
 
@@ -213,7 +214,7 @@ def simplify(records: DataFrame, clock_ms: int | None = None) -> DataFrame:
 
 
 def simplified_line() -> Column:
-    """``simplified`` as one line of JSON without missing images; the text ``null`` if it is null."""
+    """``simplified`` as one line of JSON without missing images, or else the text ``null``."""
     event = F.col("simplified")
     labels = F.to_json(event.dropFields(*_SIDES))
     present = (F.concat(F.lit(f'"{side}":'), event[side]) for side in _SIDES)

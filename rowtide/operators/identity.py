@@ -56,7 +56,7 @@ def key_lineage(log: DataFrame, spec: TableSpec) -> DataFrame:
 
 def erased_keys(log: DataFrame, spec: TableSpec) -> DataFrame:
     """Keys whose row is gone for good: deleted, or moved to a key whose row is gone for good."""
-    gone = latest(log, [spec.sole_key], "lsn").where(F.col("op") == DELETE).select(spec.sole_key, "lsn")
+    gone = latest(log, spec.keys, "lsn").where(F.col("op") == DELETE).select(spec.sole_key, "lsn")
     endings = gone.withColumnRenamed(spec.sole_key, "old_id").join(
         key_changes(log, spec), ["lsn", "old_id"], "left"
     )

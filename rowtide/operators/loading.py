@@ -28,9 +28,10 @@ class Extent(NamedTuple):
 
 def measure_dumps(dumps: Sequence[Dump]) -> dict[str, Extent]:
     """The extent of each dump by its table's name, from one pass over their keys."""
-    keys = stack({spec.name: lines.select(F.col(spec.sole_key).alias("key")) for spec, lines in dumps})
+    keys = stack({spec.name: lines.select(spec.sole_key).toDF("key") for spec, lines in dumps})
     figures = F.count("*"), F.count_if(F.isnull("key")), or_zero(F.max("key"))
-    found = {name: Extent(*row) for name, *row in keys.groupBy("table_name").agg(*figures).collect()}
+    measured = keys.groupBy("table_name").agg(*figures).collect()
+    found = {name: Extent(*row) for name, *row in measured}
     return {dump.spec.name: Extent() for dump in dumps} | found
 
 
@@ -45,13 +46,16 @@ def assign_serial_keys(lines: DataFrame, key: str, extent: Extent | None = None)
 
     ``assigned`` marks those lines. Lines that have a key are not shuffled.
     """
-    last_key, keyless = (extent.last_key, extent.keyless) if extent else (greatest_key(lines, key), None)
+    last_key = extent.last_key if extent else greatest_key(lines, key)
+    keyless = extent.keyless if extent else None
     numbered = number_rows(lines.where(F.isnull(key)), "line_no", key, last_key, keyless)
     given = lines.where(F.isnotnull(key)).withColumn("assigned", F.lit(False))
     return given.unionByName(numbered.withColumn("assigned", F.lit(True)))
 
 
-def judge_lines(dump: Dump, parents: Mapping[str, Dump], extents: Mapping[str, Extent]) -> DataFrame:
+def judge_lines(
+    dump: Dump, parents: Mapping[str, Dump], extents: Mapping[str, Extent]
+) -> DataFrame:
     """Give every line its key and a ``verdict``, which is ``loaded`` or the first fault found.
 
     The faults are ``null_value``, ``too_long`` and ``bad_number``; then ``duplicate_<column>`` if
@@ -83,4 +87,6 @@ def _marked(lines: DataFrame, faulty: DataFrame, bound: int) -> DataFrame:
         faulty = materialize(faulty)
         bound = faulty.count()
     name = faulty.columns[0]
-    return lines.join(F.broadcast(faulty), name, "left") if is_few(bound) else lookup(lines, faulty, name)
+    if is_few(bound):
+        return lines.join(F.broadcast(faulty), name, "left")
+    return lookup(lines, faulty, name)

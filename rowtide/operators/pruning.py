@@ -30,7 +30,8 @@ def rows_in_ranges_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     stretches = [(value, value) for (value,) in known.take(STRETCHES + 1)]
     if len(stretches) > STRETCHES:
         stretch = stretch_of(field.name, *known.agg(F.min(key), F.max(key)).first())
-        stretches = [row[1:] for row in known.groupBy(stretch).agg(F.min(key), F.max(key)).collect()]
+        ends = known.groupBy(stretch).agg(F.min(key), F.max(key))
+        stretches = [row[1:] for row in ends.collect()]
     return rows.where(in_ranges(field.name, covering_ranges(stretches)) | key.isNull())
 
 

@@ -76,11 +76,12 @@ def recover(records: DataFrame) -> DataFrame:
     suspects = events.parse(records.where(events.may_mention("payload")))
     is_wrapper, inner_text = js.is_object(F.col("event")), js.as_text(F.col("event"))
     payload = js.value_at(F.col("event"), "$.payload")
+    payload_text = member_value(F.col("body"), "payload")
     rejected = events.identify(suspects).where(~events.is_event())
     repaired = rejected.select(
         "record_id",
         F.when(is_wrapper, "unwrapped").otherwise("decoded").alias("repair"),
-        F.when(is_wrapper, member_value(F.col("body"), "payload")).otherwise(inner_text).alias("body"),
+        F.when(is_wrapper, payload_text).otherwise(inner_text).alias("body"),
         F.when(is_wrapper, payload).otherwise(F.try_parse_json(inner_text)).alias("event"),
     )
     found = events.identify(repaired).where(events.is_event())

@@ -67,7 +67,7 @@ def replicate_any_key_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resumable_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish and consume the snapshots in fifths, stopping each side once before its third commit."""
+    """Publish and consume the snapshots in fifths, stopping each side before its third commit."""
     tables, work = ShopData(spark, data_dir).histories(), scratch_folder(spark, "backfill")
     topic = FolderTopic(Settings.topic, f"{work}/topic", backfill.PIECE_COLUMNS)
     lake, state = Lake(spark, f"{work}/lake"), f"{work}/state"
@@ -89,7 +89,8 @@ def resumable_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     image = member_value(F.col("body"), "after").alias("after_json")
     steps = ["piece_no", "batch_no", "publish_run", "consume_run"]
-    return change_events(lake.read(backfill.CONSUMED)).select("table_name", "id", "op", image, *steps)
+    consumed = change_events(lake.read(backfill.CONSUMED))
+    return consumed.select("table_name", "id", "op", image, *steps)
 
 
 def sync_evolving_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ class FolderTopic:
                 theirs.create_text(uuid.uuid4().hex)
             ours.create_text(theirs.read_text())
         if not (ours.exists() and theirs.exists() and ours.read_text() == theirs.read_text()):
-            raise ValueError(f"{checkpoint} is not the state folder that {self.path} is filled from")
+            raise ValueError(f"{checkpoint} is not the state folder of the topic in {self.path}")
         writer = _addressed(records, self.name).writeStream
         return writer.format("parquet").option("path", self.path)
 

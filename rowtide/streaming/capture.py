@@ -78,7 +78,8 @@ def snapshot_pieces(
 ) -> Iterator[tuple[str, DataFrame]]:
     """The snapshot's read events in named pieces, which are the same after every restart."""
     spec, max_rows = table.spec, max_rows or PIECE_ROWS_PER_TASK * parallelism(table.spark)
-    for number, rows in enumerate(stable_pieces(table.snapshot, max_rows, state.root / "_snapshot")):
+    pieces = stable_pieces(table.snapshot, max_rows, state.root / "_snapshot")
+    for number, rows in enumerate(pieces):
         reads = snapshot_changes(rows, spec, table.snapshot_ms)
         name = f"snapshot-{spec.schema}.{spec.name}-{number}"
         yield name, encode_events(reads, spec, database, snapshot=True)

@@ -11,7 +11,15 @@ from rowtide.functions.codec import encode_image
 from rowtide.lake import Lake, Transaction
 from rowtide.lake.dedup import insert_unseen
 from rowtide.model import TableSpec
-from rowtide.operators.events import IDENTITY, has_operation, has_source, identify, is_of, key_of, parse
+from rowtide.operators.events import (
+    IDENTITY,
+    has_operation,
+    has_source,
+    identify,
+    is_of,
+    key_of,
+    parse,
+)
 from rowtide.operators.frames import rows_of
 from rowtide.operators.screening import screen, typed_by_table
 from rowtide.session import concurrently
@@ -41,7 +49,8 @@ def deliver_once(
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         keyless, seen = F.when(F.isnull("row_key"), F.col("table_name")), Observation()
-        counted = batch.observe(seen, F.count(keyless).alias("count"), F.min(keyless).alias("table"))
+        figures = F.count(keyless).alias("count"), F.min(keyless).alias("table")
+        counted = batch.observe(seen, *figures)
         insert_unseen(tx, EVENTS, counted.where(F.isnotnull("row_key")), identity)
         if seen.get.get("count"):
             logger.warning("%(count)d events lack their key; is %(table)r described?", seen.get)

@@ -82,7 +82,7 @@ def sync_tables(
 
 
 def learned_cells(version: Version) -> DataFrame:
-    """Each current row's ``id`` and learned columns, one per row, so that all tables fit one shape."""
+    """Each current row's ``id`` and learned columns, one per row, so all tables fit one shape."""
 
     def cell(name: str, kind: str, value: Column) -> Column:
         text = value.cast("string")
@@ -93,7 +93,8 @@ def learned_cells(version: Version) -> DataFrame:
         added = (cell(name, types[-1], table.value(name)) for name, types in table.added.items())
         cells = F.inline(F.array(cell("id", BIGINT, F.col("id")), *added))
         rows = version.read(table.stored_name)
-        return rows.select(F.lit(table.schema), F.lit(table.name), "id", cells).toDF(*nothing.columns)
+        listed = rows.select(F.lit(table.schema), F.lit(table.name), "id", cells)
+        return listed.toDF(*nothing.columns)
 
     nothing = version.lake.spark.createDataFrame([], _CELLS).limit(0)
     return union_all([nothing, *map(cells_of, learned_tables(version))])
@@ -113,7 +114,7 @@ def _sifted(records: DataFrame) -> DataFrame:
 
 
 def _seen_types(changes: DataFrame) -> dict[tuple[str, str], dict[str, set[str]]]:
-    """For each schema and table, the types of each member's values. This is as large as a catalog."""
+    """For each schema and table, the types of each member's values: no more than a catalog."""
     value, kind = F.col("value"), js.kind_of(F.col("value"))
     type_of = (
         F.when(js.is_absent(value), None)

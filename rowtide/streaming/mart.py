@@ -27,7 +27,8 @@ MART = "order_mart"
 SMALL_BATCH_SHARE = 0.05
 
 # The mart is derived from mirrors that keep only the columns it shows, and from totals per order.
-_CUSTOMERS, _ITEMS = CUSTOMERS.only("name", "email"), ORDER_ITEMS.only("order_id", "quantity", "price")
+_CUSTOMERS = CUSTOMERS.only("name", "email")
+_ITEMS = ORDER_ITEMS.only("order_id", "quantity", "price")
 _MIRRORS = (_CUSTOMERS, ORDERS, _ITEMS)
 _ITEM_TOTALS = "item_totals"
 
@@ -79,7 +80,8 @@ def _apply(tx: Transaction, batch: DataFrame) -> None:
     if not new_customers.isEmpty():
         # Only here is a mirror searched by a column that its files are not ordered by.
         owned = tx.stored(ORDERS.name).select("id", "customer_id")
-        busy, owners = hot_keys(owned, "customer_id"), new_customers.select("id").toDF("customer_id")
+        owners = new_customers.select(F.col("id").alias("customer_id"))
+        busy = hot_keys(owned, "customer_id")
         affected.append(lookup(owned, owners, "customer_id", "left_semi", busy).select("id"))
     affected = tx.stage(union_all(affected).distinct())
 

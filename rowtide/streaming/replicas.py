@@ -35,7 +35,7 @@ def maintain_replicas(
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         changes = sort_out(tx, batch, specs)
-        concurrently(batch.sparkSession, lambda spec: _replicate(tx, spec, changes[spec.name]), specs)
+        concurrently(lake.spark, lambda spec: _replicate(tx, spec, changes[spec.name]), specs)
 
     return commit_batches(records, lake, "replicas", apply, continuous)
 

@@ -182,10 +182,11 @@ def maintain_sessions(
         if SESSIONS in tx.tables:
             bursts = tx.stage(bursts)
             reach = bursts.select(key, F.col("start_ms") - gap_ms, F.col("end_ms") + gap_ms)
+            is_own = F.col(key) == F.col("_key")
             is_near = (F.col("end_ms") >= F.col("_from")) & (F.col("start_ms") <= F.col("_to"))
             stored = tx.stage(
                 tx.read(SESSIONS, among=bursts.select(key).distinct()).join(
-                    reach.toDF("_key", "_from", "_to"), (F.col(key) == F.col("_key")) & is_near, "semi"
+                    reach.toDF("_key", "_from", "_to"), is_own & is_near, "left_semi"
                 )
             )
             bursts = bursts.unionByName(stored)

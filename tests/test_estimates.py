@@ -203,7 +203,8 @@ def test_risk_tells_apart_amounts_that_differ_by_cents(spark):
             "cancelled": cents >= 350,
         }
     )
-    scored = cancellation.score(examples.where("id >= 800"), cancellation.train(examples.where("id < 800")))
+    model = cancellation.train(examples.where("id < 800"))
+    scored = cancellation.score(examples.where("id >= 800"), model)
     assert area_under_curve(*zip(*scored.select("risk", "cancelled").collect())) >= 0.99
 
 

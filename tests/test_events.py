@@ -222,7 +222,8 @@ def test_a_recovered_event_keeps_its_own_spelling(spark):
 def test_values_that_a_variant_cannot_hold_stay_exact(spark):
     values = ["1234567890" * 4 + "12", "1e999", "-1.5E-999", '"\\ud800"', f"0.{'0' * 40}1"]
     values.append('[1e999,{"after":"' + "\\\" ]" * 20_000 + '"}]')
-    bodies = [f'{{ "x": {{"after": 0}},\n"after" : {{"v": {v}}}, "before": {v} }} junk' for v in values]
+    template = '{ "x": {"after": 0},\n"after" : {"v": VALUE}, "before": VALUE } junk'
+    bodies = [template.replace("VALUE", value) for value in values]
     simplified = events.simplify(records(spark, bodies + values), clock_ms=5)
     rows = simplified.select("body", events.compact_body(), events.simplified_line()).collect()
     for body, compact, line in rows:

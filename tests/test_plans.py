@@ -115,7 +115,8 @@ def test_recent_changes_are_read_without_shuffling_the_base(spark, odd_dir, tmp_
     def shuffled_files(node, is_shuffled=False):
         if node.nodeName().startswith("Scan"):
             return list(node.relation().inputFiles()) * is_shuffled
-        is_shuffled = {"Exchange": True, "BroadcastExchange": False}.get(node.nodeName(), is_shuffled)
+        if node.nodeName().endswith("Exchange"):
+            is_shuffled = node.nodeName() == "Exchange"
         children = map(node.children().apply, range(node.children().size()))
         return [file for child in children for file in shuffled_files(child, is_shuffled)]
 
@@ -137,7 +138,7 @@ def test_totals_are_picked_out_before_they_are_ranked(spark, tmp_path):
 
 def test_the_mart_is_written_only_where_it_shows_a_change(spark, tmp_path):
     def renaming(lsn, name):
-        change = {"lsn": lsn, "id": 1, "op": "u", "name": name, "updated_at": datetime(2025, 3, lsn)}
+        change = dict(lsn=lsn, id=1, op="u", name=name, updated_at=datetime(2025, 3, lsn))
         return table_of([change], CUSTOMERS.log_schema)
 
     def rows_written(change):
@@ -146,10 +147,12 @@ def test_the_mart_is_written_only_where_it_shows_a_change(spark, tmp_path):
         version = lake.version()
         return version.stored(MART, version.parts(MART)[-1:]).select("id", "customer_name")
 
-    snapshots = [[{"id": 1, "name": "old"}], [{"id": n, "customer_id": n % 2} for n in range(4)], []]
+    orders = [{"id": number, "customer_id": number % 2} for number in range(4)]
+    snapshots = [[{"id": 1, "name": "old"}], orders, []]
     tables = {f"shop_{t.name}": table_of(rows, t.row_schema) for t, rows in zip(TABLES, snapshots)}
     logs = {log: table_of([], spec.log_schema) for log, spec in LOGS.items() if spec != CUSTOMERS}
-    shop, lake = ShopData(spark, write_tables(tables | logs, tmp_path)), Lake(spark, f"{tmp_path}/l")
+    shop = ShopData(spark, write_tables(tables | logs, tmp_path))
+    lake = Lake(spark, f"{tmp_path}/lake")
     assert_same(rows_written(renaming(5, "old")), [])
     assert_same(rows_written(renaming(4, "stale")), [])
     assert_same(rows_written(renaming(6, "new")), [(1, "new"), (3, "new")])

@@ -1,4 +1,4 @@
-"""Carrying whole tables: with any key, in resumable steps, and with columns that come and change."""
+"""Carrying whole tables: with any key, in resumable steps, and with changing columns."""
 
 import json
 from collections import Counter, defaultdict
@@ -54,7 +54,7 @@ def changes_of(*changes):
 
 
 def test_events_with_a_key_of_several_columns_come_back_typed(spark, bins):
-    changes = changes_of((1, "c", "", 1, "a"), (2, "c", "é", 1, "b"), (3, "d", "é", 1), (4, "c", None, 1))
+    changes = changes_of((1, "c", "", 1, "a"), (2, "c", "é", 1), (3, "d", "é", 1), (4, "c", "x"))
     events = encode_events(frame_of(spark, changes, bins.log_schema), bins)
     records = events.selectExpr("lsn AS record_id", "body")
     assert_same(typed_changes(records, bins).select(bins.keys), [("", 1), ("é", 1), ("é", 1)])
@@ -64,14 +64,16 @@ def test_events_with_a_key_of_several_columns_come_back_typed(spark, bins):
 def test_any_key_survives_capture_delivery_and_restarts(spark, bins, tmp_path, caplog):
     topic = FolderTopic("changes", f"{tmp_path}/topic")
     replicas, events, blind = (Lake(spark, f"{tmp_path}/{name}") for name in ("r", "e", "b"))
-    snapshot = frame_of(spark, [("a", 1, "kept"), ("a", 2, "old"), ("A", 1, "old")], bins.row_schema)
+    rows = [("a", 1, "kept"), ("a", 2, "old"), ("A", 1, "old")]
+    snapshot = frame_of(spark, rows, bins.row_schema)
     deliveries = [
         [(5, "u", "a", 2, "tie 2"), (6, "d", "A", 1), (7, "u", "a", None, "keyless")],
         [(5, "u", "a", 2, "tie 1"), (-1, "u", "A", 1, "late"), (7, "u", "a", None, "keyless")],
     ]
     for changes in deliveries:
         land(table_of(changes_of(*changes), bins.log_schema), tmp_path / "log")
-        table = TableHistory(bins, snapshot, stream_table(spark, f"{tmp_path}/log", bins.log_schema), 0)
+        log = stream_table(spark, f"{tmp_path}/log", bins.log_schema)
+        table = TableHistory(bins, snapshot, log, snapshot_ms=0)
         await_all(capture([table], topic, f"{tmp_path}/state", Settings(tables=".*")))
         maintain_replicas(topic.feed_stream(spark), [bins], replicas).awaitTermination()
         forget_last_batch(tmp_path / "r")
@@ -80,7 +82,8 @@ def test_any_key_survives_capture_delivery_and_restarts(spark, bins, tmp_path, c
 
     delivery.deliver_once(topic.feed_stream(spark), events, specs=[bins]).awaitTermination()
     keys = Counter(row.row_key for row in events.read(delivery.EVENTS).collect())
-    assert keys == {'{"depot":"a","slot":1}': 1, '{"depot":"a","slot":2}': 2, '{"depot":"A","slot":1}': 3}
+    spelled = '{{"depot":"{}","slot":{}}}'.format
+    assert keys == {spelled("a", 1): 1, spelled("a", 2): 2, spelled("A", 1): 3}
     delivery.deliver_once(topic.feed_stream(spark), blind).awaitTermination()
     assert "8 events lack their key; is 'bins' described?" in caplog.text
 
@@ -143,10 +146,12 @@ def test_synced_tables_equal_a_replay_of_the_feed(spark, folder):
 
 
 def test_columns_appear_and_widen_between_restarts(spark, tmp_path):
+    def source(table, lsn):
+        return {"schema": "public", "table": table, "lsn": lsn, "ts_ms": 0}
+
     def sync(*changes):
-        source = {"schema": "public", "ts_ms": 0}
         bodies = [
-            f'{{"op":"u","source":{json.dumps(source | {"table": table, "lsn": lsn})},"after":{after}}}'
+            f'{{"op":"u","source":{json.dumps(source(table, lsn))},"after":{after}}}'
             for table, lsn, after in changes
         ]
         records = [{"record_id": hash(body), "body": body} for body in bodies]

@@ -78,7 +78,8 @@ def test_runs_continue_each_other_and_publish_once(spark, odd_dir, tmp_path, mon
 
 def test_requests_that_land_too_late_are_kept_and_reported(spark, odd_dir, tmp_path, caplog):
     shop, lake = ShopData(spark, odd_dir), Lake(spark, f"{tmp_path}/lake")
-    topic, is_late = FolderTopic("changes", f"{tmp_path}/topic"), F.col("request_id").between(50, 99)
+    topic = FolderTopic("changes", f"{tmp_path}/topic")
+    is_late = F.col("request_id").between(50, 99)
     for requests in (shop.requests().where(~is_late), shop.requests(), shop.requests()):
         apply_requests(shop.snapshot(CUSTOMERS), requests, lake, topic)
     assert_same(lake.read(OUTCOMES).select("request_id"), shop.requests().select("request_id"))
