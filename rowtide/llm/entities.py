@@ -1,7 +1,8 @@
 """What counts as personal data or a secret in a text, as regular expressions."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,14 +31,25 @@ _GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ος
 # The most common Chinese surnames.
 HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗高"
 
-_GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
-_TITLE = "(?:" + _TITLES.replace(" ", "|") + r")\.? "
-_ENDING = "(?:" + _GENDERED_ENDINGS.replace(" ", "|") + ")?"
+
+def _any_of(words: Iterable[str]) -> str:
+    """An expression for any of the words that tries only those with the right first letter."""
+    choices = (
+        f"{first}(?:{'|'.join(word[1:] for word in alike)})"
+        for first, alike in groupby(sorted(words), lambda word: word[0])
+    )
+    return f"(?:{'|'.join(choices)})"
+
+
+_GIVEN = _any_of(chain(*GIVEN_NAMES.values()))
+_TITLE = _any_of(_TITLES.split()) + r"\.? "
+_ENDING = _any_of(_GENDERED_ENDINGS.split()) + "?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _COUNTRY_CODE = r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"
 # Chinese has no spaces, so its characters may touch an entity.
 _IN_WORD = r"[\p{L}\p{N}&&[^一-鿿]]"
-_WORD_START, _WORD_END = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
+# The start is tried at every character of a corpus. The first test is quick and rules out most.
+_WORD_START, _WORD_END = f"(?<![a-z])(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
 # What may stand between the digits of a number without changing it.
 SEPARATORS = r"[ .()\-]"
 
@@ -62,7 +74,7 @@ _SECRET_NAME = r"(?i:api[_-]?key|access[_-]?key|secret(?:[_-]?key)?|token|passwo
 _WORD_FORMS = (
     Form(
         "email",
-        "",
+        "(?=[^ @]{1,128}+@)",
         "",
         rf"{_IN_WORD}[{_IN_WORD}._%+-]{{0,127}}+@[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}.-]{{0,250}}",
         r"\.[A-Za-z]{2,24}",
@@ -84,7 +96,8 @@ _WORD_FORMS = (
     ),
     Form("person", _NAME, f"(?:{_TITLE}){{0,2}}{_GIVEN}", ""),
 )
-_HAN_PERSON = Form("person", "", "", rf"[{HAN_SURNAMES}][一-鿿]{{0,2}}?", "(?:先生|女士|小姐)")
+_HAN_NAME = rf"[一-鿿](?<=[{HAN_SURNAMES}])[一-鿿]{{0,2}}?"
+_HAN_PERSON = Form("person", "", "", _HAN_NAME, "(?:先生|女士|小姐)")
 
 
 def _any_mention() -> str:
