@@ -131,6 +131,8 @@ def _most_general(rules: DataFrame) -> DataFrame:
 
 def _satisfied(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each URL with each rule whose tokens are all among those that it ``has``."""
-    probes = urls.withColumn("anchor", F.explode("has"))
+    # Matching is a lot of work for few bytes, which adaptive execution would give to few tasks.
+    spread = urls.repartition(parallelism(urls.sparkSession))
+    probes = spread.withColumn("anchor", F.explode("has"))
     candidates = probes.join(broadcast_if_few(rules, rules.count()), "anchor")
     return candidates.where(F.size(F.array_except("tokens", "has")) == 0)
