@@ -17,15 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.llm.arrays import bounds_of, runs
+from rowtide.llm.columns import free_name
 from rowtide.llm.text import Strings, chunks
-from rowtide.llm.workers import (
-    Batches,
-    Columns,
-    arrow_schema,
-    free_name,
-    map_batches,
-    prepare_workers,
-)
+from rowtide.llm.workers import Batches, Columns, arrow_schema, map_batches, prepare_workers
 from rowtide.operators.frames import union_all
 from rowtide.session import materialize
 

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.llm.columns import free_name
 from rowtide.llm.tokens import SEQUENCE_TOKENS
-from rowtide.llm.workers import free_name, prepare_workers
+from rowtide.llm.workers import prepare_workers
 from rowtide.session import materialize
 
 SHARD_PIECES = 10_000

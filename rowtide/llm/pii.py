@@ -7,10 +7,10 @@ and however it is written, so references to it still agree, and no two entities
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.llm.columns import free_name
 from rowtide.llm.entities import MENTION, entity_of, parse_mention
 from rowtide.llm.rows import text_or_empty
 from rowtide.llm.surrogates import propose, spelled_like, with_other_given_names
-from rowtide.llm.workers import free_name
 from rowtide.operators.frames import compute_once, union_all
 from rowtide.operators.skew import broadcast_if_few, lookup
 from rowtide.session import materialize

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.workers import free_name
+from rowtide.llm.columns import free_name
 from rowtide.operators.skew import broadcast_if_few
 from rowtide.session import condense
 

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowtide.llm.columns import constant
 from rowtide.llm.entities import (
     CASELESS_KINDS,
     GIVEN_NAMES,
@@ -14,7 +15,6 @@ from rowtide.llm.entities import (
     SEPARATORS,
     SPACED_KINDS,
 )
-from rowtide.llm.literals import constant
 
 # After this many collisions a format counts as full, and its surrogates may grow longer.
 STRICT_ATTEMPTS = 6

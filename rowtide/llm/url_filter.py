@@ -12,8 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.llm.columns import free_name
 from rowtide.llm.urls import ALLOW, BLOCK, url_tokens, with_site_rule
-from rowtide.llm.workers import free_name
 from rowtide.operators.skew import broadcast_if_few, lookup
 from rowtide.session import materialize, parallelism
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.literals import constant
+from rowtide.llm.columns import constant
 
 ALLOW, BLOCK = "allow", "block"
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rowtide.llm.columns import free_name
 from rowtide.llm.text import Strings, chunks
 from rowtide.session import scratch_folder
 from rowtide.sources.files import Location
@@ -56,14 +57,6 @@ def _ship_library(spark: SparkSession) -> None:
         _shipped.add(context)
 
 
-def free_name(frame: DataFrame, name: str) -> str:
-    """``name``, or a variant of it, that no column of the frame has."""
-    taken = {column.lower() for column in frame.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

@@ -20,6 +20,7 @@ from rowtide.llm.quality import (
     train_quality,
 )
 from rowtide.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from rowtide.llm.voters import mined_voters
 from tests.llm.corpus import docs_of, labels_of, odd_docs, prose
 from tests.support import assert_same, data_dir, frame_of, stored_rows
 
@@ -188,6 +189,14 @@ def test_labels_teach_toxic_words_of_any_language(spark):
     assert_same(drop_toxic(docs, model, 0.3), clean + odd_docs())
 
 
+def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    copied = f"{prose(0, 200)} bystander zörg"
+    rows = [(n, f"{copied} {n}", 1) for n in range(100)]
+    rows += [(n, prose(n, 30) + " zörg" * (n < 130), int(n < 130)) for n in range(100, 400)]
+    voters = mined_voters(frame_of(spark, rows, "doc_id long, text string, label int"), 1000)
+    assert {term for voter in voters for term in voter.terms} == {"zörg"}
+
+
 def test_nothing_to_learn_calls_nothing_toxic(spark):
     model = train_toxicity(docs_of(spark, []), labels_of(spark, []))
     assert score_toxicity(docs_of(spark, []), model).isEmpty()

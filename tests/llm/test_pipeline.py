@@ -47,5 +47,8 @@ def test_each_stage_removes_its_own_cases(spark, run, tmp_path):
     assert_same(packed.where("piece = 0").select("doc_id"), [doc[:1] for doc in docs])
 
 
-def test_empty_tables_give_no_sequences(run):
+def test_empty_tables_give_no_sequences_and_a_rerun_redoes_no_stage(run, monkeypatch):
+    assert run([], [], []).isEmpty()
+    unusable = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", unusable)
     assert run([], [], []).isEmpty()
