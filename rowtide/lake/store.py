@@ -37,7 +37,7 @@ logger = logging.getLogger(__name__)
 # counts, and it stays as a marker if it is a delete, so that no late change revives the key.
 SEQUENCE, DELETED = "_sequence", "_deleted"
 # From this size on, it pays to run small extra jobs in order to read less of a table.
-LARGE_TABLE_BYTES = 2**30
+LARGE_TABLE_BYTES = 64 * 2**20
 
 
 class ExpiredVersionError(LookupError):

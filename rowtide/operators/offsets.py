@@ -2,31 +2,38 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.numbers import or_zero
 from rowtide.functions.times import moment
 from rowtide.operators.events import parse, with_header
 from rowtide.operators.ordered import KeyOrder, max_before
-from rowtide.session import materialize
+from rowtide.session import materialize, parallelism
 
 SHARD = ("topic", "shard")
 
+_PARTIAL_RANKING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def first_records(records: DataFrame, count: int) -> DataFrame:
     """The first ``count`` records of every topic, by shard and offset.
 
     A pass over the positions alone finds how far in they lie, so that the scan for their bodies
-    can skip the rest. Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` records, 1000 by
-    default, each task passes on only its own first ones.
+    can skip the rest. A topic is ranked in pieces, and only their first records are compared.
     """
-    position = Window.partitionBy("topic").orderBy("shard", "shard_offset", "record_id")
 
-    def leading(rows: DataFrame) -> DataFrame:
+    def first_of(rows: DataFrame, *group: Column | str) -> DataFrame:
+        position = Window.partitionBy(*group).orderBy("shard", "shard_offset", "record_id")
         numbered = rows.withColumn("_place", F.row_number().over(position))
         return numbered.where(F.col("_place") <= count).drop("_place")
 
+    def leading(rows: DataFrame) -> DataFrame:
+        piece = F.pmod(F.xxhash64("record_id"), F.lit(parallelism(rows.sparkSession)))
+        return first_of(first_of(rows, "topic", piece) if is_long else rows, "topic")
+
+    # Up to this many, Spark itself lets each task pass on only its own first records.
+    is_long = count > int(records.sparkSession.conf.get(_PARTIAL_RANKING))
     shard, offset = leading(records).agg(F.max("shard"), F.max("shard_offset")).first()
     return leading(records.where((F.col("shard") <= shard) & (F.col("shard_offset") <= offset)))
 

@@ -12,7 +12,7 @@ from rowtide.lake.dedup import remember, unseen
 from rowtide.lake.outbox import is_sent, note_sent, send_once
 from rowtide.model import TableHistory, TableSpec, snapshot_changes
 from rowtide.operators.envelope import content_hash, encode_events
-from rowtide.session import concurrently, parallelism
+from rowtide.session import concurrently, parallelism, together
 from rowtide.settings import Settings
 from rowtide.sources.pieces import stable_pieces
 from rowtide.sources.topics import Topic
@@ -51,8 +51,11 @@ def capture(
             marks = {"_key": F.struct(spec.keys), "_content": content_hash(spec)}
             fresh = tx.stage(unseen(tx, _PUBLISHED, batch.withColumns(marks), identity))
             events = encode_events(fresh, spec, settings.database)
-            send_once(events, topic, f"changes-{name}-{tx.notes[BATCH_NAME]}", lake)
-            remember(tx, _PUBLISHED, fresh.select(identity))
+            together(
+                spark,
+                lambda: send_once(events, topic, f"changes-{name}-{tx.notes[BATCH_NAME]}", lake),
+                lambda: remember(tx, _PUBLISHED, fresh.select(identity)),
+            )
 
         if table.snapshot is not None and not is_sent(_WHOLE_SNAPSHOT, lake):
             for piece, events in snapshot_pieces(table, lake, piece_rows, settings.database):

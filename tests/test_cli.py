@@ -218,12 +218,15 @@ def test_events_landed_as_lines_are_relayed_once(spark, tmp_path):
     assert spark.read.text(f"{tmp_path}/export").count() == 5
 
 
-def test_peek_prints_the_first_records(spark, odd_dir, capsys):
-    main(["peek", "--feed", f"{odd_dir}/change_feed.parquet", "--count", "3"])
+@pytest.mark.parametrize("count", [3, 1200])
+def test_peek_prints_the_first_records(spark, odd_dir, capsys, count):
+    folder = odd_dir if count == 3 else data_dir("sf0.01")
+    main(["peek", "--feed", f"{folder}/change_feed.parquet", "--count", str(count)])
     printed = [json.loads(line)["record_id"] for line in capsys.readouterr().out.splitlines()]
-    first_three = """SELECT record_id FROM change_feed QUALIFY
-        row_number() OVER (PARTITION BY topic ORDER BY shard, shard_offset, record_id) <= 3"""
-    assert_same([(number,) for number in printed], run_sql(first_three, odd_dir))
+    first = f"""SELECT record_id FROM change_feed QUALIFY
+        row_number() OVER (PARTITION BY topic ORDER BY shard, shard_offset, record_id)
+        <= {count}"""
+    assert_same([(number,) for number in printed], run_sql(first, folder))
 
 
 def test_export_stamps_the_given_clock(spark, odd_dir, tmp_path):
