@@ -50,8 +50,8 @@ def train_language_id(
                 packed = [picked.tobytes() for picked in windows[picks]]
                 yield {"doc_id": some["doc_id"], "lang": some["lang"], "windows": packed}
 
-    usable = docs.where(F.isnotnull("lang") & _has_letter())
-    sample = bounded_sample(usable.select(F.col("doc_id").cast("long"), "lang", "text"), max_rows)
+    labelled = docs.where(F.isnotnull("lang")).select(F.col("doc_id").cast("long"), "lang", "text")
+    sample = bounded_sample(labelled, max_rows).where(_has_letter())
     table = map_batches(sample, pick_windows, "doc_id long, lang string, windows binary").toArrow()
     table = table.sort_by("doc_id")
 

@@ -13,6 +13,8 @@ from rowtide.session import condense
 # removed before the documents are filtered.
 Finder = Callable[[], DataFrame]
 
+_DRAW_MARGIN = 3
+
 
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
@@ -42,8 +44,10 @@ def with_labels(docs: DataFrame, labels: DataFrame, how: str = "inner") -> DataF
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most that many rows, one per ``doc_id``, however the input is partitioned."""
     draw = F.xxhash64("doc_id")
-    lowest = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(max_rows)
-    last = lowest.agg(F.max("draw")).first()[0]
+    # Draws are uniform, so the lowest lie in a known range, and only that needs to be ranked.
+    share = _DRAW_MARGIN * max_rows / max(rows.agg(F.approx_count_distinct(draw)).first()[0], 1)
+    low = rows.where(draw / 2.0**64 + 0.5 <= share).select(draw.alias("draw")).distinct()
+    last = low.orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
     drawn = rows.where(draw <= F.lit(last))
     return drawn.groupBy(draw).agg(F.min(F.struct("*")).alias("row")).select("row.*")
 
