@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -22,7 +22,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
 _STEP_BYTES = 4 * 2**20
 _WORDS_PER_CALL = 2**10
-# A worker remembers the ids of this many words, in about 100 MB.
+# A worker remembers the ids of this many words, in about 60 MB.
 _REMEMBERED_WORDS = 2**21
 
 
@@ -48,11 +48,11 @@ def token_pieces(
     on nothing around it, and each worker encodes it only once.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        # A worker holds on to a broadcast, and so to the remembered words, until it has other work.
+        shared = docs.sparkSession.sparkContext.broadcast(_Encoder(file.read()))
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        encoder = _encoder(definition.value)
-        encode = encoder.by_word if by_word else encoder.whole
+        encode = shared.value.by_word if by_word else shared.value.whole
         for batch in batches:
             for rows in chunk_slices(batch["text"], _STEP_BYTES):
                 ids, bounds = encode(batch["text"][rows])
@@ -81,11 +81,22 @@ class _Encoder:
     """Gives the flat ids of several texts, and their bounds."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         self._remembered: list[tuple[pa.Array, pa.Array]] = []
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one worker per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _narrow_id(self) -> np.dtype:
+        return np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+
     def whole(self, texts: Strings) -> tuple[np.ndarray, np.ndarray]:
         ids = []
         for chunk in chunks(texts.fill_null("")):
@@ -95,9 +106,10 @@ class _Encoder:
 
     def by_word(self, texts: Strings) -> tuple[np.ndarray, np.ndarray]:
         words = Texts.of(texts).words()
-        coded = words.strings().dictionary_encode()
+        coded = words.strings().cast(pa.string()).dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
+        bounds = ids.offsets.to_numpy()[words.bounds].astype(np.int64)
+        return ids.values.to_numpy().astype(_ID), bounds
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         """A list of ids for each word. Frequent words turn up early, so memory is first come."""
@@ -125,12 +137,5 @@ class _Encoder:
             ids.append(encoded.ids)
             owners = np.array(encoded.word_ids, np.int64)
             sizes[start : start + len(some)] = np.bincount(owners, minlength=len(some))
-        flat = np.fromiter(chain.from_iterable(ids), _ID, sizes.sum())
+        flat = np.fromiter(chain.from_iterable(ids), self._narrow_id, sizes.sum())
         return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), flat)
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    # Spark already runs one worker per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(definition)

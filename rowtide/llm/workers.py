@@ -69,7 +69,10 @@ def map_batches(
     schema = arrow_schema(ddl)
 
     def run(batches: Batches) -> Batches:
-        return (pa.RecordBatch.from_pydict(columns, schema) for columns in work(batches))
+        for columns in work(batches):
+            yield pa.RecordBatch.from_pydict(columns, schema)
+        # The worker lives on, and Arrow would keep what its largest batch once needed.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, ddl)
 
