@@ -71,8 +71,8 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, schema)
-        # The worker lives on, and Arrow would keep what its largest batch once needed.
-        pa.default_memory_pool().release_unused()
+            pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return frame.mapInArrow(run, ddl)
 
@@ -85,8 +85,16 @@ def with_text_columns(docs: DataFrame, work: Callable[[Strings], Columns], ddl:
     @F.arrow_udf(StructType.fromDDL(ddl))
     def computed(texts: pa.Array) -> pa.Array:
         parts = [pa.RecordBatch.from_pydict(work(chunk), schema) for chunk in chunks(texts)]
+        _release_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    result = free_name(docs, "_computed")
+    # Otherwise a later filter gets its own copy of the call, with a second worker per task.
+    once, result = computed.asNondeterministic(), free_name(docs, "_computed")
     added = {name: F.col(result)[name] for name in schema.names}
-    return docs.withColumn(result, computed("text")).withColumns(added).drop(result)
+    return docs.withColumn(result, once("text")).withColumns(added).drop(result)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and both allocators would keep all that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
