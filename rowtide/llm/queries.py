@@ -20,7 +20,7 @@ from rowtide.llm.unigram import train_unigram
 from rowtide.llm.url_filter import filter_urls, mine_url_rules
 from rowtide.llm.urls import ALLOW, BLOCK, url_host
 
-# A tokenizer that splits at white space and drops it.
+# A tokenizer whose ids for a word do not depend on the text around it.
 WORD_TOKENIZER = "word_bpe_49k.json"
 QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.3

@@ -3,7 +3,6 @@
 import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rowtide.llm.arrays import bounds_of, ranges
-from rowtide.llm.text import Strings, Texts, chunk_slices, chunks
+from rowtide.llm.text import Strings, Texts, chunk_slices
 from rowtide.llm.workers import Batches, Columns, map_batches
 
 SEQUENCE_TOKENS = 2048
@@ -21,9 +20,14 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 _ID = np.dtype("<u4")
 _STEP_BYTES = 4 * 2**20
-_WORDS_PER_CALL = 2**10
+_WORDS_PER_CALL = 512
 # A worker remembers the ids of this many words, in about 60 MB.
 _REMEMBERED_WORDS = 2**21
+# Words are encoded together with this rare one between them, whose id shows where each ends.
+_DIVIDER = "~"
+# Punctuation that neither contractions nor special tokens use, and the letters of Latin-1.
+_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*,.:;?'))
+_LETTERS = [chr(code).encode() for code in range(256) if chr(code).isalpha()]
 
 
 def tokenizer_file(name: str) -> str:
@@ -44,8 +48,9 @@ def token_pieces(
     and ``ids`` (little-endian unsigned 32-bit integers). An empty text is the end id alone.
 
     ``tokenizer_path`` names a file of the ``tokenizers`` library; executors need not see it.
-    Set ``by_word`` if that tokenizer splits at white space and drops it. A word's ids then depend
-    on nothing around it, and each worker encodes it only once.
+    Set ``by_word`` if that tokenizer splits at white space and drops it, and splits punctuation
+    from the letter before it. A word's ids then depend on nothing around it, and each worker
+    encodes it only once.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         # A worker holds on to a broadcast, and so to the remembered words, until it has other work.
@@ -77,6 +82,16 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: i
     }
 
 
+def _with_marks_apart(texts: Texts) -> Texts:
+    """With a space between a letter and its punctuation, which leaves far fewer distinct words."""
+    marks = np.flatnonzero(_IS_MARK.take(texts.data))
+    last, before = (texts.data.take(marks - back, mode="wrap").astype(int) for back in (1, 2))
+    ending = np.where(last < 128, last, before << 8 | last)
+    cuts = marks[np.isin(ending, [int.from_bytes(letter, "big") for letter in _LETTERS])]
+    spaced = np.insert(texts.data, cuts, ord(" "))
+    return Texts(spaced, texts.bounds + np.searchsorted(cuts, texts.bounds))
+
+
 class _Encoder:
     """Gives the flat ids of several texts, and their bounds."""
 
@@ -98,14 +113,11 @@ class _Encoder:
         return np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
 
     def whole(self, texts: Strings) -> tuple[np.ndarray, np.ndarray]:
-        ids = []
-        for chunk in chunks(texts.fill_null("")):
-            encoded = self._tokenizer.encode_batch_fast(chunk.to_pylist(), add_special_tokens=False)
-            ids += [np.array(text.ids, _ID) for text in encoded]
+        ids = [self._plain_ids(text or "") for text in texts.to_pylist()]
         return np.concatenate(ids), bounds_of([len(text) for text in ids])
 
     def by_word(self, texts: Strings) -> tuple[np.ndarray, np.ndarray]:
-        words = Texts.of(texts).words()
+        words = _with_marks_apart(Texts.of(texts)).words()
         coded = words.strings().cast(pa.string()).dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         bounds = ids.offsets.to_numpy()[words.bounds].astype(np.int64)
@@ -130,12 +142,21 @@ class _Encoder:
         return found.take(order)
 
     def _encode(self, words: pa.Array) -> pa.Array:
-        ids, sizes = [], np.zeros(len(words), np.int64)
+        ids, sizes = [np.empty(0, _ID)], np.zeros(len(words), np.int64)
+        divider = self._plain_ids(_DIVIDER)
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoded.ids)
-            owners = np.array(encoded.word_ids, np.int64)
-            sizes[start : start + len(some)] = np.bincount(owners, minlength=len(some))
-        flat = np.fromiter(chain.from_iterable(ids), self._narrow_id, sizes.sum())
+            some = words[start : start + _WORDS_PER_CALL]
+            found = self._plain_ids(f" {_DIVIDER} ".join([*some.to_pylist(), ""]))
+            ends = np.flatnonzero(np.isin(found, divider))
+            if len(ends) == len(some):
+                found, bounds = np.delete(found, ends), np.r_[0, ends - np.arange(len(ends))]
+            else:
+                found, bounds = self.whole(some)
+            ids.append(found)
+            sizes[start : start + len(some)] = np.diff(bounds)
+        flat = np.concatenate(ids).astype(self._narrow_id)
         return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), flat)
+
+    def _plain_ids(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, _ID)

@@ -91,6 +91,17 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, name, by_word):
     assert_same(assemble_sequences(packed).drop("offsets"), expected)
 
 
+def test_remembering_words_changes_no_id(spark):
+    parts = [*"aZé×ß7'.,!~<= \n\t\u0338\u0301\u0958\xa0“中🙂"]
+    parts += ["'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    chance = random.Random(0)
+    rows = [(n, "".join(chance.choices(parts, k=n % 30))) for n in range(3000)]
+    rows = [(n, text.replace("~", "")) for n, text in rows] + rows
+    name = queries.WORD_TOKENIZER
+    found = token_pieces(docs_of(spark, rows), tokenizer_file(name), by_word=True)
+    assert_same(found, pieces_of(rows, name, 2048))
+
+
 def test_the_sample_is_packed_almost_without_waste(spark):
     folder = data_dir("sf0.01")
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(folder, "documents")]
