@@ -116,11 +116,17 @@ def orphans(dump: Dump, foreign_key: str, parent: Dump) -> DataFrame:
     )
 
 
+def missing_parents(dump: Dump, foreign_key: str, parent: Dump) -> DataFrame:
+    """Each value of the foreign key that has no parent, with its number of ``uses``."""
+    used = dump.lines.select(foreign_key, F.lit(False).alias("_is_key"))
+    known = parent.lines.select(parent.spec.sole_key, F.lit(True))
+    uses = F.when(~F.max("_is_key"), F.count("*")).alias("uses")
+    return used.union(known).groupBy(foreign_key).agg(uses).dropna()
+
+
 def count_orphans(dump: Dump, foreign_key: str, parent: Dump) -> DataFrame:
-    """How many lines :func:`orphans` would list, as ``failed``, joining each value only once."""
-    uses = dump.lines.where(F.isnotnull(foreign_key)).groupBy(foreign_key).count()
-    known = parent.lines.select(F.col(parent.spec.sole_key).alias(foreign_key)).distinct()
-    return uses.join(known, foreign_key, "left_anti").agg(or_zero(F.sum("count")).alias("failed"))
+    """How many lines :func:`orphans` would list, as ``failed``."""
+    return missing_parents(dump, foreign_key, parent).agg(or_zero(F.sum("uses")).alias("failed"))
 
 
 def count_sharing_lines(dump: Dump) -> DataFrame:

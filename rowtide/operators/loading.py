@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.logic import first_match
 from rowtide.functions.numbers import or_zero
-from rowtide.operators.constraints import LENGTH, NOT_NULL, NUMBER, Dump
+from rowtide.operators.constraints import LENGTH, NOT_NULL, NUMBER, Dump, missing_parents
 from rowtide.operators.frames import stack
 from rowtide.operators.ordered import number_rows
 from rowtide.operators.skew import is_few, lookup
@@ -73,10 +73,9 @@ def judge_lines(
         lines = _marked(lines, sound.groupBy(name).agg(first).dropna(), extent.lines // 2)
         faults.append((F.col("line_no") > F.col(f"_first_{name}"), f"duplicate_{name}"))
     for name, parent in ((column.name, parents[column.parent]) for column in spec.foreign_keys):
-        known = parent.lines.select(F.col(parent.spec.sole_key).alias(name))
-        missing = sound.select(name).dropna().distinct().join(known, name, "left_anti")
-        lines = _marked(lines, missing.withColumn(f"_missing_{name}", F.lit(True)), extent.lines)
-        faults.append((F.col(f"_missing_{name}"), "missing_parent"))
+        missing = missing_parents(dump, name, parent).toDF(name, f"_missing_{name}")
+        lines = _marked(lines, missing, extent.lines)
+        faults.append((F.isnotnull(f"_missing_{name}"), "missing_parent"))
     verdict = F.coalesce(first_match(faults), F.lit(LOADED))
     return lines.select(*keyed.columns, verdict.alias("verdict"))
 

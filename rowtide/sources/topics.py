@@ -85,12 +85,10 @@ class FolderTopic:
 
     def read(self, spark: SparkSession, schema: str = RECORD_SCHEMA) -> DataFrame:
         """The records of all complete batches."""
-        folder = Location(spark, self.path)
-        if (folder / _SINK_LOG).exists() or not self._unfinished(spark):
-            return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
-        return spark.read.schema(schema).parquet(
-            *((folder / batch).path for batch in folder.complete_children())
-        )
+        folder, reader = Location(spark, self.path), spark.read.schema(schema)
+        if not (folder / _BATCHES).exists():
+            return reader.parquet(self.path, recursiveFileLookup=True)
+        return reader.parquet(*(f"{self.path}/{batch}" for batch in folder.complete_children()))
 
     def feed(self, spark: SparkSession) -> DataFrame:
         """All records in the shape of a landed feed."""
