@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import bounds_of, ranges, slices
-from rowtide.llm.positional_index import POSITION_BITS, build_index, read_postings, terms_of
+from rowtide.llm.positional_index import POSITION_BITS, build_index, read_postings
 from rowtide.llm.rows import without_rows
+from rowtide.llm.text import numbered_words, terms_of
 from rowtide.llm.workers import arrow_schema, prepare_workers
 from rowtide.operators.frames import union_all
 from rowtide.session import materialize
@@ -27,7 +28,7 @@ WINDOW_WORDS = 10
 # The benchmark is searched in blocks of about this much text; only a block is ever broadcast.
 BLOCK_BYTES = 8 * 2**20
 
-_CANDIDATES_PER_STEP = 2**20
+_CANDIDATES_PER_STEP = 2**17
 _NO_TERM = -1
 _MATCHES = (
     "row long, doc_id long, text_hash long, n_words long, "
@@ -96,18 +97,17 @@ class _Windows:
 
     @classmethod
     def of(cls, items: pa.Table, width: int) -> _Windows:
-        words = terms_of(items["text"])
-        coded = words.strings().dictionary_encode()
-        sizes = np.diff(words.bounds)
+        vocabulary, numbers, bounds = numbered_words(items["text"], terms_of)
+        sizes = np.diff(bounds)
         counts = np.where(sizes > 0, np.maximum(sizes - width + 1, 1), 0)
         item = np.repeat(np.arange(len(sizes)), counts)
-        firsts, numbers = ranges(words.bounds[:-1], counts), coded.indices.to_numpy()
+        firsts = ranges(bounds[:-1], counts)
         terms = np.full((len(item), width), _NO_TERM, np.int32)
         for offset in range(width):
             inside = offset < sizes[item]
             terms[inside, offset] = numbers[firsts[inside] + offset]
         ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-        return cls(ids.dictionary, coded.dictionary, ids.indices.to_numpy()[item], terms)
+        return cls(ids.dictionary, vocabulary, ids.indices.to_numpy()[item], terms)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -124,7 +124,7 @@ def _search_block(index: DataFrame, windows: _Windows, slop: int) -> DataFrame:
     prepare_workers(spark)
     shared, schema = spark.sparkContext.broadcast(windows), arrow_schema(_MATCHES)
     # The null term selects each segment's list of documents, and sorts it first.
-    terms = pa.concat_arrays([pa.nulls(1, pa.string()), windows.vocabulary.cast(pa.string())])
+    terms = pa.concat_arrays([pa.nulls(1, pa.string()), windows.vocabulary])
     wanted = spark.createDataFrame(pa.table({"wanted": terms, "number": np.arange(len(terms)) - 1}))
 
     def search(segment: pa.Table) -> pa.Table:

@@ -10,22 +10,18 @@ from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rowtide.llm.columns import free_name
 from rowtide.llm.tokens import SEQUENCE_TOKENS
 from rowtide.llm.workers import prepare_workers
+from rowtide.operators.skew import broadcast_if_few
 from rowtide.session import materialize
 
 SHARD_PIECES = 10_000
 
-_PLACE = "sequence_id long, offset long"
-
 
 def pack_pieces(
     pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES
@@ -37,27 +33,26 @@ def pack_pieces(
     or outside 1 to ``capacity`` is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    draw = free_name(pieces, "_draw")
-    # Once written, a row keeps its draw even if the task that reads it is run again.
-    stored = materialize(pieces.withColumn(draw, F.xxhash64(F.monotonically_increasing_id())))
+    row = free_name(pieces, "_row")
+    # Once written, a row keeps its number even if the task that reads it is run again.
+    stored = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
     fits = F.col("length").between(1, capacity)
     total, fitting = stored.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces do not have 1 to {capacity} tokens")
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        order = pc.sort_indices(shard, [(name, "ascending") for name in ("doc_id", "piece")])
-        order = order.to_numpy()
-        sequence, offset = np.empty((2, len(shard)), np.int64)
-        sequence[order], offset[order] = place(shard["length"].take(order).to_pylist(), capacity)
-        numbered = pa.array(sequence + (key[0].as_py() << 32))
-        placed = shard.drop_columns(draw).append_column("sequence_id", numbered)
-        return placed.append_column("offset", pa.array(offset))
+        ordered = shard.sort_by([(name, "ascending") for name in ("doc_id", "piece", row)])
+        bins, offsets = place(ordered["length"].to_pylist(), capacity)
+        sequences = [(key[0].as_py() << 32) + number for number in bins]
+        return pa.table({row: ordered[row], "sequence_id": sequences, "offset": offsets})
 
+    # Only lengths are dealt out. The token ids stay in the JVM and meet their places afterwards.
     prepare_workers(pieces.sparkSession)
-    shards = stored.withColumn(draw, F.pmod(draw, F.lit(max(1, -(-total // shard_pieces)))))
-    schema = StructType([*stored.drop(draw).schema, *StructType.fromDDL(_PLACE)])
-    return shards.groupBy(draw).applyInArrow(pack, schema)
+    shard = F.pmod(F.xxhash64(row), F.lit(max(1, -(-total // shard_pieces)))).alias("shard")
+    shards = stored.select(shard, row, "doc_id", "piece", "length").groupBy("shard")
+    places = shards.applyInArrow(pack, f"{row} long, sequence_id long, offset long")
+    return stored.join(broadcast_if_few(places, total), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import bounds_of, owners
+from rowtide.llm.arrays import bounds_of
 from rowtide.llm.rows import text_hash
-from rowtide.llm.text import ALPHANUMERIC, Strings, Texts, Words, chunk_slices
+from rowtide.llm.text import chunk_slices, numbered_words, terms_of
 from rowtide.llm.workers import Batches, Columns, map_batches
 
 SEGMENT_BYTES = 8 * 2**20
@@ -28,11 +28,6 @@ POSITION_BITS = 32
 _GAP = np.dtype("<u4")
 
 
-def terms_of(texts: Strings) -> Words:
-    """Runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
-    return Texts.of(texts).lower().words(ALPHANUMERIC)
-
-
 def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """Index every word of every document.
 
@@ -56,21 +51,27 @@ def read_postings(numbers: np.ndarray, gaps: pa.Array) -> np.ndarray:
     bounds = np.frombuffer(offsets, np.int32, len(gaps) + 1) // _GAP.itemsize
     walked = bounds_of(np.frombuffer(data, _GAP, bounds[-1]))
     origins = (numbers.astype(np.int64) << POSITION_BITS) - walked[bounds[:-1]]
-    return walked[1:] + origins[owners(bounds)]
+    return walked[1:] + np.repeat(origins, np.diff(bounds))
+
+
+def _positions_by_term(numbers: np.ndarray) -> np.ndarray:
+    postings = np.left_shift(numbers, POSITION_BITS, dtype=np.int64)
+    postings |= np.arange(len(numbers), dtype=_GAP)
+    postings.sort()
+    return postings.astype(_GAP)
 
 
 def _segment(docs: pa.RecordBatch) -> Iterator[Columns]:
-    words = terms_of(docs["text"])
-    coded = words.strings().dictionary_encode()
-    numbers, terms = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+    vocabulary, numbers, word_bounds = numbered_words(docs["text"], terms_of)
+    terms = len(vocabulary)
     bounds = bounds_of(np.bincount(numbers, minlength=terms))
-    positions = np.sort(numbers << POSITION_BITS | np.arange(len(numbers))).astype(_GAP)
+    positions = _positions_by_term(numbers)
     gaps = np.diff(positions, prepend=_GAP.type(0))
     gaps[bounds[:-1]] = positions[bounds[:-1]]
     buffers = [None, pa.py_buffer((bounds * _GAP.itemsize).astype(np.int32)), pa.py_buffer(gaps)]
 
     segment = docs["row"][0].as_py()
-    members = [docs["doc_id"], docs["text_hash"], pa.array(np.diff(words.bounds))]
+    members = [docs["doc_id"], docs["text_hash"], pa.array(np.diff(word_bounds))]
     listed = pa.StructArray.from_arrays(members, ["doc_id", "text_hash", "n_words"])
     yield {
         "segment": [segment],
@@ -80,7 +81,7 @@ def _segment(docs: pa.RecordBatch) -> Iterator[Columns]:
     }
     yield {
         "segment": np.full(terms, segment),
-        "term": coded.dictionary,
+        "term": vocabulary,
         "gaps": pa.Array.from_buffers(pa.binary(), terms, buffers),
         "docs": pa.nulls(terms, pa.list_(listed.type)),
     }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,8 +74,8 @@ class Words:
     bounds: np.ndarray
 
     def strings(self) -> pa.Array:
-        buffers = bounds_of(self.sizes), self.data[self._covered()]
-        return pa.LargeStringArray.from_buffers(len(self.sizes), *map(pa.py_buffer, buffers))
+        buffers = bounds_of(self.sizes).astype(np.int32), self.data[self._covered()]
+        return pa.StringArray.from_buffers(len(self.sizes), *map(pa.py_buffer, buffers))
 
     def stems(self, size: int) -> Words:
         """Each word's first ``size`` bytes."""
@@ -103,3 +103,23 @@ class Words:
         steps[self.starts] = 1
         steps[self.starts + self.sizes] = -1
         return np.cumsum(steps, dtype=np.int8).view(bool)
+
+
+def terms_of(chunk: Strings) -> Words:
+    """Runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
+    return Texts.of(chunk).lower().words(ALPHANUMERIC)
+
+
+def numbered_words(
+    texts: Strings, split: Callable[[Strings], Words]
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of many texts, each word's number among them, and each text's bounds.
+
+    Splitting takes some twenty times a text's size in memory, so it is done chunk by chunk.
+    """
+    strings, sizes = [pa.array([], pa.string())], [np.empty(0, np.int64)]
+    for words in map(split, chunks(texts)):
+        strings.append(words.strings())
+        sizes.append(np.diff(words.bounds))
+    coded = pa.concat_arrays(strings).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), bounds_of(np.concatenate(sizes))

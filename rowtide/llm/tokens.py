@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rowtide.llm.arrays import bounds_of, ranges
-from rowtide.llm.text import Strings, Texts, chunk_slices
+from rowtide.llm.text import Strings, Texts, Words, chunk_slices, numbered_words
 from rowtide.llm.workers import Batches, Columns, map_batches
 
 SEQUENCE_TOKENS = 2048
@@ -82,14 +82,15 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: i
     }
 
 
-def _with_marks_apart(texts: Texts) -> Texts:
-    """With a space between a letter and its punctuation, which leaves far fewer distinct words."""
+def _words_and_marks(chunk: Strings) -> Words:
+    """Also cutting between a letter and its punctuation leaves far fewer distinct words."""
+    texts = Texts.of(chunk)
     marks = np.flatnonzero(_IS_MARK.take(texts.data))
     last, before = (texts.data.take(marks - back, mode="wrap").astype(int) for back in (1, 2))
     ending = np.where(last < 128, last, before << 8 | last)
     cuts = marks[np.isin(ending, [int.from_bytes(letter, "big") for letter in _LETTERS])]
     spaced = np.insert(texts.data, cuts, ord(" "))
-    return Texts(spaced, texts.bounds + np.searchsorted(cuts, texts.bounds))
+    return Texts(spaced, texts.bounds + np.searchsorted(cuts, texts.bounds)).words()
 
 
 class _Encoder:
@@ -117,11 +118,9 @@ class _Encoder:
         return np.concatenate(ids), bounds_of([len(text) for text in ids])
 
     def by_word(self, texts: Strings) -> tuple[np.ndarray, np.ndarray]:
-        words = _with_marks_apart(Texts.of(texts)).words()
-        coded = words.strings().cast(pa.string()).dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
-        bounds = ids.offsets.to_numpy()[words.bounds].astype(np.int64)
-        return ids.values.to_numpy().astype(_ID), bounds
+        distinct, numbers, bounds = numbered_words(texts, _words_and_marks)
+        ids = self._ids_of(distinct).take(numbers)
+        return ids.values.to_numpy().astype(_ID), ids.offsets.to_numpy()[bounds].astype(np.int64)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         """A list of ids for each word. Frequent words turn up early, so memory is first come."""

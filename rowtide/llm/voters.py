@@ -16,7 +16,7 @@ from rowtide.llm.arrays import owners, tally
 from rowtide.llm.indicators import Indicators
 from rowtide.llm.near_dedup import unrelated_documents
 from rowtide.llm.rows import bounded_sample
-from rowtide.llm.text import ALPHANUMERIC, Strings, Texts, chunk_slices
+from rowtide.llm.text import Strings, chunk_slices, numbered_words, terms_of
 from rowtide.llm.workers import Batches, Columns, map_batches, with_text_columns
 from rowtide.session import materialize
 
@@ -24,7 +24,7 @@ from rowtide.session import materialize
 MAX_MINED_TERMS = 5_000
 STEM_LETTERS = 5
 
-_COUNTING_BYTES = 4 * 2**20
+_COUNTING_BYTES = 2 * 2**20
 _MIN_DOCUMENTS = 3
 # A mined list votes once for each of these counts and shares of hits. A long text has a few by
 # chance, and the label model finds out how many it takes.
@@ -44,10 +44,8 @@ class Reading:
     @classmethod
     def of(cls, texts: Strings) -> Reading:
         lowered = pc.utf8_lower(texts.fill_null(""))
-        words = Texts.of(lowered).words(ALPHANUMERIC)
-        coded = words.strings().dictionary_encode()
-        sizes, rows = np.diff(words.bounds), owners(words.bounds)
-        return cls(lowered, sizes, coded.dictionary, coded.indices.to_numpy(), rows)
+        distinct, numbers, bounds = numbered_words(lowered, terms_of)
+        return cls(lowered, np.diff(bounds), distinct, numbers, owners(bounds))
 
     def terms(self, by_stem: bool) -> pa.Array:
         """What each distinct word counts as."""
