@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from rowtide.llm.columns import free_name
 from rowtide.llm.tokens import SEQUENCE_TOKENS
 from rowtide.llm.workers import prepare_workers
-from rowtide.operators.skew import broadcast_if_few
 from rowtide.session import materialize
 
 SHARD_PIECES = 10_000
@@ -52,7 +51,7 @@ def pack_pieces(
     shard = F.pmod(F.xxhash64(row), F.lit(max(1, -(-total // shard_pieces)))).alias("shard")
     shards = stored.select(shard, row, "doc_id", "piece", "length").groupBy("shard")
     places = shards.applyInArrow(pack, f"{row} long, sequence_id long, offset long")
-    return stored.join(broadcast_if_few(places, total), row).drop(row)
+    return stored.join(places, row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
