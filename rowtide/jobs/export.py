@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.codec import encode_image, json_with_nulls
 from rowtide.operators.events import simplified_line, simplify
-from rowtide.session import materialize
+from rowtide.session import materialize, together
 from rowtide.shop import ORDER_ITEMS, ORDERS
-from rowtide.sources.files import Location, write_new
+from rowtide.sources.files import MARKER_OPTION, Location, write_new
 
 logger = logging.getLogger(__name__)
 
@@ -38,10 +38,15 @@ def export_simplified(records: DataFrame, folder: str, clock_ms: int | None = No
             F.when(F.isnull("simplified"), F.struct(records.columns)).alias("malformed"),
         )
     )
+    malformed = lines.where(F.isnull("operation")).select("malformed.*")
+    # The folder is complete only once both writes are, so Spark must not mark it.
+    text = lines.select("line").write.mode("append").option(MARKER_OPTION, False)
     with Location(records.sparkSession, folder).completing():
-        malformed = lines.where(F.isnull("operation")).select("malformed.*")
-        count = write_new(malformed, f"{folder}/{MALFORMED_FOLDER}").count()
-        lines.select("line").write.mode("append").text(folder)
+        count, _ = together(
+            records.sparkSession,
+            lambda: write_new(malformed, f"{folder}/{MALFORMED_FOLDER}").count(),
+            lambda: text.text(folder),
+        )
     if count:
         logger.warning("%d malformed records are kept in %s/%s", count, folder, MALFORMED_FOLDER)
     return lines.drop("malformed")

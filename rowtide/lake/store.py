@@ -29,7 +29,7 @@ from rowtide.lake.schema import check_evolution
 from rowtide.operators.pruning import rows_in_ranges_of
 from rowtide.operators.skew import is_few, lookup
 from rowtide.operators.state import latest
-from rowtide.sources.files import Location, write_new
+from rowtide.sources.files import MARKER_OPTION, Location, write_new
 
 logger = logging.getLogger(__name__)
 
@@ -110,12 +110,17 @@ class Version:
         return self.tables[name].parts if name in self.tables else []
 
     def read(
-        self, name: str, where: Column | None = None, among: DataFrame | None = None
+        self,
+        name: str,
+        where: Column | None = None,
+        among: DataFrame | None = None,
+        by_key: bool = False,
     ) -> DataFrame:
         """The table's rows; for a keyed table, the current row of every key.
 
         ``where`` is a condition and ``among`` holds the wanted keys, or values of one column. Both
         apply before a key's rows are merged, so they may only use columns that never change for it.
+        ``by_key`` says that the rows are about to be shuffled by key anyway.
         """
         table = self.table(name)
         rows = self.stored(name) if among is None else self.stored_among(name, among)
@@ -124,8 +129,8 @@ class Version:
         if not table.key:
             return rows
         if not table.is_settled:
-            is_whole = where is None and among is None
-            rows = self._settled(name) if is_whole else latest(rows, table.key, SEQUENCE)
+            in_place = where is None and among is None and not by_key
+            rows = self._settled(name) if in_place else latest(rows, table.key, SEQUENCE)
         return rows.where(~F.col(DELETED)).drop(SEQUENCE, DELETED)
 
     def _settled(self, name: str) -> DataFrame:
@@ -220,7 +225,7 @@ class Transaction(Version):
         folder = f"{name}/write=w{uuid.uuid4().hex}"
         target = self.lake.root / folder
         self.cleanup.enter_context(target.removed_on_failure())
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer = rows.write.option(MARKER_OPTION, False)
         writer.parquet(target.path, partitionBy=split_by)
         if not split_by:
             return [Part(folder, *target.usage())]

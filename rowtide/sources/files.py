@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
-# The file that Spark adds to a folder after all others.
-_MARKER = "_SUCCESS"
+# The file that Spark adds to a folder after all others, and the option that switches it off.
+_MARKER, MARKER_OPTION = "_SUCCESS", "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Location:

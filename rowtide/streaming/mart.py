@@ -90,8 +90,9 @@ def _apply(tx: Transaction, batch: DataFrame) -> None:
     if _batch_share(tx) < SMALL_BATCH_SHARE:
         orders, order_ids = tx.stage(orders), affected.toDF("order_id")
         customer_ids = orders.select(F.col("customer_id").alias("id")).distinct()
-    totals = tx.read(_ITEM_TOTALS, among=order_ids).toDF("id", "item_count", "item_total")
-    rows = _wide_rows(orders, tx.read(_CUSTOMERS.name, among=customer_ids), totals, busy)
+    customers = tx.read(_CUSTOMERS.name, among=customer_ids, by_key=True)
+    totals = tx.read(_ITEM_TOTALS, among=order_ids, by_key=True)
+    rows = _wide_rows(orders, customers, totals.toDF("id", "item_count", "item_total"), busy)
     upsert(tx, MART, rows, ["id"], retract=new_orders.where("gone"))
 
 
