@@ -9,9 +9,9 @@ from pyspark.sql.types import StringType
 from rowtide.functions.codec import encode
 from rowtide.functions.numbers import or_zero
 from rowtide.model import DELETE, SNAPSHOT_POSITION, ColumnSpec, TableHistory, TableSpec
-from rowtide.operators.constraints import Dump, count_orphans, count_sharing_lines
+from rowtide.operators.constraints import Dump, missing_parents, sharing_lines
 from rowtide.operators.envelope import rows_from_feed
-from rowtide.operators.frames import stack
+from rowtide.operators.frames import stack, union_all
 from rowtide.operators.skew import lookup
 from rowtide.operators.state import current_rows
 
@@ -85,14 +85,13 @@ def profile_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def count_total_mismatches(orders: Dump, items: Dump) -> DataFrame:
-    """How many orders have a valid total unlike the sum of their valid items, as ``failed``."""
+def staged_total_mismatches(orders: Dump, items: Dump) -> DataFrame:
+    """The order lines whose valid total differs from the sum of their valid items."""
     amount = (items.typed("quantity") * items.typed("price")).alias("amount")
     valid_items = items.lines.select(F.col("order_id").alias("id"), amount).dropna()
     sums = valid_items.groupBy("id").agg(F.sum("amount").alias("summed"))
     totals = orders.lines.select("id", orders.typed("total_amount").alias("total")).dropna()
-    compared = lookup(totals, sums, "id", "inner")
-    return compared.agg(F.count_if(F.col("total") != F.col("summed")).alias("failed"))
+    return lookup(totals, sums, "id", "inner").where(F.col("total") != F.col("summed"))
 
 
 def quality_report(
@@ -100,19 +99,25 @@ def quality_report(
 ) -> DataFrame:
     """Per table and kind of rule, how many lines were ``checked`` and how many ``failed``.
 
-    ``extra_checks`` adds, by table and name, business rules given as one-row counts.
+    ``extra_checks`` adds, by table and name, business rules given as the lines that break them.
+    One aggregate per table adds up the findings of all its rules.
     """
 
     def report(dump: Dump) -> DataFrame:
-        failed = {kind: F.count_if(broken).alias(kind) for kind, broken in dump.breaks().items()}
-        counts = dump.lines.agg(F.count("*").alias("checked"), *failed.values())
-        across_lines = {"unique": count_sharing_lines(dump)}
+        failed = [broken.cast("int").alias(kind) for kind, broken in dump.breaks().items()]
+        findings = [
+            dump.lines.select(F.lit(1).alias("checked"), *failed),
+            sharing_lines(dump).toDF("unique"),
+        ]
         keys = dump.spec.foreign_keys
         for column in keys:
             name = "foreign_key" if len(keys) == 1 else f"foreign_key_{column.name}"
-            across_lines[name] = count_orphans(dump, column.name, dumps[column.parent])
-        across_lines.update((extra_checks or {}).get(dump.spec.name, {}))
-        wide = counts.withColumns({name: count.scalar() for name, count in across_lines.items()})
+            missing = missing_parents(dump, column.name, dumps[column.parent])
+            findings.append(missing.select(F.col("uses").alias(name)))
+        for name, lines in (extra_checks or {}).get(dump.spec.name, {}).items():
+            findings.append(lines.select(F.lit(1).alias(name)))
+        found = union_all(findings)
+        wide = found.agg(*(or_zero(F.sum(name)).alias(name) for name in found.columns))
         checks = wide.unpivot("checked", None, "check_name", "failed")
         return checks.select("check_name", "checked", "failed")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
 from rowtide.functions.logic import any_of
-from rowtide.functions.numbers import or_zero, parse_amount
+from rowtide.functions.numbers import parse_amount
 from rowtide.functions.times import moment
 from rowtide.model import ColumnSpec, TableSpec
 from rowtide.operators.frames import stack
@@ -124,22 +124,23 @@ def missing_parents(dump: Dump, foreign_key: str, parent: Dump) -> DataFrame:
     return used.union(known).groupBy(foreign_key).agg(uses).dropna()
 
 
-def count_orphans(dump: Dump, foreign_key: str, parent: Dump) -> DataFrame:
-    """How many lines :func:`orphans` would list, as ``failed``."""
-    return missing_parents(dump, foreign_key, parent).agg(or_zero(F.sum("uses")).alias("failed"))
+def sharing_lines(dump: Dump) -> DataFrame:
+    """Counts that add up to the lines which share a key or unique value with another line."""
 
+    def repeated(values: DataFrame) -> DataFrame:
+        return values.groupBy("value").count().where(F.col("count") > 1)
 
-def count_sharing_lines(dump: Dump) -> DataFrame:
-    """How many lines share a key or unique value with another line, as ``failed``."""
+    names = dump.spec.unique_names
+    if len(names) == 1:
+        return repeated(dump.lines.select(*names).toDF("value").dropna()).select("count")
 
-    def sharers(name: str) -> DataFrame:
-        values = dump.lines.select("line_no", name).dropna()
-        repeated = values.groupBy(name).count().where(F.col("count") > 1)
-        if len(dump.spec.unique_names) == 1:
-            return repeated.select("count")
-        return lookup(values, repeated, name, "left_semi").select("line_no")
+    def alone(name: str) -> Column:
+        """One column's value beside nulls for the others, so that all share one shuffle."""
+        fields = [F.when(F.lit(other == name), F.col(other)).alias(other) for other in names]
+        return F.when(F.isnotnull(name), F.struct(fields))
 
-    found = stack({name: sharers(name) for name in dump.spec.unique_names}, "column_name")
+    cells = F.explode(F.array([alone(name) for name in names])).alias("value")
+    values = dump.lines.select("line_no", cells).dropna()
     # A line that fails in two columns counts once, which needs the lines and not just totals.
-    total = F.sum("count") if "count" in found.columns else F.count_distinct("line_no")
-    return found.agg(or_zero(total).alias("failed"))
+    lines = lookup(values, repeated(values), "value", "left_semi").select("line_no").distinct()
+    return lines.select(F.lit(1).alias("count"))

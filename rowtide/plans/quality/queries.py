@@ -41,7 +41,7 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing staged lines per table and rule, order totals included."""
     dumps = ShopData(spark, data_dir).dumps()
-    wrong_totals = quality.count_total_mismatches(dumps["orders"], dumps["order_items"])
+    wrong_totals = quality.staged_total_mismatches(dumps["orders"], dumps["order_items"])
     return quality.quality_report(dumps, {"orders": {"total": wrong_totals}})
 
 
