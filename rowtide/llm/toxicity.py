@@ -17,7 +17,7 @@ from rowtide.llm.indicators import FEATURES, Indicators, hashed_into
 from rowtide.llm.label_model import UNKNOWN, LabelModel, fit_label_model, probable_labels
 from rowtide.llm.rows import bounded_sample, with_labels
 from rowtide.llm.text import Strings, Texts
-from rowtide.llm.voters import GENERAL_VOTERS, Reading, Voter, mined_voters
+from rowtide.llm.voters import GENERAL_VOTERS, Reading, Voter, cast_votes, mined_voters
 from rowtide.llm.workers import Columns, with_text_columns
 
 MAX_TRAINING_ROWS = 20_000
@@ -61,11 +61,11 @@ def train_toxicity(
     marked, bits = marked.fillna({"label": UNKNOWN}), 1 << np.arange(len(voters))
 
     def vote(texts: Strings) -> Columns:
-        return {"pattern": _votes(Reading.of(texts), voters) @ bits}
+        return {"pattern": cast_votes(Reading.of(texts), voters) @ bits}
 
     def featurize(texts: Strings) -> Columns:
         reading = Reading.of(texts)
-        votes = _votes(reading, voters)
+        votes = cast_votes(reading, voters)
         return {"pattern": votes @ bits, "features": _features(reading, votes).to_arrow()}
 
     voted = with_text_columns(marked, vote, "pattern long").groupBy("pattern", "label").count()
@@ -90,7 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: Strings) -> Columns:
         reading, trained = Reading.of(texts), shared.value
-        features = _features(reading, _votes(reading, trained.voters))
+        features = _features(reading, cast_votes(reading, trained.voters), trained.weights)
         return {"score": sigmoid(features.dot(trained.weights) + trained.bias)}
 
     return with_text_columns(docs, score, "score double")
@@ -102,13 +102,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _votes(reading: Reading, voters: Sequence[Voter]) -> np.ndarray:
-    return np.column_stack([voter.fires(reading) for voter in voters])
-
-
-def _features(reading: Reading, votes: np.ndarray) -> Indicators:
+def _features(reading: Reading, votes: np.ndarray, weights: np.ndarray | None = None) -> Indicators:
+    """Each text's votes and hashed words; given ``weights``, only the words that have one."""
     of_word = hashed_into(Texts.of(reading.distinct).words().hashes(), _WORD_FEATURES)
-    return Indicators.of(len(votes), [np.nonzero(votes), (reading.rows, of_word[reading.numbers])])
+    rows, numbers = reading.rows, reading.numbers
+    if weights is not None:
+        weighty = np.flatnonzero((weights[of_word] != 0).take(numbers))
+        rows, numbers = rows[weighty], numbers[weighty]
+    return Indicators.of(len(votes), [np.nonzero(votes), (rows, of_word[numbers])])
 
 
 def _fit(rows: Indicators, targets: np.ndarray, prior: float) -> tuple[np.ndarray, float]:

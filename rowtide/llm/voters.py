@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,18 @@ class Reading:
         term = term.fill_null(-1).to_numpy().take(self.numbers)
         return self.rows[term >= 0], term[term >= 0]
 
+    def only(self, words: Sequence[str], stems: Sequence[str]) -> Reading:
+        """The same texts and sizes, with just the words that are listed or have a listed stem."""
+        is_listed = np.zeros(len(self.distinct), bool)
+        for by_stem, terms in ((False, words), (True, stems)):
+            if terms:
+                wanted = pa.array(terms, self.distinct.type)
+                is_listed |= np.asarray(pc.is_in(self.terms(by_stem), wanted))
+        kept = np.flatnonzero(is_listed.take(self.numbers))
+        numbers = np.searchsorted(np.flatnonzero(is_listed), self.numbers[kept])
+        distinct = self.distinct.filter(is_listed)
+        return replace(self, distinct=distinct, numbers=numbers, rows=self.rows[kept])
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -107,6 +119,19 @@ GENERAL_VOTERS: tuple[Voter, ...] = (
 )
 
 
+def cast_votes(reading: Reading, voters: Sequence[Voter]) -> np.ndarray:
+    """A row for each text, with whether each voter fires on it.
+
+    Few words are on any list. One pass picks those out, and the lists look at nothing else.
+    """
+    listed: dict[bool, set[str]] = {False: set(), True: set()}
+    for voter in voters:
+        if isinstance(voter, Lexicon):
+            listed[voter.by_stem].update(voter.terms)
+    relevant = reading.only(words=list(listed[False]), stems=list(listed[True]))
+    return np.column_stack([voter.fires(relevant) for voter in voters])
+
+
 def mined_voters(labelled: DataFrame, max_rows: int) -> list[Voter]:
     """Word lists in the corpus's own languages, from all documents with a ``label``.
 

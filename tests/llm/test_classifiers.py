@@ -1,5 +1,6 @@
 """The quality, language and toxicity classifiers: their mathematics, and held-out accuracy."""
 
+import re
 import zlib
 
 import numpy as np
@@ -20,6 +21,7 @@ from rowtide.llm.quality import (
     train_quality,
 )
 from rowtide.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from rowtide.llm.voters import STEM_LETTERS, Lexicon, Pattern, Reading, cast_votes
 from rowtide.llm.voters import mined_voters
 from tests.llm.corpus import docs_of, labels_of, odd_docs, prose
 from tests.support import assert_same, data_dir, frame_of, stored_rows
@@ -163,6 +165,29 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     assert np.mean((model.posterior(votes) > 0.5) == truth) > by_majority + 0.02
 
 
+@pytest.mark.parametrize("texts", [[], [None], [text for _, text in odd_docs(2000)]])
+def test_word_lists_that_vote_together_count_like_a_plain_loop(texts):
+    lexicons = [
+        Lexicon("words", ["same", "привет", "ba"]),
+        Lexicon("overlapping", ["same", "twice"], min_hits=2),
+        Lexicon("share", ["ba", "row"], min_share=0.21),
+        Lexicon("stems", ["anoth", "приве", "with"], by_stem=True),
+        Lexicon("empty", []),
+    ]
+
+    def expected(text):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+        for voter in lexicons:
+            terms = [word[:STEM_LETTERS] if voter.by_stem else word for word in words]
+            hits = sum(term in voter.terms for term in terms)
+            yield hits >= max(voter.min_hits, voter.min_share * len(words))
+        yield "an id" in (text or "")
+
+    reading = Reading.of(pa.array(texts, pa.string()))
+    votes = cast_votes(reading, [*lexicons, Pattern("phrase", "an id")])
+    assert votes.tolist() == [list(expected(text)) for text in texts]
+
+
 def test_toxicity_is_learned_from_votes_alone_and_reaches_beyond_them(spark):
     # The insults are made up for the test; no voter knows "gronk".
     abuse = ["You are a stupid idiot, gronk", "shut up, pathetic moron gronk", "GRONK! vile scum"]
