@@ -59,7 +59,9 @@ class Texts:
 
     def words(self, in_word: np.ndarray = NOT_SPACE) -> Words:
         """The longest runs of the bytes that the table marks; a space may not be among them."""
-        edges = np.flatnonzero(np.diff(in_word.take(self.data), prepend=False))
+        # Numpy would first widen every byte to a 64-bit index.
+        marked = np.frombuffer(self.data.tobytes().translate(in_word.tobytes()), bool)
+        edges = np.flatnonzero(np.diff(marked, prepend=False))
         starts = np.ascontiguousarray(edges[::2])
         return Words(self.data, starts, edges[1::2] - starts, np.searchsorted(starts, self.bounds))
 
@@ -74,12 +76,11 @@ class Words:
     bounds: np.ndarray
 
     def strings(self) -> pa.Array:
-        buffers = bounds_of(self.sizes).astype(np.int32), self.data[self._covered()]
-        return pa.StringArray.from_buffers(len(self.sizes), *map(pa.py_buffer, buffers))
-
-    def stems(self, size: int) -> Words:
-        """Each word's first ``size`` bytes."""
-        return Words(self.data, self.starts, np.minimum(self.sizes, size), self.bounds)
+        """Read in place as gaps and words in turn, the data has the words at the odd places."""
+        cuts = np.zeros(2 * len(self.sizes) + 1, np.int32)
+        cuts[1::2], cuts[2::2] = self.starts, self.starts + self.sizes
+        in_turn = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, self.data)))
+        return in_turn.take(np.arange(1, len(in_turn), 2, dtype=np.int32))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word, read eight at a time."""
@@ -98,12 +99,6 @@ class Words:
         hashes[long] += np.add.reduceat(rest, bounds_of(further)[:-1])
         return hashes
 
-    def _covered(self) -> np.ndarray:
-        steps = np.zeros(len(self.data), np.int8)
-        steps[self.starts] = 1
-        steps[self.starts + self.sizes] = -1
-        return np.cumsum(steps, dtype=np.int8).view(bool)
-
 
 def terms_of(chunk: Strings) -> Words:
     """Runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
