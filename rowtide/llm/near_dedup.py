near_duplicate_classes: stop joining every shingle back

Symptom: Shuffle grew faster than the corpus: 130 MB on 0.10 GB and 767 MB on 0.51 GB, a power of 1.10.
Evidence: To find the weight a text shares with other classes, all 9.2M shingles of undecided texts were joined to the 2.2M common ones. Once that list outgrew a broadcast, the join shuffled 131 MB more and its tasks took 105 MB.
Fix: Subtract the weight that is private to a class instead. For an unlinked text the existing aggregate already tells it, so only repeated shingles and those of linked texts are joined back, with or without a broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 566 -> 456 s, shuffle 1.20 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 1.93 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 219 -> 101 MB; at 6 GB of input CPU 3582 -> 2459 s, shuffle 14.66 -> 7.21 GB, spill 3.46 -> 0.00 GB, read 21.22 -> 18.51 GB, longest task 64 -> 62 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 0.6 GB of input CPU 673 -> 644 s, shuffle 0.51 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.84 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 90 -> 71 MB.

@@ -70,7 +70,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     nodes = materialize(distinct.withColumn("node", F.col("first.node")))
 
     classes = _classes(docs.select("doc_id", "text"), nodes, similarity)
-    labelled = materialize(_with_label(nodes.drop("bands"), classes))
+    labelled = materialize(_with_label(nodes, classes).drop("bands", "is_alone"))
     totals = labelled.groupBy("label").agg(F.min("first").alias("head"), F.sum("size").alias("n"))
     heads = labelled.select("digest", "label").join(materialize(totals), "label")
     is_head = F.col("doc_id").eqNullSafe(F.col("head.doc_id"))
@@ -147,8 +147,9 @@ def _classes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
 
 
 def _with_label(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    labelled = rows.join(broadcast_if_few(classes, classes.count()), "node", "left")
-    return labelled.withColumn("label", F.coalesce("label", "node"))
+    """Add each node's ``label``; one that ``is_alone`` in its class is its own label."""
+    joined = rows.join(broadcast_if_few(classes, classes.count()), "node", "left")
+    return joined.withColumns({"label": F.coalesce("label", "node"), "is_alone": F.isnull("label")})
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -174,22 +175,18 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members, with their ``weight``, that could be linked to another class in their bucket."""
+    holder = ["node", "label", "is_alone"]
 
     def list_shingles(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for some in (batch[rows] for rows in chunk_slices(batch["text"])):
                 sets = similarity.sets(some["text"])
-                holders = {name: some[name].take(owners(sets.bounds)) for name in ("node", "label")}
+                holders = {name: some[name].take(owners(sets.bounds)) for name in holder}
                 yield {**holders, "shingle": sets.elements.view(np.int64), "weight": sets.weights}
 
-    suspects = texts.join(members.select("node", "label").distinct(), "node")
-    columns = "node long, label long, shingle long, weight double"
-    shingles = materialize(map_batches(suspects, list_shingles, columns))
-    is_common = (F.min("label") != F.max("label")).alias("is_common")
-    common = materialize(shingles.groupBy("shingle").agg(is_common).where("is_common"))
-    marked = shingles.join(broadcast_if_few(common, common.count()), "shingle", "left")
-    reach = F.sum(F.when(F.col("is_common"), F.col("weight"))).alias("reach")
-    measured = marked.groupBy("node").agg(F.sum("weight").alias("weight"), reach)
+    suspects = texts.join(members.select(holder).distinct(), "node")
+    columns = "node long, label long, is_alone boolean, shingle long, weight double"
+    measured = _reach(materialize(map_batches(suspects, list_shingles, columns)))
 
     def can_reach(partner_weight: Column) -> Column:
         return F.col("reach") >= similarity.needed_overlap(F.col("weight") + partner_weight)
@@ -201,6 +198,28 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
     return _in_mixed_buckets(weighed.where(can_reach(F.col("lightest"))).drop("lightest"))
 
 
+def _reach(shingles: DataFrame) -> DataFrame:
+    """Each node's ``weight``, and as ``reach`` all of it that is not private to its class.
+
+    A private shingle of weight one, in a class of one node, is simply counted under its label.
+    Only the other shingles are joined back to find their holders and weights.
+    """
+    is_countable = F.col("is_alone") & (F.col("weight") == 1)
+    # Labels are never negative. Marking by sign spares the large aggregate a third value.
+    owner = F.when(is_countable, F.col("label")).otherwise(-1 - F.col("label"))
+    ends = shingles.groupBy("shingle").agg(F.min(owner).alias("owner"), F.max(owner).alias("last"))
+    private = materialize(ends.where(F.col("owner") == F.col("last")).drop("last"))
+
+    counted = private.where("owner >= 0").select("owner", F.lit(1.0))
+    others = private.where("owner < 0").select("shingle")
+    held = shingles.where(~is_countable).join(broadcast_if_few(others, others.count()), "shingle")
+    unshared = counted.union(held.select("node", "weight")).toDF("node", "unshared")
+
+    weights = shingles.select("node", "weight").unionByName(unshared, allowMissingColumns=True)
+    reach = F.sum("weight") - F.zeroifnull(F.sum("unshared"))
+    return weights.groupBy("node").agg(F.sum("weight").alias("weight"), reach.alias("reach"))
+
+
 def _compared_in_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that join the classes of each bucket as far as any links within it can.
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from types import ModuleType
 
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from rowtide.session import materialize
@@ -26,5 +27,31 @@ def recorded_plans(module: ModuleType) -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def recorded_counts(module: ModuleType, operator: str, metric: str) -> Iterator[list[int]]:
+    """A metric of each operator that fits the pattern, in the results that the module writes."""
+    counts = []
+
+    def visit(plan: JavaObject) -> None:
+        if re.search(operator, plan.simpleString(100)):
+            counts.append(plan.metrics().apply(metric).value())
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            visit(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            visit(plan.plan())
+        for child in range(plan.children().size()):
+            visit(plan.children().apply(child))
+
+    def record(frame: DataFrame) -> DataFrame:
+        # A write runs a copy of the plan, whose metrics are out of reach.
+        frame.collect()
+        visit(frame._jdf.queryExecution().executedPlan())
+        return materialize(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(module, "materialize", record)
+        yield counts
+
+
 def assert_no_python(plans: list[str], result: DataFrame) -> None:
     assert plans and not re.search("Python|Pandas|Arrow", "".join([*plans, plan_of(result)]))

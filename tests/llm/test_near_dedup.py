@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rowtide.llm import queries
+from rowtide.llm import near_dedup, queries
 from rowtide.llm.components import linked_classes
 from rowtide.llm.dart_minhash import WeightedSets, signatures
 from rowtide.llm.near_dedup import Similarity, near_duplicates
 from tests.llm.corpus import docs_of, least_id, odd_docs, prose, spaced_words
+from tests.llm.plans import recorded_counts
 from tests.support import assert_same, data_dir, frame_of, stored_rows
 
 
@@ -85,6 +86,34 @@ def test_chains_and_crowds_lose_no_link_even_in_tiny_blocks(spark):
     assert_same(found.select("doc_id", "class_id", "class_size"), classes_of(rows))
 
 
+def test_shingles_of_unlinked_texts_are_not_joined_back(spark):
+    texts = [f"{prose(1, 400)} {prose(seed, 100)}" for seed in range(10, 40)]
+    rows = odd_docs(50) + list(enumerate([*texts, edited(texts[-1], 1, 0)], 100))
+    with recorded_counts(near_dedup, r"Join \[shingle", "numOutputRows") as joined:
+        found = near_duplicates(docs_of(spark, rows))
+    assert_same(found.select("doc_id", "class_id", "class_size"), classes_of(rows))
+    assert 0 < sum(joined) <= 2 * len(shingles(texts[-1]))
+
+
+def test_reach_is_the_weight_that_other_classes_share(spark):
+    chance, labels = random.Random(0), {0: 0, 1: 1, 2: 2, 3: 2, 4: 2, 5: 5, 6: 5, 7: 7}
+    rows = [
+        (node, label, label not in (2, 5), shingle, chance.choice([1.0, 1.0, 2.5]))
+        for node, label in labels.items()
+        for shingle in chance.sample(range(60), 20)
+    ]
+    rows += [(8, 8, True, rows[0][3], 1.0), (9, 9, True, 60, 1.0)]
+    classes, totals, reach = defaultdict(set), Counter(), Counter()
+    for _, label, _, shingle, _ in rows:
+        classes[shingle].add(label)
+    for node, _, _, shingle, weight in rows:
+        totals[node] += weight
+        reach[node] += weight * (len(classes[shingle]) > 1)
+    columns = "node long, label long, is_alone boolean, shingle long, weight double"
+    found = near_dedup._reach(frame_of(spark, rows, columns))
+    assert_same(found, [(node, totals[node], reach[node]) for node in totals])
+
+
 def test_the_sample_has_the_classes_that_all_pairs_give(spark):
     folder = data_dir("sf0.01")
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(folder, "documents")]
