near_duplicate_classes: leave a bucket's first out once it is verified

Symptom: The steps after verification, whose cost depends on how crowded buckets are, read and shuffled texts that had no open comparison left.
Evidence: 24,794 of 32,949 undecided buckets held only the pair that had just been verified. Of 21,270 texts cut into shingles, 8,824 still had a rival, and all candidate texts (67 MB) were shuffled twice more.
Fix: Count each bucket, and pass on only members that have a rival besides its first. The mark is stored with the texts, so they are filtered before both later shuffles.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 566 -> 456 s, shuffle 1.20 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 1.93 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 219 -> 101 MB; at 6 GB of input CPU 3582 -> 2459 s, shuffle 14.66 -> 7.21 GB, spill 3.46 -> 0.00 GB, read 21.22 -> 18.51 GB, longest task 64 -> 62 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 0.6 GB of input CPU 673 -> 644 s, shuffle 0.51 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.84 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 90 -> 71 MB.

@@ -6,8 +6,8 @@ bucket would give, yet a bucket's pairs are never listed:
 
 1. Identical texts shrink to one node.
 2. Every member of a bucket is checked against the bucket's first. That settles most buckets.
-3. In buckets that still hold several classes, a member is struck out if too little of its weight
-   occurs in any other class. This dissolves the crowds that only share a passage.
+3. Where the other members still lie in several classes, one is struck out if too little of its
+   weight occurs in any other class. This dissolves the crowds that only share a passage.
 4. What remains is compared in blocks of bounded size, which yield only links that join classes.
 """
 
@@ -125,24 +125,30 @@ def _classes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     come straight from a shuffle, which lets adaptive execution split a crowded bucket.
     """
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last"))
-    shared = materialize(ends.where(F.col("a") != F.col("last")).drop("last"))
-    members = materialize(entries.join(broadcast_if_few(shared, shared.count()), "bucket"))
-
-    involved = nodes.join(members.select("node").distinct(), "node")
-    keys = materialize(involved.select("node", "first.doc_id", "first.text_hash"))
-    texts = materialize(match_rows(docs, keys, keys.count(), "inner").select("node", "text"))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("a"), F.count("*").alias("n"))
+    shared = materialize(buckets.where("n > 1"))
+    placed = entries.join(broadcast_if_few(shared, shared.count()), "bucket")
+    # Once all are checked against the first, only pairs of two other members remain open.
+    has_rival = (F.col("node") != F.col("a")) & (F.col("n") > 2)
+    members = materialize(placed.withColumn("has_rival", has_rival).drop("n"))
+
+    by_node = members.groupBy("node").agg(F.bool_or("has_rival").alias("has_rival"))
+    involved = nodes.join(by_node, "node")
+    keys = materialize(involved.select("node", "has_rival", "first.doc_id", "first.text_hash"))
+    texts = materialize(match_rows(docs, keys, keys.count(), "inner").drop("doc_id"))
 
     pairs = members.select("a", F.col("node").alias("b")).where("a != b").distinct()
-    classes = linked_classes(_verified(pairs, texts, similarity))
+    classes = linked_classes(_verified(pairs, texts.select("node", "text"), similarity))
 
-    unsettled = _in_mixed_buckets(_with_label(members.drop("a"), classes))
+    rivals = members.where("has_rival").select("bucket", "node")
+    unsettled = _in_mixed_buckets(_with_label(rivals, classes))
     if unsettled.isEmpty():
         return classes
-    contenders = _within_reach(unsettled, texts, similarity)
+    rival_texts = texts.where("has_rival").select("node", "text")
+    contenders = _within_reach(unsettled, rival_texts, similarity)
     if contenders.isEmpty():
         return classes
-    further = _compared_in_blocks(contenders, texts, similarity)
+    further = _compared_in_blocks(contenders, rival_texts, similarity)
     return linked_classes(classes.toDF("b", "a").unionByName(further))
 
 

@@ -95,6 +95,17 @@ def test_shingles_of_unlinked_texts_are_not_joined_back(spark):
     assert 0 < sum(joined) <= 2 * len(shingles(texts[-1]))
 
 
+def test_only_members_besides_a_buckets_first_are_compared_further(spark):
+    originals = [prose(seed, 200) for seed in range(10, 20)]
+    distant = [edited(text, 8, 0) for text in originals]
+    rivals = [distant[0], f"{distant[0]} more"]
+    rows = odd_docs(50) + list(enumerate([*originals, *distant[1:], *rivals], 100))
+    with recorded_counts(near_dedup, "MapInArrow.*shingle", "pythonNumRowsReceived") as listed:
+        found = near_duplicates(docs_of(spark, rows).coalesce(1))
+    assert_same(found.select("doc_id", "class_id", "class_size"), classes_of(rows))
+    assert sum(listed) <= sum(len(shingles(text)) for text in rivals)
+
+
 def test_reach_is_the_weight_that_other_classes_share(spark):
     chance, labels = random.Random(0), {0: 0, 1: 1, 2: 2, 3: 2, 4: 2, 5: 5, 6: 5, 7: 7}
     rows = [
